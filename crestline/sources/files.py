@@ -1,0 +1,63 @@
+"""Small files and listings on whatever file system the cluster uses."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def names(self, inside: str = "") -> list[str]:
+        """The sorted, visible entries of a subfolder; none if it does not exist."""
+        folder = self._at(inside)
+        if not self._fs.exists(folder):
+            return []
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(folder))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def is_file(self, name: str) -> bool:
+        """Whether an entry exists and is a file."""
+        return self._fs.isFile(self._at(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears complete or not at all. It must not exist yet."""
+        draft, target = self._at(f"_drafts/{uuid4().hex}"), self._at(name)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that lasts no longer than the Spark application."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/crestline-{uuid4().hex}")
+        self._fs.mkdirs(self._at(""))
+        self._fs.deleteOnExit(self._at(""))
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._at(""), True)
+        self._fs.cancelDeleteOnExit(self._at(""))
