@@ -34,4 +34,5 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """An array with the label of every condition that holds."""
-    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+    labels = (F.when(holds, label).otherwise("") for label, holds in conditions.items())
+    return F.array_remove(F.array(*labels), "")

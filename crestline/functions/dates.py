@@ -52,10 +52,16 @@ def iso_utc(instant: ColumnLike) -> Column:
 def parse_instant(text: ColumnLike) -> Column:
     """Read an ISO 8601 instant that states its offset; null if it is anything else."""
     text = as_column(text)
-    # The offset is applied by hand because Spark's cast stops at 18 hours.
-    wall_clock = F.regexp_replace(text, r"[+-]..:..\z", "Z").try_cast("timestamp")
-    hours, minutes = (F.substring(text, start, 2).try_cast("long") for start in (-5, -2))
+
+    def number(start: int) -> Column:
+        return F.substring(text, start, 2).try_cast("long")
+
+    # Put together by hand because Spark's cast refuses offsets beyond 18 hours.
+    in_utc = text.endswith("Z")
     sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
-    offset = F.when(text.endswith("Z"), 0).otherwise(sign * (hours * 60 + minutes))
-    instant = F.timestamp_micros(F.unix_micros(wall_clock) - offset * MICROS_PER_MINUTE)
-    return F.when(text.rlike(_INSTANT_TEXT), instant)
+    offset = F.when(in_utc, 0).otherwise(sign * (number(-5) * 60 + number(-2)))
+    seconds = (number(12) * 60 + number(15) - offset) * 60 + number(18)
+    fraction = F.substring(text, 21, F.length(text) - F.when(in_utc, 21).otherwise(26))
+    micros = seconds * MICROS_PER_SECOND + F.rpad(fraction, 6, "0").try_cast("long")
+    midnight = F.unix_micros(utc_midnight(F.substring(text, 1, 10).try_cast("date")))
+    return F.when(text.rlike(_INSTANT_TEXT), F.timestamp_micros(midnight + micros))

@@ -3,6 +3,8 @@
 Fields are declared as ``variant`` so that their JSON type survives: ``"1.5"`` is not a number.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,5 +54,5 @@ def as_string(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for any other type or beyond the range of a double."""
-    number = value.try_cast("double")
-    return F.when(is_number(value) & (F.abs(number) < float("inf")), number)
+    number = F.when(is_number(value), value.try_cast("double"))
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))

@@ -32,11 +32,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def _expand(sql: str) -> str:
+def expand_sql(sql: str) -> str:
     """Replace each ``{{name}}`` by the subquery in ``sql/shared/name.sql``."""
 
     def subquery(mention: re.Match) -> str:
-        return f"(\n{_expand((_SQL / 'shared' / f'{mention[1]}.sql').read_text())})"
+        return f"(\n{expand_sql((_SQL / 'shared' / f'{mention[1]}.sql').read_text())})"
 
     return re.sub(r"\{\{(\w+)\}\}", subquery, sql)
 
@@ -44,4 +44,4 @@ def _expand(sql: str) -> str:
 def equivalent_sql() -> dict[str, str]:
     """By query name, DuckDB SQL for the same result over views named after the datasets."""
     files = sorted((file for file in _SQL.iterdir() if file.is_file()), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): _expand(file.read_text()) for file in files}
+    return {file.name.removesuffix(".sql"): expand_sql(file.read_text()) for file in files}

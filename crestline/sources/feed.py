@@ -85,7 +85,9 @@ def parse_messages(lines: DataFrame) -> DataFrame:
         .withColumns({name: _READ_AS[of](raw[name]) for name, of in RECORD_FIELDS.items()})
         .withColumn("quoted_at", parse_instant("timestamp"))
     )
-    types_fit = F.array(*(_HAS_TYPE[of](raw[name]) for name, of in RECORD_FIELDS.items()))
+    types_fit = F.array(
+        *(F.is_variant_null(raw[n]) | _HAS_TYPE[of](raw[n]) for n, of in RECORD_FIELDS.items())
+    )
     unknown_keys = F.array_except(F.map_keys(record), F.lit(list(RECORD_FIELDS)))
     violations = all_labels(
         {

@@ -17,9 +17,16 @@ def locations_of(data_dir: str, *datasets: str) -> list[str]:
     return [location_of(data_dir, dataset) for dataset in datasets]
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan over all cores if it has far fewer splits. A large input is never shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def read_landed(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read Parquet with a declared schema."""
-    return spark.read.schema(schema).parquet(location)
+    scan = spark.read.schema(schema).parquet(location)
+    return spread(scan) if schema in schemas.COSTLY_TO_PARSE else scan
 
 
 def load(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

@@ -36,6 +36,9 @@ QUOTE_RECORDS = (
     "symbol string, ltp double, yearlyhigh double"
 )
 
+# Markup compresses so well that one small file split can hold minutes of parsing.
+COSTLY_TO_PARSE = (QUOTE_PAGES, EXCHANGE_QUOTES, FEED_MESSAGES)
+
 BY_DATASET = {
     "member_lines": MEMBER_LINES,
     "quote_pages": QUOTE_PAGES,

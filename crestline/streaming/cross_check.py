@@ -11,6 +11,7 @@ from crestline.functions.labels import provider_symbol
 from crestline.functions.money import differs_by_more_than, to_money
 from crestline.sources import schemas
 from crestline.sources.exchange import parse_payloads
+from crestline.sources.landed import spread
 from crestline.sources.pages import extract_quotes
 from crestline.streaming.runner import CATCH_UP, Pace, StreamJob, is_pending
 
@@ -18,22 +19,18 @@ from crestline.streaming.runner import CATCH_UP, Pace, StreamJob, is_pending
 PLAUSIBLE_PRICES = (0.01, 1e9)
 
 
-def _sightings(pages: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The usable prices of both sources as one stream; a row has a page id or a quote id."""
-    from_pages = extract_quotes(pages).where(F.isnull("error"))
-    from_exchange = parse_payloads(payloads).where(F.col("last_price").between(*PLAUSIBLE_PRICES))
-    return from_pages.select(
-        "provider_symbol", "fetched_at", "page_id", F.col("ltp").alias("page_price")
-    ).unionByName(
-        from_exchange.select(
-            provider_symbol().alias("provider_symbol"),
-            "fetched_at",
-            "quote_id",
-            "symbol",
-            to_money("last_price").alias("exchange_price"),
-        ),
-        allowMissingColumns=True,
-    )
+def _sightings(arrivals: DataFrame) -> DataFrame:
+    """The usable ``price`` of each row, which is either a page or an exchange quote."""
+    parsed = extract_quotes(parse_payloads(arrivals).drop("error"))
+    traded_at = F.when(F.col("last_price").between(*PLAUSIBLE_PRICES), to_money("last_price"))
+    return parsed.select(
+        F.coalesce("provider_symbol", provider_symbol()).alias("provider_symbol"),
+        "symbol",
+        "page_id",
+        "quote_id",
+        "fetched_at",
+        F.coalesce("ltp", traded_at).alias("price"),
+    ).where(F.isnotnull("price"))
 
 
 def _new_matches(sightings: DataFrame, batch_id: int, max_minutes: int) -> DataFrame:
@@ -46,13 +43,14 @@ def _new_matches(sightings: DataFrame, batch_id: int, max_minutes: int) -> DataF
         "provider_symbol",
         slot.alias("slot"),
         "page_id",
-        "page_price",
+        F.col("price").alias("page_price"),
         F.unix_micros("fetched_at").alias("page_time"),
         F.col("batch_id").alias("page_batch"),
     )
     quotes = (
         sightings.where(F.isnotnull("quote_id"))
-        .drop("page_id", "page_price")
+        .drop("page_id")
+        .withColumnRenamed("price", "exchange_price")
         .withColumn("shift", each_of([-1, 0, 1]))
         .withColumn("slot", slot + F.col("shift"))
     )
@@ -87,13 +85,14 @@ def cross_check_prices(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         if is_pending(seen, batch_id):
-            seen.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            seen.append(_sightings(spread(batch)).withColumn("batch_id", F.lit(batch_id)), batch_id)
         if is_pending(matches, batch_id):
             days = seen.periods_of(seen.read_last_write())
             around = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
             found = _new_matches(seen.read(around), batch_id, max_minutes)
             matches.append(found.withColumn("disagrees", disagrees), batch_id)
 
-    both = job.read(pages, schemas.QUOTE_PAGES), job.read(exchange_quotes, schemas.EXCHANGE_QUOTES)
-    job.run(_sightings(*both), match)
+    page_stream = job.read(pages, schemas.QUOTE_PAGES)
+    quote_stream = job.read(exchange_quotes, schemas.EXCHANGE_QUOTES)
+    job.run(page_stream.unionByName(quote_stream, allowMissingColumns=True), match)
     return matches.read()

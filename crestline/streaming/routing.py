@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.sources.feed import accepted_records, parse_messages, rejected_messages
+from crestline.sources.landed import spread
 from crestline.sources.schemas import FEED_MESSAGES
 from crestline.sources.scratch import materialize
 from crestline.streaming.runner import CATCH_UP, Pace, StreamJob, is_pending
@@ -38,7 +39,7 @@ def route_messages(
     records, dead_letters, tally = map(job.table, ("records", "dead_letters", "tally"))
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(batch)
+        parsed = materialize(parse_messages(spread(batch)))
         if is_pending(records, batch_id):
             records.append(accepted_records(parsed), batch_id)
         if is_pending(dead_letters, batch_id):
@@ -46,5 +47,5 @@ def route_messages(
         if is_pending(tally, batch_id):
             tally.upsert(_tally(parsed), ["sync_id"], _merge_tallies, batch_id)
 
-    job.run(parse_messages(job.read(messages, FEED_MESSAGES)), route)
+    job.run(job.read(messages, FEED_MESSAGES), route)
     return tally.read()
