@@ -7,7 +7,7 @@ from crestline.functions.columns import ColumnLike, as_column
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
-MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
+MINUTES_PER_DAY = 24 * 60
 
 # An ISO 8601 date and time with an optional fraction and a mandatory offset.
 _INSTANT_TEXT = (
@@ -16,20 +16,20 @@ _INSTANT_TEXT = (
 )
 
 
+def time_slot(instant: ColumnLike, minutes: int) -> Column:
+    """The number of the slot that holds an instant, counting slots of ``minutes`` from 1970."""
+    micros, length = F.unix_micros(instant), F.lit(minutes * MICROS_PER_MINUTE)
+    return F.call_function("div", micros - F.pmod(micros, length), length)
+
+
 def utc_date(instant: ColumnLike) -> Column:
     """The calendar date of an instant in UTC."""
-    days = F.floor(F.unix_micros(instant) / MICROS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(time_slot(instant, MINUTES_PER_DAY).cast("int"))
 
 
 def utc_midnight(day: ColumnLike) -> Column:
     """The instant at which a date begins in UTC."""
-    return F.timestamp_micros(F.unix_date(day).cast("long") * MICROS_PER_DAY)
-
-
-def time_slot(instant: ColumnLike, minutes: int) -> Column:
-    """The number of the slot that holds an instant, counting slots of ``minutes`` from 1970."""
-    return F.floor(F.unix_micros(instant) / (minutes * MICROS_PER_MINUTE))
+    return F.timestamp_micros(F.unix_date(day).cast("long") * MINUTES_PER_DAY * MICROS_PER_MINUTE)
 
 
 def saturday_after(day: ColumnLike) -> Column:

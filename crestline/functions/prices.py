@@ -31,9 +31,14 @@ def below_high() -> Column:
     return F.col("yearlyhigh") > F.col("ltp")
 
 
+def within_percent(price: Column, high: Column, percent: float) -> Column:
+    """Whether a high lies at most ``percent`` of the price above it."""
+    return high * 100 <= price * (exact(percent) + 100)
+
+
 def near_by_price(percent: float = NEAR_HIGH.max_gap_percent) -> Column:
     """Whether the gap is at most ``percent`` of the price."""
-    return gap() * 100 <= F.col("ltp") * exact(percent)
+    return within_percent(F.col("ltp"), F.col("yearlyhigh"), percent)
 
 
 def near_by_high(percent: float = NEAR_HIGH.max_gap_percent) -> Column:

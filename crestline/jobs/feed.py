@@ -1,8 +1,8 @@
 """Jobs that produce, load and synchronise the quote feed."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions.dates import utc_date, utc_midnight
@@ -20,11 +20,12 @@ from crestline.sources.feed import (
     rejected_messages,
     schema_message,
 )
-from crestline.sources.files import Folder
 from crestline.sources.landed import read_landed
 from crestline.sources.members import parse_members, read_member_lines
 from crestline.sources.pages import extract_quotes
-from crestline.sources.scratch import materialize
+from crestline.sources.table import Table
+from crestline.storage.files import Folder
+from crestline.storage.scratch import materialize
 
 SCHEMA_FILE = "feed_schema.json"
 
@@ -54,8 +55,7 @@ def export_feed(
 def _validated_records(warehouse: Warehouse, messages: str) -> DataFrame:
     """Parse the feed once, quarantine its invalid lines and return its typed records."""
     parsed = materialize(parse_messages(read_feed_lines(warehouse.spark, messages)))
-    quarantine = warehouse["rejected_messages"]
-    quarantine.insert_new(rejected_messages(parsed), ["message_id", "json_line"])
+    warehouse["rejected_messages"].insert_new(rejected_messages(parsed))
     return accepted_records(parsed)
 
 
@@ -72,7 +72,8 @@ def build_lists_from_feed(
 ) -> DataFrame:
     """Merge feed lines into weekly snapshots, and rank and list again each week they touch."""
     warehouse = Warehouse(spark, output)
-    snapshots, ranks, lists = (warehouse[f"feed_{name}"] for name in ("snapshots", "ranks", "lists"))
+    snapshots, ranks = warehouse["feed_snapshots"], warehouse["feed_ranks"]
+    lists = warehouse["feed_lists"]
     records = feed.by_week(_validated_records(warehouse, messages))
     weeks = distinct_dates(records, "updatedat")
 
@@ -82,34 +83,50 @@ def build_lists_from_feed(
     return lists.read()
 
 
+def _received_from(day: date) -> Column:
+    return F.col("received_at") >= utc_midnight(F.lit(day))
+
+
+def _not_yet_synced(records: DataFrame, log: Table) -> tuple[DataFrame, Column]:
+    """The records that the logged syncs have not dealt with, and the bookmark to start from.
+
+    If more has arrived on the last logged day since its sync, that sync is done over.
+    """
+    last_day = log.marker()
+    if last_day is None:
+        return records, F.lit(None).cast("timestamp")
+    offered = F.col("records_passed") + F.col("records_skipped") + F.col("records_untimed")
+    last_sync = dated_on(log.read(), "sync_date", last_day)
+    logged, before, after = last_sync.select(
+        offered, F.unix_micros("bookmark_before"), F.unix_micros("bookmark_after")
+    ).first()
+    next_day = last_day + timedelta(days=1)
+    arrived = records.where(_received_from(last_day) & ~_received_from(next_day))
+    has_grown = arrived.select("record_id").distinct().count() > logged
+    start, bookmark = (last_day, before) if has_grown else (next_day, after)
+    return records.where(_received_from(start)), F.timestamp_micros(F.lit(bookmark).cast("long"))
+
+
 def sync_records(
     spark: SparkSession, records: str, output: str, through: date | None = None
 ) -> DataFrame:
     """Run one sync per day of arrival up to ``through``, and return the log of all syncs.
 
     A sync copies the records that are newer than the bookmark. The log, which holds the bookmark,
-    is saved after the records. The last saved day is offered again in case it was not complete,
-    but is written again only if more has arrived.
+    is saved after the records.
     """
     warehouse = Warehouse(spark, output)
     log, copies = warehouse["sync_log"], warehouse["synced_records"]
-    offered = read_landed(spark, records, schemas.QUOTE_RECORDS)
+    pending, bookmark = _not_yet_synced(read_landed(spark, records, schemas.QUOTE_RECORDS), log)
     if through:
-        offered = offered.where(F.col("received_at") < utc_midnight(F.date_add(F.lit(through), 1)))
-    bookmark = None
-    if last_day := log.marker():
-        offered = offered.where(F.col("received_at") >= utc_midnight(F.lit(last_day)))
-        last_sync = dated_on(log.read(), "sync_date", last_day)
-        bookmark = last_sync.select(F.unix_micros("bookmark_before")).first()[0]
-
-    offered = offered.withColumn("sync_date", utc_date("received_at"))
-    bookmarks = feed.sync_bookmarks(offered, F.timestamp_micros(F.lit(bookmark).cast("long")))
-    judged = feed.against_bookmarks(offered, bookmarks)
-    syncs = feed.sync_log(judged)
-    news = materialize(syncs.subtract(log.read()) if last_day else syncs)
-    days = distinct_dates(news, "sync_date")
+        pending = pending.where(~_received_from(through + timedelta(days=1)))
+
+    offered = pending.withColumn("sync_date", utc_date("received_at"))
+    bookmarks = materialize(feed.sync_bookmarks(offered, bookmark))
+    days = distinct_dates(bookmarks, "sync_date")
     if days or not log.exists():
-        passed = judged.where(F.col("passes") & F.col("sync_date").isin(days))
-        copies.replace_periods(passed.select(offered.columns), days)
-        log.upsert(news, ["sync_date"], marker=max(days, default=None))
+        judged = feed.against_bookmarks(offered, bookmarks)
+        copies.replace_periods(judged.where("passes").drop("passes").distinct(), days)
+        syncs = feed.sync_log(bookmarks, judged, copies.read(days))
+        log.upsert(syncs, ["sync_date"], marker=max(days, default=None))
     return log.read()

@@ -12,10 +12,10 @@ from crestline.models import bad_quotes, factors, forward_return, near_high_exit
 from crestline.operators.calendar import dated_between, distinct_dates
 from crestline.plans.monthly import monthly_scores
 from crestline.plans.return_series import return_series
-from crestline.rules import NAIVE, NEAR_HIGH, ScreenRules
+from crestline.rules import NAIVE, NEAR_HIGH, MomentumRules, ScreenRules
 from crestline.sources import schemas
 from crestline.sources.landed import read_landed
-from crestline.sources.scratch import materialize
+from crestline.storage.scratch import materialize
 
 
 def learn_near_high_exits(
@@ -50,7 +50,8 @@ def learn_forward_returns(
     spark: SparkSession, bars: str, output: str, lookback: int = NAIVE.lookback
 ) -> DataFrame:
     """Store each month's regression on the months before it, and predict that month's returns."""
-    scores = materialize(monthly_scores(read_landed(spark, bars, schemas.DAILY_BARS), lookback))
+    history = read_landed(spark, bars, schemas.DAILY_BARS)
+    scores = materialize(monthly_scores(history, MomentumRules(lookback=lookback)))
     coefficients = Warehouse(spark, output)["return_coefficients"]
     coefficients.replace(forward_return.fit(scores))
     return forward_return.predict(coefficients.read(), scores)

@@ -20,7 +20,7 @@ from crestline.sources import schemas
 from crestline.sources.exchange import parse_payloads
 from crestline.sources.landed import read_landed
 from crestline.sources.members import parse_members, read_member_lines
-from crestline.sources.scratch import materialize
+from crestline.storage.scratch import materialize
 
 
 def _members_and_payloads(
@@ -120,6 +120,6 @@ def refresh_scores(
     if earliest is not None:
         months = [month for month in table.periods() if month >= earliest]
         history = apply_updates(read_landed(spark, bars, schemas.DAILY_BARS), landed)
-        refreshed = momentum.refreshed_scores(table.read(months), history, changes, lookback)
-        table.replace_periods(refreshed, months)
+        valid = momentum.unaffected_scores(table.read(months), changes)
+        table.replace_periods(momentum.rescored(history, changes, lookback), months, keeping=valid)
     return table.read()

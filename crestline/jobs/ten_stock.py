@@ -24,19 +24,19 @@ def _signal_dates(
 ) -> DataFrame:
     """Store the signals of some dates in place of any earlier ones, and return the whole table."""
     table = warehouse["signals"]
+    if table.exists() and not dates:
+        return table.read()
     past = table.read_if_exists()
-    if past is not None and not dates:
-        return past
     if past is None and initial_log:
         past = signals_from_log(read_landed(warehouse.spark, initial_log, schemas.SIGNAL_LOG))
 
     on_dates = F.col("updatedat").isin(dates)
     held = None if past is None else holdings_before(past, min(dates, default=None))
     signals = ten_stock_signals(snapshots.where(on_dates), held, rules)
-    if past is not None:
-        signals = signals.unionByName(past.where(~on_dates))
+    if table.exists():
+        past = table.read(table.periods_of(snapshots.where(on_dates)))
     reached = max(filter(None, [table.marker(), *dates]), default=None)
-    table.replace(signals, reached)
+    table.replace_periods(signals, marker=reached, keeping=past and past.where(~on_dates))
     return table.read()
 
 

@@ -20,7 +20,7 @@ PERIOD_OF_TABLE = {
     "weekly_list": None,
     "list_history": None,
     "list_flip_history": None,
-    "signals": None,
+    "signals": "trunc(updatedat, 'quarter')",
     "test_failures": None,
     "bars": "trunc(trade_date, 'month')",
     "daily_scores": "trunc(trade_date, 'month')",

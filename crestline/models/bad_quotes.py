@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from crestline.functions.dates import time_slot, utc_date
 from crestline.functions.money import ratio
-from crestline.plans.audits import previous_closes
+from crestline.operators.skew import salted_join
+from crestline.plans.audits import with_previous_close
 from crestline.sources.records import having
+from crestline.storage.scratch import materialize
 
 # A quote this many normal drifts away scores 0.5, where it becomes suspect.
 SUSPECT_DRIFTS = 10.0
@@ -38,12 +40,8 @@ def measure(records: DataFrame, bars: DataFrame) -> DataFrame:
         "record_id", "symbol", "quoted_at", "ltp", utc_date("quoted_at").alias("quote_date")
     )
     in_order = Window.partitionBy("symbol").orderBy("quote_date")
-    medians = (
-        quotes.where(F.col("ltp") > 0)
-        .groupBy(day)
-        .agg(F.percentile_approx("ltp", 0.5, _QUANTILE_ACCURACY).alias("median"))
-        .withColumn("previous_median", F.lag("median").over(in_order))
-    )
+    median = F.percentile_approx(F.when(F.col("ltp") > 0, F.col("ltp")), 0.5, _QUANTILE_ACCURACY)
+    days = quotes.groupBy(day).agg(F.count("*").alias("count"), median.alias("median"))
     splits = (
         bars.where(F.col("split_ratio") > 0)
         .select("symbol", F.col("trade_date").alias("quote_date"), "split_ratio")
@@ -51,27 +49,24 @@ def measure(records: DataFrame, bars: DataFrame) -> DataFrame:
     )
     split = F.coalesce("split_ratio", F.lit(1))
     by_close, by_feed = ratio("close_price", split), ratio("previous_median", split)
-    expectations = (
-        previous_closes(quotes, bars)
-        .join(medians, day, "left")
+    expectations = materialize(
+        with_previous_close(days, bars)
+        .withColumn("previous_median", F.lag("median").over(in_order))
         .join(splits, day, "left")
         .select(
             *day,
+            "count",
             F.coalesce(by_close, by_feed, "median").alias("by_close"),
             F.coalesce(by_feed, by_close, "median").alias("by_feed"),
         )
     )
     from_close, from_feed = (F.abs(F.log(ratio("ltp", name))) for name in ("by_close", "by_feed"))
     expected = F.when(from_feed < from_close, F.col("by_feed")).otherwise(F.col("by_close"))
-    return (
-        quotes.distinct()
-        .join(expectations, day)
-        .select(
-            *quotes.columns,
-            F.pmod(time_slot("quoted_at", 60), 24).alias("hour"),
-            expected.alias("expected_price"),
-            F.least(from_close, from_feed).alias("drift"),
-        )
+    return salted_join(quotes.distinct(), expectations, day, counts=expectations).select(
+        *quotes.columns,
+        F.pmod(time_slot("quoted_at", 60), 24).alias("hour"),
+        expected.alias("expected_price"),
+        F.least(from_close, from_feed).alias("drift"),
     )
 
 
@@ -83,7 +78,7 @@ def fit_hours(training: DataFrame) -> DataFrame:
 
 
 def fit_symbols(training: DataFrame, hours: DataFrame) -> DataFrame:
-    """Each stock's ``liveliness`` relative to the market's 1, to which short histories are drawn."""
+    """Each stock's ``liveliness`` against the market's 1, to which short histories are drawn."""
     relative = F.col("drift") / F.col("normal_drift")
     days = (
         having(training, "drift")
@@ -101,8 +96,8 @@ def score(measured: DataFrame, hours: DataFrame, symbols: DataFrame) -> DataFram
     normal = F.coalesce("normal_drift", F.lit(_UNSEEN_DRIFT)) * F.coalesce("liveliness", F.lit(1.0))
     bad_score = F.coalesce(F.col("drift") / (F.col("drift") + SUSPECT_DRIFTS * normal), F.lit(1.0))
     return (
-        measured.join(F.broadcast(hours), "hour", "left")
-        .join(symbols, "symbol", "left")
+        salted_join(measured, symbols, ["symbol"], "left")
+        .join(F.broadcast(hours), "hour", "left")
         .select(
             "record_id",
             "symbol",

@@ -26,7 +26,8 @@ def _partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def fit(series: DataFrame, factors: int = 3) -> DataFrame:
     """The value of each orthonormal factor on each date, the strongest factor first."""
-    partial = series.select("ages", "returns").mapInArrow(_partial_gram, "cell long, product double")
+    vectors = series.select("ages", "returns")
+    partial = vectors.mapInArrow(_partial_gram, "cell long, product double")
     cells = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
     gram = np.zeros((DAYS_ON_AXIS, DAYS_ON_AXIS))
     gram.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
@@ -38,7 +39,8 @@ def fit(series: DataFrame, factors: int = 3) -> DataFrame:
     newest = series.select("as_of").first()
     dates = pa.array([newest.as_of - timedelta(days=int(age)) for age in ages], pa.date32())
     values = {f"factor_{n + 1}": strongest[ages, n] for n in range(factors)}
-    return series.sparkSession.createDataFrame(pa.table({"trade_date": dates, "age": ages, **values}))
+    by_date = pa.table({"trade_date": dates, "age": ages, **values})
+    return series.sparkSession.createDataFrame(by_date)
 
 
 def loadings(factor_values: DataFrame, series: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ chains shrink geometrically, and a hub is only ever reduced with ``min``, never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestline.sources.scratch import materialize
+from crestline.operators.skew import salted_join
+from crestline.storage.scratch import materialize
 
 
 def _with_smallest_neighbour(edges: DataFrame, of: str) -> DataFrame:
     smallest = edges.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("smallest"))
-    return edges.join(smallest, of, "left")
+    return salted_join(edges, smallest, [of], "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -39,5 +40,5 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     downward = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     edges = materialize(downward.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges

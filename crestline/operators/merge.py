@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestline.sources.scratch import materialize
+from crestline.storage.scratch import materialize
 
 
 def distinct_histories(rows: DataFrame) -> DataFrame:
@@ -36,11 +36,10 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return untouched.unionByName(changes).select(stored.columns)
 
 
-def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``; null equals null."""
-    known = other.select(*(F.col(key).alias(f"_known_{key}") for key in keys))
-    same_key = [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys]
-    return rows.join(known, same_key, "left_anti")
+def absent_from(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows that do not occur in ``other``; null equals null."""
+    known = other.select(F.struct(*rows.columns).alias("_known"))
+    return rows.join(known, F.struct(*rows.columns) == F.col("_known"), "left_anti")
 
 
 def look_up(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:

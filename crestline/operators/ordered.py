@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from crestline.functions.columns import ColumnLike, as_column
 from crestline.operators.folds import Fold, total
-from crestline.sources.scratch import materialize
+from crestline.operators.skew import salted_join
+from crestline.storage.scratch import materialize
 
 
 def running_before(
@@ -60,10 +61,10 @@ def with_position(
     return counted.withColumn(name, F.col(name) + 1)
 
 
-def _value_counts(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group and distinct ``_value``: the rows that have it and the rows below it."""
-    counts = rows.groupBy(*group, "_value").agg(F.count("*").alias("_equal"))
-    return running_before(counts, group, ["_value"], _below=total("_equal"))
+def _with_rows_below(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """To the ``count`` of each group's distinct ``_value``, add the rows with a smaller one."""
+    below = running_before(counts, group, ["_value"], _below=total("count"))
+    return below.withColumnRenamed("count", "_equal")
 
 
 def with_rank(
@@ -72,18 +73,23 @@ def with_rank(
     """Rank each group's rows by a non-null value, smallest first.
 
     Equal values share their first rank and leave a hole, or with ``mean_of_ties`` share the mean
-    of the ranks they cover.
+    of the ranks they cover. Only the distinct values are sorted.
     """
-    valued = rows.withColumn("_value", as_column(value))
+    keys, valued = [*group, "_value"], rows.withColumn("_value", as_column(value))
+    below = _with_rows_below(valued.groupBy(keys).count(), group)
+    ranked = salted_join(valued, below, keys, counts=below.withColumnRenamed("_equal", "count"))
     own_share = (F.col("_equal") + 1) / 2 if mean_of_ties else F.lit(1)
-    ranked = valued.join(_value_counts(valued, group), [*group, "_value"])
     return ranked.select(*rows.columns, (F.col("_below") + own_share).alias(name))
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: ColumnLike, name: str) -> DataFrame:
     """Each group's median of a non-null value: the mean of the middle two for an even count."""
-    counts = _value_counts(rows.withColumn("_value", as_column(value)), group)
-    sizes = counts.groupBy(*group).agg(F.sum("_equal").alias("_size"))
+    counts = _with_rows_below(rows.groupBy(*group, as_column(value).alias("_value")).count(), group)
+    sizes = counts.groupBy(*group).agg(F.sum("_equal").alias("count"))
     below, through = F.col("_below"), F.col("_below") + F.col("_equal")
-    middle = counts.join(sizes, list(group)).where(F.col("_size").between(2 * below, 2 * through))
-    return middle.groupBy(*group).agg(F.avg("_value").alias(name))
+    return (
+        salted_join(counts, sizes, group, counts=sizes)
+        .where(F.col("count").between(2 * below, 2 * through))
+        .groupBy(*group)
+        .agg(F.avg("_value").alias(name))
+    )

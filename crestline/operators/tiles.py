@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crestline.operators.skew import salted_join
+
 # Gets a tile's two blocks, and whether they are the same block, and returns its findings.
 TileComparison = Callable[[pa.Table, pa.Table, bool], pa.Table]
 
@@ -29,7 +31,7 @@ def compare_in_tiles(
     sizes = rows.groupBy(*group).count().where(F.col("count") > 1)
     blocks = sizes.select(*group, F.ceil(F.col("count") / block_size).alias("_blocks"))
     dealt = (
-        rows.join(blocks, list(group))
+        salted_join(rows, blocks, group, counts=sizes, rows_per_task=block_size)
         .withColumn("_own", F.pmod(F.xxhash64("symbol"), F.col("_blocks")))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .select(

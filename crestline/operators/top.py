@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crestline.functions.columns import ColumnLike, as_column
 from crestline.operators.ordered import with_position
-from crestline.sources.scratch import materialize
+from crestline.storage.scratch import materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -39,12 +39,11 @@ def rank_among(
     The rank is 1 plus the number of smaller values, and null for a null value. The population is
     only counted against the list's few values; it is not sorted.
     """
-    keys = ["_group", "_value"]
-    labels = {"_group": F.struct(F.lit(True), *group), "_value": as_column(value)}
-    listed = materialize(few.withColumns(labels))
+    keys = [*group, "_value"]
+    listed = materialize(few.withColumn("_value", as_column(value)))
     ahead = (
-        population.select(labels["_group"].alias("_group"), labels["_value"].alias("_other"))
-        .join(listed.select(keys).distinct(), "_group")
+        population.select(*group, as_column(value).alias("_other"))
+        .join(listed.select(keys).distinct(), list(group))
         .where(F.col("_other") < F.col("_value"))
         .groupBy(keys)
         .agg(F.count("*").alias("_ahead"))

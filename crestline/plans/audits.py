@@ -1,6 +1,6 @@
 """Finding the data that would distort a screen: bad bars, missing days, wild or late quotes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.functions.columns import all_labels
@@ -11,8 +11,10 @@ from crestline.operators.checks import AcceptedValues, NotNull, Unique
 from crestline.operators.folds import highest
 from crestline.operators.merge import distinct_histories
 from crestline.operators.ordered import running_before
+from crestline.operators.skew import salted_join
 from crestline.plans.bars import BAR_COLUMNS, BAR_KEY, bar_order, clean_bars, traded
 from crestline.sources.records import having
+from crestline.storage.scratch import materialize
 
 DECLARED_TESTS = (
     Unique("company_snapshots", "symbol", within=("updatedat",)),
@@ -75,21 +77,20 @@ def missing_days(bars: DataFrame) -> DataFrame:
     )
 
 
-def previous_closes(quote_days: DataFrame, bars: DataFrame) -> DataFrame:
-    """For each ``symbol, quote_date``, the last earlier bar's ``close_date`` and ``close_price``.
+def with_previous_close(quote_days: DataFrame, bars: DataFrame) -> DataFrame:
+    """To one row per ``symbol, quote_date`` add the last earlier ``close_date, close_price``.
 
-    Both are null where the symbol has no earlier bar.
+    Both are null where the symbol has no earlier bar. This as-of join lays the days and the bars on
+    one timeline per symbol, on which a bar counts from the day after it.
     """
     closed = traded(bars).select(
         "symbol", F.date_add("trade_date", 1).alias("quote_date"), "close_price"
     )
-    asked = quote_days.select("symbol", "quote_date").distinct()
-    timeline = distinct_histories(closed.unionByName(asked, allowMissingColumns=True))
+    timeline = distinct_histories(closed.unionByName(quote_days, allowMissingColumns=True))
     so_far = Window.partitionBy("symbol").orderBy("quote_date")
     is_bar = F.isnotnull("close_price")
     answered = timeline.select(
-        "symbol",
-        "quote_date",
+        *quote_days.columns,
         is_bar.alias("is_bar"),
         F.max(F.when(is_bar, F.date_sub("quote_date", 1))).over(so_far).alias("close_date"),
         F.last("close_price", ignorenulls=True).over(so_far).alias("close_price"),
@@ -98,14 +99,28 @@ def previous_closes(quote_days: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def quote_spikes(records: DataFrame, bars: DataFrame, limit_percent: float = 20) -> DataFrame:
-    """The feed quotes that are more than ``limit_percent`` away from the previous close."""
-    quotes = having(records, "symbol", "quoted_at", "ltp").withColumn(
-        "quote_date", utc_date("quoted_at")
+    """The feed quotes that are more than ``limit_percent`` away from the previous close.
+
+    Each symbol's day is first judged by its extremes, so quotes meet only the few suspect days.
+    """
+    day = ["symbol", "quote_date"]
+    quotes = having(records, "symbol", "quoted_at", "ltp").select(
+        "record_id", "symbol", "quoted_at", "ltp", utc_date("quoted_at").alias("quote_date")
+    )
+    extremes = quotes.groupBy(day).agg(
+        F.count("*").alias("count"), F.min("ltp").alias("lowest"), F.max("ltp").alias("highest")
     )
+
+    def is_spike(price: str) -> Column:
+        return differs_by_more_than(to_money(price), "close_price", limit_percent)
+
+    is_calm = (is_spike("lowest") | is_spike("highest")).eqNullSafe(False)
+    comparable = having(with_previous_close(extremes, bars), "close_price")
+    suspects = materialize(comparable.where(~is_calm))
     return (
-        quotes.join(previous_closes(quotes, bars), ["symbol", "quote_date"])
+        salted_join(quotes, suspects, day, counts=suspects)
         .withColumn("ltp", to_money("ltp"))
-        .where(differs_by_more_than("ltp", "close_price", limit_percent))
+        .where(is_spike("ltp"))
         .select(
             "record_id",
             "symbol",

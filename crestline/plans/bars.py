@@ -80,23 +80,29 @@ def trailing_volatility(bars: DataFrame) -> DataFrame:
     )
 
 
-def adjust_for_splits(bars: DataFrame) -> DataFrame:
-    """Divide each bar's prices by all later splits, so that they compare with today's."""
+def _with_split_factor(bars: DataFrame, *columns: str) -> DataFrame:
+    """Distinct bars, priced or not, with the product of their symbol's later splits."""
     later = (
         Window.partitionBy("symbol")
         .orderBy(F.desc("trade_date"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     splits = F.product(F.when(F.col("split_ratio") > 0, F.col("split_ratio"))).over(later)
-    adjusted = (
-        ratio(f"{price}_price", "split_factor").alias(f"adjusted_{price}")
-        for price in ("close", "high", "low")
-    )
-    return (
-        distinct_histories(bars.select(*BAR_COLUMNS))
-        .withColumn("split_factor", F.coalesce(splits, F.lit(1.0)))
-        .select(*BAR_KEY, "split_factor", *adjusted)
-    )
+    histories = distinct_histories(bars.select(*BAR_KEY, "split_ratio", *columns))
+    return histories.withColumn("split_factor", F.coalesce(splits, F.lit(1.0)))
+
+
+def adjust_for_splits(bars: DataFrame) -> DataFrame:
+    """Divide each bar's prices by all later splits, so that they compare with today's."""
+    names = {f"{price}_price": f"adjusted_{price}" for price in ("close", "high", "low")}
+    adjusted = (ratio(raw, "split_factor").alias(name) for raw, name in names.items())
+    return _with_split_factor(bars, *names).select(*BAR_KEY, "split_factor", *adjusted)
+
+
+def adjusted_closes(bars: DataFrame) -> DataFrame:
+    """Like ``closes``, but adjusted for splits."""
+    close = ratio("close_price", "split_factor").alias("close")
+    return traded(_with_split_factor(bars, "close_price")).select(*BAR_KEY, close)
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -131,7 +137,10 @@ def as_stored_updates(updates: DataFrame) -> DataFrame:
 
 
 def settle_updates(versions: DataFrame) -> DataFrame:
-    """Reduce a bar's stored and updated rows to the last issued; it is ``replaced`` if it was loaded."""
+    """Reduce a bar's stored and updated rows to the last issued.
+
+    Its ``origin`` is ``replaced`` if the bar came with the first load, and otherwise ``inserted``.
+    """
     was_loaded = F.bool_or(F.col("origin") != "inserted")
     values = [name for name in BAR_COLUMNS if name not in BAR_KEY]
     return (

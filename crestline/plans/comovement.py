@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from crestline.operators.calendar import on_newest_date
 from crestline.operators.components import connected_components
+from crestline.operators.skew import salted_join
 from crestline.operators.tiles import compare_in_tiles
+from crestline.plans.correlated_pairs import hashed_pairs
 from crestline.plans.return_series import correlate, dense_returns, return_series
-from crestline.sources.scratch import materialize
+from crestline.storage.scratch import materialize
 
 
 def _summarise_links(symbols: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Table:
@@ -31,44 +33,66 @@ def _summarise_links(symbols: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Ta
     )
 
 
+def _all_links(
+    series: DataFrame, min_correlation: float, min_common_days: int, block_size: int
+) -> DataFrame:
+    """Per tile and linked ``symbol``: its number of ``links`` and a symbol that it ``reaches``."""
+
+    def link_tile(left: pa.Table, right: pa.Table, same_block: bool) -> pa.Table:
+        matrices = (dense_returns(side["ages"], side["returns"]) for side in (left, right))
+        days, correlation = correlate(*matrices, np.inner)
+        is_link = (days >= min_common_days) & (correlation >= min_correlation)
+        a, b = np.nonzero(np.triu(is_link, 1) if same_block else is_link)
+        symbols = np.concatenate([left["symbol"].to_numpy(), right["symbol"].to_numpy()])
+        return _summarise_links(symbols, a, b + len(left))
+
+    schema = "symbol string, reaches string, links bigint"
+    return compare_in_tiles(series, ["industry"], link_tile, schema, block_size)
+
+
+def _hashed_links(series: DataFrame, min_correlation: float, min_common_days: int) -> DataFrame:
+    """The links that hashing finds, in the shape of ``_all_links``."""
+    pairs = hashed_pairs(series, min_correlation, min_common_days, within=["industry"])
+    return pairs.select(
+        F.explode(F.array("symbol_a", "symbol_b")).alias("symbol"),
+        F.col("symbol_a").alias("reaches"),
+        F.lit(1).alias("links"),
+    )
+
+
 def comoving_groups(
     bars: DataFrame,
     snapshots: DataFrame,
     min_correlation: float = 0.8,
     min_common_days: int = 120,
+    exact: bool = True,
     block_size: int = 1024,
 ) -> DataFrame:
     """Group the newest snapshot's members through chains of correlated returns in one industry.
 
-    The result is exact. An industry is compared in tiles, and a tile reports one row per symbol
-    instead of one per link, so even an industry that moves as one yields no list of pairs.
+    The exact search compares an industry in tiles. A tile reports one row per symbol instead of one
+    per link, so even an industry that moves as one yields no list of pairs, but the arithmetic
+    grows with the square of its size. For industries of millions, ``exact=False`` finds links by
+    hashing and may miss a few.
     """
     members = on_newest_date(snapshots, "updatedat").select("symbol", "industry").distinct()
     series = materialize(return_series(bars, min_common_days).join(members.dropna(), "symbol"))
+    if exact:
+        links = materialize(_all_links(series, min_correlation, min_common_days, block_size))
+    else:
+        links = materialize(_hashed_links(series, min_correlation, min_common_days))
 
-    def link_tile(left: pa.Table, right: pa.Table, same_block: bool) -> pa.Table:
-        matrices = (dense_returns(side["ages"], side["returns"]) for side in (left, right))
-        days, correlation = correlate(*matrices, np.inner)
-        is_link = (days >= min_common_days) & (correlation >= min_correlation)
-        a, b = np.nonzero(np.triu(is_link, 1) if same_block else is_link)
-        symbols = np.concatenate([left["symbol"].to_numpy(), right["symbol"].to_numpy()])
-        return _summarise_links(symbols, a, b + len(left))
-
-    found = "symbol string, reaches string, links bigint"
-    links = materialize(compare_in_tiles(series, ["industry"], link_tile, found, block_size))
-    link_counts = links.groupBy("symbol").agg(F.sum("links").alias("link_count"))
     roots = connected_components(links, "symbol", "reaches").withColumnRenamed("node", "symbol")
-    followers = roots.groupBy(F.col("root").alias("group_symbol")).count()
-    return (
-        members.join(link_counts, "symbol", "left")
+    grouped = (
+        members.join(links.groupBy("symbol").agg(F.sum("links").alias("links")), "symbol", "left")
         .join(roots, "symbol", "left")
         .withColumn("group_symbol", F.coalesce("root", "symbol"))
-        .join(followers, "group_symbol", "left")
-        .select(
-            "symbol",
-            "industry",
-            "group_symbol",
-            (F.zeroifnull("count") + 1).alias("group_size"),
-            F.zeroifnull("link_count").alias("link_count"),
-        )
+    )
+    followers = roots.groupBy(F.col("root").alias("group_symbol")).count()
+    return salted_join(grouped, followers, ["group_symbol"], "left", followers).select(
+        "symbol",
+        "industry",
+        "group_symbol",
+        (F.zeroifnull("count") + 1).alias("group_size"),
+        F.zeroifnull("links").alias("link_count"),
     )

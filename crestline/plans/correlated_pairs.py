@@ -7,7 +7,7 @@ copied per band; the returns themselves travel for the candidates alone.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from crestline.plans.return_series import (
     return_series,
     unit_vectors,
 )
-from crestline.sources.scratch import materialize
+from crestline.storage.scratch import materialize
 
 _SEED = 52
 _SIGNATURE_BITS = 512
@@ -39,7 +39,7 @@ def banding(symbols: int, bucket_size: int, bit_agreement: float) -> tuple[int,
     return bits, math.ceil(math.log(_MISS_RATE) / math.log1p(-same_bucket))
 
 
-def _bucketed(series: DataFrame, bits: int, bands: int) -> DataFrame:
+def _bucketed(series: DataFrame, kept: list[str], bits: int, bands: int) -> DataFrame:
     """One row per symbol and band, with the symbol's ``bucket`` there and its ``signature``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,17 +49,18 @@ def _bucketed(series: DataFrame, bits: int, bands: int) -> DataFrame:
             sides = unit_vectors(batch["ages"], batch["returns"]) @ planes > 0
             signatures = np.packbits(sides[:, :_SIGNATURE_BITS], axis=1).view(np.int64)
             buckets = sides[:, _SIGNATURE_BITS:].reshape(-1, bands, bits) @ (1 << np.arange(bits))
-            yield pa.record_batch(
-                {"symbol": batch["symbol"], "signature": list(signatures), "buckets": list(buckets)}
-            )
+            sketches = {"signature": list(signatures), "buckets": list(buckets)}
+            yield pa.record_batch({name: batch[name] for name in kept} | sketches)
 
-    schema = "symbol string, signature array<bigint>, buckets array<bigint>"
-    return series.mapInArrow(sketch, schema).select(
-        "symbol", "signature", F.posexplode("buckets").alias("band", "bucket")
+    schema = f"{series.select(kept).schema.toDDL()}, signature array<long>, buckets array<long>"
+    return materialize(series.mapInArrow(sketch, schema)).select(
+        *kept, "signature", F.posexplode("buckets").alias("band", "bucket")
     )
 
 
-def _candidates(bucketed: DataFrame, bit_agreement: float, block_size: int) -> DataFrame:
+def _candidates(
+    bucketed: DataFrame, bucket: list[str], bit_agreement: float, block_size: int
+) -> DataFrame:
     """The distinct pairs that share a bucket and have similar signatures."""
     standard_error = math.sqrt(bit_agreement * (1 - bit_agreement) / _SIGNATURE_BITS)
     least_agreement = bit_agreement - _SIGNATURE_SLACK * standard_error
@@ -73,7 +74,7 @@ def _candidates(bucketed: DataFrame, bit_agreement: float, block_size: int) -> D
         a, b = np.nonzero(np.triu(alike, 1) if same_block else alike)
         return pa.table({"a": left["symbol"].take(a), "b": right["symbol"].take(b)})
 
-    met = compare_in_tiles(bucketed, ["band", "bucket"], match_tile, "a string, b string", block_size)
+    met = compare_in_tiles(bucketed, bucket, match_tile, "a string, b string", block_size)
     pairs = met.select(F.least("a", "b").alias("symbol_a"), F.greatest("a", "b").alias("symbol_b"))
     return pairs.distinct()
 
@@ -95,25 +96,33 @@ def _verified(
             )
 
     for side in "ab":
-        renamed = series.toDF(*(f"{name}_{side}" for name in series.columns))
-        pairs = pairs.join(renamed, f"symbol_{side}")
+        renamed = (F.col(name).alias(f"{name}_{side}") for name in ("symbol", "ages", "returns"))
+        pairs = pairs.join(series.select(*renamed), f"symbol_{side}")
     schema = "symbol_a string, symbol_b string, common_days bigint, correlation double"
     return pairs.mapInArrow(verify, schema)
 
 
-def correlated_pairs(
-    bars: DataFrame,
-    min_correlation: float = 0.8,
-    min_common_days: int = 200,
+def hashed_pairs(
+    series: DataFrame,
+    min_correlation: float,
+    min_common_days: int,
+    within: Sequence[str] = (),
     bucket_size: int = 256,
 ) -> DataFrame:
-    """Nearly all pairs whose daily returns of the last year are correlated; none that are not."""
-    series = materialize(return_series(bars, min_common_days).drop("as_of"))
+    """Nearly all correlated pairs of stored return series that agree in the ``within`` columns."""
     symbols, longest = series.agg(F.count("*"), F.max(F.size("ages"))).first()
     # Days on which only one of the two traded dilute the angle that the hyperplanes see.
     weakest_cosine = min_correlation * math.sqrt(min_common_days / (longest or min_common_days))
-    bit_agreement = 1 - math.acos(weakest_cosine) / math.pi
+    agreement = 1 - math.acos(weakest_cosine) / math.pi
 
-    bucketed = _bucketed(series, *banding(symbols, bucket_size, bit_agreement))
-    candidates = _candidates(bucketed, bit_agreement, block_size=8 * bucket_size)
+    bucketed = _bucketed(series, ["symbol", *within], *banding(symbols, bucket_size, agreement))
+    candidates = _candidates(bucketed, [*within, "band", "bucket"], agreement, 8 * bucket_size)
     return _verified(candidates, series, min_correlation, min_common_days)
+
+
+def correlated_pairs(
+    bars: DataFrame, min_correlation: float = 0.8, min_common_days: int = 200
+) -> DataFrame:
+    """Nearly all pairs whose daily returns of the last year are correlated; none that are not."""
+    series = materialize(return_series(bars, min_common_days))
+    return hashed_pairs(series, min_correlation, min_common_days)

@@ -59,7 +59,7 @@ def newest_per_week(quotes: DataFrame) -> DataFrame:
 
 
 def by_week(records: DataFrame) -> DataFrame:
-    """The complete feed records in cents, with the Saturday that ends their week as ``updatedat``."""
+    """The complete records in cents, with the Saturday that ends their week as ``updatedat``."""
     quotes = in_cents(complete_quotes(records)).drop("sync_id")
     return quotes.withColumn("updatedat", week_ending(utc_date("quoted_at")))
 
@@ -84,19 +84,27 @@ def sync_bookmarks(offered: DataFrame, bookmark: Column) -> DataFrame:
 
 
 def against_bookmarks(offered: DataFrame, bookmarks: DataFrame) -> DataFrame:
-    """Each offered record once, with ``passes``: whether it is newer than its sync's bookmark.
-
-    ``passes`` is null for a record without a time.
-    """
+    """Add ``passes``: whether a record is newer than its sync's bookmark; null without a time."""
     newer = F.isnull("bookmark_before") | (F.col("quoted_at") > F.col("bookmark_before"))
-    judged = join_calendar(offered.dropDuplicates(["record_id"]), bookmarks, "sync_date")
-    return judged.withColumn("passes", F.when(F.isnotnull("quoted_at"), newer))
+    passes = F.when(F.isnotnull("quoted_at"), newer).alias("passes")
+    return join_calendar(offered, bookmarks, "sync_date").select(*offered.columns, passes)
+
 
+def sync_log(bookmarks: DataFrame, judged: DataFrame, copied: DataFrame) -> DataFrame:
+    """One row per sync with its bookmarks and what became of the records offered to it.
 
-def sync_log(judged: DataFrame) -> DataFrame:
-    """One row per sync with its bookmarks and what became of the records offered to it."""
-    return judged.groupBy("sync_date", "bookmark_before", "bookmark_after").agg(
+    Passed records are counted where they were ``copied`` to, which holds each of them once.
+    """
+    held_back = judged.where(~F.col("passes").eqNullSafe(True))
+    outcomes = (
+        held_back.select("record_id", "sync_date", "passes")
+        .distinct()
+        .drop("record_id")
+        .unionByName(copied.select("sync_date", F.lit(True).alias("passes")))
+    )
+    counts = outcomes.groupBy("sync_date").agg(
         F.count_if("passes").alias("records_passed"),
         F.count_if(~F.col("passes")).alias("records_skipped"),
         F.count_if(F.isnull("passes")).alias("records_untimed"),
     )
+    return join_calendar(bookmarks, counts, "sync_date")

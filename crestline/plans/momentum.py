@@ -57,18 +57,21 @@ def first_changes(updates: DataFrame) -> DataFrame:
     return updates.groupBy("symbol").agg(F.min("trade_date").alias("changed_from"))
 
 
-def refreshed_scores(
-    stored: DataFrame, bars: DataFrame, changes: DataFrame, lookback: int = NAIVE.lookback
-) -> DataFrame:
-    """Recompute scores from each symbol's first change on; ``bars`` is the updated history."""
+def _by_change(scores: DataFrame, changes: DataFrame, how: str) -> DataFrame:
     changed = changes.withColumnRenamed("symbol", "changed_symbol")
-    affected = [
-        F.col("symbol") == F.col("changed_symbol"),
-        F.col("trade_date") >= F.col("changed_from"),
-    ]
-    recomputed = daily_scores(bars.join(changes, "symbol", "left_semi"), lookback)
-    untouched = stored.join(changed, affected, "left_anti")
-    return untouched.unionByName(recomputed.join(changed, affected, "left_semi"))
+    same_symbol = F.col("symbol") == F.col("changed_symbol")
+    return scores.join(changed, same_symbol & (F.col("trade_date") >= F.col("changed_from")), how)
+
+
+def unaffected_scores(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored scores that lie before their symbol's first change, if it has one."""
+    return _by_change(stored, changes, "left_anti")
+
+
+def rescored(bars: DataFrame, changes: DataFrame, lookback: int = NAIVE.lookback) -> DataFrame:
+    """The scores of the updated history ``bars`` from each symbol's first change on."""
+    scores = daily_scores(bars.join(changes, "symbol", "left_semi"), lookback)
+    return _by_change(scores, changes, "left_semi")
 
 
 def _member_quotes(members: DataFrame, payloads: DataFrame) -> DataFrame:

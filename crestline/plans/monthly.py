@@ -1,18 +1,19 @@
 """Monthly momentum portfolios, for all months in one plan."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.functions.columns import each_of
 from crestline.operators.calendar import calendar_of, join_calendar, newest_on_or_before
 from crestline.operators.holdings import carry_holdings, trade_actions, with_equal_weights
+from crestline.operators.merge import look_up
 from crestline.operators.top import rank_among, top_k
-from crestline.plans.bars import apply_updates, bar_order, closes, traded
+from crestline.plans.bars import adjusted_closes, apply_updates, bar_order, closes, traded
 from crestline.plans.momentum import best_first, with_scores
-from crestline.plans.screen import weekly_top
-from crestline.plans.snapshot import distinct_snapshots
+from crestline.plans.screen import UNKNOWN_INDUSTRY, weekly_top
+from crestline.plans.snapshot import distinct_prices
 from crestline.rules import MAX_BAR_AGE_DAYS, NAIVE, NEAR_HIGH, MomentumRules, ScreenRules
-from crestline.sources.scratch import materialize
+from crestline.storage.scratch import materialize
 
 MONTH_KEY = ["rebalance_date", "symbol"]
 
@@ -52,27 +53,29 @@ def at_rebalance_dates(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def monthly_scores(bars: DataFrame, lookback: int = NAIVE.lookback) -> DataFrame:
+def monthly_scores(bars: DataFrame, rules: MomentumRules = NAIVE) -> DataFrame:
     """Momentum, volatility, score and forward return per rebalance date and scored symbol."""
-    current = at_rebalance_dates(with_scores(closes(bars), lookback), rebalance_dates(bars))
+    daily = adjusted_closes(bars) if rules.split_adjusted else closes(bars)
+    current = at_rebalance_dates(with_scores(daily, rules.lookback), rebalance_dates(bars))
     return current.where(F.isnotnull("momentum"))
 
 
+def _candidates(scores: DataFrame, vol_adjusted: Column) -> DataFrame:
+    """The rows that a strategy can rank, with what it ranks them by as ``score``."""
+    ranked_by = F.when(vol_adjusted, F.col("score")).otherwise(F.col("momentum"))
+    return scores.withColumn("score", ranked_by).where(F.isnotnull("score"))
+
+
 def portfolios(scores: DataFrame, rules: MomentumRules = NAIVE) -> DataFrame:
     """The best rows of each month of ``monthly_scores``, with position and equal weight."""
-    ranked_by = F.col("score" if rules.vol_adjusted else "momentum")
-    candidates = scores.withColumn("score", ranked_by).where(F.isnotnull("score"))
+    candidates = _candidates(scores, F.lit(rules.vol_adjusted))
     return with_equal_weights(top_k(candidates, ["period"], best_first(), rules.size))
 
 
 def both_portfolios(scores: DataFrame, size: int = NAIVE.size) -> DataFrame:
     """The ``naive`` and the ``vol_adjusted`` portfolio, told apart by ``strategy``, in one pass."""
-    ranked_by = F.when(F.col("strategy") == "naive", F.col("momentum")).otherwise(F.col("score"))
-    candidates = (
-        scores.withColumn("strategy", each_of(["naive", "vol_adjusted"]))
-        .withColumn("score", ranked_by)
-        .where(F.isnotnull("score"))
-    )
+    stacked = scores.withColumn("strategy", each_of(["naive", "vol_adjusted"]))
+    candidates = _candidates(stacked, F.col("strategy") == "vol_adjusted")
     return top_k(candidates, ["strategy", "period"], best_first(), size)
 
 
@@ -83,24 +86,24 @@ def _dated_trades(holdings: DataFrame, bars: DataFrame) -> DataFrame:
 
 def rebalance(bars: DataFrame, rules: MomentumRules = NAIVE) -> DataFrame:
     """Each month's portfolio as buys and holds, and what left it as sells of weight zero."""
-    held = portfolios(monthly_scores(bars, rules.lookback), rules)
+    held = portfolios(monthly_scores(bars, rules), rules)
     details = ["list_position", "score", "weight"]
     trades = _dated_trades(held.select("period", "symbol", *details), bars)
     return trades.select(*MONTH_KEY, "trade_action", *details)
 
 
 def buffered_rebalance(
-    bars: DataFrame, size: int = NAIVE.size, keep_within: int = 45, lookback: int = NAIVE.lookback
+    bars: DataFrame, rules: MomentumRules = NAIVE, keep_within: int = 45
 ) -> DataFrame:
     """Rebalance with less turnover: a holding is sold only once it ranks below ``keep_within``."""
-    scores = materialize(monthly_scores(bars, lookback).select("period", "symbol", "momentum"))
-    shortlists = top_k(scores, ["period"], best_first("momentum"), max(keep_within, 2 * size))
-    holdings = carry_holdings(shortlists, size, keep=F.col("list_position") <= keep_within)
-    trades = _dated_trades(with_equal_weights(holdings), bars).join(
-        scores, ["period", "symbol"], "left"
-    )
+    key = ["period", "symbol"]
+    candidates = _candidates(monthly_scores(bars, rules), F.lit(rules.vol_adjusted))
+    scores = materialize(candidates.select(*key, "score"))
+    shortlists = top_k(scores, ["period"], best_first(), max(keep_within, 2 * rules.size))
+    holdings = carry_holdings(shortlists, rules.size, keep=F.col("list_position") <= keep_within)
+    trades = look_up(_dated_trades(with_equal_weights(holdings), bars), scores, key)
     # A sold stock may have fallen far below the shortlist, so positions come from the whole month.
-    standing = F.when(F.isnotnull("momentum"), F.struct(-F.col("momentum"), "symbol"))
+    standing = F.when(F.isnotnull("score"), F.struct(-F.col("score"), "symbol"))
     return rank_among(trades, scores, ["period"], standing, "momentum_position").select(
         *MONTH_KEY, "trade_action", "momentum_position", "weight"
     )
@@ -119,18 +122,41 @@ def member_portfolios(
     members = snapshots_at_rebalance(snapshots, bars).select(
         *MONTH_KEY, F.col("updatedat").alias("member_date")
     )
-    return portfolios(monthly_scores(bars, rules.lookback).join(members, MONTH_KEY), rules).select(
+    return portfolios(monthly_scores(bars, rules).join(members, MONTH_KEY), rules).select(
         "rebalance_date", "member_date", "symbol", "list_position", "momentum", "weight"
     )
 
 
+def industry_exposure(
+    bars: DataFrame, snapshots: DataFrame, rules: MomentumRules = NAIVE
+) -> DataFrame:
+    """Each industry's weight in ``member_portfolios`` beside its share of the index's members."""
+    group = ["rebalance_date", "industry"]
+    members = snapshots_at_rebalance(snapshots, bars).select(
+        *MONTH_KEY, F.coalesce("industry", F.lit(UNKNOWN_INDUSTRY)).alias("industry")
+    )
+    held = (
+        portfolios(monthly_scores(bars, rules).join(members, MONTH_KEY), rules)
+        .groupBy(group)
+        .agg(F.count("*").alias("holdings"), F.sum("weight").alias("portfolio_weight"))
+    )
+    sizes = members.groupBy(group).count()
+    index_sizes = sizes.groupBy("rebalance_date").agg(F.sum("count").alias("index_size"))
+    index_weight = F.col("count") / F.col("index_size")
+    return join_calendar(held.join(sizes, group), index_sizes, "rebalance_date").select(
+        *held.columns,
+        index_weight.alias("index_weight"),
+        (F.col("portfolio_weight") - index_weight).alias("active_weight"),
+    )
+
+
 def industry_leaders(
-    bars: DataFrame, snapshots: DataFrame, leaders: int = 3, lookback: int = NAIVE.lookback
+    bars: DataFrame, snapshots: DataFrame, leaders: int = 3, rules: MomentumRules = NAIVE
 ) -> DataFrame:
     """Each month's strongest stocks in every industry, beside the industry's mean momentum."""
     group = ["rebalance_date", "industry"]
     industries = snapshots_at_rebalance(snapshots, bars).select(*MONTH_KEY, "industry").dropna()
-    scores = monthly_scores(bars, lookback).join(industries, MONTH_KEY)
+    scores = monthly_scores(bars, rules).join(industries, MONTH_KEY)
     averages = scores.groupBy(group).agg(
         F.avg("momentum").alias("industry_momentum"), F.count("*").alias("industry_size")
     )
@@ -145,9 +171,9 @@ def consensus(
     screen: ScreenRules = NEAR_HIGH,
 ) -> DataFrame:
     """For each month and stock, which of the three strategies pick it."""
-    by_momentum = both_portfolios(monthly_scores(bars, rules.lookback), rules.size)
+    by_momentum = both_portfolios(monthly_scores(bars, rules), rules.size)
     pairs = newest_on_or_before(rebalance_dates(bars), "rebalance_date", snapshots, "updatedat")
-    in_use = distinct_snapshots(join_calendar(snapshots, pairs, "updatedat", "left_semi"))
+    in_use = distinct_prices(join_calendar(snapshots, pairs, "updatedat", "left_semi"))
     near_high = join_calendar(weekly_top(in_use, screen), pairs, "updatedat")
     picks = by_momentum.select(*MONTH_KEY, "strategy").unionByName(
         near_high.select(*MONTH_KEY, F.lit("near_high").alias("strategy"))
@@ -163,7 +189,7 @@ def restatements(bars: DataFrame, updates: DataFrame, rules: MomentumRules = NAI
     """The portfolio positions that change once the updates are merged into the history."""
 
     def positions(history: DataFrame, name: str) -> DataFrame:
-        held = portfolios(monthly_scores(history, rules.lookback), rules)
+        held = portfolios(monthly_scores(history, rules), rules)
         return held.select(*MONTH_KEY, F.col("list_position").alias(name))
 
     before = positions(bars, "position_before")

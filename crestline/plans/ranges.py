@@ -13,7 +13,7 @@ from crestline.operators.trailing import trailing_before
 from crestline.plans.bars import BAR_KEY, bar_order, clean_bars, traded
 from crestline.plans.screen import eligible, weekly_buy_lists
 from crestline.rules import DAYS_IN_52_WEEKS, MAX_BAR_AGE_DAYS, NEAR_HIGH, ScreenRules
-from crestline.sources.scratch import materialize
+from crestline.storage.scratch import materialize
 
 
 def _is_true(condition: Column) -> Column:

@@ -29,7 +29,8 @@ def return_series(bars: DataFrame, min_returns: int) -> DataFrame:
         .groupBy("symbol", "as_of")
         .agg(F.collect_list(point).alias("points"))
         .withColumns({"ages": F.col("points.age"), "returns": F.col("points.log_return")})
-        .where((F.size("returns") >= min_returns) & (F.array_min("returns") < F.array_max("returns")))
+        .where(F.size("returns") >= min_returns)
+        .where(F.array_min("returns") < F.array_max("returns"))
         .drop("points")
     )
 

@@ -29,10 +29,13 @@ def qualifying(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) -> DataFram
     return eligible(snapshots, rules).where(prices.near_by_price(rules.max_gap_percent))
 
 
+def _with_gap_rank(snapshots: DataFrame, rules: ScreenRules) -> DataFrame:
+    return with_rank(eligible(snapshots, rules), ["updatedat"], prices.gap(), "diff_rank")
+
+
 def rank_by_gap(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) -> DataFrame:
     """Rank each date's eligible stocks by their gap in money; equal gaps share ``diff_rank``."""
-    ranked = with_rank(eligible(snapshots, rules), ["updatedat"], prices.gap(), "diff_rank")
-    return ranked.select(*RANK_COLUMNS)
+    return _with_gap_rank(snapshots, rules).select(*RANK_COLUMNS)
 
 
 def weekly_top(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) -> DataFrame:
@@ -54,11 +57,17 @@ def weekly_buy_lists(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) -> Da
 
 
 def live_list(quotes: DataFrame, rules: ScreenRules = NEAR_HIGH) -> DataFrame:
-    """The ranked list for one current quote per symbol."""
+    """The ranked list for one current quote per symbol. Gaps beyond the list's are not ranked."""
     order = [prices.gap(), "symbol"]
-    best = qualifying(quotes, rules).orderBy(*order).limit(rules.size)
-    position = F.row_number().over(Window.orderBy(*order)).cast("long").alias("list_position")
-    return rank_among(best.select(position, "*"), eligible(quotes, rules), [], order[0], "diff_rank")
+
+    def best(rows: DataFrame) -> DataFrame:
+        return qualifying(rows, rules).orderBy(*order).limit(rules.size)
+
+    widest_gap = best(quotes).agg(F.max(prices.gap())).first()[0]
+    contenders = eligible(quotes, rules).where(prices.gap() <= F.lit(widest_gap))
+    listed = best(with_rank(contenders, [], prices.gap(), "diff_rank"))
+    position = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return listed.select(position.alias("list_position"), "*")
 
 
 def ranked_history(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) -> DataFrame:
@@ -80,7 +89,7 @@ def ranked_history(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) -> Data
 
 def rank_by_percent_gap(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) -> DataFrame:
     """The rank by percentage gap beside the rank by money gap, which favours cheap stocks."""
-    by_money = with_rank(eligible(snapshots, rules), ["updatedat"], prices.gap(), "diff_rank")
+    by_money = _with_gap_rank(snapshots, rules)
     by_both = with_rank(by_money, ["updatedat"], exact_ratio(prices.gap(), "ltp"), "relative_rank")
     return by_both.select(
         "updatedat",
@@ -96,7 +105,7 @@ def rank_by_percent_gap(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) ->
 def rank_moves(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) -> DataFrame:
     """Each stock's rank against its rank on the previous date, entries and exits included."""
     calendar = calendar_of(snapshots, "updatedat").drop("next_date")
-    ranks = join_calendar(rank_by_gap(snapshots, rules), calendar, "updatedat")
+    ranks = join_calendar(_with_gap_rank(snapshots, rules), calendar, "updatedat")
     age, rank = F.col("age"), F.col("diff_rank")
     paired = (
         ranks.withColumn("age", each_of([0, 1]))

@@ -7,6 +7,7 @@ from crestline.functions.columns import all_labels
 from crestline.functions.labels import PAGE_ADDRESS, page_url, provider_symbol
 from crestline.operators.calendar import on_newest_date
 from crestline.operators.merge import latest
+from crestline.operators.skew import salted_join
 from crestline.sources.members import broken_constraints, listed_symbols, rejection_reason
 from crestline.sources.pages import latest_good_pages
 from crestline.sources.records import QUOTE_ORDER, complete_quotes, in_cents
@@ -15,14 +16,17 @@ SNAPSHOT_COLUMNS = ("company", "industry", "symbol", "ltp", "yearlyhigh", "updat
 SNAPSHOT_KEY = ("symbol", "updatedat")
 
 
-def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per symbol and date; the archive holds some rows more than once."""
-    return snapshots.dropDuplicates(list(SNAPSHOT_KEY))
+def distinct_prices(snapshots: DataFrame, *details: str) -> DataFrame:
+    """One row per symbol and date with its prices and ``details``; the archive holds copies.
+
+    Unlike dropping duplicates by key, this lets later filters on the prices reach the scan.
+    """
+    return snapshots.select(*SNAPSHOT_KEY, "ltp", "yearlyhigh", *details).distinct()
 
 
 def newest_snapshot(snapshots: DataFrame) -> DataFrame:
     """The distinct rows of the archive's newest date."""
-    return distinct_snapshots(on_newest_date(snapshots, "updatedat"))
+    return on_newest_date(snapshots, "updatedat").distinct()
 
 
 def build_snapshots(members: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def constraint_violations(members: DataFrame) -> DataFrame:
     checked = members.where(~F.col("is_malformed"))
     repeats = checked.groupBy("run_date", "symbol").count().where(F.col("count") > 1)
     violations = all_labels({**broken_constraints(), "symbol_repeated": F.isnotnull("count")})
-    return checked.join(repeats, ["run_date", "symbol"], "left").select(
+    return salted_join(checked, repeats, ["run_date", "symbol"], "left", repeats).select(
         "line_id", "run_date", "symbol", F.explode(violations).alias("violation")
     )
 

@@ -17,7 +17,7 @@ from crestline.operators.holdings import held_before, spell, trade_actions
 from crestline.operators.merge import distinct_histories, look_up
 from crestline.operators.top import top_k
 from crestline.plans.screen import qualifying, weekly_top
-from crestline.plans.snapshot import SNAPSHOT_KEY, distinct_snapshots
+from crestline.plans.snapshot import SNAPSHOT_KEY, distinct_prices
 from crestline.rules import NEAR_HIGH, ScreenRules
 
 _PRICES = (*SNAPSHOT_KEY, "ltp", "yearlyhigh")
@@ -26,7 +26,7 @@ _PRICES = (*SNAPSHOT_KEY, "ltp", "yearlyhigh")
 def weekly_changes(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) -> DataFrame:
     """Each week's buys, holds and sells, dated and priced in the week they happen."""
     calendar = calendar_of(snapshots, "updatedat").drop("next_date")
-    lists = join_calendar(weekly_top(distinct_snapshots(snapshots), rules), calendar, "updatedat")
+    lists = join_calendar(weekly_top(distinct_prices(snapshots), rules), calendar, "updatedat")
     actions = trade_actions(lists.select("period", "symbol", "list_position"))
     dated = join_calendar(actions, calendar, "period")
     return look_up(dated, snapshots.select(*_PRICES), SNAPSHOT_KEY).select(
@@ -37,7 +37,7 @@ def weekly_changes(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) -> Data
 def round_trips(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) -> DataFrame:
     """One row per unbroken stay on the list, with its length and the return of the trade."""
     calendar = calendar_of(snapshots, "updatedat")
-    lists = join_calendar(weekly_top(distinct_snapshots(snapshots), rules), calendar, "updatedat")
+    lists = join_calendar(weekly_top(distinct_prices(snapshots), rules), calendar, "updatedat")
     stays = (
         lists.withColumn("spell", spell(["symbol"]))
         .groupBy("symbol", "spell")

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from crestline.functions import prices
 from crestline.functions.columns import each_of
-from crestline.operators.calendar import dated_between, join_calendar
+from crestline.operators.calendar import dated_between, join_calendar, on_newest_date
 from crestline.operators.holdings import spell
 from crestline.operators.merge import upsert
 from crestline.operators.versions import extend_history
 from crestline.plans.screen import RANK_COLUMNS, qualifying, with_diff_rank
 from crestline.plans.snapshot import SNAPSHOT_KEY
 from crestline.rules import NEAR_HIGH, ScreenRules
-from crestline.sources.scratch import materialize
+from crestline.storage.scratch import materialize
 
 LIST_COLUMNS = (*RANK_COLUMNS, "buyorsell")
 _TRACKED = ("updatedat", "buyorsell")
@@ -29,8 +29,16 @@ def tag_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.select(*RANK_COLUMNS, F.lit(side).alias("buyorsell"))
 
 
-def current_list(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) -> DataFrame:
-    """The rows that belong on the list now: the best of the newest date, then of older ones."""
+def current_list(
+    snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH, latest_only: bool = False
+) -> DataFrame:
+    """The rows that belong on the list now: the best of the newest date, then of older ones.
+
+    Older dates are read only if the newest leaves the list short, and never with ``latest_only``.
+    """
+    newest = on_newest_date(snapshots, "updatedat")
+    if latest_only or qualifying(newest, rules).count() >= rules.size:
+        snapshots = newest
     in_order = qualifying(snapshots, rules).orderBy(F.desc("updatedat"), prices.gap(), "symbol")
     return tag_side(with_diff_rank(in_order.limit(rules.size), snapshots, rules), "buy")
 
@@ -58,7 +66,9 @@ def advance_list(stored: DataFrame | None, current: DataFrame) -> DataFrame:
     return upsert(stored, list_signals(stored, current), SNAPSHOT_KEY)
 
 
-def _lists_of_all_runs(picks: DataFrame, runs: DataFrame, size: int, after: date | None) -> DataFrame:
+def _lists_of_all_runs(
+    picks: DataFrame, runs: DataFrame, size: int, after: date | None
+) -> DataFrame:
     """The current list of every run after ``after``, with ``period`` counting those runs from 1.
 
     Lined up from the oldest date's worst to the newest date's best, picks form a queue, and a

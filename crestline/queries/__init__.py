@@ -22,7 +22,7 @@ _SQL = resources.files(__name__) / "sql"
 
 def all_queries() -> dict[str, Query]:
     """Every query of this package by name."""
-    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    modules = (import_module(f"{__name__}.{name}") for _, name, _ in pkgutil.iter_modules(__path__))
     return {
         name: function
         for module in modules

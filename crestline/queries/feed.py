@@ -7,7 +7,7 @@ from crestline.jobs import feed
 from crestline.plans import sketches
 from crestline.sources.feed import parse_messages
 from crestline.sources.landed import load, location_of, locations_of
-from crestline.sources.scratch import scratch_folder
+from crestline.storage.scratch import scratch_folder
 
 
 def quote_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:

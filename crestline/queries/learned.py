@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestline.jobs import learning
 from crestline.sources.landed import location_of, locations_of
-from crestline.sources.scratch import scratch_folder
+from crestline.storage.scratch import scratch_folder
 
 
 def learned_near_high_exit(spark: SparkSession, data_dir: str) -> DataFrame:

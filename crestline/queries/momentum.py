@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestline.jobs import momentum
 from crestline.plans import monthly, monthly_backtest
-from crestline.rules import VOL_ADJUSTED
+from crestline.rules import VOL_ADJUSTED, MomentumRules
 from crestline.sources.landed import load, location_of, locations_of
-from crestline.sources.scratch import scratch_folder
+from crestline.storage.scratch import scratch_folder
 
 _BARS = "daily_bars"
 _SNAPSHOTS = "company_snapshots"
@@ -35,6 +35,12 @@ def monthly_rebalance_vol_adjusted(spark: SparkSession, data_dir: str) -> DataFr
     return momentum.rebalance_monthly(spark, bars, scratch_folder(spark), rules=VOL_ADJUSTED)
 
 
+def monthly_rebalance_split_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volatility-adjusted monthly trades when a share split does not count as a loss."""
+    rules = MomentumRules(vol_adjusted=True, split_adjusted=True)
+    return monthly.rebalance(load(spark, data_dir, _BARS), rules)
+
+
 def buffered_monthly_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trades when a holding is kept for as long as it ranks within 45."""
     return monthly.buffered_rebalance(load(spark, data_dir, _BARS))
@@ -46,6 +52,12 @@ def point_in_time_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.member_portfolios(load(spark, data_dir, _BARS), snapshots)
 
 
+def portfolio_industry_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more of each industry the monthly portfolio holds than the index does."""
+    snapshots = load(spark, data_dir, _SNAPSHOTS)
+    return monthly.industry_exposure(load(spark, data_dir, _BARS), snapshots)
+
+
 def industry_momentum_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's three strongest stocks per industry, beside the industry's mean."""
     return monthly.industry_leaders(load(spark, data_dir, _BARS), load(spark, data_dir, _SNAPSHOTS))

@@ -7,7 +7,7 @@ from crestline.plans import bars, drawdowns, momentum, ranges, sketches
 from crestline.plans.comovement import comoving_groups
 from crestline.plans.correlated_pairs import correlated_pairs
 from crestline.sources.landed import load, locations_of
-from crestline.sources.scratch import scratch_folder
+from crestline.storage.scratch import scratch_folder
 
 _BARS = "daily_bars"
 

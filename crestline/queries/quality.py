@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crestline.jobs.weekly import run_data_tests
 from crestline.plans import audits, membership, ranges
 from crestline.sources.landed import load, locations_of
-from crestline.sources.scratch import scratch_folder
+from crestline.storage.scratch import scratch_folder
 
 
 def declared_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +14,12 @@ def declared_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_data_tests(spark, *inputs, scratch_folder(spark)).summary
 
 
+def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and repeated keys behind each failed data test, for whoever has to repair them."""
+    inputs = locations_of(data_dir, "company_snapshots", "list_entries")
+    return run_data_tests(spark, *inputs, scratch_folder(spark)).failures
+
+
 def snapshot_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the provider's weekly price and high agree with the daily bars."""
     snapshots = load(spark, data_dir, "company_snapshots")

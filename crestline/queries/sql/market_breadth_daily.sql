@@ -9,7 +9,8 @@ FROM (
         SELECT *, lag(close_price) OVER (PARTITION BY symbol ORDER BY day_no) AS previous,
             max(close_price) OVER w AS highest, min(close_price) OVER w AS lowest
         FROM (SELECT *, trade_date - DATE '1970-01-01' AS day_no FROM {{bars}})
-        WINDOW w AS (PARTITION BY symbol ORDER BY day_no RANGE BETWEEN 363 PRECEDING AND 1 PRECEDING)
+        WINDOW w AS (
+            PARTITION BY symbol ORDER BY day_no RANGE BETWEEN 363 PRECEDING AND 1 PRECEDING)
     )
     GROUP BY trade_date
 )

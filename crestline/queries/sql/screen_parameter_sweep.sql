@@ -1,6 +1,9 @@
 WITH variants AS (
     SELECT *, unnest(['absolute', 'percent']) AS gap_measure
-    FROM (SELECT *, unnest([2, 5, 10]) AS max_gap_percent FROM (SELECT unnest([10, 20, 30]) AS list_size))
+    FROM (
+        SELECT *, unnest([2, 5, 10]) AS max_gap_percent
+        FROM (SELECT unnest([10, 20, 30]) AS list_size)
+    )
 ),
 picks AS (
     SELECT v.*, symbol, updatedat, week

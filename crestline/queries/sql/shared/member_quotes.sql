@@ -2,4 +2,5 @@
 SELECT q.*
 FROM {{payloads}} q SEMI JOIN {{members}} m USING (run_date, symbol)
 WHERE error IS NULL
-QUALIFY row_number() OVER (PARTITION BY run_date, symbol ORDER BY fetched_at DESC, quote_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY run_date, symbol ORDER BY fetched_at DESC, quote_id DESC) = 1

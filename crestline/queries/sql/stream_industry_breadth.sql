@@ -1,5 +1,6 @@
 WITH industries AS (
-    SELECT symbol, arg_max_null(industry, updatedat) AS newest FROM company_snapshots GROUP BY symbol
+    SELECT symbol, arg_max_null(industry, updatedat) AS newest
+    FROM company_snapshots GROUP BY symbol
 )
 SELECT window_start, coalesce(newest, 'UNKNOWN') AS industry, count(*) AS quote_count,
     count(*) FILTER (is_near) AS near_count, near_count / quote_count AS near_share

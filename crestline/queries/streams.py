@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crestline.sources.landed import location_of, locations_of
-from crestline.sources.scratch import scratch_folder
+from crestline.storage.scratch import scratch_folder
 from crestline.streaming import alerts, cross_check, quotes, rollups, routing
 
 _RECORDS = "quote_records"

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestline.jobs import ten_stock, weekly
 from crestline.plans import ranges, screen, weekly_backtest
-from crestline.plans.snapshot import distinct_snapshots
+from crestline.plans.snapshot import distinct_prices
 from crestline.plans.ten_stock import latest_signals
+from crestline.plans.weekly_list import current_list, list_signals
 from crestline.sources.landed import load, location_of, locations_of
-from crestline.sources.scratch import scratch_folder
+from crestline.storage.scratch import scratch_folder
 
 _SNAPSHOTS = "company_snapshots"
 
@@ -20,24 +21,25 @@ def rank_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_history_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank history, newest first, published as and read from the view ``ranked_history``."""
-    snapshots = distinct_snapshots(load(spark, data_dir, _SNAPSHOTS))
+    snapshots = distinct_prices(load(spark, data_dir, _SNAPSHOTS), "company")
     screen.ranked_history(snapshots).createOrReplaceTempView("ranked_history")
     return spark.sql("SELECT * FROM ranked_history")
 
 
 def percent_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank by percentage distance from the high beside the rank by money distance."""
-    return screen.rank_by_percent_gap(distinct_snapshots(load(spark, data_dir, _SNAPSHOTS)))
+    return screen.rank_by_percent_gap(distinct_prices(load(spark, data_dir, _SNAPSHOTS)))
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stock's rank moved since the week before."""
-    return screen.rank_moves(distinct_snapshots(load(spark, data_dir, _SNAPSHOTS)))
+    return screen.rank_moves(distinct_prices(load(spark, data_dir, _SNAPSHOTS)))
 
 
 def industry_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each industry and of the index trades near its high, week by week."""
-    return screen.breadth_by_industry(distinct_snapshots(load(spark, data_dir, _SNAPSHOTS)))
+    snapshots = distinct_prices(load(spark, data_dir, _SNAPSHOTS), "industry")
+    return screen.breadth_by_industry(snapshots)
 
 
 def near_high_screen_from_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,12 @@ def weekly_list_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.update_weekly_list(spark, snapshots, scratch_folder(spark), entries)
 
 
+def weekly_list_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sells and buys that the next run would merge into the stored list, to preview it."""
+    snapshots = distinct_prices(load(spark, data_dir, _SNAPSHOTS), "company")
+    return list_signals(load(spark, data_dir, "list_entries"), current_list(snapshots))
+
+
 def weekly_list_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly list rebuilt from every archived week."""
     snapshots = location_of(data_dir, _SNAPSHOTS)

@@ -33,12 +33,14 @@ class ScreenRules:
 class MomentumRules:
     """A monthly portfolio of the ``size`` best returns over ``lookback`` bars.
 
-    With ``vol_adjusted`` the return is divided by the volatility of the same bars.
+    With ``vol_adjusted`` the return is divided by the volatility of the same bars. With
+    ``split_adjusted`` closes are adjusted first, so that a share split is not taken for a loss.
     """
 
     size: int = 30
     lookback: int = 250
     vol_adjusted: bool = False
+    split_adjusted: bool = False
 
     def __post_init__(self) -> None:
         if self.size < 1 or self.lookback < 1:

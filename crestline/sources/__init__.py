@@ -1 +1 @@
-"""Readers, parsers and sinks: everything that touches raw input or storage."""
+"""Sources and sinks: landed datasets, their parsers, output tables and the database."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crestline.operators.ordered import with_position
 from crestline.sources import schemas
+from crestline.sources.table import Table
 
 
 def location_of(data_dir: str, dataset: str) -> str:
@@ -24,8 +25,13 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Read Parquet with a declared schema."""
-    scan = spark.read.schema(schema).parquet(location)
+    """Read an input with a declared schema.
+
+    The location is plain Parquet, or a table that another job of this library keeps.
+    """
+    table = Table(spark, location)
+    paths = table.folders() if table.exists() else [location]
+    scan = spark.read.schema(schema).parquet(*paths)
     return spread(scan) if schema in schemas.COSTLY_TO_PARSE else scan
 
 

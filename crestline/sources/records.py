@@ -26,8 +26,13 @@ def in_cents(quotes: DataFrame) -> DataFrame:
     return quotes.withColumns({name: to_money(name) for name in ("ltp", "yearlyhigh")})
 
 
-def priced_quotes(records: DataFrame) -> DataFrame:
-    """The complete records whose price is at least a cent once rounded, with prices as money."""
+def positive_quotes(records: DataFrame) -> DataFrame:
+    """The complete records whose price is at least a cent once rounded."""
     # Tested on the doubles: half a cent rounds up, and 1e17 is the first amount money cannot hold.
     fits = (F.col("ltp") >= 0.005) & (F.col("ltp") < 1e17) & (F.abs("yearlyhigh") < 1e17)
-    return in_cents(complete_quotes(records).where(fits))
+    return complete_quotes(records).where(fits)
+
+
+def priced_quotes(records: DataFrame) -> DataFrame:
+    """The ``positive_quotes`` with their prices as money."""
+    return in_cents(positive_quotes(records))

@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 from crestline.functions.columns import ColumnLike, as_column
 from crestline.operators.calendar import distinct_dates
 from crestline.operators.merge import absent_from
-from crestline.sources.files import Folder
-from crestline.sources.scratch import materialize
+from crestline.storage.files import Folder
+from crestline.storage.scratch import materialize
 
 Marker = date | int | None
 
@@ -100,26 +100,36 @@ class Table:
 
     def replace(self, rows: DataFrame, marker: Marker = None) -> None:
         """Replace the whole table."""
-        self._publish(rows, marker, keep=lambda period, written: False)
+        self._publish(self._current(), rows.schema, {}, self._write(rows), marker)
 
     def replace_periods(
-        self, rows: DataFrame, periods: Iterable[date] = (), marker: Marker = None
+        self,
+        rows: DataFrame,
+        periods: Iterable[date] = (),
+        marker: Marker = None,
+        keeping: DataFrame | None = None,
     ) -> None:
-        """Replace the periods that ``rows`` fall in, and empty any other of ``periods``."""
-        cleared = {day.isoformat() for day in periods}
-        self._publish(rows, marker, keep=lambda period, written: not (written or period in cleared))
+        """Replace the periods that ``rows`` fall in, and empty any other of ``periods``.
+
+        ``keeping`` are stored rows of those periods that stay. They are copied without a shuffle.
+        """
+        old, written = self._current(), self._write(rows, keeping)
+        replaced = written.keys() | {day.isoformat() for day in periods}
+        others = {key: names for key, names in old.folders.items() if key not in replaced}
+        self._publish(old, rows.schema, others, written, marker)
 
     def append(self, rows: DataFrame, marker: Marker = None) -> None:
         """Add rows."""
-        self._publish(rows, marker, keep=lambda period, written: True)
+        old = self._current()
+        self._publish(old, rows.schema, old.folders, self._write(rows), marker)
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str], marker: Marker = None) -> None:
-        """Add one row for each key that is not stored yet. Null keys equal each other."""
-        rows = rows.dropDuplicates(list(keys))
+    def insert_new(self, rows: DataFrame, marker: Marker = None) -> None:
+        """Add, once each, the rows that are not stored yet. Nulls equal each other."""
         if self.exists():
-            rows = materialize(rows)
-            rows = absent_from(rows, self.read(self.periods_of(rows)), keys)
-        self.append(rows, marker)
+            rows = materialize(rows.distinct())
+            self.append(absent_from(rows, self.read(self.periods_of(rows))), marker)
+        else:
+            self.append(rows.distinct(), marker)
 
     def upsert(
         self,
@@ -132,14 +142,15 @@ class Table:
 
         ``combine`` reduces a key's stored and new row to one; without it the new row wins.
         """
+        untouched = None
         if self.exists():
             rows = materialize(rows)
             stored = self.read(self.periods_of(rows))
             untouched = stored.join(rows, list(keys), "left_anti")
             if combine:
                 rows = combine(stored.join(rows, list(keys), "left_semi").unionByName(rows))
-            rows = untouched.unionByName(rows).select(stored.columns)
-        self.replace_periods(rows, marker=marker)
+            rows = rows.select(stored.columns)
+        self.replace_periods(rows, marker=marker, keeping=untouched)
 
     def periods_of(self, rows: DataFrame) -> list[date] | None:
         """The periods that some rows fall in; None, meaning all, if the table is not split."""
@@ -163,26 +174,40 @@ class Table:
             return _Version()
         return _Version(**json.loads(self._folder.read_text(f"versions/{names[-1]}")))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, keeping: DataFrame | None = None) -> dict[str, str]:
+        """Write to a new folder and return the subfolder of each period."""
+        columns = [self._text_column] if self._text_column else [*rows.columns]
+        split_by = []
+        if self._period is not None:
+            columns, split_by = [*columns, as_column(self._period).alias(_PERIOD)], [_PERIOD]
+        stored = rows.select(columns)
+        if split_by:
+            # This gathers a small period into one file and spreads a large one over many tasks.
+            stored = stored.hint("rebalance", _PERIOD)
+        if keeping is not None:
+            stored = stored.unionByName(keeping.select(columns))
+
         name = f"data/{uuid4().hex}"
-        path = f"{self._folder.path}/{name}"
-        stored = [self._text_column] if self._text_column else rows.columns
         file_format = "text" if self._text_column else "parquet"
-        if self._period is None:
-            rows.select(stored).write.save(path, file_format)
+        stored.write.save(f"{self._folder.path}/{name}", file_format, partitionBy=split_by)
+        if not split_by:
             return {_WHOLE: name}
-        # Rebalancing gathers a small period into one file and spreads a large one over many tasks.
-        dated = rows.select(*stored, as_column(self._period).alias(_PERIOD))
-        dated.hint("rebalance", _PERIOD).write.save(path, file_format, partitionBy=_PERIOD)
         return {part.partition("=")[2]: f"{name}/{part}" for part in self._folder.names(name)}
 
-    def _publish(self, rows: DataFrame, marker: Marker, keep: Callable[[str, bool], bool]) -> None:
-        old = self._current()
-        written = self._write(rows)
-        folders = {key: names for key, names in old.folders.items() if keep(key, key in written)}
-        for key, name in written.items():
-            folders[key] = [*folders.get(key, ()), name]
-        marker = old.marker if marker is None else marker
-        new = _Version(old.number + 1, rows.schema.jsonValue(), marker, [*written.values()], folders)
+    def _publish(
+        self,
+        old: _Version,
+        schema: StructType,
+        kept: dict[str, list[str]],
+        written: dict[str, str],
+        marker: Marker,
+    ) -> None:
+        new = _Version(
+            number=old.number + 1,
+            schema=schema.jsonValue(),
+            marker=old.marker if marker is None else marker,
+            last_write=list(written.values()),
+            folders=kept | {key: [*kept.get(key, ()), name] for key, name in written.items()},
+        )
         listing = json.dumps(asdict(new), default=date.isoformat)
         self._folder.create_text(f"versions/{new.number:012d}.json", listing)

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crestline.sources.files import TemporaryFolder
+from crestline.storage.files import TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
@@ -34,7 +34,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that endless jobs do not pile them up."""
+    """Remove the scratch folders made inside the block, so that a stream does not pile them up."""
     made: list[TemporaryFolder] = []
     token = _made_in_scope.set(made)
     try:

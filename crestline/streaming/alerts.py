@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from crestline.functions import prices
 from crestline.functions.dates import utc_date
+from crestline.functions.money import to_money
 from crestline.operators.folds import highest
 from crestline.operators.merge import latest
 from crestline.operators.ordered import running_before
 from crestline.rules import NEAR_HIGH
 from crestline.sources import schemas
 from crestline.sources.landed import read_landed
-from crestline.sources.records import QUOTE_ORDER, priced_quotes
-from crestline.sources.scratch import materialize
+from crestline.sources.records import QUOTE_ORDER, in_cents, positive_quotes, priced_quotes
+from crestline.storage.scratch import materialize
 from crestline.streaming.runner import CATCH_UP, Pace, StreamJob, is_pending
 
 _QUOTE = ("symbol", *QUOTE_ORDER, "ltp", "yearlyhigh")
@@ -30,9 +31,10 @@ def zone_crossings(quotes: DataFrame, states: DataFrame | None) -> DataFrame:
     that is not newer than that is stale or a repeat, and is ignored. The scan runs in slices, so a
     symbol that dominates the feed is not confined to one task as it would be in a state function.
     """
-    rows = quotes.dropDuplicates(["record_id"]).withColumn("arrived", F.lit(True))
+    rows = quotes.distinct().withColumn("arrived", F.lit(True))
     if states is not None:
-        rows = rows.unionByName(states.withColumn("arrived", F.lit(False)), True)
+        stored = states.withColumn("arrived", F.lit(False))
+        rows = rows.unionByName(stored, allowMissingColumns=True)
     state, before = F.struct(*QUOTE_ORDER, "is_near"), F.col("before")
     scanned = running_before(rows, ["symbol"], ["arrived", "record_id"], before=highest(state))
     is_fresh = F.col("arrived") & (before.isNull() | (state > before))
@@ -60,26 +62,27 @@ def alert_on_zone_crossings(
     """
     job = StreamJob(spark, output, "near_high_alerts", pace)
     alerts, states = job.table("alerts"), job.table("states")
-    quotes = priced_quotes(job.read(records, schemas.QUOTE_RECORDS)).select(
-        *_QUOTE, prices.near_by_price(max_gap_percent).alias("is_near")
-    )
+    # Prices travel through the scan as they came, which is cheaper; only alerts need them as money.
+    is_near = prices.within_percent(to_money("ltp"), to_money("yearlyhigh"), max_gap_percent)
+    usable = positive_quotes(job.read(records, schemas.QUOTE_RECORDS))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         # Alerts go first: repeating them after a stop needs the states from before the batch.
         if is_pending(alerts, batch_id):
-            alerts.append(zone_crossings(batch, states.read_if_exists()), batch_id)
+            alerts.append(in_cents(zone_crossings(batch, states.read_if_exists())), batch_id)
         states.upsert(_newest(batch), ["symbol"], _newest, batch_id)
 
-    job.run(quotes, advance)
+    job.run(usable.select(*_QUOTE, is_near.alias("is_near")), advance)
     return alerts.read()
 
 
 def _merge_breaches(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(_BREACH_KEY).agg(
+    merged = parts.groupBy(_BREACH_KEY).agg(
         F.max("entry_date").alias("entry_date"),
-        F.min("earliest").alias("earliest"),
+        F.min(F.struct("first_breach_at", "record_id", "ltp", "yearlyhigh")).alias("earliest"),
         F.sum("breach_count").alias("breach_count"),
     )
+    return merged.select(*_BREACH_KEY, "entry_date", "earliest.*", "breach_count")
 
 
 def alert_on_holding_exits(
@@ -107,21 +110,12 @@ def alert_on_holding_exits(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         if is_pending(table, batch_id):
-            single_breaches = job.first_seen(batch, batch_id).select(
-                "symbol",
-                utc_date("quoted_at").alias("quote_date"),
-                "entry_date",
-                F.struct(*QUOTE_ORDER, "ltp", "yearlyhigh").alias("earliest"),
-                F.lit(1).alias("breach_count"),
+            single_breaches = (
+                job.first_seen(batch, batch_id)
+                .withColumns({"quote_date": utc_date("quoted_at"), "breach_count": F.lit(1)})
+                .withColumnRenamed("quoted_at", "first_breach_at")
             )
             table.upsert(_merge_breaches(single_breaches), _BREACH_KEY, _merge_breaches, batch_id)
 
     job.run(breaches, revise)
-    return table.read().select(
-        *_BREACH_KEY,
-        "entry_date",
-        F.col("earliest.quoted_at").alias("first_breach_at"),
-        "earliest.ltp",
-        "earliest.yearlyhigh",
-        "breach_count",
-    )
+    return table.read().drop("record_id")

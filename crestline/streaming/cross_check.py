@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions.columns import each_of
-from crestline.functions.dates import MICROS_PER_MINUTE, time_slot, utc_date
+from crestline.functions.dates import MICROS_PER_MINUTE, MINUTES_PER_DAY, time_slot, utc_date
 from crestline.functions.labels import provider_symbol
 from crestline.functions.money import differs_by_more_than, to_money
 from crestline.sources import schemas
@@ -77,7 +77,7 @@ def cross_check_prices(
     Rows wait for their partners in a table split by day, so none expires and a batch reads only
     the days around its own.
     """
-    if not 0 < max_minutes <= 24 * 60:
+    if not 0 < max_minutes <= MINUTES_PER_DAY:
         raise ValueError("max_minutes must be between one minute and one day")
     job = StreamJob(spark, output, "provider_cross_check", pace)
     seen, matches = job.table("sightings", utc_date("fetched_at")), job.table("matches")

@@ -55,14 +55,15 @@ def archive_quotes(
 ) -> DataFrame:
     """Archive each distinct quote once under its date; quarantine those without symbol or time."""
     job = StreamJob(spark, output, "quote_archive", pace)
-    archive, quarantine = job.table("quotes", "quote_date"), job.table("quarantine", "received_date")
+    archive = job.table("quotes", "quote_date")
+    quarantine = job.table("quarantine", "received_date")
     usable = F.isnotnull("symbol") & F.isnotnull("quoted_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         quotes = batch.where(usable).select(utc_date("quoted_at").alias("quote_date"), *_CONTENT)
-        archive.insert_new(quotes, quotes.columns, batch_id)
+        archive.insert_new(quotes, batch_id)
         unusable = batch.where(~usable).withColumn("received_date", utc_date("received_at"))
-        quarantine.insert_new(unusable, ["record_id"], batch_id)
+        quarantine.insert_new(unusable, batch_id)
 
     job.run(job.read(records, QUOTE_RECORDS), store)
     return archive.read()

@@ -16,22 +16,36 @@ from crestline.plans.screen import UNKNOWN_INDUSTRY
 from crestline.sources import schemas
 from crestline.sources.landed import read_landed
 from crestline.sources.records import QUOTE_ORDER, having, priced_quotes
-from crestline.sources.scratch import materialize
+from crestline.storage.scratch import materialize
 from crestline.streaming.runner import CATCH_UP, Pace, StreamJob, is_pending
 
 _WINDOW_KEY = ["window_start", "industry"]
 
 
 def _merge_bars(parts: DataFrame) -> DataFrame:
+    """Merge partial bars; ``opened`` and ``closed`` place their first and last quote in time."""
     return parts.groupBy(*BAR_KEY).agg(
-        F.min("opening").alias("opening"),
-        F.max("closing").alias("closing"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
+        to_money(F.min_by("open_price", "opened")).alias("open_price"),
+        to_money(F.max("high_price")).alias("high_price"),
+        to_money(F.min("low_price")).alias("low_price"),
+        to_money(F.max_by("close_price", "closed")).alias("close_price"),
         F.sum("quote_count").alias("quote_count"),
+        F.min("opened").alias("opened"),
+        F.max("closed").alias("closed"),
     )
 
 
+def _bars(quotes: DataFrame) -> DataFrame:
+    single_quote_bars = quotes.select(
+        "symbol",
+        utc_date("quoted_at").alias("trade_date"),
+        *(F.col("ltp").alias(f"{name}_price") for name in ("open", "high", "low", "close")),
+        F.lit(1).alias("quote_count"),
+        *(F.struct(*QUOTE_ORDER).alias(name) for name in ("opened", "closed")),
+    )
+    return _merge_bars(single_quote_bars)
+
+
 def build_daily_bars(
     spark: SparkSession, records: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -39,35 +53,21 @@ def build_daily_bars(
     job = StreamJob(spark, output, "daily_bars", pace)
     table = job.table("bars", "trade_date")
     timed = having(job.read(records, schemas.QUOTE_RECORDS), "symbol", "quoted_at")
-    tick = F.struct(*QUOTE_ORDER, "ltp")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         if is_pending(table, batch_id):
-            single_quote_bars = job.first_seen(batch, batch_id).select(
-                "symbol",
-                utc_date("quoted_at").alias("trade_date"),
-                tick.alias("opening"),
-                tick.alias("closing"),
-                F.col("ltp").alias("high"),
-                F.col("ltp").alias("low"),
-                F.lit(1).alias("quote_count"),
-            )
-            table.upsert(_merge_bars(single_quote_bars), BAR_KEY, _merge_bars, batch_id)
+            table.upsert(_bars(job.first_seen(batch, batch_id)), BAR_KEY, _merge_bars, batch_id)
 
     job.run(timed.where(F.col("ltp") > 0).select("symbol", *QUOTE_ORDER, "ltp"), revise)
-    return table.read().select(
-        *BAR_KEY,
-        to_money("opening.ltp").alias("open_price"),
-        to_money("high").alias("high_price"),
-        to_money("low").alias("low_price"),
-        to_money("closing.ltp").alias("close_price"),
-        "quote_count",
-    )
+    return table.read().drop("opened", "closed")
 
 
 def _merge_windows(parts: DataFrame) -> DataFrame:
-    counts = (F.sum(name).alias(name) for name in ("quote_count", "near_count"))
-    return parts.groupBy(_WINDOW_KEY).agg(*counts)
+    return parts.groupBy(_WINDOW_KEY).agg(
+        F.sum("quote_count").alias("quote_count"),
+        F.sum("near_count").alias("near_count"),
+        (F.sum("near_count") / F.sum("quote_count")).alias("near_share"),
+    )
 
 
 def track_industry_breadth(
@@ -105,7 +105,7 @@ def track_industry_breadth(
             table.upsert(_merge_windows(counted), _WINDOW_KEY, _merge_windows, batch_id)
 
     job.run(quotes, revise)
-    return table.read().withColumn("near_share", F.col("near_count") / F.col("quote_count"))
+    return table.read()
 
 
 def _join_spans(spans: DataFrame, by: str) -> DataFrame:
@@ -138,7 +138,8 @@ def _sessions(spans: DataFrame, gap_minutes: int) -> DataFrame:
     reached = F.max("last_quoted_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     silence = F.unix_micros("first_quoted_at") - F.unix_micros(reached)
     marked = spans.withColumn("is_break", silence > gap_minutes * MICROS_PER_MINUTE)
-    return _join_spans(marked.withColumn("session", F.count_if("is_break").over(in_order)), "session")
+    numbered = marked.withColumn("session", F.count_if("is_break").over(in_order))
+    return _join_spans(numbered, "session")
 
 
 def track_sessions(

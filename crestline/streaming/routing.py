@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crestline.sources.feed import accepted_records, parse_messages, rejected_messages
 from crestline.sources.landed import spread
 from crestline.sources.schemas import FEED_MESSAGES
-from crestline.sources.scratch import materialize
+from crestline.storage.scratch import materialize
 from crestline.streaming.runner import CATCH_UP, Pace, StreamJob, is_pending
 
 _COUNTS = ("accepted_count", "rejected_count", "ignored_count")

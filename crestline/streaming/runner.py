@@ -9,12 +9,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crestline.functions.columns import ColumnLike
 from crestline.functions.dates import utc_date
-from crestline.sources.files import Folder
-from crestline.sources.scratch import scratch_scope
 from crestline.sources.table import Table
+from crestline.storage.files import Folder
+from crestline.storage.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,16 @@ class StreamJob:
         """The batch's quote records, once each, that no earlier batch had."""
         seen = self.table("seen_records", utc_date("quoted_at"))
         if is_pending(seen, batch_id):
-            seen.insert_new(batch, ["record_id"], batch_id)
+            fresh = batch.distinct()
+            if seen.exists():
+                fresh = materialize(fresh)
+                # Ids rise with arrival, so this range lets Parquet skip most of what is stored.
+                ids = F.col("record_id").between(
+                    *fresh.agg(F.min("record_id"), F.max("record_id")).first()
+                )
+                known = seen.read(seen.periods_of(fresh)).where(ids)
+                fresh = fresh.join(known, "record_id", "left_anti")
+            seen.append(fresh, batch_id)
         return seen.read_last_write()
 
     def run(

@@ -306,7 +306,8 @@ def weekly_list(snapshots: Iterable[dict], stored: Iterable[dict] = ()) -> list[
         current = (_ranked_near_high(snapshot) + current)[:20]
         listed = {row["symbol"] for row in current}
         held = {row["symbol"] for row in entries.values() if row["buyorsell"] == "buy"}
-        entries |= {k: row | {"buyorsell": "sell"} for k, row in entries.items() if k[0] not in listed}
+        leaving = [key for key in entries if key[0] not in listed]
+        entries |= {key: entries[key] | {"buyorsell": "sell"} for key in leaving}
         entries |= {(r["symbol"], r["updatedat"]): r for r in current if r["symbol"] not in held}
     return list(entries.values())
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crestline.session import build_session
-from crestline.sources.files import Folder
+from crestline.storage.files import Folder
 from tests import markets
 
 

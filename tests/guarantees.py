@@ -117,7 +117,8 @@ def learned_near_high_exit(rows: list[dict], data_dir: str) -> None:
     if len({row["exited"] for row in training}) < 2:
         assert (probability == 0.5).all()
     elif min(len(training), len(rows)) >= 200:
-        by_distance = area_under_roc(*([row[n] for row in held_out] for n in ("distance", "exited")))
+        distance, outcome = ([row[name] for row in held_out] for name in ("distance", "exited"))
+        by_distance = area_under_roc(distance, outcome)
         assert area_under_roc(probability, exited) >= by_distance - 0.1
         base_rate = np.mean([row["exited"] for row in training])
         assert np.mean((probability - exited) ** 2) <= 1.1 * np.mean((exited - base_rate) ** 2)
@@ -133,7 +134,8 @@ def learned_stock_styles(rows: list[dict], data_dir: str) -> None:
         GROUP BY symbol HAVING count(*) >= 120
     """
     names = ["year_return", "volatility", "below_high"]
-    assert_same_rows([pick(row, "symbol", *names) for row in rows], run_sql(expand_sql(sql), data_dir))
+    features = [pick(row, "symbol", *names) for row in rows]
+    assert_same_rows(features, run_sql(expand_sql(sql), data_dir))
     assert {row["style"] for row in rows} <= set(range(5))
     if len(rows) < 50:
         return

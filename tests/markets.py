@@ -117,7 +117,7 @@ def _bars(rng: random.Random) -> list[tuple]:
     days = [date(2021, 11, 1) + timedelta(days=offset) for offset in range(632)]
     weekend_sessions = (date(2023, 1, 14), date(2022, 10, 23), date(2023, 4, 1))
     closed = {day for day in days if date(2023, 2, 25) <= day < date(2023, 4, 1)}
-    days = [day for day in days if day.weekday() < 5 and day not in closed or day in weekend_sessions]
+    days = sorted({day for day in days if day.weekday() < 5} - closed | set(weekend_sessions))
     themes = [[rng.gauss(0, 0.02) for _ in days] for _ in range(4)]
     rows = []
     for number, symbol in enumerate(SYMBOLS[:-1]):
@@ -194,8 +194,9 @@ def _list_entries(rng: random.Random) -> list[tuple]:
     keys = {(rng.choice(SYMBOLS), rng.choice([days[0], *days[-3:]])) for _ in range(90)}
     sides = ["buy", "buy", "sell", "sell", "hold", "BUY", "buy ", None]
     return [
-        (symbol, _sometimes(rng, "Old", None), _sometimes(rng, 1, None), 2, day, 3, rng.choice(sides))
+        (symbol, company, ltp, 2, day, 3, rng.choice(sides))
         for symbol, day in sorted(keys)
+        for company, ltp in [(_sometimes(rng, "Old", None), _sometimes(rng, 1, None))]
     ]
 
 
@@ -212,7 +213,8 @@ def _signal_log(rng: random.Random) -> list[tuple]:
 def _member_lines(rng: random.Random) -> list[tuple]:
     rows = []
     for file_id, day in enumerate(RUN_DATES):
-        lines = ["\ufeffCompany,Industry,Symbol,Series,ISIN", "", "a,b", '"open,b,C,d,e', 'a"b,c,D,e,f']
+        lines = ["\ufeffCompany,Industry,Symbol,Series,ISIN"]
+        lines += ["", "a,b", '"open,b,C,d,e', 'a"b,c,D,e,f']
         listed = [] if file_id == 2 else [*rng.sample(SYMBOLS, 58), *SYMBOLS[:6], "", "X" * 21]
         for symbol in listed:
             company = _sometimes(rng, f'{symbol} "{rng.randint(0, 9)}", Ltd.', "", "c" * 201)
@@ -277,7 +279,8 @@ def _exchange_quotes(rng: random.Random) -> list[tuple]:
 
 
 def _messages(rng: random.Random) -> list[tuple]:
-    bad_times = ["2023-02-30T10:00:00Z", "2023-07-01", "2023-07-01T10:00:00", "2023-07-01T24:00:00Z"]
+    bad_times = ["2023-02-30T10:00:00Z", "2023-07-01"]
+    bad_times += ["2023-07-01T10:00:00", "2023-07-01T24:00:00Z"]
     rows = []
     for number in range(700):
         moment = instant("2023-07-01 23:00") + timedelta(hours=rng.choice([0, 1, 1.5, 170, 200]))
@@ -314,7 +317,8 @@ def _records(rng: random.Random) -> list[tuple]:
         symbol = _sometimes(rng, rng.choice(["AAA", *rng.sample(SYMBOLS, 2)]), None, "OTHER")
         quoted = _sometimes(rng, received - timedelta(seconds=delay), None)
         ltp = _sometimes(rng, ltp, None, 0.0, -1.0, 0.004, 0.005, 1.005, ltp + 4e-5, share=0.1)
-        row = (quoted, received, _sometimes(rng, "Co", None), symbol, ltp, _sometimes(rng, high, None))
+        company, high = _sometimes(rng, "Co", None), _sometimes(rng, high, None)
+        row = (quoted, received, company, symbol, ltp, high)
         if rows and rng.random() < 0.08:
             earlier = rng.choice(rows)
             row = (earlier[1], received, *earlier[3:5], rng.choice([earlier[5], ltp]), earlier[6])

@@ -5,7 +5,6 @@ from fractions import Fraction
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from crestline.functions import dates, json_text, labels, prices
 from crestline.functions.html_text import texts_at
@@ -34,7 +33,8 @@ def evaluate(spark):
 
 
 def test_doubles_round_half_up_as_they_are_written(evaluate):
-    cases = {1.005: "1.01", 2.675: "2.68", -1.005: "-1.01", 1234.550048828125: "1234.55", 1e17: None}
+    cases = {1.005: "1.01", 2.675: "2.68", -1.005: "-1.01", 1234.550048828125: "1234.55"}
+    cases[1e17] = None
     assert evaluate(to_money("x"), "x double", cases) == [*map(money, cases.values())]
 
 
@@ -102,7 +102,8 @@ def test_instants_are_read_and_written_in_utc(evaluate):
 
 def test_parse_instant_agrees_with_python(evaluate):
     days = ["2024-02-29", "2023-02-29", "2024-13-01", "0000-01-01", "1969-12-31", "2024-6-1"]
-    clocks = ["T23:59:59", "T00:00:00.5", "T12:00:00.1234567", "T24:00:00", "T10:00:60", " 10:00:00"]
+    clocks = ["T23:59:59", "T00:00:00.5", "T12:00:00.1234567"]
+    clocks += ["T24:00:00", "T10:00:60", " 10:00:00"]
     zones = ["Z", "+05:30", "-23:59", "", "z", "+0530", "+24:00", "Z\n", ".Z"]
     texts = ["".join(parts) for parts in product(days, clocks, zones)]
     assert evaluate(dates.parse_instant("x"), "x string", texts) == [*map(read_instant, texts)]

@@ -84,6 +84,12 @@ def test_the_current_snapshot_is_the_newest_run(spark, at, warehouse, expected):
     assert_same_rows(warehouse["snapshot_history"].read(), runs[RUN_DATES[0]] + runs[RUN_DATES[1]])
 
 
+def test_one_jobs_table_is_another_jobs_input(spark, at, expected):
+    ingest.refresh_snapshot(spark, at.member_lines, at.quote_pages, at.output)
+    replayed = weekly.replay_weekly_list(spark, f"{at.output}/snapshot_history", at.output)
+    assert_same_rows(replayed, expected("weekend_run"))
+
+
 def test_what_cannot_be_loaded_is_set_aside(spark, at, warehouse, expected):
     members = ingest.scan_members(spark, at.member_lines, at.output)
     malformed = tuples(members.where("is_malformed"), "line_id")

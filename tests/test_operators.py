@@ -15,6 +15,7 @@ from crestline.operators.calendar import calendar_of, newest_on_or_before
 from crestline.operators.components import connected_components
 from crestline.operators.folds import highest, lowest, total
 from crestline.operators.holdings import carry_holdings, trade_actions
+from crestline.operators.skew import salted_join
 from crestline.operators.tiles import compare_in_tiles
 from crestline.operators.top import rank_among, top_k
 from crestline.operators.trailing import trailing_before, with_rolling_sum
@@ -97,6 +98,16 @@ def test_rank_among_equals_the_full_rank(skewed):
     assert tuples(counted) == tuples(full)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_is_a_join_that_splits_the_hot_key(spark, skewed, set_conf, how):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lookup = frame(spark, "team string, coach string", [("hot", "x"), ("a", "y"), ("none", "z")])
+    joined = salted_join(skewed, lookup, ["team"], how, rows_per_task=10)
+    assert tuples(joined) == tuples(skewed.join(lookup, "team", how))
+    tasks = tuples(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(tasks)[0] < 0.5 * len(values_of("hot"))
+
+
 def test_trailing_before(spark):
     rng = random.Random(3)
     rows = [
@@ -116,7 +127,8 @@ def test_trailing_before(spark):
 
 def test_rolling_sum_forgets_large_values_completely(spark):
     values = [1900.123, 5.3, 1e-13, 3e-14, 2e-13, 0.0, 0.0, 0.0]
-    series = frame(spark, "symbol string, n int, x double", [("A", *row) for row in enumerate(values)])
+    rows = [("A", *row) for row in enumerate(values)]
+    series = frame(spark, "symbol string, n int, x double", rows)
     sums = [row[1] for row in tuples(with_rolling_sum(series, "n", "x", 3, "sum"), "n", "sum")]
     expected = [math.fsum(values[max(0, end - 2) : end + 1]) for end in range(len(values))]
     assert sums == pytest.approx(expected, rel=1e-14, abs=1e-20)
@@ -124,7 +136,7 @@ def test_rolling_sum_forgets_large_values_completely(spark):
 
 
 def test_latest_takes_the_whole_row_and_sorts_null_first(spark):
-    rows = [("A", None, 9, "untimed"), ("A", 1, 1, "old"), ("A", 1, 2, None), ("B", None, 3, "only")]
+    rows = [("A", None, 9, "untimed"), ("A", 1, 1, "old"), ("A", 1, 2, None), ("B", None, 3, "")]
     quotes = frame(spark, "symbol string, time int, id int, note string", rows)
     assert tuples(merge.latest(quotes, ["symbol"], ["time", "id"])) == [rows[2], rows[3]]
 
@@ -137,7 +149,8 @@ def test_newest_on_or_before(spark):
 
 
 def test_trade_actions(spark):
-    lists = frame(spark, "period int, symbol string, n int", [(1, "A", 1), (2, "A", 2), (4, "A", 3)])
+    rows = [(1, "A", 1), (2, "A", 2), (4, "A", 3)]
+    lists = frame(spark, "period int, symbol string, n int", rows)
     assert tuples(trade_actions(lists), "period", "trade_action", "n") == [
         (1, "buy", 1),
         (2, "hold", 2),
@@ -155,7 +168,8 @@ def test_holdings_are_not_rebought_on_the_day_they_are_sold(spark):
     ]
     shortlists = frame(spark, "period int, symbol string, list_position int, keep boolean", rows)
     held = tuples(carry_holdings(shortlists, 2, F.col("keep")))
-    assert ["".join(s for p, s in held if p == n) for n in range(1, 6)] == ["AB", "BC", "BC", "", "AB"]
+    by_period = ["".join(symbol for period, symbol in held if period == n) for n in range(1, 6)]
+    assert by_period == ["AB", "BC", "BC", "", "AB"]
 
 
 def test_history_ignores_repeats_and_unknown_values(spark):

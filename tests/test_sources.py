@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from crestline.sources import schemas
 from crestline.sources.database import URL_SETTING, SnapshotDatabase, database_url
-from crestline.sources.files import Folder
 from crestline.sources.landed import read_lines
 from crestline.sources.members import MEMBER_FIELDS, parse_members
-from crestline.sources.scratch import materialize, scratch_scope, shared_folder
 from crestline.sources.table import Table
+from crestline.storage.files import Folder
+from crestline.storage.scratch import materialize, scratch_scope, shared_folder
 from tests.compare import tuples
 from tests.markets import frame
 
@@ -94,8 +94,8 @@ def test_upsert_replaces_or_combines(table, rows):
     assert table.marker() == 0
 
 
-def test_insert_new_skips_stored_and_repeated_keys(table, rows):
-    table.insert_new(rows((TUESDAY, None, 9), (TUESDAY, "b", 4), (TUESDAY, "b", 4)), ["day", "key"])
+def test_insert_new_skips_stored_and_repeated_rows(table, rows):
+    table.insert_new(rows((TUESDAY, None, 3), (TUESDAY, "b", 4), (TUESDAY, "b", 4)))
     assert tuples(table.read_last_write()) == [(TUESDAY, "b", 4)]
     assert table.read().count() == 4
 

@@ -11,7 +11,7 @@ from crestline.rules import MomentumRules, ScreenRules
 from crestline.sources import schemas
 from crestline.sources.exchange import parse_payloads
 from crestline.sources.landed import load
-from crestline.sources.scratch import materialize
+from crestline.storage.scratch import materialize
 from tests import by_hand
 from tests.compare import assert_same_rows, records, tuples
 from tests.markets import frame, read_rows
@@ -75,8 +75,10 @@ def test_four_weeks_of_the_stored_list(spark):
         "A6 sell, A20 buy, B6 sell, C13 sell, C27 buy",
     ]
     assert tuples(stored.where("symbol = 'A' AND buyorsell = 'sell'"), "ltp") == [(100,)]
+    assert tuples(weekly_list.current_list(archive, rules, latest_only=True), "symbol") == [("C",)]
 
-    entries = weekly_list.list_entries_over_time(screen.weekly_buy_lists(archive, rules), archive, 2)
+    picks = screen.weekly_buy_lists(archive, rules)
+    entries = weekly_list.list_entries_over_time(picks, archive, rules.size)
     assert tuples(weekly_list.replay_list(None, entries)) == tuples(stored)
 
 
@@ -102,7 +104,7 @@ def test_retain_and_top_up(spark):
 
 def test_scores_from_exchange_quotes(spark):
     day = WEEKS[0]
-    quotes = {"WILD": (110, 88), "CALM": (105, 100), "FLAT": (51, 50), "NEW": (11, 10), "ZERO": (5, 0)}
+    quotes = dict(WILD=(110, 88), CALM=(105, 100), FLAT=(51, 50), NEW=(11, 10), ZERO=(5, 0))
     rows = [
         (number, symbol, day, "2021-03-06 10:00", f'{{"dayHigh": {high}, "low52": {low}}}')
         for number, (symbol, (high, low)) in enumerate(quotes.items())
@@ -128,7 +130,8 @@ def test_scores_from_exchange_quotes(spark):
 
 def test_monthly_rebalance(spark):
     days = ["2021-01-29", "2021-02-01", "2021-02-26", "2021-03-01"]
-    history = bars(spark, days, A=[100, 110, 100, 90], B=[100, 105, 100, 120], C=[100, 101, 100, 110])
+    closes = {"A": [100, 110, 100, 90], "B": [100, 105, 100, 120], "C": [100, 101, 100, 110]}
+    history = bars(spark, days, **closes)
     trades = monthly.rebalance(history, MomentumRules(size=2, lookback=1))
     assert tuples(trades.select(F.month("rebalance_date"), "symbol", "trade_action", "weight")) == [
         (2, "A", "buy", 0.5),

@@ -65,7 +65,8 @@ def check_routing(spark, output, market):
     tally = by_hand.stream_message_routing(market)
     for table, count in (("records", "accepted_count"), ("dead_letters", "rejected_count")):
         stored = Table(spark, f"{output}/message_routing/{table}").read()
-        assert tuples(stored.groupBy("sync_id").count()) == [(r["sync_id"], r[count]) for r in tally]
+        counts = tuples(stored.groupBy("sync_id").count())
+        assert counts == [(row["sync_id"], row[count]) for row in tally]
 
 
 SIDE_TABLES = {"stream_quote_archive": check_archive, "stream_message_routing": check_routing}
