@@ -24,6 +24,14 @@ def _partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"cell": cells, "product": gram.flat[cells]})
 
 
+def _strongest_directions(gram: np.ndarray, count: int) -> np.ndarray:
+    """The leading eigenvectors as columns, each with its largest entry made positive."""
+    if not gram.size:
+        return np.empty((0, count))
+    leading = np.linalg.eigh(gram, UPLO="L").eigenvectors[:, ::-1][:, :count]
+    return leading * np.sign(leading[np.abs(leading).argmax(axis=0), range(count)])
+
+
 def fit(series: DataFrame, factors: int = 3) -> DataFrame:
     """The value of each orthonormal factor on each date, the strongest factor first."""
     vectors = series.select("ages", "returns")
@@ -32,13 +40,11 @@ def fit(series: DataFrame, factors: int = 3) -> DataFrame:
     gram = np.zeros((DAYS_ON_AXIS, DAYS_ON_AXIS))
     gram.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
 
-    strongest = np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :factors]
-    # An eigenvector's sign is arbitrary. Making its largest entry positive keeps reruns alike.
-    strongest = strongest * np.sign(strongest[np.abs(strongest).argmax(axis=0), range(factors)])
     ages = np.flatnonzero(gram.diagonal())
+    strongest = _strongest_directions(gram[np.ix_(ages, ages)], factors)
     newest = series.select("as_of").first()
     dates = pa.array([newest.as_of - timedelta(days=int(age)) for age in ages], pa.date32())
-    values = {f"factor_{n + 1}": strongest[ages, n] for n in range(factors)}
+    values = {f"factor_{n + 1}": strongest[:, n] for n in range(factors)}
     by_date = pa.table({"trade_date": dates, "age": ages, **values})
     return series.sparkSession.createDataFrame(by_date)
 

@@ -45,7 +45,8 @@ def fit(stocks: DataFrame, styles: int = 5) -> DataFrame:
     centres = []
     if count:
         point = array_to_vector(F.array(*_standardised(means, deviations)))
-        kmeans = KMeans(k=styles, seed=_SEED, maxIter=100, tol=1e-3)
+        # The block solver fails when there are fewer distinct stocks than styles.
+        kmeans = KMeans(k=styles, seed=_SEED, maxIter=100, tol=1e-3, solver="row")
         centres = kmeans.fit(stocks.select(point.alias("features"))).clusterCenters()
     listed = F.array(*map(F.lit, centres)).cast("array<array<double>>")
     return stocks.sparkSession.range(1, numPartitions=1).select(

@@ -29,15 +29,20 @@ def join_calendar(rows: DataFrame, calendar: DataFrame, on: str, how: str = "inn
     return rows.join(F.broadcast(calendar), on, how)
 
 
-def newest_on_or_before(calendar: DataFrame, day: str, rows: DataFrame, other: str) -> DataFrame:
-    """Pair each ``day`` of a calendar with the newest ``other`` date of ``rows`` not after it.
+def _dates_side_by_side(asked: DataFrame, day: str, known: DataFrame, other: str) -> DataFrame:
+    return asked.select(day).unionByName(known.select(other), allowMissingColumns=True).distinct()
 
-    Days that precede all such dates are left out.
-    """
-    known = rows.select(other).distinct()
-    merged = calendar.select(day).unionByName(known, allowMissingColumns=True)
+
+def newest_on_or_before(asked: DataFrame, day: str, known: DataFrame, other: str) -> DataFrame:
+    """Pair each distinct ``day`` with the last ``other`` date not after it, if there is one."""
     newest = F.max(other).over(Window.orderBy(F.coalesce(day, other)))
-    return merged.select(day, newest.alias(other)).dropna()
+    return _dates_side_by_side(asked, day, known, other).select(day, newest.alias(other)).dropna()
+
+
+def first_on_or_after(asked: DataFrame, day: str, known: DataFrame, other: str) -> DataFrame:
+    """Pair each distinct ``day`` with the first ``other`` date not before it, if there is one."""
+    first = F.min(other).over(Window.orderBy(F.coalesce(day, other).desc()))
+    return _dates_side_by_side(asked, day, known, other).select(day, first.alias(other)).dropna()
 
 
 def distinct_dates(rows: DataFrame, day: ColumnLike) -> list[date]:

@@ -16,8 +16,9 @@ def distinct_histories(rows: DataFrame) -> DataFrame:
     need no further shuffle.
     """
     values = [name for name in rows.columns if name != "symbol"]
-    histories = rows.groupBy("symbol").agg(F.collect_set(F.struct(*values)).alias("history"))
-    return histories.select("symbol", F.inline("history"))
+    # Sorting each short history here leaves little to do for the sort of a following window.
+    history = F.sort_array(F.collect_set(F.struct(*values))).alias("history")
+    return rows.groupBy("symbol").agg(history).select("symbol", F.inline("history"))
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

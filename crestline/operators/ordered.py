@@ -1,36 +1,33 @@
 """Exact running aggregates, positions, ranks and medians within groups of any size.
 
 A window sends each group to one task, which fails when a date holds the whole market or one symbol
-a third of the feed. Here the rows are range-partitioned into slices of similar size instead. A
-group that spans several slices is scanned slice by slice, and each slice is handed the aggregate
-of the slices before it.
+a third of the feed. These operators measure the groups first and use a window only for those that
+fit a task. Larger groups are range-partitioned into slices of similar size; the slices are scanned
+in parallel, and each is handed the aggregate of the slices before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.functions.columns import ColumnLike, as_column
 from crestline.operators.folds import Fold, total
-from crestline.operators.skew import salted_join
+from crestline.operators.skew import by_group_size, salted_join
 from crestline.storage.scratch import materialize
 
+_EARLIER = (Window.unboundedPreceding, -1)
 
-def running_before(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], **folds: Fold
-) -> DataFrame:
-    """Add a column per fold: its aggregate over the group's earlier rows.
 
-    ``order`` must be unique within a group.
-    """
+def _running_in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], folds: Mapping[str, Fold]
+) -> DataFrame:
     # Slice boundaries come from a sample, so the slices are stored before they are read twice.
     ranged = rows.repartitionByRange(*group, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     piece = F.struct("_slice", *group)
-    earlier = (Window.unboundedPreceding, -1)
 
-    slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(*earlier)
+    slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(*_EARLIER)
     carries = (fold.aggregate(name).over(slices).alias(name) for name, fold in folds.items())
     carried = (
         sliced.groupBy(*group, "_slice")
@@ -43,7 +40,7 @@ def running_before(
         .where(F.col("_earlier_slices") > 0)
     )
 
-    within = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(*earlier)
+    within = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(*_EARLIER)
     results = (
         fold.merge(fold.aggregate(fold.value).over(within), F.col("_carried")[name]).alias(name)
         for name, fold in folds.items()
@@ -53,6 +50,26 @@ def running_before(
     return joined.select(*rows.columns, *results)
 
 
+def running_before(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], **folds: Fold
+) -> DataFrame:
+    """Add a column per fold: its aggregate over the group's earlier rows.
+
+    ``order`` must be unique within a group.
+    """
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(*_EARLIER)
+    in_one_task = {
+        name: fold.merge(fold.aggregate(fold.value).over(earlier), F.lit(None))
+        for name, fold in folds.items()
+    }
+    return by_group_size(
+        rows,
+        group,
+        small=lambda part: part.withColumns(in_one_task),
+        large=lambda part: _running_in_slices(part, group, order, folds),
+    )
+
+
 def with_position(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], name: str
 ) -> DataFrame:
@@ -61,34 +78,40 @@ def with_position(
     return counted.withColumn(name, F.col(name) + 1)
 
 
-def _with_rows_below(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """To the ``count`` of each group's distinct ``_value``, add the rows with a smaller one."""
-    below = running_before(counts, group, ["_value"], _below=total("count"))
-    return below.withColumnRenamed("count", "_equal")
-
-
 def with_rank(
     rows: DataFrame, group: Sequence[str], value: ColumnLike, name: str, mean_of_ties: bool = False
 ) -> DataFrame:
-    """Rank each group's rows by a non-null value, smallest first.
+    """Rank each group's distinct rows by a non-null value, smallest first.
 
     Equal values share their first rank and leave a hole, or with ``mean_of_ties`` share the mean
-    of the ranks they cover. Only the distinct values are sorted.
+    of the ranks they cover.
     """
-    keys, valued = [*group, "_value"], rows.withColumn("_value", as_column(value))
-    below = _with_rows_below(valued.groupBy(keys).count(), group)
-    ranked = salted_join(valued, below, keys, counts=below.withColumnRenamed("_equal", "count"))
+    keys = [*group, "_value"]
+
+    def in_one_task(part: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy("_value")
+        below = F.rank().over(in_order).cast("long") - 1
+        return part.withColumns({"_equal": F.count("*").over(in_order) - below, "_below": below})
+
+    def by_distinct_values(part: DataFrame) -> DataFrame:
+        counts = part.groupBy(keys).count()
+        values = _running_in_slices(counts, group, ["_value"], {"_below": total("count")})
+        return salted_join(part, values.withColumnRenamed("count", "_equal"), keys, counts=values)
+
+    valued = rows.withColumn("_value", as_column(value))
+    ranked = by_group_size(valued, group, in_one_task, by_distinct_values)
     own_share = (F.col("_equal") + 1) / 2 if mean_of_ties else F.lit(1)
     return ranked.select(*rows.columns, (F.col("_below") + own_share).alias(name))
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: ColumnLike, name: str) -> DataFrame:
     """Each group's median of a non-null value: the mean of the middle two for an even count."""
-    counts = _with_rows_below(rows.groupBy(*group, as_column(value).alias("_value")).count(), group)
-    sizes = counts.groupBy(*group).agg(F.sum("_equal").alias("count"))
+    equal = rows.groupBy(*group, as_column(value).alias("_value")).agg(F.count("*").alias("_equal"))
+    values = running_before(equal, group, ["_value"], _below=total("_equal"))
+    sizes = values.groupBy(*group).agg(F.sum("_equal").alias("count"))
     below, through = F.col("_below"), F.col("_below") + F.col("_equal")
     return (
-        salted_join(counts, sizes, group, counts=sizes)
+        salted_join(values, sizes, group, counts=sizes)
         .where(F.col("count").between(2 * below, 2 * through))
         .groupBy(*group)
         .agg(F.avg("_value").alias(name))

@@ -1,13 +1,46 @@
-"""Joining on a key that a large share of the rows may have."""
+"""Coping with keys that a large share of the rows have."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Only this many of the busiest keys are split; any other holds under 0.01% of the rows.
+from crestline.storage.scratch import materialize
+
+# A key with no more rows than this setting is never split.
+ROWS_PER_TASK_SETTING = "spark.crestline.rowsPerTask"
+# Only this many of the busiest join keys are split; any other holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
+Transformation = Callable[[DataFrame], DataFrame]
+
+
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "100000"))
+
+
+def by_group_size(
+    rows: DataFrame, group: Sequence[str], small: Transformation, large: Transformation
+) -> DataFrame:
+    """Apply ``large`` to groups above one shuffle partition's share, and ``small`` to the rest."""
+    spark, stored = rows.sparkSession, materialize(rows)
+    row_count = stored.count()
+    share = row_count // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(share, _rows_per_task(spark))
+    if row_count <= limit:
+        return small(stored)
+    if not group:
+        return large(stored)
+
+    # Fewer groups than there are partitions can exceed the share, so they may be broadcast.
+    sizes = stored.groupBy(*group).agg(F.count("*").alias("_rows"))
+    oversized = sizes.where(F.col("_rows") > limit).select(F.struct(*group).alias("_big")).toArrow()
+    if not oversized.num_rows:
+        return small(stored)
+    listed, is_listed = spark.createDataFrame(oversized), F.struct(*group) == F.col("_big")
+    ordinary = small(stored.join(F.broadcast(listed), is_listed, "left_anti"))
+    return ordinary.unionByName(large(stored.join(F.broadcast(listed), is_listed, "left_semi")))
+
 
 def salted_join(
     rows: DataFrame,
@@ -15,7 +48,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     counts: DataFrame | None = None,
-    rows_per_task: int = 100_000,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Inner- or left-join distinct rows to a lookup, spreading each busy key over many tasks.
 
@@ -23,7 +56,7 @@ def salted_join(
     which a retried task reproduces, and its lookup rows are repeated for each part. ``counts`` is
     the ``count`` of rows per key, if the caller has it already.
     """
-    keys = list(keys)
+    keys, rows_per_task = list(keys), rows_per_task or _rows_per_task(rows.sparkSession)
     parts_needed = F.ceil(F.col("count") / rows_per_task)
     hot = (
         (rows.groupBy(keys).count() if counts is None else counts)

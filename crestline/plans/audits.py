@@ -9,10 +9,9 @@ from crestline.functions.money import differs_by_more_than, exact, ratio, to_mon
 from crestline.operators.calendar import calendar_of, join_calendar
 from crestline.operators.checks import AcceptedValues, NotNull, Unique
 from crestline.operators.folds import highest
-from crestline.operators.merge import distinct_histories
 from crestline.operators.ordered import running_before
 from crestline.operators.skew import salted_join
-from crestline.plans.bars import BAR_COLUMNS, BAR_KEY, bar_order, clean_bars, traded
+from crestline.plans.bars import BAR_COLUMNS, BAR_KEY, bar_order, clean_bars, condensed_bars, traded
 from crestline.sources.records import having
 from crestline.storage.scratch import materialize
 
@@ -80,22 +79,17 @@ def missing_days(bars: DataFrame) -> DataFrame:
 def with_previous_close(quote_days: DataFrame, bars: DataFrame) -> DataFrame:
     """To one row per ``symbol, quote_date`` add the last earlier ``close_date, close_price``.
 
-    Both are null where the symbol has no earlier bar. This as-of join lays the days and the bars on
-    one timeline per symbol, on which a bar counts from the day after it.
+    Both are null where the symbol has no earlier bar. This as-of join lays the bars and the eves of
+    the days on one timeline per symbol.
     """
-    closed = traded(bars).select(
-        "symbol", F.date_add("trade_date", 1).alias("quote_date"), "close_price"
-    )
-    timeline = distinct_histories(closed.unionByName(quote_days, allowMissingColumns=True))
-    so_far = Window.partitionBy("symbol").orderBy("quote_date")
-    is_bar = F.isnotnull("close_price")
-    answered = timeline.select(
+    eves = quote_days.withColumn("eve", F.date_sub("quote_date", 1))
+    timeline = eves.unionByName(condensed_bars(bars, eves, "eve"), allowMissingColumns=True)
+    so_far = Window.partitionBy("symbol").orderBy("eve")
+    return timeline.select(
         *quote_days.columns,
-        is_bar.alias("is_bar"),
-        F.max(F.when(is_bar, F.date_sub("quote_date", 1))).over(so_far).alias("close_date"),
-        F.last("close_price", ignorenulls=True).over(so_far).alias("close_price"),
-    )
-    return answered.where(~F.col("is_bar")).drop("is_bar")
+        F.max("trade_date").over(so_far).alias("close_date"),
+        F.max_by("close_price", "trade_date").over(so_far).alias("close_price"),
+    ).where(F.isnotnull("quote_date"))
 
 
 def quote_spikes(records: DataFrame, bars: DataFrame, limit_percent: float = 20) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crestline.functions.columns import each_of
 from crestline.functions.dates import saturday_after
 from crestline.functions.money import ratio
-from crestline.operators.calendar import newest_date
+from crestline.operators.calendar import first_on_or_after, join_calendar, newest_date
 from crestline.operators.merge import distinct_histories, latest, upsert
 from crestline.rules import TRADING_DAYS_PER_YEAR
 
@@ -57,6 +57,24 @@ def trailing_year(bars: DataFrame) -> DataFrame:
     return recent.withColumn("as_of", as_of)
 
 
+def condensed_bars(bars: DataFrame, cutoffs: DataFrame, day: str) -> DataFrame:
+    """Each symbol's bars between one date of ``cutoffs`` and the next, as one bar of that ``day``.
+
+    The row has the last bar's ``trade_date`` and ``close_price`` and the highest ``high_price``.
+    Questions asked only on those dates need no more, and bars condense before the shuffle.
+    """
+    calendar = first_on_or_after(bars, "trade_date", cutoffs, day)
+    return (
+        join_calendar(traded(bars), calendar, "trade_date")
+        .groupBy("symbol", day)
+        .agg(
+            F.max("trade_date").alias("trade_date"),
+            F.max_by("close_price", "trade_date").alias("close_price"),
+            F.max("high_price").alias("high_price"),
+        )
+    )
+
+
 def log_returns(bars: DataFrame) -> DataFrame:
     """Each bar's log return since the symbol's preceding bar, however long ago that was."""
     return clean_bars(bars, "close_price").select(

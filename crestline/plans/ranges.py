@@ -8,10 +8,10 @@ from crestline.functions.dates import saturday_after, week_ending
 from crestline.functions.money import differs_by_more_than
 from crestline.operators.calendar import join_calendar
 from crestline.operators.folds import highest, lowest, total
-from crestline.operators.merge import distinct_histories
 from crestline.operators.trailing import trailing_before
-from crestline.plans.bars import BAR_KEY, bar_order, clean_bars, traded
+from crestline.plans.bars import BAR_KEY, bar_order, clean_bars, condensed_bars, traded
 from crestline.plans.screen import eligible, weekly_buy_lists
+from crestline.plans.snapshot import distinct_prices
 from crestline.rules import DAYS_IN_52_WEEKS, MAX_BAR_AGE_DAYS, NEAR_HIGH, ScreenRules
 from crestline.storage.scratch import materialize
 
@@ -129,23 +129,21 @@ def reconcile_with_bars(
 ) -> DataFrame:
     """Compare each snapshot row with the last close and 52-week high that the bars give.
 
-    Snapshots and bars are laid on one timeline per symbol, which avoids a range join.
+    Bars are condensed between the dates on which some window starts or ends, and laid on one
+    timeline per symbol with the snapshots. That avoids a range join.
     """
-    quoted = snapshots.select("symbol", "updatedat", "ltp", "yearlyhigh", F.lit(1).alias("quoted"))
-    closed = traded(bars).select(
-        "symbol", F.col("trade_date").alias("updatedat"), "close_price", "high_price"
-    )
-    values = ("quoted", "ltp", "yearlyhigh", "close_price", "high_price")
-    so_far = Window.partitionBy("symbol").orderBy("updatedat")
-    last_traded = F.max(F.when(F.isnotnull("close_price"), F.col("updatedat"))).over(so_far)
-    last_close = F.last("close_price", ignorenulls=True).over(so_far)
-    timeline = (
-        distinct_histories(quoted.unionByName(closed, allowMissingColumns=True))
-        .groupBy("symbol", "updatedat")
-        .agg(*(F.max(name).alias(name) for name in values))
-        .withColumn(
-            "bar_close", F.when(F.datediff("updatedat", last_traded) < DAYS_IN_52_WEEKS, last_close)
-        )
+    day = F.col("updatedat")
+    window_ends = F.explode(F.array(day, F.date_sub(day, DAYS_IN_52_WEEKS))).alias("updatedat")
+    condensed = condensed_bars(bars, snapshots.select(window_ends), "updatedat")
+    quoted = distinct_prices(snapshots).withColumn("quoted", F.lit(True))
+    timeline = quoted.join(condensed, ["symbol", "updatedat"], "full")
+    bar = F.struct("trade_date", "close_price")
+    ranged = trailing_before(
+        timeline,
+        "updatedat",
+        DAYS_IN_52_WEEKS,
+        earlier_bar=highest(bar),
+        earlier_high=highest("high_price"),
     )
     verdict = first_label(
         {
@@ -156,10 +154,12 @@ def reconcile_with_bars(
             "agrees": F.lit(True),
         }
     )
-    return (
-        trailing_before(timeline, "updatedat", DAYS_IN_52_WEEKS, earlier_high=highest("high_price"))
-        .where(F.isnotnull("quoted"))
-        .withColumn("bar_high", F.greatest("high_price", "earlier_high"))
-        .select("symbol", "updatedat", "ltp", "yearlyhigh", "bar_close", "bar_high")
-        .withColumn("verdict", verdict)
+    compared = ranged.where("quoted").select(
+        "symbol",
+        "updatedat",
+        "ltp",
+        "yearlyhigh",
+        F.greatest(bar, "earlier_bar")["close_price"].alias("bar_close"),
+        F.greatest("high_price", "earlier_high").alias("bar_high"),
     )
+    return compared.withColumn("verdict", verdict)

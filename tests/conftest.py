@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from crestline.operators.skew import ROWS_PER_TASK_SETTING
 from crestline.session import build_session
 from crestline.storage.files import Folder
 from tests import markets
@@ -47,7 +48,8 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def many_partitions(set_conf: Callable[[str, str], None]) -> None:
-    """Keep small shuffles spread out, so that groups span partitions as they do on a cluster."""
+    """Make tiny groups count as large and span partitions, as real ones do on a cluster."""
+    set_conf(ROWS_PER_TASK_SETTING, "10")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 

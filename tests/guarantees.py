@@ -164,8 +164,9 @@ def learned_return_factors(rows: list[dict], data_dir: str) -> None:
     centred = (returns - returns.mean()).fillna(0)[stocks["symbol"]].to_numpy().T
     vectors = centred / np.linalg.norm(centred, axis=1, keepdims=True)
     left, strengths, _ = np.linalg.svd(vectors, full_matrices=False)
+    best = np.pad(left * strengths, ((0, 0), (0, 3)))[:, :3]
     loadings = stocks[["loading_1", "loading_2", "loading_3"]].to_numpy()
-    assert np.allclose(np.abs(loadings), np.abs(left[:, :3] * strengths[:3]), atol=1e-8)
+    assert np.allclose(np.abs(loadings), np.abs(best), atol=1e-8)
     assert np.allclose(stocks["explained_share"], (loadings**2).sum(axis=1))
 
 

@@ -162,3 +162,5 @@ def test_fewer_stocks_than_styles_and_a_constant_feature(spark):
     stocks = frame(spark, schema, rows)
     style = dict(tuples(styles.assign(styles.fit(stocks), stocks), "symbol", "style"))
     assert style["A"] == style["B"] != style["C"]
+    alone = stocks.where("symbol = 'A'")
+    assert tuples(styles.assign(styles.fit(alone), alone), "style") == [(0,)]

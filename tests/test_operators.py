@@ -102,7 +102,7 @@ def test_rank_among_equals_the_full_rank(skewed):
 def test_a_salted_join_is_a_join_that_splits_the_hot_key(spark, skewed, set_conf, how):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     lookup = frame(spark, "team string, coach string", [("hot", "x"), ("a", "y"), ("none", "z")])
-    joined = salted_join(skewed, lookup, ["team"], how, rows_per_task=10)
+    joined = salted_join(skewed, lookup, ["team"], how)
     assert tuples(joined) == tuples(skewed.join(lookup, "team", how))
     tasks = tuples(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert max(tasks)[0] < 0.5 * len(values_of("hot"))
