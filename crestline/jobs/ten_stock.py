@@ -15,7 +15,7 @@ from crestline.sources.landed import read_landed
 from crestline.sources.members import read_member_lines
 
 
-def _signal_dates(
+def _store_signals(
     warehouse: Warehouse,
     snapshots: DataFrame,
     dates: list[date],
@@ -23,20 +23,22 @@ def _signal_dates(
     rules: ScreenRules,
 ) -> DataFrame:
     """Store the signals of some dates in place of any earlier ones, and return the whole table."""
-    table = warehouse["signals"]
+    table, on_dates = warehouse["signals"], F.col("updatedat").isin(dates)
     if table.exists() and not dates:
         return table.read()
-    past = table.read_if_exists()
-    if past is None and initial_log:
-        past = signals_from_log(read_landed(warehouse.spark, initial_log, schemas.SIGNAL_LOG))
 
-    on_dates = F.col("updatedat").isin(dates)
-    held = None if past is None else holdings_before(past, min(dates, default=None))
-    signals = ten_stock_signals(snapshots.where(on_dates), held, rules)
+    pending, first = snapshots.where(on_dates), min(dates, default=None)
+    held = other_dates = None
     if table.exists():
-        past = table.read(table.periods_of(snapshots.where(on_dates)))
+        held = holdings_before(table.read(), first)
+        other_dates = table.read(table.periods_of(pending)).where(~on_dates)
+    elif initial_log:
+        log = signals_from_log(read_landed(warehouse.spark, initial_log, schemas.SIGNAL_LOG))
+        held, other_dates = holdings_before(log, first), log.where(~on_dates)
+
     reached = max(filter(None, [table.marker(), *dates]), default=None)
-    table.replace_periods(signals, marker=reached, keeping=past and past.where(~on_dates))
+    signals = ten_stock_signals(pending, held, rules)
+    table.replace_periods(signals, marker=reached, keeping=other_dates)
     return table.read()
 
 
@@ -55,7 +57,7 @@ def update_signals(
     archive = read_landed(spark, snapshots, schemas.COMPANY_SNAPSHOTS)
     newest = newest_date(dated_between(archive, "updatedat", through=through), "updatedat")
     dates = [newest] if newest else []
-    signals = _signal_dates(Warehouse(spark, output), archive, dates, initial_log, rules)
+    signals = _store_signals(Warehouse(spark, output), archive, dates, initial_log, rules)
     return signals.where(F.col("updatedat").isin(dates))
 
 
@@ -70,7 +72,7 @@ def replay_signals(
     warehouse = Warehouse(spark, output)
     archive = read_landed(spark, snapshots, schemas.COMPANY_SNAPSHOTS)
     pending = dated_between(archive, "updatedat", warehouse["signals"].marker(), through)
-    return _signal_dates(warehouse, archive, distinct_dates(pending, "updatedat"), None, rules)
+    return _store_signals(warehouse, archive, distinct_dates(pending, "updatedat"), None, rules)
 
 
 def run_ten_stock_weekend(
@@ -85,7 +87,7 @@ def run_ten_stock_weekend(
     """Take all pending runs from member lists and pages to signals; return those the job made.
 
     A run without members is skipped. Signals are written last, together with the date they have
-    reached, so a stopped job can simply be started again.
+    reached, so a stopped job can simply be started again. Raw CSV lists are dated ``through``.
     """
     warehouse = Warehouse(spark, output)
     applied = warehouse["signals"].marker()
@@ -94,5 +96,5 @@ def run_ten_stock_weekend(
     runs = distinct_dates(lines, "run_date")
     snapshots = publish_snapshots(warehouse, lines, landed_pages, runs)
     with_members = [day for day in warehouse["snapshot_history"].periods() if day in runs]
-    signals = _signal_dates(warehouse, snapshots, with_members, initial_log, rules)
+    signals = _store_signals(warehouse, snapshots, with_members, initial_log, rules)
     return signals.where(F.isnotnull("reason"))

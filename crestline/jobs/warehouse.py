@@ -56,5 +56,5 @@ class Warehouse:
         self.location = str(location).rstrip("/")
 
     def __getitem__(self, name: str) -> Table:
-        period = PERIOD_OF_TABLE[name] and F.expr(PERIOD_OF_TABLE[name])
+        period = F.expr(PERIOD_OF_TABLE[name]) if PERIOD_OF_TABLE[name] else None
         return Table(self.spark, f"{self.location}/{name}", period, TEXT_COLUMN_OF_TABLE.get(name))

@@ -28,3 +28,8 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one, with ``SETTINGS`` and any overrides."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("crestline").config(map=settings).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

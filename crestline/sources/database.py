@@ -7,7 +7,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestline.sources.members import MAX_LENGTHS
+from crestline.session import is_local
+from crestline.sources.schemas import MAX_LENGTHS
 
 URL_SETTING = "spark.crestline.database.url"
 
@@ -21,14 +22,14 @@ _TYPES = (
     "updatedat DATE NOT NULL, symbol_length INTEGER NOT NULL"
 )
 # Standard SQL ignores trailing spaces when it compares text. The length keeps such symbols apart.
-_KEY = "PRIMARY KEY (updatedat, symbol, symbol_length)"
+_KEY = "updatedat, symbol, symbol_length"
 
 
 def database_url(spark: SparkSession) -> str:
     """The configured JDBC URL. A local session without one uses a database inside its own JVM."""
     if url := spark.conf.get(URL_SETTING, None):
         return url
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     no_log_file = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     spark._jvm.java.lang.System.setProperty(*no_log_file)
@@ -81,9 +82,9 @@ class SnapshotDatabase:
         Executors fill a staging table in parallel and one transaction swaps the contents. A retried
         task may stage its rows twice, which the swap undoes.
         """
+        table, staging = self._table, f"{self._table}_{uuid4().hex[:12]}"
         if not self._exists():
-            self._transact(f"CREATE TABLE {self._table} ({_TYPES}, {_KEY})")
-        staging = f"{self._table}_{uuid4().hex[:12]}"
+            self._transact(f"CREATE TABLE {table} ({_TYPES}, PRIMARY KEY ({_KEY}))")
         flags = ", ".join(f"has_{name} INTEGER" for name in _OPTIONAL_TEXT)
         values = ", ".join(
             f"CASE WHEN has_{name} = 1 THEN {name} END" if name in _OPTIONAL_TEXT else name
@@ -97,10 +98,8 @@ class SnapshotDatabase:
         try:
             writer = staged.write.options(numPartitions=self._connections, batchsize=10_000)
             writer.jdbc(self._url, staging, mode="append")
-            self._transact(
-                f"DELETE FROM {self._table}",
-                f"INSERT INTO {self._table} SELECT DISTINCT {values} FROM {staging}",
-            )
+            in_key_order = f"SELECT DISTINCT {values} FROM {staging} ORDER BY {_KEY}"
+            self._transact(f"DELETE FROM {table}", f"INSERT INTO {table} {in_key_order}")
         finally:
             self._transact(f"DROP TABLE {staging}")
 

@@ -52,7 +52,7 @@ def read_feed_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read feed lines as ``message_id, sync_id, json_line``.
 
     A location ending in ``.jsonl`` or ``.txt`` (a file, folder or glob) holds raw lines, one file
-    per sync. Any other is a Parquet archive of numbered lines.
+    per sync, which are numbered from 1 in each read. Any other is an archive of numbered lines.
     """
     if not location.lower().endswith((".jsonl", ".txt")):
         return read_landed(spark, location, schemas.FEED_MESSAGES)
@@ -60,47 +60,57 @@ def read_feed_lines(spark: SparkSession, location: str) -> DataFrame:
     return lines.toDF("message_id", "sync_id", "json_line")
 
 
-def parse_messages(lines: DataFrame) -> DataFrame:
-    """Validate and type each ``json_line``, batch or streaming.
+def _is_quote() -> Column:
+    kind, stream = (json_text.as_string(F.col("envelope")[key]) for key in ("type", "stream"))
+    return (kind == "RECORD") & (stream == STREAM_NAME)
 
-    Adds ``violations``, an array that is empty for a valid line; ``is_accepted``, true for a valid
-    quote record; and the record's ``quoted_at``, ``company``, ``symbol``, ``ltp``, ``yearlyhigh``.
-    The raw text is kept for invalid lines only.
-    """
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the line's ``envelope``, its quote ``record``, and each field raw and typed."""
     whole = json_text.parse_object("json_line", f"{_ENVELOPE}, record: map<string, variant>")
     # Only a line that failed is read again: if its envelope alone is fine, the record is at fault.
     envelope = F.coalesce(
-        F.col("_whole").dropFields("record"), json_text.parse_object("json_line", _ENVELOPE)
+        F.col("whole").dropFields("record"), json_text.parse_object("json_line", _ENVELOPE)
     )
-    kind, stream = (json_text.as_string(F.col("_envelope")[key]) for key in ("type", "stream"))
-    is_quote = (kind == "RECORD") & (stream == STREAM_NAME)
-    record = F.col("_record")
-    raw = {name: F.col(f"_{name}") for name in RECORD_FIELDS}
-
-    typed = (
-        lines.withColumn("_whole", once(whole))
-        .withColumn("_envelope", envelope)
-        .withColumn("_record", F.when(is_quote, F.col("_whole.record")))
-        .withColumns({f"_{name}": json_text.member(record, name) for name in RECORD_FIELDS})
-        .withColumns({name: _READ_AS[of](raw[name]) for name, of in RECORD_FIELDS.items()})
+    raw = {f"raw_{name}": json_text.member(F.col("record"), name) for name in RECORD_FIELDS}
+    typed = {name: _READ_AS[kind](F.col(f"raw_{name}")) for name, kind in RECORD_FIELDS.items()}
+    return (
+        lines.withColumn("whole", once(whole))
+        .withColumn("envelope", envelope)
+        .withColumn("record", F.when(_is_quote(), F.col("whole.record")))
+        .withColumns(raw)
+        .withColumns(typed)
         .withColumn("quoted_at", parse_instant("timestamp"))
     )
-    types_fit = F.array(
-        *(F.is_variant_null(raw[n]) | _HAS_TYPE[of](raw[n]) for n, of in RECORD_FIELDS.items())
+
+
+def _violations() -> Column:
+    types_fit = (
+        F.is_variant_null(f"raw_{name}") | _HAS_TYPE[kind](F.col(f"raw_{name}"))
+        for name, kind in RECORD_FIELDS.items()
     )
-    unknown_keys = F.array_except(F.map_keys(record), F.lit(list(RECORD_FIELDS)))
-    violations = all_labels(
+    unknown_keys = F.array_except(F.map_keys("record"), F.lit(list(RECORD_FIELDS)))
+    return all_labels(
         {
-            "not_json": F.isnull("_envelope"),
-            "bad_record": F.isnull("_whole") & is_quote,
+            "not_json": F.isnull("envelope"),
+            "bad_record": F.isnull("whole") & _is_quote(),
             "unknown_field": F.array_size(unknown_keys) > 0,
-            "wrong_type": F.array_contains(types_fit, False),
+            "wrong_type": F.array_contains(F.array(*types_fit), False),
             "bad_time": F.isnotnull("timestamp") & F.isnull("quoted_at"),
         }
     )
+
+
+def parse_messages(lines: DataFrame) -> DataFrame:
+    """Validate and type each ``json_line``, batch or streaming.
+
+    Adds ``violations``, an array that is empty for a valid line; ``is_accepted``, true for a valid
+    quote record; and the record's ``quoted_at``, ``company``, ``symbol``, ``ltp``, ``yearlyhigh``.
+    The raw text is kept for invalid lines only.
+    """
     outcome = F.struct(
-        violations.alias("violations"),
-        record.isNotNull().alias("has_record"),
+        _violations().alias("violations"),
+        F.isnotnull("record").alias("has_record"),
         "quoted_at",
         "company",
         "symbol",
@@ -109,7 +119,8 @@ def parse_messages(lines: DataFrame) -> DataFrame:
     )
     is_valid = F.array_size("violations") == 0
     return (
-        typed.select(*lines.columns, once(outcome).alias("outcome"))
+        _with_fields(lines)
+        .select(*lines.columns, once(outcome).alias("outcome"))
         .select(*lines.columns, "outcome.*")
         .withColumn("is_accepted", F.col("has_record") & is_valid)
         .withColumn("json_line", F.when(~is_valid, F.col("json_line")))

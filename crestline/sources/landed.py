@@ -1,10 +1,12 @@
-"""Reading landed Parquet datasets and raw text files."""
+"""Reading landed datasets and raw text files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crestline.operators.ordered import with_position
 from crestline.sources import schemas
+from crestline.sources.database import SnapshotDatabase
 from crestline.sources.table import Table
 
 
@@ -24,14 +26,22 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def _scan(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    if location.startswith("jdbc:"):
+        return SnapshotDatabase(spark, location).read().to(StructType.fromDDL(schema))
+    if location.startswith("table:"):
+        return spark.table(location.removeprefix("table:")).to(StructType.fromDDL(schema))
+    kept = Table(spark, location)
+    return spark.read.schema(schema).parquet(*(kept.folders() if kept.exists() else [location]))
+
+
 def read_landed(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read an input with a declared schema.
 
-    The location is plain Parquet, or a table that another job of this library keeps.
+    The location is Parquet, a table that another job keeps, ``table:<name>`` in Spark's catalog,
+    or the JDBC URL of a database to which snapshots were published.
     """
-    table = Table(spark, location)
-    paths = table.folders() if table.exists() else [location]
-    scan = spark.read.schema(schema).parquet(*paths)
+    scan = _scan(spark, str(location), schema)
     return spread(scan) if schema in schemas.COSTLY_TO_PARSE else scan
 
 

@@ -21,6 +21,8 @@ COMPANY_SNAPSHOTS = (
     "company string, industry string, symbol string, ltp decimal(19,2), "
     "yearlyhigh decimal(19,2), updatedat date"
 )
+# The most characters that the snapshot table's text columns take.
+MAX_LENGTHS = {"company": 200, "industry": 100, "symbol": 20}
 
 LIST_ENTRIES = (
     "symbol string, company string, ltp decimal(19,2), yearlyhigh decimal(19,2), "

@@ -14,6 +14,7 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,10 @@ class _Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
 
 
+def _version_file(number: int) -> str:
+    return f"versions/{number:012d}.json"
+
+
 class Table:
     """A stored table, optionally split by a date so that a write touches only some periods.
 
@@ -60,10 +65,11 @@ class Table:
         self._folder = Folder(spark, path)
         self._period = period
         self._text_column = text_column
+        self._known = _Version()
 
     def exists(self) -> bool:
         """Whether a write has been published."""
-        return bool(self._folder.names("versions"))
+        return self._current().number > 0
 
     def marker(self) -> Marker:
         """The marker of the latest write that had one."""
@@ -78,11 +84,15 @@ class Table:
         """The folders that hold the current rows, for readers outside this library."""
         return self._paths(self._current(), periods)
 
-    def obsolete_folders(self) -> list[str]:
-        """Replaced or unfinished writes, which may be cleared while no job uses the table."""
-        live = {name.split("/")[1] for names in self._current().folders.values() for name in names}
-        unused = (write for write in self._folder.names("data") if write not in live)
-        return [f"{self._folder.path}/data/{write}" for write in unused]
+    def obsolete_paths(self) -> list[str]:
+        """Old versions and replaced or unfinished writes, to be cleared while no job is running."""
+        version = self._current()
+        in_use = chain(version.last_write, *version.folders.values())
+        live = {name.partition(f"/{_PERIOD}=")[0] for name in in_use}
+        live.add(_version_file(version.number))
+        parts = ("data", "versions")
+        found = (f"{part}/{name}" for part in parts for name in self._folder.names(part))
+        return [f"{self._folder.path}/{name}" for name in found if name not in live]
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """The current rows, or those of some periods. Later writes do not affect the result."""
@@ -169,10 +179,13 @@ class Table:
         return [f"{self._folder.path}/{name}" for name in names]
 
     def _current(self) -> _Version:
-        names = self._folder.names("versions")
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"versions/{names[-1]}")))
+        """The newest version. A stream makes many, so they are listed only after a change."""
+        known, is_file = self._known.number, self._folder.is_file
+        if is_file(_version_file(known + 1)) or not is_file(_version_file(known)):
+            names = self._folder.names("versions")
+            listing = self._folder.read_text(f"versions/{names[-1]}") if names else "{}"
+            self._known = _Version(**json.loads(listing))
+        return self._known
 
     def _write(self, rows: DataFrame, keeping: DataFrame | None = None) -> dict[str, str]:
         """Write to a new folder and return the subfolder of each period."""
@@ -210,4 +223,5 @@ class Table:
             folders=kept | {key: [*kept.get(key, ()), name] for key, name in written.items()},
         )
         listing = json.dumps(asdict(new), default=date.isoformat)
-        self._folder.create_text(f"versions/{new.number:012d}.json", listing)
+        self._folder.create_text(_version_file(new.number), listing)
+        self._known = _Version(**json.loads(listing))

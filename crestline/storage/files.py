@@ -19,7 +19,7 @@ class Folder:
     def names(self, inside: str = "") -> list[str]:
         """The sorted, visible entries of a subfolder; none if it does not exist."""
         folder = self._at(inside)
-        if not self._fs.exists(folder):
+        if self.is_file("") or not self._fs.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -9,6 +9,7 @@ from crestline.functions.columns import each_of
 from crestline.functions.dates import MICROS_PER_MINUTE, MINUTES_PER_DAY, time_slot, utc_date
 from crestline.functions.labels import provider_symbol
 from crestline.functions.money import differs_by_more_than, to_money
+from crestline.operators.skew import salted_join
 from crestline.sources import schemas
 from crestline.sources.exchange import parse_payloads
 from crestline.sources.landed import spread
@@ -17,6 +18,8 @@ from crestline.streaming.runner import CATCH_UP, Pace, StreamJob, is_pending
 
 # Exchange prices outside this range are placeholders, not trades.
 PLAUSIBLE_PRICES = (0.01, 1e9)
+# Retries on both sides multiply, so a symbol's pages are spread over tasks early.
+_PAGES_PER_TASK = 500
 
 
 def _sightings(arrivals: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def _new_matches(sightings: DataFrame, batch_id: int, max_minutes: int) -> DataF
     )
     apart = F.abs(F.unix_micros("fetched_at") - F.col("page_time"))
     return (
-        pages.join(quotes, ["provider_symbol", "slot"])
+        salted_join(pages, quotes, ["provider_symbol", "slot"], rows_per_task=_PAGES_PER_TASK)
         .where(apart <= max_minutes * MICROS_PER_MINUTE)
         .where(F.greatest("batch_id", "page_batch") == batch_id)
         .select("page_id", "quote_id", "symbol", "page_price", "exchange_price")

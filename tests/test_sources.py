@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crestline.sources import schemas
 from crestline.sources.database import URL_SETTING, SnapshotDatabase, database_url
-from crestline.sources.landed import read_lines
+from crestline.sources.landed import read_landed, read_lines
 from crestline.sources.members import MEMBER_FIELDS, parse_members
 from crestline.sources.table import Table
 from crestline.storage.files import Folder
@@ -112,7 +112,16 @@ def test_an_empty_table_keeps_its_schema_and_reports_old_files(table):
     table.replace(table.read().limit(0))
     assert table.read().dtypes == [("day", "date"), ("key", "string"), ("amount", "bigint")]
     assert table.read().isEmpty()
-    assert old_write in table.obsolete_folders() and Path(old_write).exists()
+    assert old_write in table.obsolete_paths() and Path(old_write).exists()
+
+
+def test_another_handle_sees_later_writes(spark, tmp_path, table, rows):
+    reader = Table(spark, str(tmp_path / "table"))
+    assert reader.read().count() == 3
+    table.append(rows((MONDAY, "b", 4)))
+    table.replace_periods(rows((TUESDAY, "c", 5)))
+    assert tuples(reader.read(), "amount") == [(1,), (4,), (5,)]
+    assert [int(Path(path).stem) for path in reader.obsolete_paths()] == [1, 2]
 
 
 def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
@@ -146,6 +155,15 @@ def test_the_database_location_is_a_setting(spark, set_conf):
     assert database_url(spark) == "jdbc:derby:memory:elsewhere"
 
 
+def test_snapshots_are_read_from_a_database_or_the_catalog(spark):
+    url = database_url(spark).replace("crestline", "source_test")
+    snapshots = frame(spark, schemas.COMPANY_SNAPSHOTS, [("Co", None, "A", 1, 2, MONDAY)])
+    SnapshotDatabase(spark, url).replace(snapshots)
+    snapshots.select(F.lit(1), *reversed(snapshots.columns)).createOrReplaceTempView("archive")
+    for location in (url, "table:archive"):
+        assert tuples(read_landed(spark, location, schemas.COMPANY_SNAPSHOTS)) == tuples(snapshots)
+
+
 def test_the_database_table_is_replaced_whole_or_not_at_all(spark):
     database = SnapshotDatabase(spark, database_url(spark), "replace_test")
 
