@@ -84,12 +84,15 @@ def learn_bad_quotes(
     """
     warehouse = Warehouse(spark, output)
     hours, symbols = warehouse["normal_drift_by_hour"], warehouse["liveliness_by_symbol"]
-    feed = read_landed(spark, records, schemas.QUOTE_RECORDS)
-    measured = materialize(bad_quotes.measure(feed, read_landed(spark, bars, schemas.DAILY_BARS)))
-    if train_through is None and (days := distinct_dates(measured, "quote_date")):
+    quotes = bad_quotes.scorable_quotes(read_landed(spark, records, schemas.QUOTE_RECORDS))
+    history = read_landed(spark, bars, schemas.DAILY_BARS)
+    expected = materialize(bad_quotes.expectations(quotes, history))
+    if train_through is None and (days := distinct_dates(expected, "quote_date")):
         train_through = days[(len(days) - 1) // 2]
 
-    training = dated_between(measured, "quote_date", through=train_through)
+    early = dated_between(quotes, "quote_date", through=train_through)
+    drifts = bad_quotes.measure(early, expected).select("symbol", "quote_date", "hour", "drift")
+    training = materialize(drifts)
     hours.replace(bad_quotes.fit_hours(training))
     symbols.replace(bad_quotes.fit_symbols(training, hours.read()))
-    return bad_quotes.score(measured, hours.read(), symbols.read())
+    return bad_quotes.score(quotes, expected, hours.read(), symbols.read())

@@ -10,10 +10,10 @@ from crestline.operators.calendar import dated_on
 from crestline.plans import momentum, monthly
 from crestline.plans.bars import (
     BAR_KEY,
-    apply_updates,
     as_stored_bars,
     as_stored_updates,
     settle_updates,
+    updated_closes,
 )
 from crestline.rules import NAIVE, MomentumRules
 from crestline.sources import schemas
@@ -119,7 +119,7 @@ def refresh_scores(
     earliest = changes.agg(F.trunc(F.min("changed_from"), "month")).first()[0]
     if earliest is not None:
         months = [month for month in table.periods() if month >= earliest]
-        history = apply_updates(read_landed(spark, bars, schemas.DAILY_BARS), landed)
+        history = updated_closes(read_landed(spark, bars, schemas.DAILY_BARS), landed)
         valid = momentum.unaffected_scores(table.read(months), changes)
         table.replace_periods(momentum.rescored(history, changes, lookback), months, keeping=valid)
     return table.read()

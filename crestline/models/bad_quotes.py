@@ -27,46 +27,58 @@ _UNSEEN_DRIFT = 0.03
 # A stock's own liveliness weighs as much as the market's after this many training days.
 _PRIOR_DAYS = 3
 
+_DAY = ["symbol", "quote_date"]
 
-def measure(records: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each timed, priced quote once, with its ``expected_price`` and its ``drift`` from it.
 
-    There are two expectations, the previous close and the median quote of the stock's previous
-    quoted day, both adjusted for a split on the day. The nearer one counts, so that one bad close
-    does not condemn a whole session. A stock with neither is measured against the day's own median.
-    """
-    day = ["symbol", "quote_date"]
-    quotes = having(records, "symbol", "quoted_at", "ltp").select(
+def scorable_quotes(records: DataFrame) -> DataFrame:
+    """The records that have a symbol, a time and a price, with their ``quote_date``."""
+    return having(records, "symbol", "quoted_at", "ltp").select(
         "record_id", "symbol", "quoted_at", "ltp", utc_date("quoted_at").alias("quote_date")
     )
-    in_order = Window.partitionBy("symbol").orderBy("quote_date")
+
+
+def expectations(quotes: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per symbol and quoted day: the ``count`` of quotes and two prices to expect.
+
+    ``by_close`` is the previous close and ``by_feed`` the median quote of the previous quoted day,
+    both adjusted for a split on the day. A stock with neither gets the day's own median.
+    """
     median = F.percentile_approx(F.when(F.col("ltp") > 0, F.col("ltp")), 0.5, _QUANTILE_ACCURACY)
-    days = quotes.groupBy(day).agg(F.count("*").alias("count"), median.alias("median"))
+    days = quotes.groupBy(_DAY).agg(F.count("*").alias("count"), median.alias("median"))
     splits = (
         bars.where(F.col("split_ratio") > 0)
         .select("symbol", F.col("trade_date").alias("quote_date"), "split_ratio")
         .distinct()
     )
+    in_order = Window.partitionBy("symbol").orderBy("quote_date")
     split = F.coalesce("split_ratio", F.lit(1))
     by_close, by_feed = ratio("close_price", split), ratio("previous_median", split)
-    expectations = materialize(
+    return (
         with_previous_close(days, bars)
         .withColumn("previous_median", F.lag("median").over(in_order))
-        .join(splits, day, "left")
+        .join(splits, _DAY, "left")
         .select(
-            *day,
+            *_DAY,
             "count",
             F.coalesce(by_close, by_feed, "median").alias("by_close"),
             F.coalesce(by_feed, by_close, "median").alias("by_feed"),
         )
     )
+
+
+def measure(quotes: DataFrame, expected: DataFrame) -> DataFrame:
+    """Each quote once, with its ``expected_price`` and its logarithmic ``drift`` from it.
+
+    The nearer expectation counts, so that one bad close does not condemn a whole session.
+    """
     from_close, from_feed = (F.abs(F.log(ratio("ltp", name))) for name in ("by_close", "by_feed"))
-    expected = F.when(from_feed < from_close, F.col("by_feed")).otherwise(F.col("by_close"))
-    return salted_join(quotes.distinct(), expectations, day, counts=expectations).select(
-        *quotes.columns,
-        F.pmod(time_slot("quoted_at", 60), 24).alias("hour"),
-        expected.alias("expected_price"),
-        F.least(from_close, from_feed).alias("drift"),
+    nearer = F.when(from_feed < from_close, F.col("by_feed")).otherwise(F.col("by_close"))
+    return salted_join(quotes.distinct(), expected, _DAY, counts=expected).withColumns(
+        {
+            "hour": F.pmod(time_slot("quoted_at", 60), 24),
+            "expected_price": nearer,
+            "drift": F.least(from_close, from_feed),
+        }
     )
 
 
@@ -91,12 +103,14 @@ def fit_symbols(training: DataFrame, hours: DataFrame) -> DataFrame:
     return days.groupBy("symbol").agg(liveliness.alias("liveliness"))
 
 
-def score(measured: DataFrame, hours: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Add ``bad_score``, from 0 for an expected price to 1 for one that is not even positive."""
+def score(
+    quotes: DataFrame, expected: DataFrame, hours: DataFrame, symbols: DataFrame
+) -> DataFrame:
+    """Each quote's ``bad_score``, from 0 for the expected price to 1 for zero or less."""
     normal = F.coalesce("normal_drift", F.lit(_UNSEEN_DRIFT)) * F.coalesce("liveliness", F.lit(1.0))
     bad_score = F.coalesce(F.col("drift") / (F.col("drift") + SUSPECT_DRIFTS * normal), F.lit(1.0))
     return (
-        salted_join(measured, symbols, ["symbol"], "left")
+        measure(quotes, expected.join(symbols, "symbol", "left"))
         .join(F.broadcast(hours), "hour", "left")
         .select(
             "record_id",

@@ -47,7 +47,8 @@ def look_up(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a short list to a large table whose rows with equal keys are copies.
 
     A left join cannot broadcast its left side, so the large table is first cut to the wanted keys.
+    Catalyst makes that cut before it removes the copies if the list is small enough to broadcast.
     """
     wanted = materialize(few)
-    found = many.join(wanted, list(keys), "left_semi").dropDuplicates(list(keys))
+    found = many.distinct().join(wanted, list(keys), "left_semi")
     return wanted.join(found, list(keys), "left")

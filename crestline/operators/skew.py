@@ -50,11 +50,12 @@ def salted_join(
     counts: DataFrame | None = None,
     rows_per_task: int | None = None,
 ) -> DataFrame:
-    """Inner- or left-join distinct rows to a lookup, spreading each busy key over many tasks.
+    """Inner- or left-join rows to a lookup, spreading each busy key over many tasks.
 
-    A busy key's rows are dealt into parts of about ``rows_per_task`` by a hash of their content,
-    which a retried task reproduces, and its lookup rows are repeated for each part. ``counts`` is
-    the ``count`` of rows per key, if the caller has it already.
+    A busy key's rows are dealt into parts of about ``rows_per_task``, and its lookup rows are
+    repeated for each part. The deal hashes a row's content and input partition, which splits copies
+    too and comes out the same in a retried task. ``counts`` is the ``count`` of rows per key, if
+    the caller has it already.
     """
     keys, rows_per_task = list(keys), rows_per_task or _rows_per_task(rows.sparkSession)
     parts_needed = F.ceil(F.col("count") / rows_per_task)
@@ -70,7 +71,7 @@ def salted_join(
         return side.join(F.broadcast(hot), F.struct(keys) == F.col("_hot"), "left")
 
     parts = F.coalesce("_parts", F.lit(1))
-    one_part = F.pmod(F.xxhash64(*rows.columns), parts).alias("_part")
+    one_part = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts).alias("_part")
     every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
     dealt = with_parts(rows).select(*rows.columns, one_part)
     repeated = with_parts(lookup).select(*lookup.columns, every_part)

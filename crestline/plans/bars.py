@@ -12,7 +12,7 @@ from crestline.functions.columns import each_of
 from crestline.functions.dates import saturday_after
 from crestline.functions.money import ratio
 from crestline.operators.calendar import first_on_or_after, join_calendar, newest_date
-from crestline.operators.merge import distinct_histories, latest, upsert
+from crestline.operators.merge import distinct_histories, latest
 from crestline.rules import TRADING_DAYS_PER_YEAR
 
 BAR_KEY = ("symbol", "trade_date")
@@ -128,10 +128,24 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return latest(updates.select(*BAR_COLUMNS, *UPDATE_ORDER), BAR_KEY, UPDATE_ORDER)
 
 
-def apply_updates(bars: DataFrame, updates: DataFrame) -> DataFrame:
-    """The history with each updated bar replaced or added as a whole."""
-    changes = winning_updates(updates).select(*BAR_COLUMNS)
-    return upsert(bars.select(*BAR_COLUMNS), changes, BAR_KEY)
+def updated_closes(bars: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``closes`` of the history in which each updated bar is replaced or added.
+
+    Updates ride along in the history's one shuffle, so no join is needed.
+    """
+
+    def tagged(rows: DataFrame, is_update: bool) -> DataFrame:
+        close = F.col("close_price").cast("double").alias("close")
+        return rows.select(*BAR_KEY, close, F.lit(is_update).alias("is_update"))
+
+    versions = tagged(traded(bars), False).unionByName(tagged(winning_updates(updates), True))
+    has_update = F.bool_or("is_update").over(Window.partitionBy(*BAR_KEY))
+    return (
+        distinct_histories(versions)
+        .withColumn("is_current", F.col("is_update") == has_update)
+        .where(F.col("is_current") & (F.col("close") > 0))
+        .select(*BAR_KEY, "close")
+    )
 
 
 def as_stored_bars(bars: DataFrame) -> DataFrame:

@@ -47,9 +47,13 @@ def with_scores(daily_closes: DataFrame, lookback: int = NAIVE.lookback) -> Data
     )
 
 
+def _scored_days(daily_closes: DataFrame, lookback: int) -> DataFrame:
+    return with_scores(daily_closes, lookback).where(F.isnotnull("momentum")).select(*SCORE_COLUMNS)
+
+
 def daily_scores(bars: DataFrame, lookback: int = NAIVE.lookback) -> DataFrame:
     """The scores of every bar that has ``lookback`` earlier bars."""
-    return with_scores(closes(bars), lookback).where(F.isnotnull("momentum")).select(*SCORE_COLUMNS)
+    return _scored_days(closes(bars), lookback)
 
 
 def first_changes(updates: DataFrame) -> DataFrame:
@@ -68,9 +72,9 @@ def unaffected_scores(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return _by_change(stored, changes, "left_anti")
 
 
-def rescored(bars: DataFrame, changes: DataFrame, lookback: int = NAIVE.lookback) -> DataFrame:
-    """The scores of the updated history ``bars`` from each symbol's first change on."""
-    scores = daily_scores(bars.join(changes, "symbol", "left_semi"), lookback)
+def rescored(updated: DataFrame, changes: DataFrame, lookback: int = NAIVE.lookback) -> DataFrame:
+    """The scores of the ``updated`` closes from each symbol's first change on."""
+    scores = _scored_days(updated.join(changes, "symbol", "left_semi"), lookback)
     return _by_change(scores, changes, "left_semi")
 
 

@@ -8,7 +8,7 @@ from crestline.operators.calendar import calendar_of, join_calendar, newest_on_o
 from crestline.operators.holdings import carry_holdings, trade_actions, with_equal_weights
 from crestline.operators.merge import look_up
 from crestline.operators.top import rank_among, top_k
-from crestline.plans.bars import adjusted_closes, apply_updates, bar_order, closes, traded
+from crestline.plans.bars import adjusted_closes, bar_order, closes, traded, updated_closes
 from crestline.plans.momentum import best_first, with_scores
 from crestline.plans.screen import UNKNOWN_INDUSTRY, weekly_top
 from crestline.plans.snapshot import distinct_prices
@@ -18,11 +18,14 @@ from crestline.storage.scratch import materialize
 MONTH_KEY = ["rebalance_date", "symbol"]
 
 
+def _first_days_of_months(days: DataFrame) -> DataFrame:
+    months = days.select("trade_date").distinct().groupBy(F.trunc("trade_date", "month"))
+    return calendar_of(months.agg(F.min("trade_date").alias("rebalance_date")), "rebalance_date")
+
+
 def rebalance_dates(bars: DataFrame) -> DataFrame:
     """The calendar of each month's first trading day, ``rebalance_date``."""
-    days = traded(bars).select("trade_date").distinct()
-    months = days.groupBy(F.trunc("trade_date", "month"))
-    return calendar_of(months.agg(F.min("trade_date").alias("rebalance_date")), "rebalance_date")
+    return _first_days_of_months(traded(bars))
 
 
 def at_rebalance_dates(daily: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -53,11 +56,15 @@ def at_rebalance_dates(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def _scores_of(daily_closes: DataFrame, calendar: DataFrame, lookback: int) -> DataFrame:
+    current = at_rebalance_dates(with_scores(daily_closes, lookback), calendar)
+    return current.where(F.isnotnull("momentum"))
+
+
 def monthly_scores(bars: DataFrame, rules: MomentumRules = NAIVE) -> DataFrame:
     """Momentum, volatility, score and forward return per rebalance date and scored symbol."""
     daily = adjusted_closes(bars) if rules.split_adjusted else closes(bars)
-    current = at_rebalance_dates(with_scores(daily, rules.lookback), rebalance_dates(bars))
-    return current.where(F.isnotnull("momentum"))
+    return _scores_of(daily, rebalance_dates(bars), rules.lookback)
 
 
 def _candidates(scores: DataFrame, vol_adjusted: Column) -> DataFrame:
@@ -187,12 +194,15 @@ def consensus(
 
 def restatements(bars: DataFrame, updates: DataFrame, rules: MomentumRules = NAIVE) -> DataFrame:
     """The portfolio positions that change once the updates are merged into the history."""
+    if rules.split_adjusted:
+        raise ValueError("restatements compare unadjusted closes")
 
-    def positions(history: DataFrame, name: str) -> DataFrame:
-        held = portfolios(monthly_scores(history, rules), rules)
+    def positions(daily_closes: DataFrame, calendar: DataFrame, name: str) -> DataFrame:
+        held = portfolios(_scores_of(daily_closes, calendar, rules.lookback), rules)
         return held.select(*MONTH_KEY, F.col("list_position").alias(name))
 
-    before = positions(bars, "position_before")
-    after = positions(apply_updates(bars, updates), "position_after")
+    corrected = updated_closes(bars, updates)
+    before = positions(closes(bars), rebalance_dates(bars), "position_before")
+    after = positions(corrected, _first_days_of_months(corrected), "position_after")
     unchanged = F.col("position_before").eqNullSafe(F.col("position_after"))
     return before.join(after, MONTH_KEY, "full").where(~unchanged)

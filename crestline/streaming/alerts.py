@@ -18,6 +18,8 @@ from crestline.streaming.runner import CATCH_UP, Pace, StreamJob, is_pending
 
 _QUOTE = ("symbol", *QUOTE_ORDER, "ltp", "yearlyhigh")
 _BREACH_KEY = ["symbol", "quote_date"]
+# Up to this many holdings are sent to every task, to discard other symbols' quotes at once.
+_MAX_BROADCAST_HOLDINGS = 1_000_000
 
 
 def _newest(quotes: DataFrame) -> DataFrame:
@@ -85,6 +87,18 @@ def _merge_breaches(parts: DataFrame) -> DataFrame:
     return merged.select(*_BREACH_KEY, "entry_date", "earliest.*", "breach_count")
 
 
+def _breach_days(breaches: DataFrame, held: DataFrame) -> DataFrame:
+    """One row per held symbol and day. Quotes are reduced to days before they meet the holdings."""
+    earliest = F.min(F.struct(*QUOTE_ORDER, "ltp", "yearlyhigh"))
+    return (
+        breaches.groupBy("symbol", utc_date("quoted_at").alias("quote_date"))
+        .agg(earliest.alias("earliest"), F.count("*").alias("breach_count"))
+        .join(held, "symbol")
+        .select(*_BREACH_KEY, "entry_date", "earliest.*", "breach_count")
+        .withColumnRenamed("quoted_at", "first_breach_at")
+    )
+
+
 def alert_on_holding_exits(
     spark: SparkSession,
     records: str,
@@ -101,21 +115,15 @@ def alert_on_holding_exits(
     table = job.table("alerts", "quote_date")
     buys = read_landed(spark, entries, schemas.LIST_ENTRIES).where(F.col("buyorsell") == "buy")
     held = materialize(buys.groupBy("symbol").agg(F.max("updatedat").alias("entry_date")))
-    breaches = (
-        priced_quotes(job.read(records, schemas.QUOTE_RECORDS))
-        .where(~prices.near_by_price(max_gap_percent))
-        .join(held, "symbol")
-        .select(*_QUOTE, "entry_date")
-    )
+    quotes = priced_quotes(job.read(records, schemas.QUOTE_RECORDS))
+    breaches = quotes.where(~prices.near_by_price(max_gap_percent)).select(*_QUOTE)
+    if held.count() <= _MAX_BROADCAST_HOLDINGS:
+        breaches = breaches.join(F.broadcast(held), "symbol", "left_semi")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         if is_pending(table, batch_id):
-            single_breaches = (
-                job.first_seen(batch, batch_id)
-                .withColumns({"quote_date": utc_date("quoted_at"), "breach_count": F.lit(1)})
-                .withColumnRenamed("quoted_at", "first_breach_at")
-            )
-            table.upsert(_merge_breaches(single_breaches), _BREACH_KEY, _merge_breaches, batch_id)
+            days = _breach_days(job.first_seen(batch, batch_id), held)
+            table.upsert(days, _BREACH_KEY, _merge_breaches, batch_id)
 
     job.run(breaches, revise)
     return table.read().drop("record_id")
