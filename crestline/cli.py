@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -119,6 +120,8 @@ def _arguments(job: Callable, options: dict) -> dict:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a job and save its result or show its first rows. Failed data tests give status 1."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("crestline").setLevel(logging.INFO)
     result = options["job"](build_session(), **_arguments(options["job"], options))
     status = 0
     if isinstance(result, weekly.DataTestReport):

@@ -22,7 +22,7 @@ from crestline.sources.feed import (
 )
 from crestline.sources.landed import read_landed
 from crestline.sources.members import parse_members, read_member_lines
-from crestline.sources.pages import extract_quotes
+from crestline.sources.pages import extract_quotes, read_pages
 from crestline.sources.table import Table
 from crestline.storage.files import Folder
 from crestline.storage.scratch import materialize
@@ -39,7 +39,7 @@ def export_feed(
         raise ValueError(f"missing input location: {', '.join(missing)}")
     warehouse = Warehouse(spark, output)
     lines = dated_on(read_member_lines(spark, members, run_date), "run_date", run_date)
-    landed_pages = dated_on(read_landed(spark, pages, schemas.QUOTE_PAGES), "run_date", run_date)
+    landed_pages = dated_on(read_pages(spark, pages, run_date), "run_date", run_date)
     runs = distinct_dates(lines, "run_date")
     parsed, quotes = parse_members(lines), materialize(extract_quotes(landed_pages))
 

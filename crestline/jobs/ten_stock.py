@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from crestline.jobs.ingest import publish_snapshots
 from crestline.jobs.warehouse import Warehouse
 from crestline.operators.calendar import dated_between, distinct_dates, newest_date
-from crestline.plans.ten_stock import holdings_before, signals_from_log, ten_stock_signals
+from crestline.plans.ten_stock import (
+    holdings_before,
+    holdings_on,
+    signals_from_log,
+    ten_stock_signals,
+)
 from crestline.rules import TEN_STOCK, ScreenRules
 from crestline.sources import schemas
 from crestline.sources.landed import read_landed
 from crestline.sources.members import read_member_lines
+from crestline.sources.pages import read_pages
 
 
 def _store_signals(
@@ -28,15 +34,17 @@ def _store_signals(
         return table.read()
 
     pending, first = snapshots.where(on_dates), min(dates, default=None)
-    held = other_dates = None
+    applied, held, other_dates = table.marker(), None, None
     if table.exists():
-        held = holdings_before(table.read(), first)
+        # A run continues from this job's last run, whatever later dates the first log brought.
+        stored, continues = table.read(), applied is not None and applied < first
+        held = holdings_on(stored, applied) if continues else holdings_before(stored, first)
         other_dates = table.read(table.periods_of(pending)).where(~on_dates)
     elif initial_log:
         log = signals_from_log(read_landed(warehouse.spark, initial_log, schemas.SIGNAL_LOG))
         held, other_dates = holdings_before(log, first), log.where(~on_dates)
 
-    reached = max(filter(None, [table.marker(), *dates]), default=None)
+    reached = max(filter(None, [applied, *dates]), default=None)
     signals = ten_stock_signals(pending, held, rules)
     table.replace_periods(signals, marker=reached, keeping=other_dates)
     return table.read()
@@ -87,12 +95,12 @@ def run_ten_stock_weekend(
     """Take all pending runs from member lists and pages to signals; return those the job made.
 
     A run without members is skipped. Signals are written last, together with the date they have
-    reached, so a stopped job can simply be started again. Raw CSV lists are dated ``through``.
+    reached, so a stopped job can simply be started again. Raw downloads are dated ``through``.
     """
     warehouse = Warehouse(spark, output)
     applied = warehouse["signals"].marker()
     lines = dated_between(read_member_lines(spark, members, through), "run_date", applied, through)
-    landed_pages = read_landed(spark, pages, schemas.QUOTE_PAGES)
+    landed_pages = read_pages(spark, pages, through)
     runs = distinct_dates(lines, "run_date")
     snapshots = publish_snapshots(warehouse, lines, landed_pages, runs)
     with_members = [day for day in warehouse["snapshot_history"].periods() if day in runs]

@@ -13,7 +13,6 @@ from crestline.functions.money import ratio
 from crestline.operators.skew import salted_join
 from crestline.plans.audits import with_previous_close
 from crestline.sources.records import having
-from crestline.storage.scratch import materialize
 
 # A quote this many normal drifts away scores 0.5, where it becomes suspect.
 SUSPECT_DRIFTS = 10.0

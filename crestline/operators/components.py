@@ -4,6 +4,10 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 chains shrink geometrically, and a hub is only ever reduced with ``min``, never gathered.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +15,26 @@ from crestline.operators.skew import salted_join
 from crestline.storage.scratch import materialize
 
 
+def smallest_reachable(node_count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: for nodes numbered from 0, the smallest that each reaches by links a to b."""
+    reached = np.arange(node_count)
+    while (reached[a] != reached[b]).any():
+        np.minimum.at(reached, reached[a], reached[b])
+        np.minimum.at(reached, reached[b], reached[a])
+        reached = reached[reached]
+    return reached
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of edges by stars that connect the same nodes, which saves whole steps."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["node"], batch["root"]])
+        names, numbers = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
+        roots = names[smallest_reachable(len(names), *np.split(numbers, 2))]
+        stars = {"node": pa.array(names, ends.type), "root": pa.array(roots, ends.type)}
+        yield pa.record_batch(stars).filter(names != roots)
+
+
 def _with_smallest_neighbour(edges: DataFrame, of: str) -> DataFrame:
     smallest = edges.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("smallest"))
     return salted_join(edges, smallest, [of], "left")
@@ -38,7 +62,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     The roots themselves have no row.
     """
     downward = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    edges = materialize(downward.where(F.col("node") != F.col("root")).distinct())
+    edges = materialize(downward.distinct().mapInArrow(_contract, downward.schema).distinct())
     while not _only_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges

@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from crestline.storage.scratch import materialize
 
 
+def collect_histories(rows: DataFrame) -> DataFrame:
+    """Each ``symbol`` with its distinct rows as a sorted array, ``history``.
+
+    Only for daily or weekly series, where the calendar bounds a symbol's distinct rows: some 250 a
+    year. Copies collapse before the shuffle however many there are.
+    """
+    values = F.struct(*(name for name in rows.columns if name != "symbol"))
+    return rows.groupBy("symbol").agg(F.sort_array(F.collect_set(values)).alias("history"))
+
+
 def distinct_histories(rows: DataFrame) -> DataFrame:
-    """Drop copies and partition by ``symbol`` in a single shuffle.
+    """Drop copies from a daily or weekly series and partition it by ``symbol``, in one shuffle.
 
-    Only for daily or weekly series, where the calendar bounds a symbol's distinct rows. Copies
-    collapse before the shuffle however many there are, and windows over ``symbol`` that follow
-    need no further shuffle.
+    Windows over ``symbol`` that follow need no further shuffle and find their rows nearly sorted.
     """
-    values = [name for name in rows.columns if name != "symbol"]
-    # Sorting each short history here leaves little to do for the sort of a following window.
-    history = F.sort_array(F.collect_set(F.struct(*values))).alias("history")
-    return rows.groupBy("symbol").agg(history).select("symbol", F.inline("history"))
+    return collect_histories(rows).select("symbol", F.inline("history"))
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline.operators.calendar import on_newest_date
-from crestline.operators.components import connected_components
+from crestline.operators.components import connected_components, smallest_reachable
 from crestline.operators.skew import salted_join
 from crestline.operators.tiles import compare_in_tiles
 from crestline.plans.correlated_pairs import hashed_pairs
@@ -18,11 +18,7 @@ def _summarise_links(symbols: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Ta
     """Reduce a tile's links to each linked symbol's count and the smallest symbol it reaches."""
     names, number = np.unique(symbols, return_inverse=True)
     a, b = number[a], number[b]
-    reached = np.arange(len(names))
-    while (reached[a] != reached[b]).any():
-        np.minimum.at(reached, a, reached[b])
-        np.minimum.at(reached, b, reached[a])
-        reached = reached[reached]
+    reached = smallest_reachable(len(names), a, b)
     linked, counts = np.unique(np.concatenate([a, b]), return_counts=True)
     return pa.table(
         {

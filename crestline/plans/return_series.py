@@ -11,7 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestline.plans.bars import clean_bars, log_return, trailing_year
+from crestline.functions.columns import once
+from crestline.operators.merge import collect_histories
+from crestline.plans.bars import trailing_year
 
 DAYS_ON_AXIS = 366
 
@@ -21,18 +23,19 @@ _CONSTANT = 1e-12
 
 def return_series(bars: DataFrame, min_returns: int) -> DataFrame:
     """``symbol, as_of, ages, returns`` of the stocks with enough returns that are not all equal."""
-    year = clean_bars(trailing_year(bars), "as_of", F.col("close_price").cast("double"))
-    point = F.struct(F.datediff("as_of", "trade_date").cast("short").alias("age"), "log_return")
-    return (
-        year.withColumn("log_return", log_return("close_price"))
-        .where(F.isnotnull("log_return"))
-        .groupBy("symbol", "as_of")
-        .agg(F.collect_list(point).alias("points"))
-        .withColumns({"ages": F.col("points.age"), "returns": F.col("points.log_return")})
-        .where(F.size("returns") >= min_returns)
-        .where(F.array_min("returns") < F.array_max("returns"))
-        .drop("points")
+    close = F.col("close_price").cast("double").alias("close")
+    age = F.datediff("as_of", "trade_date").cast("short").alias("age")
+    histories = collect_histories(trailing_year(bars).select("symbol", "trade_date", age, close))
+    history, count = F.col("history"), F.size("history") - 1
+    earlier, later = F.slice(history, 1, count), F.slice(history, 2, count)
+    returns = F.zip_with(later["close"], earlier["close"], lambda now, before: F.log(now / before))
+    series = histories.where(count >= min_returns).select(
+        "symbol",
+        F.date_add(history[0]["trade_date"], history[0]["age"]).alias("as_of"),
+        later["age"].alias("ages"),
+        once(returns).alias("returns"),
     )
+    return series.where(F.array_min("returns") < F.array_max("returns"))
 
 
 def dense_returns(ages: pa.Array, returns: pa.Array) -> np.ndarray:

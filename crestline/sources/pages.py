@@ -1,12 +1,16 @@
 """Provider quote pages: stored HTML in, prices out."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions.columns import first_label, once
 from crestline.functions.html_text import html_texts
 from crestline.functions.money import parse_price, parse_range_high
 from crestline.operators.merge import latest
+from crestline.sources import schemas
+from crestline.sources.landed import read_landed
 
 # Where the provider's page shows the last price and the 52-week range.
 PAGE_PATHS = {
@@ -15,6 +19,25 @@ PAGE_PATHS = {
 }
 
 
+def read_pages(spark: SparkSession, location: str, run_date: date | None = None) -> DataFrame:
+    """Read stored quote pages.
+
+    A location ending in ``.html`` (a file, folder or glob) holds the downloads of one run, each
+    named after its provider symbol, which are stamped with ``run_date`` or today. Any other is an
+    archive of dated pages.
+    """
+    if not location.lower().endswith(".html"):
+        return read_landed(spark, location, schemas.QUOTE_PAGES)
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(location, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("page_id"),
+        F.regexp_replace(file_name, r"(?i)\.html$", "").alias("provider_symbol"),
+        F.lit(run_date or date.today()).alias("run_date"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("html"),
+    )
+
+
 def extract_quotes(pages: DataFrame) -> DataFrame:
     """Replace each page's ``html`` by ``ltp``, ``yearlyhigh`` and ``error``, batch or streaming.
 

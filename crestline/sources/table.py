@@ -11,6 +11,7 @@ Nothing is changed in place or removed. A table takes one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -31,6 +32,8 @@ Marker = date | int | None
 _PERIOD = "period"
 _WHOLE = "all"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -225,3 +228,4 @@ class Table:
         listing = json.dumps(asdict(new), default=date.isoformat)
         self._folder.create_text(_version_file(new.number), listing)
         self._known = _Version(**json.loads(listing))
+        _log.info("published version %d of %s: %s", new.number, self._folder.path, sorted(written))

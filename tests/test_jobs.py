@@ -53,22 +53,24 @@ def part_of(awkward_market, tmp_path_factory):
     return write
 
 
-def test_snapshot_from_downloaded_csv_files(spark, tmp_path, at, warehouse):
+def test_snapshot_from_downloaded_files(spark, tmp_path, at, warehouse):
     # A made-up member list with one cut line, and made-up pages of which one has no price.
     lines = ["Name,Industry,Symbol,Series,ISIN", '"Moss, ""X"" & Co.",OIL,M&X,EQ,1', "cut,line"]
     (tmp_path / "list.csv").write_text("\n".join([*lines, "Alpha,,9A,EQ,2"]))
     day = RUN_DATES[0]
-    fetched = [(1, "M&X.NS", day, "2023-07-01", page()), (2, "9A.NS", day, "2023-07-01", page("-"))]
-    pages = write_rows(tmp_path / "pages.parquet", schemas.QUOTE_PAGES, fetched)
+    (tmp_path / "M&X.NS.html").write_text(page())
+    (tmp_path / "9A.NS.html").write_text(page("-"))
+    (tmp_path / "A+ B.NS.html").write_text("gone")
 
-    ingest.refresh_snapshot(spark, str(tmp_path / "*.csv"), pages, at.output, day)
+    ingest.refresh_snapshot(spark, f"{tmp_path}/*.csv", f"{tmp_path}/*.html", at.output, day)
     assert tuples(warehouse["snapshot"].read()) == [
         ("Alpha", None, "9A", None, None, day),
         ('Moss, "X" & Co.', "OIL", "M&X", 1234.5, 1250.75, day),
     ]
     rejected = tuples(warehouse["rejected_lines"].read(), "line_text", "reason")
     assert rejected == [("cut,line", "malformed")]
-    assert tuples(warehouse["bad_pages"].read(), "page_id", "error") == [(2, "bad_price")]
+    failed = tuples(warehouse["bad_pages"].read(), "provider_symbol", "error")
+    assert failed == [("9A.NS", "bad_price"), ("A+ B.NS", "no_price")]
 
 
 def test_the_current_snapshot_is_the_newest_run(spark, at, warehouse, expected):
@@ -173,10 +175,16 @@ def test_the_weekend_job_resumes_after_every_stop(spark, at, warehouse, expected
     assert warehouse["weekly_list"].folders() == files
 
 
-def test_the_ten_stock_weekend_resumes_after_every_stop(spark, at, expected, with_stops):
+def test_the_ten_stock_weekend_resumes_after_every_stop(
+    spark, at, awkward_market, tmp_path, expected, with_stops
+):
+    logged = [tuple(row.values()) for row in read_rows(awkward_market, "signal_log")]
+    between_two_runs = ("STRAY", None, None, "buy", date(2023, 7, 4))
+    log = write_rows(tmp_path / "log.parquet", schemas.SIGNAL_LOG, [*logged, between_two_runs])
+
     def run(through=None):
         inputs = (at.member_lines, at.quote_pages)
-        return ten_stock.run_ten_stock_weekend(spark, *inputs, at.output, at.signal_log, through)
+        return ten_stock.run_ten_stock_weekend(spark, *inputs, at.output, log, through)
 
     run(RUN_DATES[0])
     assert_same_rows(with_stops(run), expected("weekend_ten_stock_run"))

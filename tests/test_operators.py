@@ -6,13 +6,14 @@ import statistics
 from datetime import date, timedelta
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crestline.operators import checks, merge, ordered
 from crestline.operators.calendar import calendar_of, newest_on_or_before
-from crestline.operators.components import connected_components
+from crestline.operators.components import connected_components, smallest_reachable
 from crestline.operators.folds import highest, lowest, total
 from crestline.operators.holdings import carry_holdings, trade_actions
 from crestline.operators.skew import salted_join
@@ -209,6 +210,18 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert found == [(n, 10) for n in (*range(11, 60), 99)] + [(n, 100) for n in range(101, 164)]
 
 
+@pytest.mark.parametrize("link_count", [0, 10, 20, 25, 30, 60])
+def test_smallest_reachable(link_count):
+    rng = random.Random(link_count)
+    links = [(rng.randrange(30), rng.randrange(30)) for _ in range(link_count)]
+    groups = [{node} for node in range(30)]
+    for a, b in links:
+        merged = groups[a] | groups[b]
+        groups = [merged if node in merged else group for node, group in enumerate(groups)]
+    a, b = np.array(links, dtype=int).reshape(-1, 2).T
+    assert list(smallest_reachable(30, a, b)) == [min(group) for group in groups]
+
+
 def test_data_tests_report_rows_and_counts(spark):
     rows = [("A", "buy"), ("A", "hold"), (None, None), (None, "sell")]
     tables = {"list": frame(spark, "symbol string, side string", rows)}
