@@ -11,6 +11,8 @@ from crestline.storage.scratch import materialize
 ROWS_PER_TASK_SETTING = "spark.crestline.rowsPerTask"
 # Only this many of the busiest join keys are split; any other holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
+# The most rows of a few narrow columns that are sent to every task.
+MAX_BROADCAST_ROWS = 1_000_000
 
 Transformation = Callable[[DataFrame], DataFrame]
 

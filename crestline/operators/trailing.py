@@ -23,20 +23,23 @@ def trailing_before(rows: DataFrame, day: str, days: int, **folds: Fold) -> Data
     this one.
     """
     number, echo = F.unix_date(day), F.col("_echo")
-    doubled = rows.withColumn("_echo", each_of([False, True])).withColumns(
-        {"_block": F.floor(number / days) + echo.cast("int"), "_offset": F.pmod(number, days)}
-    )
-    block = Window.partitionBy("symbol", "_block")
-    head = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, -1)
-    tail = block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
-    results = {
-        name: fold.merge(
-            fold.aggregate(F.when(~echo, fold.value)).over(head),
-            fold.aggregate(F.when(echo, fold.value)).over(tail),
-        )
+    block, earlier = Window.partitionBy("symbol", "_block"), (Window.unboundedPreceding, -1)
+    head = block.orderBy("_offset").rowsBetween(*earlier)
+    tail = block.orderBy(F.desc("_offset"), "_echo").rowsBetween(*earlier)
+    own_block = {name: fold.aggregate(fold.value).over(head) for name, fold in folds.items()}
+    both_blocks = {
+        name: fold.merge(F.col(name), fold.aggregate(F.when(echo, fold.value)).over(tail))
         for name, fold in folds.items()
     }
-    return doubled.withColumns(results).where(~echo).drop("_echo", "_block", "_offset")
+    return (
+        rows.withColumns({"_block": F.floor(number / days), "_offset": F.pmod(number, days)})
+        .withColumns(own_block)
+        .withColumn("_echo", each_of([False, True]))
+        .withColumn("_block", F.col("_block") + echo.cast("int"))
+        .withColumns(both_blocks)
+        .where(~echo)
+        .drop("_echo", "_block", "_offset")
+    )
 
 
 def with_rolling_sum(

@@ -98,7 +98,7 @@ def trailing_volatility(bars: DataFrame) -> DataFrame:
     )
 
 
-def _with_split_factor(bars: DataFrame, *columns: str) -> DataFrame:
+def _with_split_factor(bars: DataFrame, *prices: str) -> DataFrame:
     """Distinct bars, priced or not, with the product of their symbol's later splits."""
     later = (
         Window.partitionBy("symbol")
@@ -106,7 +106,8 @@ def _with_split_factor(bars: DataFrame, *columns: str) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     splits = F.product(F.when(F.col("split_ratio") > 0, F.col("split_ratio"))).over(later)
-    histories = distinct_histories(bars.select(*BAR_KEY, "split_ratio", *columns))
+    doubles = (F.col(name).cast("double") for name in prices)
+    histories = distinct_histories(bars.select(*BAR_KEY, "split_ratio", *doubles))
     return histories.withColumn("split_factor", F.coalesce(splits, F.lit(1.0)))
 
 

@@ -1,11 +1,13 @@
 """52-week highs and lows derived from daily bars."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.functions.columns import first_label
 from crestline.functions.dates import saturday_after, week_ending
-from crestline.functions.money import differs_by_more_than
+from crestline.functions.money import differs_by_more_than, exact, to_money
 from crestline.operators.calendar import join_calendar
 from crestline.operators.folds import highest, lowest, total
 from crestline.operators.trailing import trailing_before
@@ -15,6 +17,18 @@ from crestline.plans.snapshot import distinct_prices
 from crestline.rules import DAYS_IN_52_WEEKS, MAX_BAR_AGE_DAYS, NEAR_HIGH, ScreenRules
 from crestline.storage.scratch import materialize
 
+# Spark keeps up to 18 digits in a plain long, which sorts and compares far faster than full money.
+_COMPACT_MONEY = "decimal(18,2)"
+_COMPACT_LIMIT = 10**16 - 1
+
+
+def _compact_bars(bars: DataFrame, *prices: str) -> DataFrame:
+    """Clean bars whose prices are compact if all fit; Parquet's statistics answer that cheaply."""
+    fit = (F.col(name).between(exact(-_COMPACT_LIMIT), exact(_COMPACT_LIMIT)) for name in prices)
+    if bars.where(~reduce(Column.__and__, fit)).count():
+        return clean_bars(bars, *prices)
+    return clean_bars(bars, *(F.col(name).cast(_COMPACT_MONEY) for name in prices))
+
 
 def _is_true(condition: Column) -> Column:
     return condition.eqNullSafe(True)
@@ -23,7 +37,7 @@ def _is_true(condition: Column) -> Column:
 def daily_ranges(bars: DataFrame) -> DataFrame:
     """Each bar's 52-week high and low, and whether the bar itself set them."""
     ranged = trailing_before(
-        clean_bars(bars, "close_price", "high_price", "low_price"),
+        _compact_bars(bars, "close_price", "high_price", "low_price"),
         "trade_date",
         DAYS_IN_52_WEEKS,
         earlier_high=highest("high_price"),
@@ -31,9 +45,9 @@ def daily_ranges(bars: DataFrame) -> DataFrame:
     )
     return ranged.select(
         *BAR_KEY,
-        "close_price",
-        F.greatest("high_price", "earlier_high").alias("yearlyhigh"),
-        F.least("low_price", "earlier_low").alias("low52"),
+        to_money("close_price").alias("close_price"),
+        to_money(F.greatest("high_price", "earlier_high")).alias("yearlyhigh"),
+        to_money(F.least("low_price", "earlier_low")).alias("low52"),
         _is_true(F.col("high_price") > F.col("earlier_high")).alias("is_new_high"),
         _is_true(F.col("low_price") < F.col("earlier_low")).alias("is_new_low"),
     )
@@ -42,7 +56,7 @@ def daily_ranges(bars: DataFrame) -> DataFrame:
 def market_breadth(bars: DataFrame) -> DataFrame:
     """Each day's advancers, decliners and new 52-week closing highs and lows."""
     close = F.col("close_price")
-    moves = clean_bars(bars, close).withColumn(
+    moves = _compact_bars(bars, "close_price").withColumn(
         "direction", F.signum(close - F.lag(close).over(bar_order()))
     )
     days = (
@@ -68,7 +82,7 @@ def weekend_snapshots(bars: DataFrame) -> DataFrame:
     A stock that stops trading keeps its row until its last bar is 52 weeks old.
     """
     weeks = (
-        clean_bars(bars, "close_price", "high_price", "low_price")
+        _compact_bars(bars, "close_price", "high_price", "low_price")
         .groupBy("symbol", week_ending("trade_date").alias("week"))
         .agg(
             F.max("trade_date").alias("last_trade_date"),
@@ -107,10 +121,10 @@ def weekend_snapshots(bars: DataFrame) -> DataFrame:
         "symbol",
         "as_of",
         "last_trade_date",
-        "ltp",
-        "day_high",
-        F.greatest("week_high", "earlier_high").alias("yearlyhigh"),
-        F.least("week_low", "earlier_low").alias("low52"),
+        to_money("ltp").alias("ltp"),
+        to_money("day_high").alias("day_high"),
+        to_money(F.greatest("week_high", "earlier_high")).alias("yearlyhigh"),
+        to_money(F.least("week_low", "earlier_low")).alias("low52"),
         (F.zeroifnull("week_bars") + F.col("earlier_bars")).alias("bar_count"),
     )
 

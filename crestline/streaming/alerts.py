@@ -9,6 +9,7 @@ from crestline.functions.money import to_money
 from crestline.operators.folds import highest
 from crestline.operators.merge import latest
 from crestline.operators.ordered import running_before
+from crestline.operators.skew import MAX_BROADCAST_ROWS
 from crestline.rules import NEAR_HIGH
 from crestline.sources import schemas
 from crestline.sources.landed import read_landed
@@ -18,8 +19,6 @@ from crestline.streaming.runner import CATCH_UP, Pace, StreamJob, is_pending
 
 _QUOTE = ("symbol", *QUOTE_ORDER, "ltp", "yearlyhigh")
 _BREACH_KEY = ["symbol", "quote_date"]
-# Up to this many holdings are sent to every task, to discard other symbols' quotes at once.
-_MAX_BROADCAST_HOLDINGS = 1_000_000
 
 
 def _newest(quotes: DataFrame) -> DataFrame:
@@ -117,7 +116,8 @@ def alert_on_holding_exits(
     held = materialize(buys.groupBy("symbol").agg(F.max("updatedat").alias("entry_date")))
     quotes = priced_quotes(job.read(records, schemas.QUOTE_RECORDS))
     breaches = quotes.where(~prices.near_by_price(max_gap_percent)).select(*_QUOTE)
-    if held.count() <= _MAX_BROADCAST_HOLDINGS:
+    if held.count() <= MAX_BROADCAST_ROWS:
+        # Only a shortcut: other symbols' quotes are dropped at once instead of day by day.
         breaches = breaches.join(F.broadcast(held), "symbol", "left_semi")
 
     def revise(batch: DataFrame, batch_id: int) -> None:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from crestline.plans import momentum, monthly, screen, weekly_list
+from crestline.plans import momentum, monthly, ranges, screen, weekly_list
 from crestline.plans.ten_stock import ten_stock_signals
 from crestline.rules import MomentumRules, ScreenRules
 from crestline.sources import schemas
@@ -14,7 +14,7 @@ from crestline.sources.landed import load
 from crestline.storage.scratch import materialize
 from tests import by_hand
 from tests.compare import assert_same_rows, records, tuples
-from tests.markets import frame, read_rows
+from tests.markets import frame, money, read_rows
 
 WEEKS = [date(2021, 3, 6) + timedelta(weeks=week) for week in range(4)]
 
@@ -142,6 +142,13 @@ def test_monthly_rebalance(spark):
     ]
 
 
+def test_ranges_keep_the_largest_amounts_exact(spark):
+    largest = money("9" * 17 + ".99")
+    rows = [("A", "2021-03-01", 1, largest, -largest, None), ("A", "2021-03-02", 2, 3, 1, None)]
+    ranged = ranges.daily_ranges(frame(spark, schemas.DAILY_BARS, rows))
+    assert tuples(ranged, "yearlyhigh", "low52") == [(largest, -largest)] * 2
+
+
 def test_later_bars_do_not_change_earlier_portfolios(spark, awkward_market):
     history, rules = load(spark, awkward_market, "daily_bars"), MomentumRules(vol_adjusted=True)
     known_then = monthly.rebalance(history.where("trade_date <= '2023-04-01'"), rules)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from crestline.queries import equivalent_sql
+from crestline.queries.streams import stream_holding_exit_alerts
 from crestline.sources.schemas import BY_DATASET, QUOTE_RECORDS
 from crestline.sources.table import Table
 from crestline.streaming import alerts, cross_check, quotes, rollups, routing
@@ -102,3 +103,9 @@ def test_a_late_quote_joins_two_sessions_across_midnight(spark, tmp_path):
     [session] = records(land("b.parquet", (3, "2024-06-04 00:10"), (2, "2024-06-04 00:40")))
     assert session["quote_count"] == 3
     assert (session["last_quoted_at"] - session["first_quoted_at"]).seconds == 3600
+
+
+def test_exit_alerts_with_too_many_holdings_to_broadcast(spark, awkward_market, monkeypatch):
+    monkeypatch.setattr(alerts, "MAX_BROADCAST_ROWS", 0)
+    expected = run_sql(equivalent_sql()["stream_holding_exit_alerts"], awkward_market)
+    assert_same_rows(stream_holding_exit_alerts(spark, awkward_market), expected)
