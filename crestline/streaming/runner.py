@@ -35,7 +35,9 @@ CATCH_UP = Pace()
 def is_pending(table: Table, batch_id: int) -> bool:
     """Whether a table still lacks a batch. Spark repeats the batch that a stop interrupted."""
     applied = table.marker()
-    return applied is None or applied < batch_id
+    if applied is not None and applied > batch_id:
+        raise RuntimeError("the tables are ahead of the checkpoint; start over with a new output")
+    return applied != batch_id
 
 
 class StreamJob:
@@ -45,6 +47,7 @@ class StreamJob:
         self._spark = spark
         self._home = f"{str(output).rstrip('/')}/{name}"
         self._pace = pace
+        self._seen = self.table("seen_records", utc_date("quoted_at"))
 
     def table(self, name: str, period: ColumnLike | None = None) -> Table:
         """One of this job's tables."""
@@ -63,19 +66,19 @@ class StreamJob:
 
     def first_seen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's quote records, once each, that no earlier batch had."""
-        seen = self.table("seen_records", utc_date("quoted_at"))
-        if is_pending(seen, batch_id):
-            fresh = batch.distinct()
-            if seen.exists():
-                fresh = materialize(fresh)
-                # Ids rise with arrival, so this range lets Parquet skip most of what is stored.
-                ids = F.col("record_id").between(
-                    *fresh.agg(F.min("record_id"), F.max("record_id")).first()
-                )
-                known = seen.read(seen.periods_of(fresh)).where(ids)
-                fresh = fresh.join(known, "record_id", "left_anti")
-            seen.append(fresh, batch_id)
-        return seen.read_last_write()
+        if is_pending(self._seen, batch_id):
+            self._seen.append(self._unseen(batch.distinct()), batch_id)
+        return self._seen.read_last_write()
+
+    def _unseen(self, records: DataFrame) -> DataFrame:
+        if not self._seen.exists():
+            return records
+        records = materialize(records)
+        known = self._seen.read(self._seen.periods_of(records))
+        # Ids rise with arrival, so their range lets Parquet skip most of what these days hold.
+        lowest, highest = records.agg(F.min("record_id"), F.max("record_id")).first()
+        nearby = known.where(F.col("record_id").between(lowest, highest))
+        return records.join(nearby, "record_id", "left_anti")
 
     def run(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"

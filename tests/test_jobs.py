@@ -73,11 +73,12 @@ def test_snapshot_from_downloaded_files(spark, tmp_path, at, warehouse):
     assert failed == [("9A.NS", "bad_price"), ("A+ B.NS", "no_price")]
 
 
-def test_the_current_snapshot_is_the_newest_run(spark, at, warehouse, expected):
+def test_the_current_snapshot_is_the_newest_run_with_members(spark, at, warehouse, expected):
     def refresh(day):
         ingest.refresh_snapshot(spark, at.member_lines, at.quote_pages, at.output, day)
 
-    for day in (RUN_DATES[0], RUN_DATES[1], RUN_DATES[0]):
+    without_members = RUN_DATES[2]
+    for day in (RUN_DATES[0], RUN_DATES[1], RUN_DATES[0], without_members):
         refresh(day)
     with pytest.raises(ValueError, match="no member list"):
         refresh(date(2030, 1, 5))

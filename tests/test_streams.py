@@ -93,12 +93,30 @@ def test_batches_and_restarts_do_not_matter(spark, awkward_market, tmp_path, wit
         SIDE_TABLES[name](spark, output, awkward_market)
 
 
-def test_a_late_quote_joins_two_sessions_across_midnight(spark, tmp_path):
-    def land(name, *quoted):
+@pytest.fixture
+def land(spark, tmp_path):
+    """Land a file of one symbol's quotes and bring the sessions up to date."""
+
+    def run(name, *quoted):
         rows = [(number, at, "2024-06-09", None, "A", None, None) for number, at in quoted]
         write_rows(tmp_path / "feed" / name, QUOTE_RECORDS, rows)
         return rollups.track_sessions(spark, str(tmp_path / "feed"), str(tmp_path / "output"))
 
+    return run
+
+
+def test_a_batch_without_usable_quotes_changes_nothing(land):
+    before = tuples(land("a.parquet", (1, "2024-06-03 10:00")))
+    assert tuples(land("b.parquet", (2, None))) == before
+
+
+def test_tables_ahead_of_the_checkpoint_stop_the_stream(spark, tmp_path, land):
+    Table(spark, f"{tmp_path}/output/quote_sessions/sessions").replace(spark.range(1), marker=7)
+    with pytest.raises(Exception, match="ahead of the checkpoint"):
+        land("a.parquet", (1, "2024-06-03 10:00"))
+
+
+def test_a_late_quote_joins_two_sessions_across_midnight(land):
     assert land("a.parquet", (1, "2024-06-03 23:40"), (2, "2024-06-04 00:40")).count() == 2
     [session] = records(land("b.parquet", (3, "2024-06-04 00:10"), (2, "2024-06-04 00:40")))
     assert session["quote_count"] == 3
