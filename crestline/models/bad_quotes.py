@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crestline.functions.dates import time_slot, utc_date
 from crestline.functions.money import ratio
-from crestline.operators.skew import salted_join
+from crestline.operators.skew import join_by_size
 from crestline.plans.audits import with_previous_close
 from crestline.sources.records import having
 
@@ -72,7 +72,7 @@ def measure(quotes: DataFrame, expected: DataFrame) -> DataFrame:
     """
     from_close, from_feed = (F.abs(F.log(ratio("ltp", name))) for name in ("by_close", "by_feed"))
     nearer = F.when(from_feed < from_close, F.col("by_feed")).otherwise(F.col("by_close"))
-    return salted_join(quotes.distinct(), expected, _DAY, counts=expected).withColumns(
+    return join_by_size(quotes.distinct(), expected, _DAY, counts=expected).withColumns(
         {
             "hour": F.pmod(time_slot("quoted_at", 60), 24),
             "expected_price": nearer,

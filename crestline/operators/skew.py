@@ -78,3 +78,12 @@ def salted_join(
     dealt = with_parts(rows).select(*rows.columns, one_part)
     repeated = with_parts(lookup).select(*lookup.columns, every_part)
     return dealt.join(repeated, [*keys, "_part"], how).drop("_part")
+
+
+def join_by_size(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """Inner-join a stored lookup: broadcast if a count shows it to be small, otherwise salted."""
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), list(keys))
+    return salted_join(rows, stored, keys, counts=counts)

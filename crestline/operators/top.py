@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crestline.functions.columns import ColumnLike, as_column
 from crestline.operators.ordered import with_position
-from crestline.operators.skew import MAX_BROADCAST_ROWS, salted_join
+from crestline.operators.skew import join_by_size
 from crestline.storage.scratch import materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -42,12 +42,8 @@ def rank_among(
     """
     keys = [*group, "_value"]
     listed = materialize(few.withColumn("_value", as_column(value)))
-    values = listed.select(keys).distinct()
     others = population.select(*group, as_column(value).alias("_other"))
-    if listed.count() <= MAX_BROADCAST_ROWS:
-        met = others.join(F.broadcast(values), list(group))
-    else:
-        met = salted_join(others, values, group)
+    met = join_by_size(others, listed.select(keys).distinct(), group)
     smaller = met.where(F.col("_other") < F.col("_value"))
     ahead = smaller.groupBy(keys).agg(F.count("*").alias("_ahead"))
     rank = F.when(F.col("_value").isNotNull(), F.zeroifnull("_ahead") + 1)

@@ -10,7 +10,7 @@ from crestline.operators.calendar import calendar_of, join_calendar
 from crestline.operators.checks import AcceptedValues, NotNull, Unique
 from crestline.operators.folds import highest
 from crestline.operators.ordered import running_before
-from crestline.operators.skew import salted_join
+from crestline.operators.skew import join_by_size
 from crestline.plans.bars import BAR_COLUMNS, BAR_KEY, bar_order, clean_bars, condensed_bars, traded
 from crestline.sources.records import having
 from crestline.storage.scratch import materialize
@@ -112,7 +112,7 @@ def quote_spikes(records: DataFrame, bars: DataFrame, limit_percent: float = 20)
     comparable = having(with_previous_close(extremes, bars), "close_price")
     suspects = materialize(comparable.where(~is_calm))
     return (
-        salted_join(quotes, suspects, day, counts=suspects)
+        join_by_size(quotes, suspects, day, counts=suspects)
         .withColumn("ltp", to_money("ltp"))
         .where(is_spike("ltp"))
         .select(

@@ -94,7 +94,7 @@ def test_top_k(skewed, set_conf, largest_pushed_limit):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1_000])
 def test_rank_among_equals_the_full_rank(skewed, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("crestline.operators.top.MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr("crestline.operators.skew.MAX_BROADCAST_ROWS", broadcast_limit)
     few = skewed.where("id < 25")
     counted = rank_among(few, skewed, ["team"], "value", "rank")
     full = ordered.with_rank(skewed, ["team"], "value", "rank").where("id < 25")
