@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestline.operators.skew import salted_join
+from crestline.operators.skew import salted_join, task_rows
 from crestline.storage.scratch import materialize
 
 
@@ -26,15 +26,21 @@ def smallest_reachable(node_count: int, a: np.ndarray, b: np.ndarray) -> np.ndar
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by stars that connect the same nodes, which saves whole steps."""
-    for batch in batches:
-        ends = pa.concat_arrays([batch["node"], batch["root"]])
+    """Replace a partition's edges by stars that connect the same nodes, which saves whole steps."""
+    if batches := list(batches):
+        ends = pa.concat_arrays([batch[end] for end in ("node", "root") for batch in batches])
         names, numbers = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
         roots = names[smallest_reachable(len(names), *np.split(numbers, 2))]
         stars = {"node": pa.array(names, ends.type), "root": pa.array(roots, ends.type)}
         yield pa.record_batch(stars).filter(names != roots)
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    # An edge is two bare ids, so a task takes ten times the usual number of rows.
+    parts = edges.count() // (10 * task_rows(edges.sparkSession)) + 1
+    return edges.repartition(parts).mapInArrow(_contract, edges.schema)
+
+
 def _with_smallest_neighbour(edges: DataFrame, of: str) -> DataFrame:
     smallest = edges.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("smallest"))
     return salted_join(edges, smallest, [of], "left")
@@ -62,7 +68,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     The roots themselves have no row.
     """
     downward = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    edges = materialize(downward.distinct().mapInArrow(_contract, downward.schema).distinct())
+    edges = materialize(_contracted(materialize(downward.distinct())))
     while not _only_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges

@@ -9,39 +9,46 @@ from crestline.storage.scratch import materialize
 
 # A key with no more rows than this setting is never split.
 ROWS_PER_TASK_SETTING = "spark.crestline.rowsPerTask"
-# Only this many of the busiest join keys are split; any other holds under 0.01% of the rows.
-MAX_HOT_KEYS = 10_000
 # The most rows of a few narrow columns that are sent to every task.
 MAX_BROADCAST_ROWS = 1_000_000
 
 Transformation = Callable[[DataFrame], DataFrame]
 
 
-def _rows_per_task(spark: SparkSession) -> int:
+def task_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task may always be given."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, "100000"))
 
 
+def _oversized(counts: DataFrame, at_least: int, shares: int) -> DataFrame:
+    """The keys whose ``count`` is over ``at_least`` and over one of so many equal shares.
+
+    Fewer keys than there are shares can be, so the result may be broadcast.
+    """
+    total = counts.select(F.sum("count")).scalar()
+    return counts.where((F.col("count") > at_least) & (F.col("count") > total / shares))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def by_group_size(
     rows: DataFrame, group: Sequence[str], small: Transformation, large: Transformation
 ) -> DataFrame:
-    """Apply ``large`` to groups above one shuffle partition's share, and ``small`` to the rest."""
-    spark, stored = rows.sparkSession, materialize(rows)
-    row_count = stored.count()
-    share = row_count // int(spark.conf.get("spark.sql.shuffle.partitions"))
-    limit = max(share, _rows_per_task(spark))
-    if row_count <= limit:
-        return small(stored)
-    if not group:
-        return large(stored)
-
-    # Fewer groups than there are partitions can exceed the share, so they may be broadcast.
-    sizes = stored.groupBy(*group).agg(F.count("*").alias("_rows"))
-    oversized = sizes.where(F.col("_rows") > limit).select(F.struct(*group).alias("_big")).toArrow()
-    if not oversized.num_rows:
-        return small(stored)
-    listed, is_listed = spark.createDataFrame(oversized), F.struct(*group) == F.col("_big")
-    ordinary = small(stored.join(F.broadcast(listed), is_listed, "left_anti"))
-    return ordinary.unionByName(large(stored.join(F.broadcast(listed), is_listed, "left_semi")))
+    """Apply ``large`` to groups above one shuffle partition's share, and ``small`` to the rest.
+
+    The sizes come from an aggregate that reads the group columns only.
+    """
+    spark, key = rows.sparkSession, F.struct(*(group or [F.lit(0).alias("all")]))
+    counts = rows.groupBy(key.alias("_big")).count()
+    oversized = _oversized(counts, task_rows(spark), _shuffle_partitions(spark))
+    listed = oversized.select("_big").toArrow()
+    if not listed.num_rows:
+        return small(rows)
+    big, is_big = F.broadcast(spark.createDataFrame(listed)), key == F.col("_big")
+    ordinary = small(rows.join(big, is_big, "left_anti"))
+    return ordinary.unionByName(large(materialize(rows.join(big, is_big, "left_semi"))))
 
 
 def salted_join(
@@ -52,21 +59,19 @@ def salted_join(
     counts: DataFrame | None = None,
     rows_per_task: int | None = None,
 ) -> DataFrame:
-    """Inner- or left-join rows to a lookup, spreading each busy key over many tasks.
+    """Join rows to a lookup (inner or any left join), spreading busy keys over many tasks.
 
     A busy key's rows are dealt into parts of about ``rows_per_task``, and its lookup rows are
     repeated for each part. The deal hashes a row's content and input partition, which splits copies
     too and comes out the same in a retried task. ``counts`` is the ``count`` of rows per key, if
     the caller has it already.
     """
-    keys, rows_per_task = list(keys), rows_per_task or _rows_per_task(rows.sparkSession)
-    parts_needed = F.ceil(F.col("count") / rows_per_task)
-    hot = (
-        (rows.groupBy(keys).count() if counts is None else counts)
-        .where(F.col("count") > rows_per_task)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(F.struct(keys).alias("_hot"), parts_needed.alias("_parts"))
+    spark, keys = rows.sparkSession, list(keys)
+    rows_per_task = rows_per_task or task_rows(spark)
+    counts = rows.groupBy(keys).count() if counts is None else counts
+    # A key that is left whole fills at most a tenth of an average partition.
+    hot = _oversized(counts, rows_per_task, 10 * _shuffle_partitions(spark)).select(
+        F.struct(keys).alias("_hot"), F.ceil(F.col("count") / rows_per_task).alias("_parts")
     )
 
     def with_parts(side: DataFrame) -> DataFrame:
@@ -81,9 +86,13 @@ def salted_join(
 
 
 def join_by_size(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    counts: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join a stored lookup: broadcast if a count shows it to be small, otherwise salted."""
+    """Join a stored lookup: broadcast if a count shows it to be small, otherwise salted."""
     if stored.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(stored), list(keys))
-    return salted_join(rows, stored, keys, counts=counts)
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how, counts)

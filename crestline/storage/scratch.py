@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crestline.session import is_local
 from crestline.storage.files import TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
@@ -46,6 +48,19 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each action's shuffle files as it ends, not at a later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch Parquet table and read them back.
 
