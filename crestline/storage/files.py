@@ -36,17 +36,22 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        target = self._at(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._at(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was created by another writer")
+
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears complete or not at all. It must not exist yet."""
-        draft, target = self._at(f"_drafts/{uuid4().hex}"), self._at(name)
-        stream = self._fs.create(draft, False)
+        draft = f"_drafts/{uuid4().hex}"
+        stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self.rename(draft, name)
 
 
 class TemporaryFolder(Folder):

@@ -49,7 +49,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free each action's shuffle files as it ends, not at a later garbage collection."""
     if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
         yield
@@ -71,3 +71,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``materialize`` for work of many steps, whose scratch tables and shuffles are freed."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope(), _releasing_shuffles(spark):
+        rows = steps()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
