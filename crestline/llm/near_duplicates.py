@@ -30,7 +30,7 @@ from crestline.llm.hamming import MultiIndex, hamming_classes
 from crestline.llm.linking import linked_classes
 from crestline.llm.words import AT_WHITE_SPACE, Words, hash_runs
 from crestline.operators.skew import join_by_size
-from crestline.storage.scratch import materialize, releasing_shuffles
+from crestline.storage.scratch import materialize, outcome_of
 
 MAX_SYMBOLS = 128
 MAX_MISS_RATE = 1e-3
@@ -57,7 +57,8 @@ def near_duplicates(
     index = index_for(threshold)
     fields = "n_shingles long, fingerprint binary, signature binary"
     sign = text_function(partial(_sign, index.symbols, shingle_words), fields, _SIGNING_BYTES)
-    with releasing_shuffles(docs.sparkSession):
+
+    def steps() -> DataFrame:
         texts = distinct_documents(docs)
         signed = materialize(with_fields(texts, sign("text")).drop("text"))
         originals = materialize(_originals(signed))
@@ -69,7 +70,9 @@ def near_duplicates(
             partial(_set_comparer, index, shingle_words, threshold),
             block_rows,
         )
-    return _with_components(signed, originals, classes)
+        return _with_components(signed, originals, classes)
+
+    return outcome_of(docs.sparkSession, steps)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

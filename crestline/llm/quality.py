@@ -8,6 +8,7 @@ Everything here is built-in Spark expressions, and judging documents shuffles no
 """
 
 import json
+import string
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 
 from crestline.functions.columns import once
 from crestline.llm.frames import other_columns
+from crestline.storage.scratch import materialize
 
 CHARACTER_CLASSES = ("letters", "spaces", "capitals", "digits", "punctuation", "symbols")
 
-# Small or caseless letters and ASCII white space: nearly all of any prose.
-_PLAIN = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Small or caseless letters and the space: nearly all of any prose.
+_PLAIN = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _CAPITALS = r"\p{Lu}\p{Lt}"
 _DIGITS = r"\p{N}"
 # The marks of ordinary sentences. Any other character is a symbol.
@@ -65,39 +67,48 @@ def learn_references(
     docs: DataFrame,
     common_words: int = 20,
     max_word_chars: int = 5,
-    min_words: int = 2000,
+    min_chars: int = 10_000,
     min_share: float = 1e-4,
 ) -> References:
     """Count characters and words over all documents, by ``lang``.
 
-    A language's common words are its most frequent ones of up to ``max_word_chars`` characters,
-    which are its function words. It gets a reference if it has ``min_words`` and ``min_share`` of
-    the corpus, so there are at most ``1 / min_share`` references.
+    Character shares are those of the median document, which junk does not shift. Common words are
+    the most frequent ones of up to ``max_word_chars`` characters: the function words. A language
+    gets a reference if it has ``min_chars`` and ``min_share`` of the corpus, so there are at most
+    ``1 / min_share`` references.
     """
-    parts = _with_parts(docs.select("lang", "text"))
-    sums = [F.sum(count).alias(name) for name, count in zip(CHARACTER_CLASSES, _class_counts())]
-    totals = parts.groupBy("lang").agg(F.sum("n_words").alias("n_words"), *sums)
-    enough = F.greatest(totals.select(F.sum("n_words")).scalar() * min_share, F.lit(min_words))
-    pooled = totals.groupBy(F.when(F.col("n_words") >= enough, F.col("lang")).alias("lang"))
-    sizes = {lang: counts for lang, *counts in pooled.sum("n_words", *CHARACTER_CLASSES).collect()}
-
-    words = {lang: {} for lang in sizes if lang is not None}
-    every_word = docs.where(F.col("lang").isin(*words)).select(
-        "lang", F.explode(F.split("text", r"\s")).alias("word")
-    )
-    short = every_word.where(F.length("word").between(1, max_word_chars))
+    # Rounded shares have few distinct values, so their exact median is a small aggregate.
+    rounded = {name: F.round(share, 3) for name, share in zip(CHARACTER_CLASSES, _class_shares())}
+    parts = _with_characters(docs.select("lang", "text").where("text != ''")).withColumns(rounded)
+    medians = F.array(*map(F.median, CHARACTER_CLASSES))
+    sizes = F.grouping("lang").alias("is_corpus"), F.sum("n_chars").alias("size")
+    totals = materialize(parts.rollup("lang").agg(*sizes, medians.alias("shares")))
+    corpus_size = totals.select(F.max("size")).scalar()
+    is_large = (F.col("size") >= min_chars) & (F.col("size") >= corpus_size * min_share)
+    characters, of_corpus = {}, [0.0] * len(CHARACTER_CLASSES)
+    for lang, is_corpus, _, shares in totals.where(is_large | (F.col("is_corpus") == 1)).collect():
+        shares = [share / (sum(shares) or 1) for share in shares]
+        if is_corpus:
+            of_corpus = shares
+        elif lang is not None:
+            characters[lang] = shares
+
+    words = _common_words(docs.where(F.col("lang").isin(*characters)), common_words, max_word_chars)
+    languages = {lang: Reference(characters[lang], words.get(lang, {})) for lang in characters}
+    return References(languages, of_corpus)
+
+
+def _common_words(docs: DataFrame, limit: int, max_chars: int) -> dict[str, dict[str, float]]:
+    every_word = docs.select("lang", F.explode(_words()).alias("word"))
+    short_word = F.when(F.length("word") <= max_chars, F.col("word")).alias("word")
+    counts = materialize(every_word.groupBy("lang", short_word).count())
+    sizes = dict(counts.groupBy("lang").sum("count").collect())
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = short.groupBy("lang", "word").count().withColumn("place", place)
-    for lang, word, count, _ in sorted(ranked.where(F.col("place") <= common_words).collect()):
-        words[lang][word] = count / sizes[lang][0]
-
-    def shares(*languages: str | None) -> list[float]:
-        places = range(1, len(CHARACTER_CLASSES) + 1)
-        counts = [sum(sizes[lang][place] for lang in languages) for place in places]
-        return [count / max(sum(counts), 1) for count in counts]
-
-    languages = {lang: Reference(shares(lang), words[lang]) for lang in words}
-    return References(languages, shares(*sizes))
+    commonest = counts.dropna().withColumn("place", place).where(F.col("place") <= limit)
+    words = {lang: {} for lang in sizes}
+    for lang, word, count, _ in sorted(commonest.collect()):
+        words[lang][word] = count / sizes[lang]
+    return words
 
 
 def judge_quality(
@@ -117,7 +128,7 @@ def judge_quality(
     references = references or learn_references(docs)
     measures = F.struct(
         "n_words",
-        "word_chars",
+        (F.col("n_chars") - F.col("n_blanks") - _count_of(r"\s")).alias("word_chars"),
         _count_of(_MARKUP).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
@@ -128,7 +139,9 @@ def judge_quality(
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = (
-        _with_parts(docs.select(F.struct("*").alias("row"), "lang", "text"))
+        _with_characters(docs.select(F.struct("*").alias("row"), "lang", "text"))
+        .withColumn("words", _words())
+        .withColumn("n_words", F.size("words").cast("long"))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")))
         .transform(_with_repeated_words)
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
@@ -154,14 +167,20 @@ def _total(shares: Column) -> Column:
     return F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
 
 
-def _with_parts(docs: DataFrame) -> DataFrame:
-    """Add the ``words`` of the text and its ``marked`` characters, those that are not plain."""
-    return (
-        docs.withColumn("text", F.coalesce("text", F.lit("")))
-        .withColumn("words", F.array_remove(F.split("text", r"\s"), ""))
-        .withColumn("marked", F.regexp_replace("text", _PLAIN, ""))
-        .withColumn("n_words", F.size("words").cast("long"))
-        .withColumn("word_chars", F.length(F.concat_ws("", "words")).cast("long"))
+def _words() -> Column:
+    trimmed = F.btrim("text", F.lit(string.whitespace))
+    return F.coalesce(F.split(F.nullif(trimmed, F.lit("")), r"\s+"), F.array())
+
+
+def _with_characters(docs: DataFrame) -> DataFrame:
+    """Add the text's length, its blanks, and its ``marked`` characters: all but the plain."""
+    unspaced = F.replace("text", F.lit(" "))
+    return docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumns(
+        {
+            "n_chars": F.length("text"),
+            "n_blanks": F.octet_length("text") - F.octet_length(unspaced),
+            "marked": F.regexp_replace("text", _PLAIN, ""),
+        }
     )
 
 
@@ -169,17 +188,18 @@ def _count_of(characters: str) -> Column:
     return F.length(F.regexp_replace("marked", f"[^{characters}]+", "")).cast("long")
 
 
-def _class_counts() -> list[Column]:
-    """The number of characters in each of ``CHARACTER_CLASSES``."""
-    capitals, digits, punctuation = map(_count_of, (_CAPITALS, _DIGITS, _PUNCTUATION))
-    letters = F.col("word_chars") - F.length("marked")
-    spaces = F.length("text") - F.col("word_chars")
-    symbols = F.length(F.regexp_replace("marked", f"[{_CAPITALS}{_PUNCTUATION}{_DIGITS}]+", ""))
-    return [letters, spaces, capitals, digits, punctuation, symbols]
+def _class_shares() -> list[Column]:
+    """The share of a text's characters in each of ``CHARACTER_CLASSES``."""
+    named = (r"\s", _CAPITALS, _DIGITS, _PUNCTUATION)
+    line_ends, capitals, digits, punctuation = map(_count_of, named)
+    letters = F.col("n_chars") - F.col("n_blanks") - F.length("marked")
+    symbols = F.length(F.regexp_replace("marked", f"[{''.join(named)}]+", ""))
+    counts = (letters, F.col("n_blanks") + line_ends, capitals, digits, punctuation, symbols)
+    return [F.try_divide(count, "n_chars") for count in counts]
 
 
 def _indexes(array: str) -> Column:
-    return F.slice(F.sequence(F.lit(0), F.size(array)), 1, F.size(array))
+    return F.when(F.size(array) > 0, F.sequence(F.lit(0), F.size(array) - 1)).otherwise(F.array())
 
 
 def _with_repeated_words(parts: DataFrame) -> DataFrame:
@@ -219,7 +239,7 @@ def _with_distances(parts: DataFrame, references: References, min_words: int) ->
         return F.array_append(shares, F.greatest(1 - _total(shares), F.lit(0.0)))
 
     characters = jensen_shannon_distance(
-        F.transform(F.array(*_class_counts()), lambda count: count / F.length("text")),
+        F.array(*_class_shares()),
         F.coalesce("reference.characters", F.lit(list(references.characters))),
     )
     words = jensen_shannon_distance(

@@ -5,14 +5,18 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestline.llm import secret_scan
+from crestline.llm import personal_data, secret_scan
 from crestline.llm.decontamination import find_contamination
+from crestline.llm.main_text import extract_main_text
 from crestline.llm.near_duplicates import near_duplicates
 from crestline.llm.packing import pack_documents
 from crestline.llm.quality import judge_quality
 from crestline.llm.repeats import remove_repeated_passages
 from crestline.llm.spans import span_report
 from crestline.llm.tables import read_table
+from crestline.llm.toxicity import fit_toxicity, score_toxicity
+from crestline.operators.skew import join_by_size
+from crestline.storage.scratch import materialize
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +24,20 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.85)
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.bootstrap_tagger(docs))
+    return found.select("doc_id", *span_report(list(personal_data.PATTERNS)))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "by_consensus")
+
+
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats an earlier one, and a digest of what remains."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
@@ -38,6 +56,22 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", *span_report(list(secret_scan.PATTERNS)))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that saw nothing of the held-out fifth.
+
+    The labels give the confirmed examples and the class prior. No document is learned as clean.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    toxic_ids = labels.where(F.col("toxic") == 1).select("doc_id")
+    confirmed = materialize(join_by_size(docs, toxic_ids, ["doc_id"], how="left_semi"))
+    prior = labels.select(F.avg("toxic")).first()[0] or 0.0
+    scored = score_toxicity(docs, fit_toxicity(confirmed, docs.where(~held_out), prior))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

@@ -24,7 +24,7 @@ from crestline.llm.anchors import cut_segments
 from crestline.llm.frames import distinct_documents, in_slices
 from crestline.llm.suffixes import longest_previous_factors
 from crestline.operators.skew import join_by_size
-from crestline.storage.scratch import materialize, releasing_shuffles
+from crestline.storage.scratch import materialize, outcome_of
 
 _SPANS = "array<struct<start: int, end: int>>"
 # What a record takes in memory, apart from any text.
@@ -46,14 +46,16 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    with releasing_shuffles(docs.sparkSession):
-        texts = distinct_documents(docs)
-        passages = materialize(_passages_with_shared_anchors(texts, window, bucket_bytes))
+    texts = distinct_documents(docs)
+    find_passages = partial(_passages_with_shared_anchors, texts, window, bucket_bytes)
+
+    def find_copies() -> DataFrame:
+        passages = outcome_of(docs.sparkSession, find_passages)
         segments, buckets = _segments_by_anchor(texts, passages, window, bucket_bytes)
         segments, buckets = _without_crowded_buckets(segments, buckets, window, bucket_bytes)
-        copies = _spans_by_document(segments, partial(_later_copies, window), buckets)
-        removed = materialize(copies)
-    marked = texts.join(removed, "doc_id", "left")
+        return _spans_by_document(segments, partial(_later_copies, window), buckets)
+
+    marked = texts.join(outcome_of(docs.sparkSession, find_copies), "doc_id", "left")
     return marked.select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
