@@ -1,9 +1,9 @@
 """Text of elements in real-world HTML, which Spark's XPath functions reject as malformed XML."""
 
-import html
 import re
 from collections.abc import Mapping
-from xml.etree.ElementTree import Element, TreeBuilder
+from html.parser import HTMLParser
+from xml.etree.ElementTree import TreeBuilder
 
 import pandas as pd
 from pyspark.sql import Column
@@ -11,22 +11,12 @@ from pyspark.sql import functions as F
 
 from crestline.functions.columns import ColumnLike
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_TOKEN = re.compile(
-    rf"""
-    (?: <!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea)(?=[\s/>]) (?:[^<]++|<(?!/\1[\s/>]))*+ [^>]*+>?
-      | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?
-      | <[!?][^>]*+>?
-    )?
-    ((?:[^<]++|<(?![!?]|/?[a-z]))*+)
-    """,
-    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+# Elements that never have content, and elements that do not break a line.
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+INLINE_TAGS = frozenset(
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q s samp small span "
+    "strike strong sub sup time tt u var".split()
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-
-# Elements that never have content.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # For each start tag, the open elements whose end tag it implies.
 _IMPLIED_ENDS = {
     **dict.fromkeys("div h1 h2 h3 h4 h5 h6 hr ol p section table ul".split(), ("p",)),
@@ -37,42 +27,60 @@ _IMPLIED_ENDS = {
     "tbody": ("p", "td", "th", "tr", "thead", "tbody"),
 }
 
+# What browsers accept and some Python versions do not: empty comments, unknown marked sections
+# and absurdly long character references.
+_REPAIRS = (
+    (re.compile("<!---?>"), "<!---->"),
+    (re.compile(r"<!\["), "<! ["),
+    (re.compile("&#[0-9]{1000,}"), "&#0"),
+)
+
+
+class LenientParser(HTMLParser):
+    """An ``HTMLParser`` that no page can make fail."""
+
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
+
+    def read(self, page: str) -> None:
+        """Parse a whole page. As in a browser, a tag or comment that is cut off is dropped."""
+        for pattern, replacement in _REPAIRS:
+            page = pattern.sub(replacement, page)
+        # The start of one more tag flushes the last text. close() would read a cut tag as text.
+        self.feed(page + "<")
+
+
+class _ElementTree(LenientParser):
+    def __init__(self, page: str) -> None:
+        super().__init__()
+        self._builder, self._open = TreeBuilder(), [""]
+        self.root = self._builder.start("", {})
+        self.read(page)
+        self._builder.end(self._open.pop())
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        while tag in _IMPLIED_ENDS and (block := self._open_block()) in _IMPLIED_ENDS[tag]:
+            self.handle_endtag(block)
+        self._builder.start(tag, {key: value for key, value in reversed(attrs) if key == "id"})
+        if tag in VOID_TAGS:
+            self._builder.end(tag)
+        else:
+            self._open.append(tag)
+
+    def handle_endtag(self, tag: str) -> None:
+        while tag in self._open and self._builder.end(self._open.pop()).tag != tag:
+            pass
+
+    def handle_data(self, data: str) -> None:
+        self._builder.data(data)
 
-def _id_of(attributes: str) -> dict[str, str]:
-    for name, *value in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "id":
-            return {"id": html.unescape("".join(value))}
-    return {}
-
-
-def _element_tree(page: str) -> Element:
-    tree = TreeBuilder()
-    root = tree.start("", {})
-    open_tags = [""]
-    for _, closing, tag, attributes, text in _TOKEN.findall(page):
-        tag = tag.lower()
-        if closing:
-            while tag in open_tags and tree.end(open_tags.pop()).tag != tag:
-                pass
-        elif tag:
-            while open_tags[-1] in _IMPLIED_ENDS.get(tag, ()):
-                tree.end(open_tags.pop())
-            tree.start(tag, _id_of(attributes) if "id" in attributes.lower() else {})
-            if tag in _VOID or attributes.endswith("/"):
-                tree.end(tag)
-            else:
-                open_tags.append(tag)
-        if text:
-            tree.data(text)
-    tree.end(open_tags.pop())
-    return root
+    def _open_block(self) -> str:
+        return next(tag for tag in reversed(self._open) if tag not in INLINE_TAGS)
 
 
 def texts_at(page: str | None, paths: list[str]) -> list[str | None]:
     """The text, descendants included, of the first element on each path; None if there is none."""
-    root = _element_tree(page or "")
-    found = map(root.find, paths)
-    return [None if at is None else "".join(map(html.unescape, at.itertext())) for at in found]
+    found = map(_ElementTree(page or "").root.find, paths)
+    return [None if element is None else "".join(element.itertext()) for element in found]
 
 
 def html_texts(page: ColumnLike, paths: Mapping[str, str]) -> Column:

@@ -1,10 +1,13 @@
 """Column expressions on hand-picked values. The damaged texts are made up for these tests."""
 
+import re
 from datetime import date
 from fractions import Fraction
 from itertools import product
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from crestline.functions import dates, json_text, labels, prices
 from crestline.functions.html_text import texts_at
@@ -149,8 +152,11 @@ def test_signal_label_needs_all_its_parts(evaluate):
         f"<!-- {page(1, 2)} --><SCRIPT>a('</div>{page(3, 4)}')</script >{page()}{page(5, 6)}",
         "<div id='quote-summary'></div>" + page().removesuffix("</body></html>") + "<a href='",
         "<div>" * 20_000 + page() + "<a " * 20_000,
+        page().replace("<div id", "<div data-url=/quote/A.NS/ id").replace("<span", "<span a=b/"),
+        f"<!--><svg><title/></svg><![x[y]]>&#{'9' * 5000};<title><div></title>{page()}",
+        page().replace("<td>Year</td>", "<td><span>52 Week <b>Range"),
     ],
-    ids=["plain", "case", "decoy", "open", "stray", "entities", "hidden", "cut", "deep"],
+    ids="plain case decoy open stray entities hidden cut deep slash oddities inline".split(),
 )
 def test_lenient_html(html):
     assert texts_at(html, [*PAGE_PATHS.values()]) == ["1,234.50", "900.00 - 1,250.75"]
@@ -159,3 +165,9 @@ def test_lenient_html(html):
 @pytest.mark.parametrize("html", [None, "", "text", f"<!-- {page()}", f"<script>{page()}"])
 def test_html_without_the_elements(html):
     assert texts_at(html, [*PAGE_PATHS.values()]) == [None, None]
+
+
+@given(st.text("/a.=&:-é", min_size=1).map("v{}".format), st.sampled_from(["", "'", '"']))
+def test_attribute_quoting_does_not_matter(value, quote):
+    html = re.sub("(<[a-z][^>]*)>", rf"\1 data-x={quote}{value}{quote}>", page())
+    assert texts_at(html, [*PAGE_PATHS.values()]) == ["1,234.50", "900.00 - 1,250.75"]
