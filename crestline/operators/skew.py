@@ -78,10 +78,10 @@ def salted_join(
         return side.join(F.broadcast(hot), F.struct(keys) == F.col("_hot"), "left")
 
     parts = F.coalesce("_parts", F.lit(1))
-    one_part = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts).alias("_part")
+    one_part = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), parts).alias("_part")
     every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
-    dealt = with_parts(rows).select(*rows.columns, one_part)
-    repeated = with_parts(lookup).select(*lookup.columns, every_part)
+    dealt = with_parts(rows).select("*", one_part).drop("_hot", "_parts")
+    repeated = with_parts(lookup).select("*", every_part).drop("_hot", "_parts")
     return dealt.join(repeated, [*keys, "_part"], how).drop("_part")
 
 
