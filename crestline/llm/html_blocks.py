@@ -3,22 +3,18 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
+from crestline.functions.html_text import INLINE_TAGS, VOID_TAGS, LenientParser
+
 
 def _names(listed: str) -> frozenset[str]:
     return frozenset(listed.split())
 
 
-# Elements without content; that do not break a line; and whose content is never article text.
-_VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_INLINE = _names(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q s samp small span "
-    "strike strong sub sup time tt u var"
-)
+# Elements whose content is never article text.
 _UNREAD = _names(
     "audio button canvas iframe label noscript object script select style svg template textarea "
     "title video"
@@ -104,7 +100,7 @@ class _Open(NamedTuple):
     is_unread: bool = False
 
 
-class Outline(HTMLParser):
+class Outline(LenientParser):
     """The ``blocks`` of a page and its ``containers``, in page order. Any markup is accepted."""
 
     def __init__(self, html: str) -> None:
@@ -113,22 +109,21 @@ class Outline(HTMLParser):
         self.containers = [Container()]
         self._open, self._open_tags = [_Open("", self.containers[0])], Counter()
         self._parts, self._plain_chars = [], 0
-        self.feed(html)
-        self.close()
+        self.read(html)
         self._end_block()
         while len(self._open) > 1:
             self._pop()
         self.containers[0].end = len(self.blocks)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _VOID or tag in ("html", "head", "body"):
+        if tag in VOID_TAGS or tag in ("html", "head", "body"):
             if tag == "br":
                 self.handle_data(" ")
             elif tag == "hr":
                 self._end_block()
             return
         attributes = dict(attrs)
-        is_block = tag not in _INLINE and tag not in _UNREAD
+        is_block = tag not in INLINE_TAGS and tag not in _UNREAD
         while is_block and (
             (block := self._open[-1].block_tag) == "p" or block in _IMPLIED_ENDS.get(tag, ())
         ):
@@ -144,11 +139,12 @@ class Outline(HTMLParser):
             self._end_block()
             if is_furniture or tag in _CONTAINERS:
                 container = self._enter(container, tag, attributes, words, is_furniture)
-        self._open.append(_Open(tag, container, block_tag if tag in _INLINE else tag, is_unread))
+        block_tag = block_tag if tag in INLINE_TAGS else tag
+        self._open.append(_Open(tag, container, block_tag, is_unread))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        while self._open_tags[tag] and (tag not in _INLINE or self._open[-1].tag in _INLINE):
+        while self._open_tags[tag] and (tag not in INLINE_TAGS or self._open[-1].tag in INLINE_TAGS):
             if self._pop() == tag:
                 break
 
@@ -184,7 +180,7 @@ class Outline(HTMLParser):
 
     def _pop(self) -> str:
         tag, container, _, is_unread = self._open[-1]
-        if tag not in _INLINE and not is_unread:
+        if tag not in INLINE_TAGS and not is_unread:
             self._end_block()
         self._open.pop()
         self._open_tags[tag] -= 1

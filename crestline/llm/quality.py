@@ -42,9 +42,9 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.25
+    max_character_distance: float = 0.22
     max_word_distance: float = 0.3
-    noise: float = 1.0
+    noise: float = 2.0
 
 
 @dataclass(frozen=True)

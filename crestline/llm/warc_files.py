@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crestline.functions.dates import iso_utc
 from crestline.storage.files import Folder
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -78,12 +79,11 @@ def _header(length: Column) -> Column:
         safe = F.replace(F.replace(value, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
         return F.concat(F.lit(f"{name}: "), safe)
 
-    utc = F.timestamp_add("microsecond", F.unix_micros("date"), F.lit("1970").cast("timestamp_ntz"))
     lines = [
         F.lit("WARC/1.1"),
         field("WARC-Type", "type"),
         field("WARC-Record-ID", "record_id"),
-        field("WARC-Date", F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")),
+        field("WARC-Date", F.replace(iso_utc("date"), F.lit("+00:00"), F.lit("Z"))),
         field("WARC-Target-URI", "target_uri"),
         F.transform("concurrent_to", lambda other: field("WARC-Concurrent-To", other)),
         field("WARC-Refers-To", "refers_to"),

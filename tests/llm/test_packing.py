@@ -87,7 +87,7 @@ def test_each_piece_takes_the_feasible_sequence_with_the_least_residual(lengths,
 def test_pieces_fill_few_sequences_that_hold_the_right_ids(spark):
     texts = [*ODD_TEXTS, *(" a" * size for size in (126, 127, 128, 255)), prose(20_000)]
     texts += [prose(1 + seed % 70, seed) for seed in range(600)]
-    docs = documents(spark, texts, **clashing(len(texts), "piece", "ids", "shard"))
+    docs = documents(spark, texts, **clashing(len(texts), "piece", "length", "shard"))
     placed = packing.pack_documents(docs, capacity=Capacity(128), with_ids=True, shard_pieces=800)
     rows = records(placed)
     used = check_pieces(rows, dict(enumerate(texts)), 128)

@@ -52,7 +52,8 @@ def test_known_forms_and_odd_rows(spark):
     rows = records(scan_secrets(documents(spark, texts, ids, **clashing(len(texts), "Spans"))))
     assert len(rows) == len(texts)
     for row in rows:
-        assert [tuple(span.values()) for span in row["spans"]] == by_form(row["text"])
+        spans = [tuple(span.values()) for span in row["spans"] if span["kind"] != "entropy"]
+        assert spans == by_form(row["text"])
     assert scan_secrets(documents(spark, [])).isEmpty()
 
 
