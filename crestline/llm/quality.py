@@ -42,8 +42,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.22
-    max_word_distance: float = 0.3
+    max_character_distance: float = 0.25
+    max_word_distance: float = 0.27
     noise: float = 2.0
 
 
