@@ -42,25 +42,20 @@ def risks(
     found, found_slope = positive.positive_rate(weights)
     flagged, flagged_slope = unlabelled.positive_rate(weights)
     on_negatives, slope = flagged - prior * found, flagged_slope - prior * found_slope
-    gradient = slope - prior * found_slope if on_negatives >= 0 else -prior * found_slope
+    gradient = slope - prior * found_slope if on_negatives >= 0 else -slope
     return prior * (1 - found), max(on_negatives, 0.0), gradient
 
 
 def fit_weights(
-    positive: Examples,
-    unlabelled: Examples,
-    prior: float,
-    features: int,
-    sparsity: float = 0.05,
-    steps: int = 400,
+    positive: Examples, unlabelled: Examples, prior: float, costs: np.ndarray, steps: int = 400
 ) -> np.ndarray:
     """Minimise the non-negative risk. Returns a weight for each feature, and then the bias.
 
-    Features count only in favour of the positive class. Each unit of weight costs as much as
-    missing ``sparsity`` positives, which leaves most at zero.
+    Features count only in favour of the positive class. A unit of a feature's weight is charged
+    like missing so many positives as its entry in ``costs``, which leaves most weights at zero.
     """
-    weights = np.append(np.zeros(features), np.log(prior / (1 - prior)))
-    penalty = np.append(np.full(features, sparsity * prior / positive.count.sum()), 0.0)
+    weights = np.append(np.zeros(len(costs)), np.log(prior / (1 - prior)))
+    penalty = np.append(costs * prior / positive.count.sum(), 0.0)
     optimizer = Adam(rate=0.15)
     for _ in range(steps):
         *_, gradient = risks(weights, positive, unlabelled, prior)

@@ -54,7 +54,9 @@ def fit_toxicity(
         return ToxicityModel(np.zeros(0, np.uint64), np.log([prior / (1 - prior)]))
     candidates, in_confirmed = _frequent_terms(confirmed, max_candidates)
     expected = (_document_counts(unlabelled, candidates) + 1) * sizes[0] / sizes[1]
-    terms = candidates[_most_typical(in_confirmed, expected, max_terms)]
+    chosen, surprise = _most_typical(in_confirmed, expected, max_terms)
+    # Weight is dear on a term that may be typical by chance, and almost free on a certain one.
+    terms, costs = candidates[chosen], np.exp(-surprise / 2)
 
     def present(texts: pa.Array) -> dict:
         row, feature = _present_terms(texts, terms)
@@ -66,7 +68,7 @@ def fit_toxicity(
     positive = _examples(sample.withColumn("count", F.lit(1)).toArrow())
 
     def fit_shard(shard: pa.Table) -> pa.Table:
-        weights = fit_weights(positive, _examples(shard.sort_by("order")), prior, len(terms))
+        weights = fit_weights(positive, _examples(shard.sort_by("order")), prior, costs)
         return pa.table({"feature": np.arange(len(weights)), "weight": weights})
 
     shard = F.pmod(lot, F.lit(sizes[1] // shard_rows + 1)).alias("shard")
@@ -143,11 +145,12 @@ def _document_counts(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
     return np.bincount(totals["number"].to_numpy(), totals["count"].to_numpy(), len(terms))
 
 
-def _most_typical(seen: np.ndarray, expected: np.ndarray, limit: int) -> np.ndarray:
-    """The terms seen at least twice as often as expected, by their Poisson likelihood ratio."""
+def _most_typical(seen: np.ndarray, expected: np.ndarray, limit: int) -> tuple:
+    """The terms seen at least twice as often as expected, and their log-likelihood ratios."""
     surprise = seen * np.log(seen / expected) - (seen - expected)
     ranked = np.argsort(-surprise, kind="stable")
-    return ranked[seen[ranked] >= 2 * expected[ranked]][:limit]
+    chosen = ranked[seen[ranked] >= 2 * expected[ranked]][:limit]
+    return chosen, surprise[chosen]
 
 
 def _examples(rows: pa.Table) -> Examples:
