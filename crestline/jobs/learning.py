@@ -80,18 +80,16 @@ def learn_bad_quotes(
 ) -> DataFrame:
     """Store what is normal for the market and each stock, and score every quote against it.
 
-    The model learns from the days up to ``train_through``, by default the first half of the days.
+    The model learns from every day, or only from those up to ``train_through``.
     """
     warehouse = Warehouse(spark, output)
     hours, symbols = warehouse["normal_drift_by_hour"], warehouse["liveliness_by_symbol"]
     quotes = bad_quotes.scorable_quotes(read_landed(spark, records, schemas.QUOTE_RECORDS))
     history = read_landed(spark, bars, schemas.DAILY_BARS)
     expected = materialize(bad_quotes.expectations(quotes, history))
-    if train_through is None and (days := distinct_dates(expected, "quote_date")):
-        train_through = days[(len(days) - 1) // 2]
 
-    early = dated_between(quotes, "quote_date", through=train_through)
-    drifts = bad_quotes.measure(early, expected).select("symbol", "quote_date", "hour", "drift")
+    known = dated_between(quotes, "quote_date", through=train_through)
+    drifts = bad_quotes.measure(known, expected).select("symbol", "quote_date", "hour", "drift")
     training = materialize(drifts)
     hours.replace(bad_quotes.fit_hours(training))
     symbols.replace(bad_quotes.fit_symbols(training, hours.read()))

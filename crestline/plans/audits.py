@@ -106,23 +106,24 @@ def quote_spikes(records: DataFrame, bars: DataFrame, limit_percent: float = 20)
     )
 
     def is_spike(price: str) -> Column:
-        return differs_by_more_than(to_money(price), "close_price", limit_percent)
+        # A price that money cannot hold is compared in double precision instead.
+        forms = (to_money(price), price)
+        return F.coalesce(*(differs_by_more_than(p, "close_price", limit_percent) for p in forms))
 
     is_calm = (is_spike("lowest") | is_spike("highest")).eqNullSafe(False)
     comparable = having(with_previous_close(extremes, bars), "close_price")
     suspects = materialize(comparable.where(~is_calm))
     return (
         join_by_size(quotes, suspects, day, counts=suspects)
-        .withColumn("ltp", to_money("ltp"))
         .where(is_spike("ltp"))
         .select(
             "record_id",
             "symbol",
             "quoted_at",
-            "ltp",
+            to_money("ltp").alias("ltp"),
             F.col("close_date").alias("reference_date"),
             F.col("close_price").alias("reference_close"),
-            (ratio("ltp", "close_price") - 1).alias("price_move"),
+            (ratio(F.coalesce(to_money("ltp"), "ltp"), "close_price") - 1).alias("price_move"),
         )
         .distinct()
     )

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestline.functions import prices
 from crestline.functions.columns import each_of
 from crestline.functions.dates import utc_date
 from crestline.operators.calendar import join_calendar
 from crestline.plans.bars import closes
 from crestline.plans.momentum import trailing_return
 from crestline.rules import NAIVE
-from crestline.sources.records import having, priced_quotes
+from crestline.sources.records import gap_percent_of_record, having, is_near_high, positive_quotes
 
 # A quantile is off by at most one part in this many rows.
 QUANTILE_ACCURACY = 1_000
@@ -46,8 +45,8 @@ def momentum_percentiles(bars: DataFrame, lookback: int = NAIVE.lookback) -> Dat
 
 def gap_quantiles(records: DataFrame, levels: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Percentiles of each day's quotes by their percentage distance from the high."""
-    quotes = priced_quotes(records).select(
-        "record_id", utc_date("quoted_at").alias("quote_date"), prices.gap_percent().alias("gap")
+    quotes = positive_quotes(records).select(
+        "record_id", utc_date("quoted_at").alias("quote_date"), gap_percent_of_record().alias("gap")
     )
     estimates = F.percentile_approx("gap", [level / 100 for level in levels], QUANTILE_ACCURACY)
     return (
@@ -67,11 +66,11 @@ def active_symbols(records: DataFrame) -> DataFrame:
     """
     symbol = F.xxhash64("symbol")
     days = (
-        priced_quotes(records)
+        positive_quotes(records)
         .groupBy(utc_date("quoted_at").alias("day"))
         .agg(
             F.hll_sketch_agg(symbol, HLL_PRECISION).alias("symbol"),
-            F.hll_sketch_agg(F.when(prices.near_by_price(), symbol), HLL_PRECISION).alias("near"),
+            F.hll_sketch_agg(F.when(is_near_high(), symbol), HLL_PRECISION).alias("near"),
         )
     )
     longer = ("week", "month")

@@ -1,9 +1,11 @@
 """Typed intraday quote records, batch or streaming."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crestline.functions.money import to_money
+from crestline.functions.money import ratio, to_money
+from crestline.functions.prices import within_percent
+from crestline.rules import NEAR_HIGH
 
 # A later quote wins, and of two at the same instant the one that arrived last.
 QUOTE_ORDER = ("quoted_at", "record_id")
@@ -27,12 +29,20 @@ def in_cents(quotes: DataFrame) -> DataFrame:
 
 
 def positive_quotes(records: DataFrame) -> DataFrame:
-    """The complete records whose price is at least a cent once rounded."""
-    # Tested on the doubles: half a cent rounds up, and 1e17 is the first amount money cannot hold.
-    fits = (F.col("ltp") >= 0.005) & (F.col("ltp") < 1e17) & (F.abs("yearlyhigh") < 1e17)
-    return complete_quotes(records).where(fits)
+    """The complete records whose price is at least a cent once rounded, however large it is."""
+    return complete_quotes(records).where(F.col("ltp") >= 0.005)
 
 
-def priced_quotes(records: DataFrame) -> DataFrame:
-    """The ``positive_quotes`` with their prices as money."""
-    return in_cents(positive_quotes(records))
+def is_near_high(percent: float = NEAR_HIGH.max_gap_percent) -> Column:
+    """Whether a record's gap is at most ``percent`` of its price.
+
+    The test is exact in cents, and in double precision for amounts that money cannot hold.
+    """
+    in_money = within_percent(to_money("ltp"), to_money("yearlyhigh"), percent)
+    return F.coalesce(in_money, gap_percent_of_record() <= percent)
+
+
+def gap_percent_of_record() -> Column:
+    """A record's gap as a percentage of its price, from cents where money can hold the amounts."""
+    price, high = (F.coalesce(to_money(name), name) for name in ("ltp", "yearlyhigh"))
+    return ratio(F.coalesce(to_money("yearlyhigh") - to_money("ltp"), high - price), price) * 100
