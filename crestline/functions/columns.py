@@ -1,6 +1,6 @@
 """Small helpers for building expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,14 @@ def each_of(values: list | tuple) -> Column:
     return F.explode(F.array(*map(F.lit, values)))
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds, as a balanced expression that stays shallow for thousands."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
+
+
 def first_label(conditions: Mapping[str, Column]) -> Column:
     """The label of the first condition that holds, or null."""
     return F.coalesce(*(F.when(holds, label) for label, holds in conditions.items()))

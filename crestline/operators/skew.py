@@ -51,6 +51,30 @@ def by_group_size(
     return ordinary.unionByName(large(materialize(rows.join(big, is_big, "left_semi"))))
 
 
+def _hot_keys(counts: DataFrame, keys: list[str], rows_per_task: int | None) -> DataFrame:
+    """The keys to split, and into how many parts. Any other fills under a tenth of a partition."""
+    spark = counts.sparkSession
+    rows_per_task = rows_per_task or task_rows(spark)
+    return _oversized(counts, rows_per_task, 10 * _shuffle_partitions(spark)).select(
+        F.struct(keys).alias("_hot"), F.ceil(F.col("count") / rows_per_task).alias("_parts")
+    )
+
+
+def _with_part(
+    rows: DataFrame, hot: DataFrame, keys: list[str], name: str, every: bool
+) -> DataFrame:
+    """Put each row in one part of its key, or in ``every`` part.
+
+    The deal hashes a row's content and input partition, which splits copies too and comes out the
+    same in a retried task.
+    """
+    parts = F.coalesce("_parts", F.lit(1))
+    one_part = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), parts)
+    part = F.explode(F.sequence(F.lit(0), parts - 1)) if every else one_part
+    sized = rows.join(F.broadcast(hot), F.struct(keys) == F.col("_hot"), "left")
+    return sized.select("*", part.alias(name)).drop("_hot", "_parts")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -62,27 +86,25 @@ def salted_join(
     """Join rows to a lookup (inner or any left join), spreading busy keys over many tasks.
 
     A busy key's rows are dealt into parts of about ``rows_per_task``, and its lookup rows are
-    repeated for each part. The deal hashes a row's content and input partition, which splits copies
-    too and comes out the same in a retried task. ``counts`` is the ``count`` of rows per key, if
-    the caller has it already.
+    repeated for each part. ``counts`` is the ``count`` of rows per key, if the caller has it.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    rows_per_task = rows_per_task or task_rows(spark)
-    counts = rows.groupBy(keys).count() if counts is None else counts
-    # A key that is left whole fills at most a tenth of an average partition.
-    hot = _oversized(counts, rows_per_task, 10 * _shuffle_partitions(spark)).select(
-        F.struct(keys).alias("_hot"), F.ceil(F.col("count") / rows_per_task).alias("_parts")
-    )
+    keys = list(keys)
+    hot = _hot_keys(rows.groupBy(keys).count() if counts is None else counts, keys, rows_per_task)
+    dealt = _with_part(rows, hot, keys, "_part", every=False)
+    repeated = _with_part(lookup, hot, keys, "_part", every=True)
+    return dealt.join(repeated, [*keys, "_part"], how).drop("_part")
 
-    def with_parts(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.struct(keys) == F.col("_hot"), "left")
 
-    parts = F.coalesce("_parts", F.lit(1))
-    one_part = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), parts).alias("_part")
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
-    dealt = with_parts(rows).select("*", one_part).drop("_hot", "_parts")
-    repeated = with_parts(lookup).select("*", every_part).drop("_hot", "_parts")
-    return dealt.join(repeated, [*keys, "_part"], how).drop("_part")
+def grid_join(a: DataFrame, b: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """An inner join for keys that may be busy on either side, or on both.
+
+    Each side deals its busy keys into parts, and every part meets every part of the other side.
+    """
+    keys = list(keys)
+    hot_a, hot_b = (_hot_keys(side.groupBy(keys).count(), keys, rows_per_task) for side in (a, b))
+    a = _with_part(_with_part(a, hot_a, keys, "_a", every=False), hot_b, keys, "_b", every=True)
+    b = _with_part(_with_part(b, hot_b, keys, "_b", every=False), hot_a, keys, "_a", every=True)
+    return a.join(b, [*keys, "_a", "_b"]).drop("_a", "_b")
 
 
 def join_by_size(

@@ -1,8 +1,8 @@
 """Output tables that change in one step.
 
 Overwriting Parquet in place loses the old rows if the job stops, and fails outright when the new
-rows are computed from the old ones. So every write goes to a new folder and is then published by
-one small file that lists the folders now making up the table::
+rows are computed from the old ones. So every write goes to a new folder, and is then published by
+a small pointer file that names the one live folder of each period::
 
     <table>/data/<write>/[period=<date>/]part-*.parquet
     <table>/versions/<number>.json
@@ -13,17 +13,13 @@ Nothing is changed in place or removed. A table takes one writer at a time.
 import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
 from datetime import date
-from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from crestline.functions.columns import ColumnLike, as_column
 from crestline.operators.calendar import distinct_dates
-from crestline.operators.merge import absent_from
 from crestline.storage.files import Folder
 from crestline.storage.scratch import materialize
 
@@ -35,24 +31,11 @@ _WHOLE = "all"
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    marker: str | int | None = None
-    last_write: list[str] = field(default_factory=list)
-    folders: dict[str, list[str]] = field(default_factory=dict)
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:012d}.json"
-
-
 class Table:
     """A stored table, optionally split by a date so that a write touches only some periods.
 
-    Every write can carry a ``marker``, such as the last week or micro-batch applied. It is
-    published together with the rows, which is what lets a job resume without repeating work.
+    Every write can carry a ``marker``, such as the last week applied. It is published together
+    with the rows, which is what lets a job resume without repeating work.
 
     With ``text_column`` only that column is stored, as lines of plain text.
     """
@@ -68,52 +51,47 @@ class Table:
         self._folder = Folder(spark, path)
         self._period = period
         self._text_column = text_column
-        self._known = _Version()
+        self._format = "text" if text_column else "parquet"
 
     def exists(self) -> bool:
         """Whether a write has been published."""
-        return self._current().number > 0
+        return bool(self._folder.names("versions"))
 
     def marker(self) -> Marker:
         """The marker of the latest write that had one."""
-        marker = self._current().marker
+        marker = self._pointer()["marker"]
         return date.fromisoformat(marker) if isinstance(marker, str) else marker
 
     def periods(self) -> list[date]:
         """The dates that hold rows, ascending."""
-        return sorted(date.fromisoformat(key) for key in self._current().folders if key != _WHOLE)
+        return sorted(map(date.fromisoformat, self._pointer()["folders"].keys() - {_WHOLE}))
 
     def folders(self, periods: Iterable[date] | None = None) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
-        return self._paths(self._current(), periods)
+        live = self._pointer()["folders"]
+        wanted = live if periods is None else live.keys() & {day.isoformat() for day in periods}
+        return [f"{self._folder.path}/{live[key]}" for key in sorted(wanted)]
 
     def obsolete_paths(self) -> list[str]:
-        """Old versions and replaced or unfinished writes, to be cleared while no job is running."""
-        version = self._current()
-        in_use = chain(version.last_write, *version.folders.values())
-        live = {name.partition(f"/{_PERIOD}=")[0] for name in in_use}
-        live.add(_version_file(version.number))
-        parts = ("data", "versions")
-        found = (f"{part}/{name}" for part in parts for name in self._folder.names(part))
-        return [f"{self._folder.path}/{name}" for name in found if name not in live]
+        """Old pointers and replaced or unfinished writes, to be cleared while no job is running."""
+        live = {name.split("/")[1] for name in self._pointer()["folders"].values()}
+        writes = (f"data/{name}" for name in self._folder.names("data") if name not in live)
+        pointers = (f"versions/{name}" for name in self._folder.names("versions")[:-1])
+        return [f"{self._folder.path}/{name}" for name in (*writes, *pointers)]
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """The current rows, or those of some periods. Later writes do not affect the result."""
-        version = self._current()
-        return self._load(version, self._paths(version, periods))
+        if (columns := self._pointer()["columns"]) is None:
+            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
+        return self._spark.read.load(self.folders(periods), self._format, columns)
 
     def read_if_exists(self) -> DataFrame | None:
         """The current rows, or None before the first write."""
         return self.read() if self.exists() else None
 
-    def read_last_write(self) -> DataFrame:
-        """The rows that the latest write stored."""
-        version = self._current()
-        return self._load(version, [f"{self._folder.path}/{name}" for name in version.last_write])
-
     def replace(self, rows: DataFrame, marker: Marker = None) -> None:
         """Replace the whole table."""
-        self._publish(self._current(), rows.schema, {}, self._write(rows), marker)
+        self.replace_periods(rows, self.periods(), marker)
 
     def replace_periods(
         self,
@@ -126,23 +104,18 @@ class Table:
 
         ``keeping`` are stored rows of those periods that stay. They are copied without a shuffle.
         """
-        old, written = self._current(), self._write(rows, keeping)
-        replaced = written.keys() | {day.isoformat() for day in periods}
-        others = {key: names for key, names in old.folders.items() if key not in replaced}
-        self._publish(old, rows.schema, others, written, marker)
-
-    def append(self, rows: DataFrame, marker: Marker = None) -> None:
-        """Add rows."""
-        old = self._current()
-        self._publish(old, rows.schema, old.folders, self._write(rows), marker)
-
-    def insert_new(self, rows: DataFrame, marker: Marker = None) -> None:
-        """Add, once each, the rows that are not stored yet. Nulls equal each other."""
-        if self.exists():
-            rows = materialize(rows.distinct())
-            self.append(absent_from(rows, self.read(self.periods_of(rows))), marker)
-        else:
-            self.append(rows.distinct(), marker)
+        old, emptied = self._pointer(), {day.isoformat() for day in periods}
+        columns = [self._text_column] if self._text_column else rows.columns
+        others = {key: name for key, name in old["folders"].items() if key not in emptied}
+        new = {
+            "number": old["number"] + 1,
+            "marker": old["marker"] if marker is None else marker,
+            "columns": rows.select(columns).schema.toDDL(),
+            "folders": others | self._write(rows, keeping, columns),
+        }
+        pointer = json.dumps(new, default=date.isoformat)
+        self._folder.create_text(f"versions/{new['number']:012d}.json", pointer)
+        _log.info("published version %d of %s", new["number"], self._folder.path)
 
     def upsert(
         self,
@@ -169,30 +142,13 @@ class Table:
         """The periods that some rows fall in; None, meaning all, if the table is not split."""
         return None if self._period is None else distinct_dates(rows, self._period)
 
-    def _load(self, version: _Version, paths: list[str]) -> DataFrame:
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-        if self._text_column:
-            return self._spark.read.schema(f"{self._text_column} string").text(paths)
-        return self._spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
-
-    def _paths(self, version: _Version, periods: Iterable[date] | None) -> list[str]:
-        keys = version.folders if periods is None else {day.isoformat() for day in periods}
-        names = (name for key in sorted(keys) for name in version.folders.get(key, ()))
-        return [f"{self._folder.path}/{name}" for name in names]
-
-    def _current(self) -> _Version:
-        """The newest version. A stream makes many, so they are listed only after a change."""
-        known, is_file = self._known.number, self._folder.is_file
-        if is_file(_version_file(known + 1)) or not is_file(_version_file(known)):
-            names = self._folder.names("versions")
-            listing = self._folder.read_text(f"versions/{names[-1]}") if names else "{}"
-            self._known = _Version(**json.loads(listing))
-        return self._known
-
-    def _write(self, rows: DataFrame, keeping: DataFrame | None = None) -> dict[str, str]:
+    def _pointer(self) -> dict:
+        if names := self._folder.names("versions"):
+            return json.loads(self._folder.read_text(f"versions/{names[-1]}"))
+        return {"number": 0, "marker": None, "columns": None, "folders": {}}
+
+    def _write(self, rows: DataFrame, keeping: DataFrame | None, columns: list) -> dict[str, str]:
         """Write to a new folder and return the subfolder of each period."""
-        columns = [self._text_column] if self._text_column else [*rows.columns]
         split_by = []
         if self._period is not None:
             columns, split_by = [*columns, as_column(self._period).alias(_PERIOD)], [_PERIOD]
@@ -204,28 +160,7 @@ class Table:
             stored = stored.unionByName(keeping.select(columns))
 
         name = f"data/{uuid4().hex}"
-        file_format = "text" if self._text_column else "parquet"
-        stored.write.save(f"{self._folder.path}/{name}", file_format, partitionBy=split_by)
+        stored.write.save(f"{self._folder.path}/{name}", self._format, partitionBy=split_by)
         if not split_by:
             return {_WHOLE: name}
         return {part.partition("=")[2]: f"{name}/{part}" for part in self._folder.names(name)}
-
-    def _publish(
-        self,
-        old: _Version,
-        schema: StructType,
-        kept: dict[str, list[str]],
-        written: dict[str, str],
-        marker: Marker,
-    ) -> None:
-        new = _Version(
-            number=old.number + 1,
-            schema=schema.jsonValue(),
-            marker=old.marker if marker is None else marker,
-            last_write=list(written.values()),
-            folders=kept | {key: [*kept.get(key, ()), name] for key, name in written.items()},
-        )
-        listing = json.dumps(asdict(new), default=date.isoformat)
-        self._folder.create_text(_version_file(new.number), listing)
-        self._known = _Version(**json.loads(listing))
-        _log.info("published version %d of %s: %s", new.number, self._folder.path, sorted(written))

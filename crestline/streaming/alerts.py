@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestline.functions import prices
 from crestline.functions.dates import utc_date
-from crestline.functions.money import to_money
 from crestline.operators.folds import highest
 from crestline.operators.merge import latest
 from crestline.operators.ordered import running_before
@@ -13,9 +11,9 @@ from crestline.operators.skew import MAX_BROADCAST_ROWS
 from crestline.rules import NEAR_HIGH
 from crestline.sources import schemas
 from crestline.sources.landed import read_landed
-from crestline.sources.records import QUOTE_ORDER, in_cents, positive_quotes, priced_quotes
+from crestline.sources.records import QUOTE_ORDER, in_cents, is_near_high, positive_quotes
 from crestline.storage.scratch import materialize
-from crestline.streaming.runner import CATCH_UP, Pace, StreamJob, is_pending
+from crestline.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _QUOTE = ("symbol", *QUOTE_ORDER, "ltp", "yearlyhigh")
 _BREACH_KEY = ["symbol", "quote_date"]
@@ -62,18 +60,19 @@ def alert_on_zone_crossings(
     Files must land in ``record_id`` order.
     """
     job = StreamJob(spark, output, "near_high_alerts", pace)
-    alerts, states = job.table("alerts"), job.table("states")
-    # Prices travel through the scan as they came, which is cheaper; only alerts need them as money.
-    is_near = prices.within_percent(to_money("ltp"), to_money("yearlyhigh"), max_gap_percent)
+    alerts, states = job.log("alerts"), job.summary("states", merge=_newest)
     usable = positive_quotes(job.read(records, schemas.QUOTE_RECORDS))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         # Alerts go first: repeating them after a stop needs the states from before the batch.
-        if is_pending(alerts, batch_id):
-            alerts.append(in_cents(zone_crossings(batch, states.read_if_exists())), batch_id)
-        states.upsert(_newest(batch), ["symbol"], _newest, batch_id)
-
-    job.run(usable.select(*_QUOTE, is_near.alias("is_near")), advance)
+        if alerts.lacks(batch_id):
+            quoted = batch.select("symbol").distinct()
+            before = _newest(states.parts().join(quoted, "symbol")) if batch_id else None
+            alerts.add(in_cents(zone_crossings(batch, before)), batch_id)
+        if states.lacks(batch_id):
+            states.add(_newest(batch), batch_id)
+
+    job.run(usable.select(*_QUOTE, is_near_high(max_gap_percent).alias("is_near")), advance)
     return alerts.read()
 
 
@@ -111,19 +110,12 @@ def alert_on_holding_exits(
     The holdings are the buys of the weekly list ``entries`` when the job starts.
     """
     job = StreamJob(spark, output, "holding_exit_alerts", pace)
-    table = job.table("alerts", "quote_date")
+    table = job.summary("alerts", merge=_merge_breaches, period="quote_date")
     buys = read_landed(spark, entries, schemas.LIST_ENTRIES).where(F.col("buyorsell") == "buy")
     held = materialize(buys.groupBy("symbol").agg(F.max("updatedat").alias("entry_date")))
-    quotes = priced_quotes(job.read(records, schemas.QUOTE_RECORDS))
-    breaches = quotes.where(~prices.near_by_price(max_gap_percent)).select(*_QUOTE)
+    quotes = positive_quotes(job.read(records, schemas.QUOTE_RECORDS))
+    breaches = in_cents(quotes.where(~is_near_high(max_gap_percent))).select(*_QUOTE)
     if held.count() <= MAX_BROADCAST_ROWS:
         # Only a shortcut: other symbols' quotes are dropped at once instead of day by day.
         breaches = breaches.join(F.broadcast(held), "symbol", "left_semi")
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        if is_pending(table, batch_id):
-            days = _breach_days(job.first_seen(batch, batch_id), held)
-            table.upsert(days, _BREACH_KEY, _merge_breaches, batch_id)
-
-    job.run(breaches, revise)
-    return table.read().drop("record_id")
+    return job.summarise(breaches, table, lambda new: _breach_days(new, held)).drop("record_id")

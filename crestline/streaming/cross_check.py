@@ -1,7 +1,5 @@
 """A stream that compares the quote provider's prices with the exchange's."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +7,17 @@ from crestline.functions.columns import each_of
 from crestline.functions.dates import MICROS_PER_MINUTE, MINUTES_PER_DAY, time_slot, utc_date
 from crestline.functions.labels import provider_symbol
 from crestline.functions.money import differs_by_more_than, to_money
-from crestline.operators.skew import salted_join
+from crestline.operators.skew import grid_join
 from crestline.sources import schemas
 from crestline.sources.exchange import parse_payloads
 from crestline.sources.landed import spread
 from crestline.sources.pages import extract_quotes
-from crestline.streaming.runner import CATCH_UP, Pace, StreamJob, is_pending
+from crestline.streaming.runner import CATCH_UP, Pace, StreamJob
 
 # Exchange prices outside this range are placeholders, not trades.
 PLAUSIBLE_PRICES = (0.01, 1e9)
-# Retries on both sides multiply, so a symbol's pages are spread over tasks early.
-_PAGES_PER_TASK = 500
+# Retries on both sides multiply, so a symbol's rows are spread over tasks early.
+_ROWS_PER_TASK = 500
 
 
 def _sightings(arrivals: DataFrame) -> DataFrame:
@@ -39,29 +37,30 @@ def _sightings(arrivals: DataFrame) -> DataFrame:
 def _new_matches(sightings: DataFrame, batch_id: int, max_minutes: int) -> DataFrame:
     """The page and quote pairs close enough in time of which at least one came in this batch.
 
-    The join key includes a time slot, so that a symbol's rows meet only their neighbours in time.
+    The join key includes a time slot, so that a symbol's rows meet only their neighbours in time,
+    and the page's age, so that a new page meets all quotes but an old page only the new ones.
     """
-    slot = time_slot("fetched_at", max_minutes)
+    slot, is_new = time_slot("fetched_at", max_minutes), F.col("batch_id") == batch_id
     pages = sightings.where(F.isnotnull("page_id")).select(
         "provider_symbol",
         slot.alias("slot"),
+        is_new.alias("page_is_new"),
         "page_id",
         F.col("price").alias("page_price"),
         F.unix_micros("fetched_at").alias("page_time"),
-        F.col("batch_id").alias("page_batch"),
     )
     quotes = (
         sightings.where(F.isnotnull("quote_id"))
         .drop("page_id")
         .withColumnRenamed("price", "exchange_price")
-        .withColumn("shift", each_of([-1, 0, 1]))
-        .withColumn("slot", slot + F.col("shift"))
+        .withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+        .withColumn("page_is_new", each_of([True, False]))
+        .where(F.col("page_is_new") | is_new)
     )
     apart = F.abs(F.unix_micros("fetched_at") - F.col("page_time"))
     return (
-        salted_join(pages, quotes, ["provider_symbol", "slot"], rows_per_task=_PAGES_PER_TASK)
+        grid_join(pages, quotes, ["provider_symbol", "slot", "page_is_new"], _ROWS_PER_TASK)
         .where(apart <= max_minutes * MICROS_PER_MINUTE)
-        .where(F.greatest("batch_id", "page_batch") == batch_id)
         .select("page_id", "quote_id", "symbol", "page_price", "exchange_price")
     )
 
@@ -78,22 +77,21 @@ def cross_check_prices(
     """Append every match of a page and an exchange quote once, whichever of the two comes first.
 
     Rows wait for their partners in a table split by day, so none expires and a batch reads only
-    the days around its own.
+    the times around its own.
     """
     if not 0 < max_minutes <= MINUTES_PER_DAY:
         raise ValueError("max_minutes must be between one minute and one day")
     job = StreamJob(spark, output, "provider_cross_check", pace)
-    seen, matches = job.table("sightings", utc_date("fetched_at")), job.table("matches")
+    seen, matches = job.summary("sightings", period=utc_date("fetched_at")), job.log("matches")
     disagrees = differs_by_more_than("page_price", "exchange_price", tolerance_percent)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        if is_pending(seen, batch_id):
-            seen.append(_sightings(spread(batch)).withColumn("batch_id", F.lit(batch_id)), batch_id)
-        if is_pending(matches, batch_id):
-            days = seen.periods_of(seen.read_last_write())
-            around = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
-            found = _new_matches(seen.read(around), batch_id, max_minutes)
-            matches.append(found.withColumn("disagrees", disagrees), batch_id)
+        if seen.lacks(batch_id):
+            seen.add(_sightings(spread(batch)).withColumn("batch_id", F.lit(batch_id)), batch_id)
+        if matches.lacks(batch_id):
+            nearby = seen.parts_near(seen.read_after(batch_id - 1), "fetched_at", max_minutes)
+            found = _new_matches(nearby, batch_id, max_minutes)
+            matches.add(found.withColumn("disagrees", disagrees), batch_id)
 
     page_stream = job.read(pages, schemas.QUOTE_PAGES)
     quote_stream = job.read(exchange_quotes, schemas.EXCHANGE_QUOTES)

@@ -4,30 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions.dates import utc_date
-from crestline.operators.merge import latest
+from crestline.operators.merge import absent_from, latest
 from crestline.plans.screen import live_list
 from crestline.rules import NEAR_HIGH, ScreenRules
-from crestline.sources.records import QUOTE_ORDER, complete_quotes, in_cents
+from crestline.sources.records import QUOTE_ORDER, complete_quotes, having, in_cents
 from crestline.sources.schemas import QUOTE_RECORDS
+from crestline.storage.scratch import materialize
+from crestline.streaming.outputs import Summary
 from crestline.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _QUOTE = ("symbol", "company", "ltp", "yearlyhigh", *QUOTE_ORDER)
 _CONTENT = ("symbol", "quoted_at", "company", "ltp", "yearlyhigh")
 
 
+def _newest(quotes: DataFrame) -> DataFrame:
+    return latest(quotes.select(*_QUOTE), ["symbol"], QUOTE_ORDER)
+
+
 def keep_latest_quotes(
     spark: SparkSession, records: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each symbol's latest record. A late record loses to a newer one already seen."""
     job = StreamJob(spark, output, "latest_quotes", pace)
-    table = job.table("quotes")
-    named = job.read(records, QUOTE_RECORDS).where(F.isnotnull("symbol")).select(*_QUOTE)
+    quotes = job.summary("quotes", merge=_newest)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, ["symbol"], marker=batch_id)
+        if quotes.lacks(batch_id):
+            quotes.add(changed, batch_id)
+        else:
+            _advance_state(changed)
 
-    job.run(latest(named, ["symbol"], QUOTE_ORDER), store, mode="update")
-    return table.read()
+    job.run(_newest(having(job.read(records, QUOTE_RECORDS), "symbol")), store, mode="update")
+    return quotes.read()
 
 
 def keep_live_list(
@@ -39,15 +47,38 @@ def keep_live_list(
 ) -> DataFrame:
     """Republish the near-high list from every symbol's latest complete quote after each batch."""
     job = StreamJob(spark, output, "live_list", pace)
-    quotes, published = job.table("quotes"), job.table("list")
-    complete = complete_quotes(job.read(records, QUOTE_RECORDS)).select(*_QUOTE)
+    quotes, lists = job.summary("quotes", merge=_newest), job.log("lists")
 
     def republish(changed: DataFrame, batch_id: int) -> None:
-        quotes.upsert(in_cents(changed), ["symbol"], marker=batch_id)
-        published.replace(live_list(quotes.read(), rules).drop("record_id"), batch_id)
+        if quotes.lacks(batch_id):
+            quotes.add(in_cents(changed), batch_id)
+        else:
+            _advance_state(changed)
+        if lists.lacks(batch_id):
+            lists.add(live_list(quotes.read(), rules).drop("record_id"), batch_id)
+
+    job.run(_newest(complete_quotes(job.read(records, QUOTE_RECORDS))), republish, mode="update")
+    return lists.read_after(lists.last_batch - 1)
+
+
+def _advance_state(repeated_batch: DataFrame) -> None:
+    """Spark saves a batch's state only as it is computed, even if its rows are stored already."""
+    repeated_batch.write.save(format="noop", mode="append")
+
+
+def _not_yet_in(stored: Summary, rows: DataFrame, time: str) -> DataFrame:
+    """The distinct rows that a table split by the day of ``time`` does not have.
 
-    job.run(latest(complete, ["symbol"], QUOTE_ORDER), republish, mode="update")
-    return published.read()
+    Only stored rows of the same symbols are compared, within each day's range of times.
+    """
+    rows = rows.distinct()
+    if stored.last_batch < 0:
+        return rows
+    rows = materialize(rows)
+    nearby = stored.parts_near(rows, time)
+    symbols = rows.select(F.col("symbol").alias("wanted")).distinct()
+    is_wanted = F.col("symbol").eqNullSafe(F.col("wanted"))
+    return absent_from(rows, nearby.join(symbols, is_wanted, "left_semi"))
 
 
 def archive_quotes(
@@ -55,15 +86,18 @@ def archive_quotes(
 ) -> DataFrame:
     """Archive each distinct quote once under its date; quarantine those without symbol or time."""
     job = StreamJob(spark, output, "quote_archive", pace)
-    archive = job.table("quotes", "quote_date")
-    quarantine = job.table("quarantine", "received_date")
+    archive = job.summary("quotes", period="quote_date")
+    quarantine = job.summary("quarantine", period="received_date")
     usable = F.isnotnull("symbol") & F.isnotnull("quoted_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         quotes = batch.where(usable).select(utc_date("quoted_at").alias("quote_date"), *_CONTENT)
-        archive.insert_new(quotes, batch_id)
         unusable = batch.where(~usable).withColumn("received_date", utc_date("received_at"))
-        quarantine.insert_new(unusable, batch_id)
+        routes = ((archive, quotes, "quoted_at"), (quarantine, unusable, "received_at"))
+        for table, rows, time in routes:
+            if table.lacks(batch_id):
+                # Files in order of time let later batches skip most of them.
+                table.add(_not_yet_in(table, rows, time).sortWithinPartitions(time), batch_id)
 
     job.run(job.read(records, QUOTE_RECORDS), store)
     return archive.read()

@@ -1,65 +1,35 @@
 """Streams that summarise quotes over time: daily bars, sliding windows and sessions.
 
-Each summary merges with others of its kind, so a batch is summarised on its own and then merged
-with the stored rows it revises.
+Each summary merges with others of its kind, so a batch is summarised on its own and never reads
+the rows that it revises.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crestline.functions import prices
 from crestline.functions.dates import MICROS_PER_MINUTE, time_slot, utc_date
-from crestline.functions.money import to_money
 from crestline.operators.merge import latest
-from crestline.plans.bars import BAR_KEY
+from crestline.plans.feed_bars import bar_quotes, finished_bars, merge_bars, partial_bars
 from crestline.plans.screen import UNKNOWN_INDUSTRY
 from crestline.sources import schemas
 from crestline.sources.landed import read_landed
-from crestline.sources.records import QUOTE_ORDER, having, priced_quotes
+from crestline.sources.records import QUOTE_ORDER, having, is_near_high, positive_quotes
 from crestline.storage.scratch import materialize
-from crestline.streaming.runner import CATCH_UP, Pace, StreamJob, is_pending
+from crestline.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _WINDOW_KEY = ["window_start", "industry"]
 
 
-def _merge_bars(parts: DataFrame) -> DataFrame:
-    """Merge partial bars; ``opened`` and ``closed`` place their first and last quote in time."""
-    return parts.groupBy(*BAR_KEY).agg(
-        to_money(F.min_by("open_price", "opened")).alias("open_price"),
-        to_money(F.max("high_price")).alias("high_price"),
-        to_money(F.min("low_price")).alias("low_price"),
-        to_money(F.max_by("close_price", "closed")).alias("close_price"),
-        F.sum("quote_count").alias("quote_count"),
-        F.min("opened").alias("opened"),
-        F.max("closed").alias("closed"),
-    )
-
-
-def _bars(quotes: DataFrame) -> DataFrame:
-    single_quote_bars = quotes.select(
-        "symbol",
-        utc_date("quoted_at").alias("trade_date"),
-        *(F.col("ltp").alias(f"{name}_price") for name in ("open", "high", "low", "close")),
-        F.lit(1).alias("quote_count"),
-        *(F.struct(*QUOTE_ORDER).alias(name) for name in ("opened", "closed")),
-    )
-    return _merge_bars(single_quote_bars)
-
-
 def build_daily_bars(
     spark: SparkSession, records: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Build open, high, low and close per symbol and UTC day, revised when late quotes come."""
     job = StreamJob(spark, output, "daily_bars", pace)
-    table = job.table("bars", "trade_date")
-    timed = having(job.read(records, schemas.QUOTE_RECORDS), "symbol", "quoted_at")
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        if is_pending(table, batch_id):
-            table.upsert(_bars(job.first_seen(batch, batch_id)), BAR_KEY, _merge_bars, batch_id)
-
-    job.run(timed.where(F.col("ltp") > 0).select("symbol", *QUOTE_ORDER, "ltp"), revise)
-    return table.read().drop("opened", "closed")
+    bars = job.summary("bars", merge=merge_bars, period="trade_date")
+    quotes = bar_quotes(job.read(records, schemas.QUOTE_RECORDS))
+    return finished_bars(job.summarise(quotes, bars, partial_bars))
 
 
 def _merge_windows(parts: DataFrame) -> DataFrame:
@@ -84,28 +54,24 @@ def track_industry_breadth(
     Industries are those of the symbols' newest snapshot rows when the job starts.
     """
     job = StreamJob(spark, output, "industry_breadth", pace)
-    table = job.table("windows", utc_date("window_start"))
+    table = job.summary("windows", merge=_merge_windows, period=utc_date("window_start"))
     archive = read_landed(spark, snapshots, schemas.COMPANY_SNAPSHOTS)
     industries = materialize(
         latest(archive.select("symbol", "updatedat", "industry"), ["symbol"], ["updatedat"])
     )
-    quotes = priced_quotes(job.read(records, schemas.QUOTE_RECORDS)).select(
-        "symbol", *QUOTE_ORDER, prices.near_by_price().alias("is_near")
+    quotes = positive_quotes(job.read(records, schemas.QUOTE_RECORDS)).select(
+        "symbol", *QUOTE_ORDER, is_near_high().alias("is_near")
     )
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        if is_pending(table, batch_id):
-            counted = (
-                job.first_seen(batch, batch_id)
-                .groupBy("symbol", F.window("quoted_at", window, slide).start.alias("window_start"))
-                .agg(F.count("*").alias("quote_count"), F.count_if("is_near").alias("near_count"))
-                .join(industries, "symbol", "left")
-                .fillna({"industry": UNKNOWN_INDUSTRY})
-            )
-            table.upsert(_merge_windows(counted), _WINDOW_KEY, _merge_windows, batch_id)
+    def windows_of(new: DataFrame) -> DataFrame:
+        return _merge_windows(
+            new.groupBy("symbol", F.window("quoted_at", window, slide).start.alias("window_start"))
+            .agg(F.count("*").alias("quote_count"), F.count_if("is_near").alias("near_count"))
+            .join(industries, "symbol", "left")
+            .fillna({"industry": UNKNOWN_INDUSTRY})
+        )
 
-    job.run(quotes, revise)
-    return table.read()
+    return job.summarise(quotes, table, windows_of)
 
 
 def _join_spans(spans: DataFrame, by: str) -> DataFrame:
@@ -147,19 +113,8 @@ def track_sessions(
 ) -> DataFrame:
     """Group each symbol's quotes into sessions. A late quote can join two stored sessions."""
     job = StreamJob(spark, output, "quote_sessions", pace)
-    table = job.table("sessions", utc_date("last_quoted_at"))
+    merge = partial(_sessions, gap_minutes=gap_minutes)
+    sessions = job.summary("sessions", merge=merge, period=utc_date("last_quoted_at"))
     timed = having(job.read(records, schemas.QUOTE_RECORDS), "symbol", "quoted_at")
-    reach = F.timestamp_micros(F.unix_micros(F.min("quoted_at")) - gap_minutes * MICROS_PER_MINUTE)
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        if not is_pending(table, batch_id):
-            return
-        quotes = job.first_seen(batch, batch_id)
-        spans, reopened = _spans(quotes, gap_minutes), []
-        if table.exists() and (earliest := quotes.agg(utc_date(reach)).first()[0]):
-            reopened = [day for day in table.periods() if day >= earliest]
-            spans = spans.unionByName(table.read(reopened))
-        table.replace_periods(_sessions(spans, gap_minutes), reopened, batch_id)
-
-    job.run(timed.select("symbol", *QUOTE_ORDER), revise)
-    return table.read()
+    quotes = timed.select("symbol", *QUOTE_ORDER)
+    return job.summarise(quotes, sessions, lambda new: merge(_spans(new, gap_minutes)))

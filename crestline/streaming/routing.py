@@ -7,7 +7,7 @@ from crestline.sources.feed import accepted_records, parse_messages, rejected_me
 from crestline.sources.landed import spread
 from crestline.sources.schemas import FEED_MESSAGES
 from crestline.storage.scratch import materialize
-from crestline.streaming.runner import CATCH_UP, Pace, StreamJob, is_pending
+from crestline.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _COUNTS = ("accepted_count", "rejected_count", "ignored_count")
 
@@ -36,16 +36,15 @@ def route_messages(
     Each of the three tables records the batches it has, so they agree after any restart.
     """
     job = StreamJob(spark, output, "message_routing", pace)
-    records, dead_letters, tally = map(job.table, ("records", "dead_letters", "tally"))
+    records, dead_letters = job.log("records"), job.log("dead_letters")
+    tally = job.summary("tally", merge=_merge_tallies)
+    routes = ((records, accepted_records), (dead_letters, rejected_messages), (tally, _tally))
 
     def route(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_messages(spread(batch)))
-        if is_pending(records, batch_id):
-            records.append(accepted_records(parsed), batch_id)
-        if is_pending(dead_letters, batch_id):
-            dead_letters.append(rejected_messages(parsed), batch_id)
-        if is_pending(tally, batch_id):
-            tally.upsert(_tally(parsed), ["sync_id"], _merge_tallies, batch_id)
+        for table, rows_of in routes:
+            if table.lacks(batch_id):
+                table.add(rows_of(parsed), batch_id)
 
     job.run(job.read(messages, FEED_MESSAGES), route)
     return tally.read()

@@ -1,21 +1,19 @@
 """What all streaming jobs share: reading files as a stream, and applying each batch once.
 
 No job has a watermark, because a quote counts however late it comes. State that is bounded, such as
-a symbol's latest quote, lives in Spark's state store. State that grows with the feed, such as the
-records already seen, lives in tables split by day, of which a batch reads only the days it touches.
+a symbol's latest quote, lives in Spark's state store. What grows with the feed is written batch by
+batch (see ``outputs``), and a batch reads back only the part of it that its own rows can touch.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crestline.functions.columns import ColumnLike
-from crestline.functions.dates import utc_date
-from crestline.sources.table import Table
 from crestline.storage.files import Folder
 from crestline.storage.scratch import materialize, scratch_scope
+from crestline.streaming.outputs import LOST_CHECKPOINT, BatchLog, Summary
+from crestline.streaming.seen_ids import absent_ids, bitmaps_of, merge_bitmaps
 
 
 @dataclass(frozen=True)
@@ -32,14 +30,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def is_pending(table: Table, batch_id: int) -> bool:
-    """Whether a table still lacks a batch. Spark repeats the batch that a stop interrupted."""
-    applied = table.marker()
-    if applied is not None and applied > batch_id:
-        raise RuntimeError("the tables are ahead of the checkpoint; start over with a new output")
-    return applied != batch_id
-
-
 class StreamJob:
     """A named stream whose checkpoint and tables lie together in ``<output>/<name>``."""
 
@@ -47,11 +37,14 @@ class StreamJob:
         self._spark = spark
         self._home = f"{str(output).rstrip('/')}/{name}"
         self._pace = pace
-        self._seen = self.table("seen_records", utc_date("quoted_at"))
 
-    def table(self, name: str, period: ColumnLike | None = None) -> Table:
-        """One of this job's tables."""
-        return Table(self._spark, f"{self._home}/{name}", period)
+    def log(self, name: str) -> BatchLog:
+        """One of this job's append-only outputs."""
+        return BatchLog(self._spark, f"{self._home}/{name}")
+
+    def summary(self, name: str, **options) -> Summary:
+        """One of this job's outputs that batches revise, with the options of ``Summary``."""
+        return Summary(self._spark, f"{self._home}/{name}", **options)
 
     def read(self, location: str, schema: str) -> DataFrame:
         """Parquet files as a stream, in the order they landed."""
@@ -64,26 +57,32 @@ class StreamJob:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
         return reader.parquet(location)
 
-    def first_seen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's quote records, once each, that no earlier batch had."""
-        if is_pending(self._seen, batch_id):
-            self._seen.append(self._unseen(batch.distinct()), batch_id)
-        return self._seen.read_last_write()
-
-    def _unseen(self, records: DataFrame) -> DataFrame:
-        if not self._seen.exists():
-            return records
-        records = materialize(records)
-        known = self._seen.read(self._seen.periods_of(records))
-        # Ids rise with arrival, so their range lets Parquet skip most of what these days hold.
-        lowest, highest = records.agg(F.min("record_id"), F.max("record_id")).first()
-        nearby = known.where(F.col("record_id").between(lowest, highest))
-        return records.join(nearby, "record_id", "left_anti")
+    def summarise(
+        self, records: DataFrame, summary: Summary, partial: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Add each batch's ``partial`` rows to a summary, counting every ``record_id`` once."""
+        seen = self.summary("seen_ids", merge=merge_bitmaps)
+
+        def revise(batch: DataFrame, batch_id: int) -> None:
+            # The summary goes first: repeating it after a stop needs the ids from before the batch.
+            if summary.lacks(batch_id):
+                fresh = batch.distinct()
+                if batch_id:
+                    fresh = absent_ids(materialize(fresh), seen.parts())
+                summary.add(partial(fresh), batch_id)
+            if seen.lacks(batch_id):
+                seen.add(bitmaps_of(batch), batch_id)
+
+        self.run(records, revise)
+        return summary.read()
 
     def run(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Pass each micro-batch and its id to ``apply`` until the stream stops."""
+        home = Folder(self._spark, self._home)
+        if set(home.names()) - {"checkpoint"} and not home.names("checkpoint/offsets"):
+            raise RuntimeError(LOST_CHECKPOINT)
 
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():

@@ -55,6 +55,8 @@ def many_partitions(set_conf: Callable[[str, str], None]) -> None:
 
 @pytest.fixture(scope="session")
 def sample_market() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -77,17 +79,25 @@ def with_stops(monkeypatch: pytest.MonkeyPatch) -> Callable:
 
     def run(job: Callable):
         stopped_at = set()
-        create_text = Folder.create_text
+        create_text, rename = Folder.create_text, Folder.rename
 
-        def stop_the_first_time(folder: Folder, name: str, text: str) -> None:
-            step = (folder.path, text.partition('"marker": ')[2].partition(",")[0])
+        def stop_the_first_time(*step: str) -> None:
             if step not in stopped_at:
                 stopped_at.add(step)
                 raise InterruptedError("stopped by the test")
+
+        def publish_table(folder: Folder, name: str, text: str) -> None:
+            stop_the_first_time(folder.path, text.partition('"marker": ')[2].partition(",")[0])
             create_text(folder, name, text)
 
+        def publish_batch(folder: Folder, name: str, new_name: str) -> None:
+            if new_name.startswith("batch="):
+                stop_the_first_time(folder.path, new_name)
+            rename(folder, name, new_name)
+
         with monkeypatch.context() as patch:
-            patch.setattr(Folder, "create_text", stop_the_first_time)
+            patch.setattr(Folder, "create_text", publish_table)
+            patch.setattr(Folder, "rename", publish_batch)
             while True:
                 try:
                     result = job()

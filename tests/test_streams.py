@@ -2,19 +2,23 @@
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from crestline.queries import equivalent_sql
 from crestline.queries.streams import stream_holding_exit_alerts
 from crestline.sources.schemas import BY_DATASET, QUOTE_RECORDS
-from crestline.sources.table import Table
-from crestline.streaming import alerts, cross_check, quotes, rollups, routing
+from crestline.streaming import alerts, cross_check, outputs, quotes, rollups, routing
+from crestline.streaming.outputs import BatchLog, Summary
 from crestline.streaming.runner import Pace
+from crestline.streaming.seen_ids import absent_ids, bitmaps_of
 from tests import by_hand
 from tests.compare import assert_same_rows, records, run_sql, tuples
-from tests.markets import read_rows, write_rows
+from tests.markets import instant, page, read_rows, write_market, write_rows
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 STREAMED = ("quote_records", "feed_messages", "quote_pages", "exchange_quotes")
@@ -58,14 +62,14 @@ def land_in_files(market: str, dataset: str, folder: Path, in_order: bool) -> st
 
 def check_archive(spark, output, market):
     unusable = run_sql("FROM quote_records WHERE symbol IS NULL OR quoted_at IS NULL", market)
-    quarantine = Table(spark, f"{output}/quote_archive/quarantine").read()
+    quarantine = Summary(spark, f"{output}/quote_archive/quarantine").read()
     assert tuples(quarantine, "record_id") == sorted({(row["record_id"],) for row in unusable})
 
 
 def check_routing(spark, output, market):
     tally = by_hand.stream_message_routing(market)
     for table, count in (("records", "accepted_count"), ("dead_letters", "rejected_count")):
-        stored = Table(spark, f"{output}/message_routing/{table}").read()
+        stored = BatchLog(spark, f"{output}/message_routing/{table}").read()
         counts = tuples(stored.groupBy("sync_id").count())
         assert counts == [(row["sync_id"], row[count]) for row in tally]
 
@@ -74,7 +78,10 @@ SIDE_TABLES = {"stream_quote_archive": check_archive, "stream_message_routing":
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_restarts_do_not_matter(spark, awkward_market, tmp_path, with_stops, name):
+def test_batches_and_restarts_do_not_matter(
+    spark, awkward_market, tmp_path, with_stops, monkeypatch, name
+):
+    monkeypatch.setattr(outputs, "COMPACT_EVERY", 1)
     job, *datasets = STREAMS[name]
     inputs = [
         land_in_files(awkward_market, dataset, tmp_path, name == "stream_near_high_alerts")
@@ -110,10 +117,61 @@ def test_a_batch_without_usable_quotes_changes_nothing(land):
     assert tuples(land("b.parquet", (2, None))) == before
 
 
-def test_tables_ahead_of_the_checkpoint_stop_the_stream(spark, tmp_path, land):
-    Table(spark, f"{tmp_path}/output/quote_sessions/sessions").replace(spark.range(1), marker=7)
-    with pytest.raises(Exception, match="ahead of the checkpoint"):
-        land("a.parquet", (1, "2024-06-03 10:00"))
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        (rollups.track_sessions, "quote_sessions/sessions"),
+        (quotes.keep_latest_quotes, "latest_quotes/quotes"),
+        (quotes.keep_live_list, "live_list/quotes"),
+    ],
+)
+def test_an_output_without_its_checkpoint_stops_the_stream(
+    spark, awkward_market, tmp_path, job, stored
+):
+    Summary(spark, f"{tmp_path}/{stored}").add(spark.range(1), 0)
+    with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
+        job(spark, f"{awkward_market}/quote_records.parquet", str(tmp_path))
+
+
+def test_a_small_batch_writes_few_rows_however_much_is_stored(spark, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "1")
+    opening, small_batches = instant("2024-06-03 04:00"), 3
+    held = [(f"S{number}", None, 1, 1, opening.date(), 1, "buy") for number in range(1000)]
+    write_market(tmp_path, {"list_entries": held})
+    for batch, ids in enumerate([range(1000), *([1000 + n] for n in range(small_batches))]):
+        # Later batches hold one quote each, which is late by up to three days.
+        seen = [(n, f"S{n % 1000}", opening + timedelta(minutes=4 * (n % 1000))) for n in ids]
+        landed = {
+            "quote_records": [(n, at, at, None, name, 100, 101 + n % 2 * 9) for n, name, at in seen],
+            "quote_pages": [(n, f"{name}.NS", at.date(), at, page()) for n, name, at in seen],
+            "exchange_quotes": [(n, name, at.date(), at, '{"lastPrice":1}') for n, name, at in seen],
+            "feed_messages": [(n, n, "a made-up line that is not JSON") for n in ids],
+        }
+        for dataset, rows in landed.items():
+            path = write_rows(tmp_path / dataset / f"{batch}.parquet", BY_DATASET[dataset], rows)
+            os.utime(path, (1_000 + batch, 1_000 + batch))
+
+    def rows_written(name: str) -> list[int]:
+        job, *datasets = STREAMS[name]
+        inputs = (f"{tmp_path}/{one}" + ".parquet" * (one not in STREAMED) for one in datasets)
+        job(spark, *inputs, f"{tmp_path}/{name}", pace=FILE_BY_FILE)
+        files = (tmp_path.glob(f"{name}/**/batch={n}/*.parquet") for n in range(small_batches + 1))
+        assert not list(tmp_path.glob(f"{name}/**/compacted"))
+        return [sum(pq.read_metadata(file).num_rows for file in batch) for batch in files]
+
+    with ThreadPoolExecutor(5) as pool:
+        for first, *later in pool.map(rows_written, STREAMS):
+            assert first > 250 and all(0 < count <= 25 for count in later)
+
+
+def test_bitmaps_hold_any_ids(spark):
+    ids = [-(2**63), -32769, -32768, -1, 0, 1, 8, 9, 32768, 32769, 2**63 - 2, 2**63 - 1]
+
+    def numbered(some):
+        return spark.createDataFrame([(one,) for one in some], "record_id long").coalesce(1)
+
+    bitmaps = bitmaps_of(numbered(ids[::4])).union(bitmaps_of(numbered(ids[2::4])))
+    assert tuples(absent_ids(numbered(ids), bitmaps)) == [(one,) for one in ids[1::2]]
 
 
 def test_a_late_quote_joins_two_sessions_across_midnight(land):
