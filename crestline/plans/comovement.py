@@ -13,20 +13,9 @@ from crestline.plans.correlated_pairs import hashed_pairs
 from crestline.plans.return_series import correlate, dense_returns, return_series
 from crestline.storage.scratch import materialize
 
-
-def _summarise_links(symbols: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Table:
-    """Reduce a tile's links to each linked symbol's count and the smallest symbol it reaches."""
-    names, number = np.unique(symbols, return_inverse=True)
-    a, b = number[a], number[b]
-    reached = smallest_reachable(len(names), a, b)
-    linked, counts = np.unique(np.concatenate([a, b]), return_counts=True)
-    return pa.table(
-        {
-            "symbol": pa.array(names[linked], pa.string()),
-            "reaches": pa.array(names[reached[linked]], pa.string()),
-            "links": counts,
-        }
-    )
+# A tile is correlated in stripes of so many rows. Its memory then grows with its side and not with
+# its area, so tiles can be large, and a series is copied to few of them.
+_STRIPE_ROWS = 256
 
 
 def _all_links(
@@ -35,12 +24,21 @@ def _all_links(
     """Per tile and linked ``symbol``: its number of ``links`` and a symbol that it ``reaches``."""
 
     def link_tile(left: pa.Table, right: pa.Table, same_block: bool) -> pa.Table:
-        matrices = (dense_returns(side["ages"], side["returns"]) for side in (left, right))
-        days, correlation = correlate(*matrices, np.inner)
-        is_link = (days >= min_common_days) & (correlation >= min_correlation)
-        a, b = np.nonzero(np.triu(is_link, 1) if same_block else is_link)
         symbols = np.concatenate([left["symbol"].to_numpy(), right["symbol"].to_numpy()])
-        return _summarise_links(symbols, a, b + len(left))
+        names, number = np.unique(symbols, return_inverse=True)
+        reached, links = np.arange(len(names)), np.zeros(len(names), np.int64)
+        rows, columns = (dense_returns(side["ages"], side["returns"]) for side in (left, right))
+        for top in range(0, len(rows), _STRIPE_ROWS):
+            skipped = top if same_block else 0
+            stripe = rows[top : top + _STRIPE_ROWS]
+            days, correlation = correlate(stripe, columns[skipped:], np.inner)
+            is_link = (days >= min_common_days) & (correlation >= min_correlation)
+            a, b = np.nonzero(np.triu(is_link, 1) if same_block else is_link)
+            a, b = number[top + a], number[len(rows) + skipped + b]
+            reached = smallest_reachable(len(names), reached[a], reached[b])[reached]
+            links += np.bincount(np.concatenate([a, b]), minlength=len(names))
+        found = pa.table({"symbol": names, "reaches": names[reached], "links": links})
+        return found.filter(links > 0)
 
     schema = "symbol string, reaches string, links bigint"
     return compare_in_tiles(series, ["industry"], link_tile, schema, block_size)
@@ -62,7 +60,7 @@ def comoving_groups(
     min_correlation: float = 0.8,
     min_common_days: int = 120,
     exact: bool = True,
-    block_size: int = 1024,
+    block_size: int = 8192,
 ) -> DataFrame:
     """Group the newest snapshot's members through chains of correlated returns in one industry.
 

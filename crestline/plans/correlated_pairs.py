@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crestline.operators.skew import salted_join
 from crestline.operators.tiles import compare_in_tiles, matrix_of
 from crestline.plans.return_series import (
     DAYS_ON_AXIS,
@@ -95,11 +96,15 @@ def _verified(
                 .filter((days >= min_common_days) & (correlation >= min_correlation))
             )
 
+    joined = pairs = materialize(pairs)
     for side in "ab":
         renamed = (F.col(name).alias(f"{name}_{side}") for name in ("symbol", "ages", "returns"))
-        pairs = pairs.join(series.select(*renamed), f"symbol_{side}")
+        key = [f"symbol_{side}"]
+        # A stock that resembles very many others would bring all their returns to one task.
+        counts = pairs.groupBy(key).count()
+        joined = salted_join(joined, series.select(*renamed), key, counts=counts)
     schema = "symbol_a string, symbol_b string, common_days bigint, correlation double"
-    return pairs.mapInArrow(verify, schema)
+    return joined.mapInArrow(verify, schema)
 
 
 def hashed_pairs(
