@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions.dates import utc_date, utc_midnight
+from crestline.functions.labels import PAGE_ADDRESS
 from crestline.jobs.warehouse import Warehouse
 from crestline.operators.calendar import dated_on, distinct_dates
 from crestline.plans import feed, screen
@@ -25,13 +26,18 @@ from crestline.sources.members import parse_members, read_member_lines
 from crestline.sources.pages import extract_quotes, read_pages
 from crestline.sources.table import Table
 from crestline.storage.files import Folder
-from crestline.storage.scratch import materialize
+from crestline.storage.scratch import materialize, scratch_scope
 
 SCHEMA_FILE = "feed_schema.json"
 
 
 def export_feed(
-    spark: SparkSession, members: str, pages: str, output: str, run_date: date | None = None
+    spark: SparkSession,
+    members: str,
+    pages: str,
+    output: str,
+    run_date: date | None = None,
+    page_address: str = PAGE_ADDRESS,
 ) -> DataFrame:
     """Write a JSON line per priced member, the record schema, and the members whose page failed."""
     missing = [name for name, given in (("members", members), ("pages", pages)) if not given]
@@ -48,25 +54,57 @@ def export_feed(
         folder.create_text(SCHEMA_FILE, schema_message() + "\n")
     records = feed.export_records(parsed, quotes)
     warehouse["feed_lines"].replace_periods(records.select("run_date", "json_line"), runs)
-    warehouse["unpriced_members"].replace_periods(unpriced_members(parsed, quotes), runs)
+    failures = unpriced_members(parsed, quotes, page_address)
+    warehouse["unpriced_members"].replace_periods(failures, runs)
     return records
 
 
+@scratch_scope()
+def run_extractor(
+    spark: SparkSession,
+    members: str,
+    pages: str,
+    page_address: str,
+    output: str,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Export one run, or all, close each with a STATE line, and report every run so far.
+
+    A run's export is its lines of ``feed_schemas``, ``feed_lines`` and ``feed_states``, which are
+    written in that order. ``page_address`` is where failed members' pages can be fetched again.
+    """
+    if not page_address:
+        raise ValueError("the provider's page address is required")
+    warehouse = Warehouse(spark, output)
+    lines = dated_on(read_member_lines(spark, members, run_date), "run_date", run_date)
+    runs = materialize(lines.select("run_date").distinct())
+    warehouse["feed_schemas"].replace_periods(runs.withColumn("json_line", F.lit(schema_message())))
+
+    records = export_feed(spark, members, pages, output, run_date, page_address)
+    failures = warehouse["unpriced_members"].read(distinct_dates(runs, "run_date"))
+    warehouse["feed_runs"].upsert(feed.run_totals(runs, records, failures), ["run_date"])
+    states = feed.run_states(warehouse["feed_runs"].read())
+    warehouse["feed_states"].replace(states)
+    return states
+
+
 def _validated_records(warehouse: Warehouse, messages: str) -> DataFrame:
     """Parse the feed once, quarantine its invalid lines and return its typed records."""
     parsed = materialize(parse_messages(read_feed_lines(warehouse.spark, messages)))
-    warehouse["rejected_messages"].insert_new(rejected_messages(parsed))
+    warehouse["rejected_messages"].upsert(rejected_messages(parsed), ["sync_file", "message_id"])
     return accepted_records(parsed)
 
 
+@scratch_scope()
 def load_feed(spark: SparkSession, messages: str, output: str) -> DataFrame:
     """Upsert valid feed records into the current quote table. A newer stored quote is kept."""
     warehouse = Warehouse(spark, output)
     quotes = feed.current_quotes(_validated_records(warehouse, messages))
     warehouse["current_quotes"].upsert(quotes, ["symbol"], combine=feed.newest_per_symbol)
-    return warehouse["current_quotes"].read()
+    return warehouse["current_quotes"].read().drop("sync_file")
 
 
+@scratch_scope()
 def build_lists_from_feed(
     spark: SparkSession, messages: str, output: str, rules: ScreenRules = NEAR_HIGH
 ) -> DataFrame:
@@ -107,6 +145,7 @@ def _not_yet_synced(records: DataFrame, log: Table) -> tuple[DataFrame, Column]:
     return records.where(_received_from(start)), F.timestamp_micros(F.lit(bookmark).cast("long"))
 
 
+@scratch_scope()
 def sync_records(
     spark: SparkSession, records: str, output: str, through: date | None = None
 ) -> DataFrame:

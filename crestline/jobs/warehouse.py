@@ -26,7 +26,15 @@ PERIOD_OF_TABLE = {
     "daily_scores": "trunc(trade_date, 'month')",
     "naive_portfolios": "trunc(rebalance_date, 'month')",
     "vol_adjusted_portfolios": "trunc(rebalance_date, 'month')",
+    "naive_split_adjusted_portfolios": "trunc(rebalance_date, 'month')",
+    "vol_adjusted_split_adjusted_portfolios": "trunc(rebalance_date, 'month')",
+    "orders": None,
+    "clean_history": "trunc(trade_date, 'month')",
+    "rejected_closes": None,
+    "feed_schemas": "run_date",
     "feed_lines": "run_date",
+    "feed_states": "run_date",
+    "feed_runs": None,
     "rejected_messages": None,
     "current_quotes": None,
     "feed_snapshots": "updatedat",
@@ -43,7 +51,11 @@ PERIOD_OF_TABLE = {
     "liveliness_by_symbol": None,
 }
 # The tables that are plain text files for other programs, and the column that holds their lines.
-TEXT_COLUMN_OF_TABLE = {"feed_lines": "json_line"}
+TEXT_COLUMN_OF_TABLE = {
+    "feed_schemas": "json_line",
+    "feed_lines": "json_line",
+    "feed_states": "state_line",
+}
 
 
 class Warehouse:

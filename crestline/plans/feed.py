@@ -7,11 +7,11 @@ from crestline.functions.dates import iso_utc, utc_date, week_ending
 from crestline.functions.labels import provider_symbol
 from crestline.operators.calendar import join_calendar
 from crestline.operators.merge import latest
-from crestline.sources.feed import record_message
+from crestline.sources.feed import record_message, state_message
 from crestline.sources.pages import latest_good_pages
 from crestline.sources.records import complete_quotes, having, in_cents
 
-_MESSAGE_ORDER = ("quoted_at", "message_id")
+_MESSAGE_ORDER = ("quoted_at", "sync_file", "message_id")
 
 
 def export_records(members: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -34,6 +34,26 @@ def export_records(members: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def run_totals(runs: DataFrame, records: DataFrame, failures: DataFrame) -> DataFrame:
+    """Per ``run_date``: its members, records and failures, and its ``newest`` record's time."""
+    outcomes = runs.unionByName(records.select("run_date", "record_time"), True).unionByName(
+        failures.select("run_date", "reason"), True
+    )
+    return outcomes.groupBy("run_date").agg(
+        (F.count("record_time") + F.count("reason")).alias("member_count"),
+        F.count("record_time").alias("record_count"),
+        F.count("reason").alias("failed_count"),
+        F.max("record_time").alias("newest"),
+    )
+
+
+def run_states(totals: DataFrame) -> DataFrame:
+    """Each run's ``bookmark`` and STATE line. A run without records keeps the one before."""
+    bookmark = F.last("newest", ignorenulls=True).over(Window.orderBy("run_date"))
+    marked = totals.withColumn("bookmark", bookmark).drop("newest")
+    return marked.withColumn("state_line", state_message(F.col("bookmark")))
+
+
 def newest_per_symbol(quotes: DataFrame) -> DataFrame:
     """Each symbol's record with the latest time; of equal times the last message."""
     return latest(quotes, ["symbol"], _MESSAGE_ORDER)
@@ -50,6 +70,7 @@ def current_quotes(records: DataFrame) -> DataFrame:
         "quoted_at",
         utc_date("quoted_at").alias("updatedat"),
         "message_id",
+        "sync_file",
     )
 
 

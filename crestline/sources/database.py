@@ -1,26 +1,20 @@
-"""The snapshot table in a relational database, over JDBC."""
+"""Tables in a relational database, over JDBC."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crestline.session import is_local
-from crestline.sources.schemas import MAX_LENGTHS
 
 URL_SETTING = "spark.crestline.database.url"
 
-_COLUMNS = ("company", "industry", "symbol", "ltp", "yearlyhigh", "updatedat")
-_OPTIONAL_TEXT = ("company", "industry")
-# Widths are doubled for databases that count UTF-16 units, of which a character takes up to two.
-_WIDTHS = {name: f"VARCHAR({2 * most})" for name, most in MAX_LENGTHS.items()}
-_TYPES = (
-    f"company {_WIDTHS['company']}, industry {_WIDTHS['industry']}, "
-    f"symbol {_WIDTHS['symbol']} NOT NULL, ltp DECIMAL(19,2), yearlyhigh DECIMAL(19,2), "
-    "updatedat DATE NOT NULL, symbol_length INTEGER NOT NULL"
-)
+# The most characters in a text column without a stated limit.
+_LONGEST = {"symbol": 500}
+_LONGEST_OTHER = 16_000
 # Standard SQL ignores trailing spaces when it compares text. The length keeps such symbols apart.
 _KEY = "updatedat, symbol, symbol_length"
 
@@ -41,11 +35,11 @@ def _text_and_flag(name: str) -> dict[str, Column]:
     return {name: F.coalesce(name, F.lit("")), f"has_{name}": F.isnotnull(name).cast("int")}
 
 
-class SnapshotDatabase:
-    """A database table of snapshots, keyed by symbol and date."""
+class DatabaseTable:
+    """A database table with a declared schema, keyed by ``symbol`` and ``updatedat``."""
 
     def __init__(
-        self, spark: SparkSession, url: str, table: str = "company_snapshots", connections: int = 8
+        self, spark: SparkSession, url: str, table: str, schema: str, connections: int = 8
     ) -> None:
         if not table.isidentifier():
             raise ValueError(f"not a plain table name: {table!r}")
@@ -53,6 +47,7 @@ class SnapshotDatabase:
         self._url = url
         self._table = table
         self._connections = connections
+        self._types = {one.name: one.dataType.simpleString() for one in StructType.fromDDL(schema)}
 
     @contextmanager
     def _connection(self) -> Iterator:
@@ -76,25 +71,37 @@ class SnapshotDatabase:
             fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
             return catalog.getTables(None, connection.getSchema(), fold(self._table), None).next()
 
-    def replace(self, snapshots: DataFrame) -> None:
+    def _definitions(self, max_lengths: Mapping[str, int]) -> str:
+        def definition(name: str, kind: str) -> str:
+            # Doubled for databases that count UTF-16 units, of which a character takes up to two.
+            width = 2 * (_LONGEST | dict(max_lengths)).get(name, _LONGEST_OTHER)
+            required = " NOT NULL" if name in ("symbol", "updatedat") else ""
+            return f"{name} {f'VARCHAR({width})' if kind == 'string' else kind}{required}"
+
+        columns = (definition(name, kind) for name, kind in self._types.items())
+        return ", ".join([*columns, "symbol_length INTEGER NOT NULL"])
+
+    def replace(self, rows: DataFrame, max_lengths: Mapping[str, int] | None = None) -> None:
         """Replace the table's contents, creating it if needed. Readers see old rows or new.
 
         Executors fill a staging table in parallel and one transaction swaps the contents. A retried
         task may stage its rows twice, which the swap undoes.
         """
         table, staging = self._table, f"{self._table}_{uuid4().hex[:12]}"
+        definitions = self._definitions(max_lengths or {})
         if not self._exists():
-            self._transact(f"CREATE TABLE {table} ({_TYPES}, PRIMARY KEY ({_KEY}))")
-        flags = ", ".join(f"has_{name} INTEGER" for name in _OPTIONAL_TEXT)
+            self._transact(f"CREATE TABLE {table} ({definitions}, PRIMARY KEY ({_KEY}))")
+        texts = {name for name, kind in self._types.items() if kind == "string"} - {"symbol"}
+        flags = "".join(f", has_{name} INTEGER" for name in texts)
         values = ", ".join(
-            f"CASE WHEN has_{name} = 1 THEN {name} END" if name in _OPTIONAL_TEXT else name
-            for name in (*_COLUMNS, "symbol_length")
+            f"CASE WHEN has_{name} = 1 THEN {name} END" if name in texts else name
+            for name in (*self._types, "symbol_length")
         )
-        staged = snapshots.select(*_COLUMNS, F.length("symbol").alias("symbol_length"))
-        for name in _OPTIONAL_TEXT:
+        staged = rows.select(*self._types, F.length("symbol").alias("symbol_length"))
+        for name in texts:
             staged = staged.withColumns(_text_and_flag(name))
 
-        self._transact(f"CREATE TABLE {staging} ({_TYPES}, {flags})")
+        self._transact(f"CREATE TABLE {staging} ({definitions}{flags})")
         try:
             writer = staged.write.options(numPartitions=self._connections, batchsize=10_000)
             writer.jdbc(self._url, staging, mode="append")
@@ -116,4 +123,4 @@ class SnapshotDatabase:
                 numPartitions=self._connections,
             )
         rows = reader.jdbc(self._url, self._table)
-        return rows.select(*(F.col(name).alias(name, metadata={}) for name in _COLUMNS))
+        return rows.select(*(F.col(name).alias(name, metadata={}) for name in self._types))

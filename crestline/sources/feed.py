@@ -48,16 +48,28 @@ def record_message(timestamp: Column) -> Column:
     return F.to_json(message, {"ignoreNullFields": "false"})
 
 
+def state_message(bookmark: Column) -> Column:
+    """The STATE line that closes a sync, with the time of the newest record sent."""
+    value = F.struct(bookmark.alias(STREAM_NAME)).alias("value")
+    return F.to_json(F.struct(F.lit("STATE").alias("type"), value), {"ignoreNullFields": "false"})
+
+
 def read_feed_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read feed lines as ``message_id, sync_id, json_line``.
+    """Read feed lines as ``sync_file, message_id, sync_id, json_line``.
 
     A location ending in ``.jsonl`` or ``.txt`` (a file, folder or glob) holds raw lines, one file
-    per sync, which are numbered from 1 in each read. Any other is an archive of numbered lines.
+    per sync. Their order is that of the file's path and the line's number, whatever else is read
+    with them. Any other location is an archive of numbered lines, with an empty ``sync_file``.
     """
     if not location.lower().endswith((".jsonl", ".txt")):
-        return read_landed(spark, location, schemas.FEED_MESSAGES)
-    lines = read_lines(spark, location).select("line_id", "file_id", "line_text")
-    return lines.toDF("message_id", "sync_id", "json_line")
+        archived = read_landed(spark, location, schemas.FEED_MESSAGES)
+        return archived.select(F.lit("").alias("sync_file"), "*")
+    return read_lines(spark, location).select(
+        F.col("path").alias("sync_file"),
+        F.col("line_no").cast("long").alias("message_id"),
+        F.xxhash64("path").alias("sync_id"),
+        F.col("line_text").alias("json_line"),
+    )
 
 
 def _is_quote() -> Column:
@@ -136,4 +148,4 @@ def accepted_records(messages: DataFrame) -> DataFrame:
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The invalid lines among parsed messages, with their raw text and violations."""
     invalid = messages.where(F.array_size("violations") > 0)
-    return invalid.select("message_id", "sync_id", "json_line", "violations")
+    return invalid.drop("quoted_at", *RECORD_FIELDS, "is_accepted")

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from crestline.operators.ordered import with_position
 from crestline.sources import schemas
-from crestline.sources.database import SnapshotDatabase
+from crestline.sources.database import DatabaseTable
 from crestline.sources.table import Table
 
 
@@ -28,7 +28,9 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def _scan(spark: SparkSession, location: str, schema: str) -> DataFrame:
     if location.startswith("jdbc:"):
-        return SnapshotDatabase(spark, location).read().to(StructType.fromDDL(schema))
+        url, _, table = location.partition("#")
+        table = table or next(name for name, known in schemas.BY_DATASET.items() if known == schema)
+        return DatabaseTable(spark, url, table, schema).read().to(StructType.fromDDL(schema))
     if location.startswith("table:"):
         return spark.table(location.removeprefix("table:")).to(StructType.fromDDL(schema))
     kept = Table(spark, location)
@@ -39,7 +41,7 @@ def read_landed(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read an input with a declared schema.
 
     The location is Parquet, a table that another job keeps, ``table:<name>`` in Spark's catalog,
-    or the JDBC URL of a database to which snapshots were published.
+    or a JDBC URL. That may end in ``#<table>``; the default is the table named after the dataset.
     """
     scan = _scan(spark, str(location), schema)
     return spread(scan) if schema in schemas.COSTLY_TO_PARSE else scan
@@ -51,7 +53,7 @@ def load(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read text files as ``line_id, file_id, line_no, line_text``.
+    """Read text files as ``path, line_id, file_id, line_no, line_text``.
 
     ``line_id`` counts through all files in path order and ``line_no`` restarts at 1 in each.
     Large files are still read in parallel blocks.
@@ -66,5 +68,5 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     files = lines.groupBy("path").agg(F.min("line_id").alias("file_id"))
     line_no = (F.col("line_id") - F.col("file_id") + 1).cast("int")
     return lines.join(files, "path").select(
-        "line_id", "file_id", line_no.alias("line_no"), "line_text"
+        "path", "line_id", "file_id", line_no.alias("line_no"), "line_text"
     )

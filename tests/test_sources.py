@@ -12,12 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crestline.sources import schemas
-from crestline.sources.database import URL_SETTING, SnapshotDatabase, database_url
+from crestline.sources.database import URL_SETTING, DatabaseTable, database_url
 from crestline.sources.landed import read_landed, read_lines
 from crestline.sources.members import MEMBER_FIELDS, parse_members
 from crestline.sources.table import Table
 from crestline.storage.files import Folder
-from crestline.storage.scratch import materialize, scratch_scope, shared_folder
+from crestline.storage.scratch import materialize, outcome_of, scratch_scope, shared_folder
 from tests.compare import tuples
 from tests.markets import frame
 
@@ -94,10 +94,10 @@ def test_upsert_replaces_or_combines(table, rows):
     assert table.marker() == 0
 
 
-def test_insert_new_skips_stored_and_repeated_rows(table, rows):
-    table.insert_new(rows((TUESDAY, None, 3), (TUESDAY, "b", 4), (TUESDAY, "b", 4)))
-    assert tuples(table.read_last_write()) == [(TUESDAY, "b", 4)]
-    assert table.read().count() == 4
+def test_the_pointer_does_not_grow_with_the_number_of_writes(tmp_path, table, rows):
+    for amount in range(3):
+        table.upsert(rows((TUESDAY, f"key{amount}", amount)), ["day", "key"])
+    assert len({path.stat().st_size for path in tmp_path.glob("table/versions/*.json")}) == 1
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table):
@@ -118,7 +118,7 @@ def test_an_empty_table_keeps_its_schema_and_reports_old_files(table):
 def test_another_handle_sees_later_writes(spark, tmp_path, table, rows):
     reader = Table(spark, str(tmp_path / "table"))
     assert reader.read().count() == 3
-    table.append(rows((MONDAY, "b", 4)))
+    table.upsert(rows((MONDAY, "b", 4)), ["day", "key"])
     table.replace_periods(rows((TUESDAY, "c", 5)))
     assert tuples(reader.read(), "amount") == [(1,), (4,), (5,)]
     assert [int(Path(path).stem) for path in reader.obsolete_paths()] == [1, 2]
@@ -158,14 +158,14 @@ def test_the_database_location_is_a_setting(spark, set_conf):
 def test_snapshots_are_read_from_a_database_or_the_catalog(spark):
     url = database_url(spark).replace("crestline", "source_test")
     snapshots = frame(spark, schemas.COMPANY_SNAPSHOTS, [("Co", None, "A", 1, 2, MONDAY)])
-    SnapshotDatabase(spark, url).replace(snapshots)
+    DatabaseTable(spark, url, "company_snapshots", schemas.COMPANY_SNAPSHOTS).replace(snapshots)
     snapshots.select(F.lit(1), *reversed(snapshots.columns)).createOrReplaceTempView("archive")
     for location in (url, "table:archive"):
         assert tuples(read_landed(spark, location, schemas.COMPANY_SNAPSHOTS)) == tuples(snapshots)
 
 
 def test_the_database_table_is_replaced_whole_or_not_at_all(spark):
-    database = SnapshotDatabase(spark, database_url(spark), "replace_test")
+    database = DatabaseTable(spark, database_url(spark), "replace_test", schemas.COMPANY_SNAPSHOTS)
 
     def snapshots(*prices):
         rows = [(None, "", symbol, price, None, MONDAY) for symbol, price in prices]
@@ -178,3 +178,18 @@ def test_the_database_table_is_replaced_whole_or_not_at_all(spark):
     with pytest.raises(Exception, match="duplicate key"):
         database.replace(snapshots(("B", 1), ("B", 2)))
     assert tuples(database.read()) == tuples(wanted)
+
+
+def test_a_database_location_reads_the_table_that_was_asked_for(spark):
+    url = database_url(spark).replace("crestline", "named_test")
+    for table, location in (("signal_log", url), ("desk_two", f"{url}#desk_two")):
+        signals = frame(spark, schemas.SIGNAL_LOG, [(table, None, " $1 ", "buy ", MONDAY)])
+        DatabaseTable(spark, url, table, schemas.SIGNAL_LOG).replace(signals)
+        assert tuples(read_landed(spark, location, schemas.SIGNAL_LOG)) == tuples(signals)
+
+
+def test_only_the_outcome_of_many_steps_is_kept(spark, tmp_path, set_conf):
+    set_conf("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    set_conf("spark.checkpoint.dir", str(tmp_path))
+    outcome = outcome_of(spark, lambda: materialize(materialize(spark.range(3)).distinct()))
+    assert outcome.count() == 3 and len(list(tmp_path.iterdir())) == 1
