@@ -38,6 +38,7 @@ JOBS = (
     weekly.replay_weekly_list,
     weekly.track_list_entries,
     weekly.track_list_flips,
+    weekly.value_open_positions,
     weekly.run_data_tests,
     ten_stock.run_ten_stock_weekend,
     ten_stock.update_signals,
@@ -45,10 +46,13 @@ JOBS = (
     momentum.list_by_rise_from_low,
     momentum.list_by_rise_per_volatility,
     momentum.rebalance_monthly,
+    momentum.place_orders,
+    momentum.clean_prices,
     momentum.merge_bar_updates,
     momentum.build_scores,
     momentum.refresh_scores,
     feed.export_feed,
+    feed.run_extractor,
     feed.load_feed,
     feed.build_lists_from_feed,
     feed.sync_records,

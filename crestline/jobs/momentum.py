@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from crestline.jobs.warehouse import Warehouse
 from crestline.operators.calendar import dated_on
-from crestline.plans import momentum, monthly
+from crestline.plans import momentum, monthly, price_cleaning
 from crestline.plans.bars import (
     BAR_KEY,
     as_stored_bars,
     as_stored_updates,
+    closes,
     settle_updates,
-    updated_closes,
 )
+from crestline.plans.orders import Account, rebalance_orders
 from crestline.rules import NAIVE, MomentumRules
 from crestline.sources import schemas
 from crestline.sources.exchange import parse_payloads
 from crestline.sources.landed import read_landed
 from crestline.sources.members import parse_members, read_member_lines
-from crestline.storage.scratch import materialize
+from crestline.storage.scratch import materialize, scratch_scope
 
 
 def _members_and_payloads(
@@ -60,6 +61,7 @@ def list_by_rise_per_volatility(
     return momentum.top_by_rise_per_volatility(*inputs, history, size)
 
 
+@scratch_scope()
 def rebalance_monthly(
     spark: SparkSession,
     bars: str,
@@ -68,8 +70,9 @@ def rebalance_monthly(
     rules: MomentumRules = NAIVE,
 ) -> DataFrame:
     """Write the portfolio of the month that holds a date, or of all months, to its table."""
-    name = "vol_adjusted_portfolios" if rules.vol_adjusted else "naive_portfolios"
-    table = Warehouse(spark, output)[name]
+    strategy = "vol_adjusted" if rules.vol_adjusted else "naive"
+    variant = "_split_adjusted" if rules.split_adjusted else ""
+    table = Warehouse(spark, output)[f"{strategy}{variant}_portfolios"]
     history = read_landed(spark, bars, schemas.DAILY_BARS)
     if month is None:
         table.replace(monthly.rebalance(history, rules))
@@ -81,6 +84,38 @@ def rebalance_monthly(
     return table.read()
 
 
+@scratch_scope()
+def place_orders(
+    spark: SparkSession,
+    bars: str,
+    output: str,
+    account: Account = Account(),
+    rules: MomentumRules = NAIVE,
+) -> DataFrame:
+    """Write the orders that keep an account in the monthly portfolio, in place of earlier ones."""
+    table = Warehouse(spark, output)["orders"]
+    table.replace(rebalance_orders(read_landed(spark, bars, schemas.DAILY_BARS), account, rules))
+    return table.read()
+
+
+@scratch_scope()
+def clean_prices(
+    spark: SparkSession, bars: str, updates: str, records: str, output: str
+) -> DataFrame:
+    """Publish corrected, despiked, gapless and split-adjusted closes; quarantine the bad ones."""
+    warehouse = Warehouse(spark, output)
+    loaded = read_landed(spark, bars, schemas.DAILY_BARS)
+    corrections = read_landed(spark, updates, schemas.BAR_UPDATES)
+    quotes = read_landed(spark, records, schemas.QUOTE_RECORDS)
+    history = materialize(price_cleaning.merged_history(loaded, corrections))
+    observed = materialize(price_cleaning.observations(history, quotes))
+    warehouse["rejected_closes"].replace(price_cleaning.rejected_closes(observed))
+    table = warehouse["clean_history"]
+    table.replace(price_cleaning.clean_closes(observed, price_cleaning.trading_days(history)))
+    return table.read()
+
+
+@scratch_scope()
 def merge_bar_updates(
     spark: SparkSession, updates: str, output: str, initial_bars: str | None = None
 ) -> DataFrame:
@@ -106,10 +141,11 @@ def build_scores(
     return table.read()
 
 
+@scratch_scope()
 def refresh_scores(
     spark: SparkSession, bars: str, updates: str, output: str, lookback: int = NAIVE.lookback
 ) -> DataFrame:
-    """Bring the stored scores up to date with ``updates`` on top of the history ``bars``.
+    """Merge ``updates`` into the stored history, which starts as ``bars``, and update the scores.
 
     Only updated symbols are scored again, and months before the earliest update are not rewritten.
     """
@@ -119,7 +155,7 @@ def refresh_scores(
     earliest = changes.agg(F.trunc(F.min("changed_from"), "month")).first()[0]
     if earliest is not None:
         months = [month for month in table.periods() if month >= earliest]
-        history = updated_closes(read_landed(spark, bars, schemas.DAILY_BARS), landed)
+        history = closes(merge_bar_updates(spark, updates, output, bars))
         valid = momentum.unaffected_scores(table.read(months), changes)
         table.replace_periods(momentum.rescored(history, changes, lookback), months, keeping=valid)
     return table.read()

@@ -19,6 +19,7 @@ from crestline.sources import schemas
 from crestline.sources.landed import read_landed
 from crestline.sources.members import read_member_lines
 from crestline.sources.pages import read_pages
+from crestline.storage.scratch import scratch_scope
 
 
 def _store_signals(
@@ -50,6 +51,7 @@ def _store_signals(
     return table.read()
 
 
+@scratch_scope()
 def update_signals(
     spark: SparkSession,
     snapshots: str,
@@ -69,6 +71,7 @@ def update_signals(
     return signals.where(F.col("updatedat").isin(dates))
 
 
+@scratch_scope()
 def replay_signals(
     spark: SparkSession,
     snapshots: str,
@@ -83,6 +86,7 @@ def replay_signals(
     return _store_signals(warehouse, archive, distinct_dates(pending, "updatedat"), None, rules)
 
 
+@scratch_scope()
 def run_ten_stock_weekend(
     spark: SparkSession,
     members: str,

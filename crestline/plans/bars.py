@@ -98,17 +98,19 @@ def trailing_volatility(bars: DataFrame) -> DataFrame:
     )
 
 
+def later_splits() -> Column:
+    """The product of the split ratios on a symbol's later rows."""
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    splits = F.product(F.when(F.col("split_ratio") > 0, F.col("split_ratio"))).over(later)
+    return F.coalesce(splits, F.lit(1.0))
+
+
 def _with_split_factor(bars: DataFrame, *prices: str) -> DataFrame:
     """Distinct bars, priced or not, with the product of their symbol's later splits."""
-    later = (
-        Window.partitionBy("symbol")
-        .orderBy(F.desc("trade_date"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    splits = F.product(F.when(F.col("split_ratio") > 0, F.col("split_ratio"))).over(later)
     doubles = (F.col(name).cast("double") for name in prices)
     histories = distinct_histories(bars.select(*BAR_KEY, "split_ratio", *doubles))
-    return histories.withColumn("split_factor", F.coalesce(splits, F.lit(1.0)))
+    return histories.withColumn("split_factor", later_splits())
 
 
 def adjust_for_splits(bars: DataFrame) -> DataFrame:

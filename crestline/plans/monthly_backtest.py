@@ -26,7 +26,7 @@ from crestline.storage.scratch import materialize
 MONTHS_PER_YEAR = 12
 
 
-def _realised_scores(bars: DataFrame, rules: MomentumRules, *extra: str) -> DataFrame:
+def realised_scores(bars: DataFrame, rules: MomentumRules, *extra: str) -> DataFrame:
     """The monthly scores whose following month is known, stored to be read more than once."""
     scores = monthly_scores(bars, rules).where(F.isnotnull("forward_return"))
     return materialize(scores.select(*MONTH_KEY, "momentum", "forward_return", *extra))
@@ -34,7 +34,7 @@ def _realised_scores(bars: DataFrame, rules: MomentumRules, *extra: str) -> Data
 
 def monthly_performance(bars: DataFrame, rules: MomentumRules = NAIVE) -> DataFrame:
     """Return, turnover and growth of both portfolios and of the ``universe`` of scored stocks."""
-    scores = _realised_scores(bars, rules, "period", "score")
+    scores = realised_scores(bars, rules, "period", "score")
     holdings = both_portfolios(scores, rules.size).unionByName(
         scores.withColumn("strategy", F.lit("universe")), allowMissingColumns=True
     )
@@ -72,7 +72,7 @@ def scorecard(performance: DataFrame) -> DataFrame:
 
 def decile_returns(bars: DataFrame, rules: MomentumRules = NAIVE) -> DataFrame:
     """The next month's return of each tenth of the stocks; decile 1 has the most momentum."""
-    scores = _realised_scores(bars, rules)
+    scores = realised_scores(bars, rules)
     placed = with_position(scores, ["rebalance_date"], best_first("momentum"), "position")
     sizes = scores.groupBy("rebalance_date").count()
     decile = F.call_function("div", (F.col("position") - 1) * 10, F.col("count")) + 1
@@ -90,7 +90,7 @@ def decile_returns(bars: DataFrame, rules: MomentumRules = NAIVE) -> DataFrame:
 
 def rank_correlation(bars: DataFrame, rules: MomentumRules = NAIVE) -> DataFrame:
     """Each month's Spearman correlation between momentum and the following return."""
-    scores = _realised_scores(bars, rules)
+    scores = realised_scores(bars, rules)
     is_past = F.col("measure") == "momentum"
     value = F.when(is_past, F.col("momentum")).otherwise(F.col("forward_return"))
     stacked = scores.withColumn("measure", each_of(["momentum", "forward_return"]))

@@ -22,7 +22,7 @@ _COMPACT_MONEY = "decimal(18,2)"
 _COMPACT_LIMIT = 10**16 - 1
 
 
-def _compact_bars(bars: DataFrame, *prices: str) -> DataFrame:
+def compact_bars(bars: DataFrame, *prices: str) -> DataFrame:
     """Clean bars whose prices are compact if all fit; Parquet's statistics answer that cheaply."""
     fit = (F.col(name).between(exact(-_COMPACT_LIMIT), exact(_COMPACT_LIMIT)) for name in prices)
     if bars.where(~reduce(Column.__and__, fit)).count():
@@ -37,7 +37,7 @@ def _is_true(condition: Column) -> Column:
 def daily_ranges(bars: DataFrame) -> DataFrame:
     """Each bar's 52-week high and low, and whether the bar itself set them."""
     ranged = trailing_before(
-        _compact_bars(bars, "close_price", "high_price", "low_price"),
+        compact_bars(bars, "close_price", "high_price", "low_price"),
         "trade_date",
         DAYS_IN_52_WEEKS,
         earlier_high=highest("high_price"),
@@ -56,7 +56,7 @@ def daily_ranges(bars: DataFrame) -> DataFrame:
 def market_breadth(bars: DataFrame) -> DataFrame:
     """Each day's advancers, decliners and new 52-week closing highs and lows."""
     close = F.col("close_price")
-    moves = _compact_bars(bars, "close_price").withColumn(
+    moves = compact_bars(bars, "close_price").withColumn(
         "direction", F.signum(close - F.lag(close).over(bar_order()))
     )
     days = (
@@ -82,7 +82,7 @@ def weekend_snapshots(bars: DataFrame) -> DataFrame:
     A stock that stops trading keeps its row until its last bar is 52 weeks old.
     """
     weeks = (
-        _compact_bars(bars, "close_price", "high_price", "low_price")
+        compact_bars(bars, "close_price", "high_price", "low_price")
         .groupBy("symbol", week_ending("trade_date").alias("week"))
         .agg(
             F.max("trade_date").alias("last_trade_date"),

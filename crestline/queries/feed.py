@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestline.functions.labels import PAGE_ADDRESS
 from crestline.jobs import feed
 from crestline.plans import sketches
 from crestline.sources.feed import parse_messages
@@ -16,6 +17,12 @@ def quote_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.export_feed(spark, *inputs, scratch_folder(spark))
 
 
+def quote_feed_run_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weekly export's counts, bookmark and closing STATE line."""
+    inputs = locations_of(data_dir, "member_lines", "quote_pages")
+    return feed.run_extractor(spark, *inputs, PAGE_ADDRESS, scratch_folder(spark))
+
+
 def feed_record_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw feed line and way in which it breaks the record schema."""
     messages = parse_messages(load(spark, data_dir, "feed_messages"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crestline.jobs import momentum
-from crestline.plans import monthly, monthly_backtest
+from crestline.plans import luck, monthly, monthly_backtest, risk
 from crestline.rules import VOL_ADJUSTED, MomentumRules
 from crestline.sources.landed import load, location_of, locations_of
 from crestline.storage.scratch import scratch_folder
@@ -96,3 +96,18 @@ def momentum_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How other lookbacks and portfolio sizes would have done."""
     return monthly_backtest.lookback_sweep(load(spark, data_dir, _BARS))
+
+
+def rebalance_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole-share orders, costs and cash of following the naive portfolio with a million."""
+    return momentum.place_orders(spark, location_of(data_dir, _BARS), scratch_folder(spark))
+
+
+def portfolio_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's volatility and value at risk, and its holdings' betas and shares of risk."""
+    return risk.risk_report(load(spark, data_dir, _BARS))
+
+
+def approx_random_portfolio_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About what share of randomly picked portfolios each month's portfolios beat."""
+    return luck.against_random_portfolios(load(spark, data_dir, _BARS))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crestline.jobs.momentum import build_scores, merge_bar_updates, refresh_scores
-from crestline.plans import bars, drawdowns, momentum, ranges, sketches
+from crestline.jobs.momentum import build_scores, clean_prices, merge_bar_updates, refresh_scores
+from crestline.plans import bars, breakouts, drawdowns, momentum, ranges, sketches
 from crestline.plans.comovement import comoving_groups
 from crestline.plans.correlated_pairs import correlated_pairs
 from crestline.sources.landed import load, locations_of
@@ -84,3 +84,14 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of stocks in the market whose daily returns are strongly correlated."""
     return correlated_pairs(load(spark, data_dir, _BARS))
+
+
+def clean_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stock's corrected, despiked and split-adjusted close on each trading day."""
+    inputs = locations_of(data_dir, _BARS, "bar_updates", "quote_records")
+    return clean_prices(spark, *inputs, scratch_folder(spark))
+
+
+def new_high_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns in the week, month and quarter after a breakout, beside the market's."""
+    return breakouts.event_study(load(spark, data_dir, _BARS))

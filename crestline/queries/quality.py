@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crestline.jobs.weekly import run_data_tests
-from crestline.plans import audits, membership, ranges
+from crestline.plans import audits, feed_bars, membership, ranges
 from crestline.sources.landed import load, locations_of
 from crestline.storage.scratch import scratch_folder
 
@@ -50,3 +50,9 @@ def quote_spike_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, repeated and out of order the feed arrived on each day."""
     return audits.lateness_profile(load(spark, data_dir, "quote_records"))
+
+
+def feed_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars that the quote feed gives, beside the stored ones."""
+    records, bars = (load(spark, data_dir, name) for name in ("quote_records", "daily_bars"))
+    return feed_bars.reconcile_feed_bars(records, bars)

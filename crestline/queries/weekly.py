@@ -128,3 +128,10 @@ def weekend_ten_stock_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_signal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest logged signals, labelled for display and with their prices as money."""
     return latest_signals(load(spark, data_dir, "signal_log"))
+
+
+def database_open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both weekly strategies' open positions, read from a database and valued at latest prices."""
+    datasets = ("company_snapshots", "list_entries", "signal_log")
+    snapshots, entries, signals = locations_of(data_dir, *datasets)
+    return weekly.value_open_positions(spark, snapshots, entries=entries, signals=signals)

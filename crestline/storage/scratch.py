@@ -37,7 +37,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that a stream does not pile them up."""
+    """Remove the scratch folders made in a block, or in a job that returns only stored rows."""
     made: list[TemporaryFolder] = []
     token = _made_in_scope.set(made)
     try:

@@ -170,6 +170,18 @@ def exported_records(data_dir: str) -> list[dict]:
     ]
 
 
+def run_states(data_dir: str) -> list[dict]:
+    members, exported = _members(data_dir), by_date(exported_records(data_dir), "run_date")
+    runs, bookmark = [], None
+    for day in sorted({row["run_date"] for row in read_rows(data_dir, "member_lines")}):
+        times = [record["record_time"] for record in exported.get(day, [])]
+        size = sum(member["run_date"] == day for member in members.values())
+        bookmark = max(times, default=bookmark)
+        counts = {"member_count": size, "record_count": len(times), "failed_count": size - len(times)}
+        runs.append({"run_date": day, **counts, "bookmark": bookmark})
+    return runs
+
+
 def json_object(text: str | None) -> dict | None:
     try:
         value = json.loads(text or "", parse_constant=int)
@@ -382,6 +394,35 @@ def buffered_monthly_rebalance(data_dir: str) -> list[dict]:
     return trades
 
 
+def rebalance_orders(data_dir: str) -> list[dict]:
+    bars = by_date(run_sql("SELECT DISTINCT * FROM daily_bars ORDER BY trade_date", data_dir), "symbol")
+    trades = run_sql(equivalent_sql()["monthly_rebalance_naive"], data_dir)
+    cash, holdings, orders = Decimal(1_000_000), {}, []
+    for day, month in by_date(trades, "rebalance_date").items():
+        rows = []
+        for trade in month:
+            history = [bar for bar in bars[trade["symbol"]] if bar["trade_date"] <= day]
+            *_, last = (bar for bar in history if (bar["close_price"] or 0) > 0)
+            shares, since = holdings.get(trade["symbol"], (0, day))
+            for bar in history:
+                if since < bar["trade_date"] <= last["trade_date"]:
+                    shares *= max(bar["split_ratio"] or 1, 1)
+            rows.append((trade, last["close_price"], last["trade_date"], shares))
+        cash = value = cash + sum(shares * price for _, price, _, shares in rows)
+        size = sum(trade["trade_action"] != "sell" for trade in month)
+        for trade, price, priced_on, before in rows:
+            after = 0 if trade["trade_action"] == "sell" else int(99 * value // (100 * size * price))
+            cost = cents(abs(after - before) * price / 1000)
+            cash -= after * price + cost
+            holdings[trade["symbol"]] = after, priced_on
+            shares = {"shares_before": before, "shares_after": after, "order_shares": after - before}
+            order = pick(trade, "rebalance_date", "symbol") | {"price": price} | shares
+            orders.append(order | {"trade_cost": cost, "account_value": value})
+        for order in orders[-len(rows) :]:
+            order["cash_left"] = cash
+    return orders
+
+
 def learned_forward_return(data_dir: str) -> list[dict]:
     def design(rows: list[dict]) -> np.ndarray:
         return np.array([[1, row["momentum"], row["volatility"]] for row in rows]).reshape(-1, 3)
@@ -451,6 +492,7 @@ QUERIES = {
         learned_forward_return,
         quote_feed_load,
         quote_page_extract,
+        rebalance_orders,
         refresh_snapshot,
         retain_and_top_up_replay,
         stream_message_routing,

@@ -34,6 +34,31 @@ def quote_feed_export(rows: list[dict], data_dir: str) -> None:
     assert_same_rows(rows, by_hand.exported_records(data_dir))
 
 
+def quote_feed_run_states(rows: list[dict], data_dir: str) -> None:
+    for row in rows:
+        state = json.loads(row.pop("state_line"))
+        assert state == {"type": "STATE", "value": {"quotes": row["bookmark"]}}
+    assert_same_rows(rows, by_hand.run_states(data_dir))
+
+
+def approx_random_portfolio_test(rows: list[dict], data_dir: str) -> None:
+    names = ("strategy", "rebalance_date", "holdings", "period_return")
+    months = run_sql(equivalent_sql()["monthly_portfolio_performance"], data_dir)
+    expected = [pick(row, *names) for row in months if row["strategy"] != "universe"]
+    assert_same_rows([pick(row, *names) for row in rows], expected)
+    scores = run_sql(expand_sql("WITH bars AS {{bars}} FROM {{monthly_scores}}"), data_dir)
+    universes, random = by_date(scores, "rebalance_date"), np.random.default_rng(1)
+    for row in rows:
+        returns = [stock["forward_return"] for stock in universes[row["rebalance_date"]]]
+        shuffled = random.permuted(np.tile(returns, (30_000, 1)), axis=1)
+        rivals = shuffled[:, : row["holdings"]].mean(axis=1)
+        lead = np.sign((row["period_return"] - rivals).round(9))
+        assert row["beaten_share"] == pytest.approx((lead.mean() + 1) / 2, abs=0.015)
+        for level in (5, 50, 95):
+            low, high = np.percentile(rivals, [level - 1.5, level + 1.5])
+            assert low - 1e-9 <= row[f"rival_p{level:02}"] <= high + 1e-9
+
+
 def approx_correlated_pairs(rows: list[dict], data_dir: str) -> None:
     true_pairs = by_hand.correlated_pairs(data_dir, 200)
     found = {(r["symbol_a"], r["symbol_b"]): (r["common_days"], r["correlation"]) for r in rows}
@@ -191,10 +216,12 @@ CHECKS = {
         approx_correlated_pairs,
         approx_gap_quantiles,
         approx_momentum_percentiles,
+        approx_random_portfolio_test,
         learned_bad_quote_scores,
         learned_near_high_exit,
         learned_return_factors,
         learned_stock_styles,
         quote_feed_export,
+        quote_feed_run_states,
     )
 }

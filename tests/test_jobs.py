@@ -10,11 +10,12 @@ import pytest
 from crestline.jobs import feed, ingest, momentum, ten_stock, weekly
 from crestline.jobs.warehouse import Warehouse
 from crestline.queries import equivalent_sql
+from crestline.rules import MomentumRules
 from crestline.sources import schemas
 from crestline.sources.landed import location_of
 from tests import by_hand
 from tests.compare import assert_same_rows, records, run_sql, tuples
-from tests.markets import RUN_DATES, page, read_rows, write_rows
+from tests.markets import RUN_DATES, page, read_rows, record_line, write_rows
 
 MIDWAY = date(2023, 3, 25)
 
@@ -286,3 +287,53 @@ def test_the_sync_resumes_from_its_bookmark(spark, at, warehouse, part_of, expec
     assert copied.count() == copied.select("record_id").distinct().count() == passed
     feed.sync_records(spark, at.quote_records, at.output)
     assert warehouse["synced_records"].folders() == files
+
+
+@pytest.mark.parametrize("job", [feed.load_feed, feed.build_lists_from_feed])
+def test_raw_syncs_give_the_same_table_however_they_are_loaded(spark, tmp_path, job):
+    def line(ltp):
+        return record_line(timestamp="2024-06-03T10:00:00Z", symbol="A", ltp=ltp, yearlyhigh=102)
+
+    # Made-up syncs with log lines. The second corrects a price without changing its time.
+    (tmp_path / "sync-1.jsonl").write_text(f"log\nlog\n{line(100)}")
+    (tmp_path / "sync-2.jsonl").write_text(f"{line(101)}\nlog")
+    for output, order in {"together": "*", "forward": "12", "backward": "21"}.items():
+        for sync in order:
+            loaded = job(spark, f"{tmp_path}/sync-{sync}.jsonl", f"{tmp_path}/{output}")
+        assert tuples(loaded, "symbol", "ltp") == [("A", 101)]
+        assert Warehouse(spark, f"{tmp_path}/{output}")["rejected_messages"].read().count() == 3
+
+
+def test_score_refreshes_build_on_each_other(spark, at, part_of, expected):
+    momentum.build_scores(spark, at.daily_bars, at.output)
+    for parity in (0, 1):
+        updates = part_of("bar_updates", lambda row, rest=parity: row["update_id"] % 2 == rest)
+        refreshed = momentum.refresh_scores(spark, at.daily_bars, updates, at.output)
+    assert_same_rows(refreshed, expected("momentum_scores_refresh"))
+
+
+def test_split_adjusted_portfolios_have_their_own_table(spark, at, warehouse):
+    rules = MomentumRules(split_adjusted=True)
+    momentum.rebalance_monthly(spark, at.daily_bars, at.output, rules=rules)
+    assert warehouse["naive_split_adjusted_portfolios"].exists()
+    assert not warehouse["naive_portfolios"].exists()
+
+
+def test_a_run_is_closed_once_and_only_after_its_records(spark, at, warehouse, monkeypatch):
+    def run(day=None, address="https://provider.example/q/"):
+        return feed.run_extractor(spark, at.member_lines, at.quote_pages, address, at.output, day)
+
+    with pytest.raises(ValueError, match="address"):
+        run(address="")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(feed, "export_feed", lambda *_: 1 / 0)
+        run()
+    assert not warehouse["feed_states"].exists()
+
+    run(RUN_DATES[1])
+    report = records(run())
+    assert tuples(warehouse["feed_states"].read()) == sorted((r["state_line"],) for r in report)
+    assert warehouse["feed_schemas"].read().count() == len(report)
+    assert warehouse["feed_lines"].read().count() == sum(row["record_count"] for row in report)
+    addresses = tuples(warehouse["unpriced_members"].read(), "page_url", "provider_symbol")
+    assert all(url == f"https://provider.example/q/{symbol}" for url, symbol in addresses)
