@@ -69,7 +69,8 @@ def _with_part(
     same in a retried task.
     """
     parts = F.coalesce("_parts", F.lit(1))
-    one_part = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), parts)
+    lot = F.xxhash64(F.spark_partition_id(), "*")
+    one_part = F.when(parts > 1, F.pmod(lot, parts)).otherwise(0)
     part = F.explode(F.sequence(F.lit(0), parts - 1)) if every else one_part
     sized = rows.join(F.broadcast(hot), F.struct(keys) == F.col("_hot"), "left")
     return sized.select("*", part.alias(name)).drop("_hot", "_parts")

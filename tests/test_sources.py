@@ -121,7 +121,8 @@ def test_another_handle_sees_later_writes(spark, tmp_path, table, rows):
     table.upsert(rows((MONDAY, "b", 4)), ["day", "key"])
     table.replace_periods(rows((TUESDAY, "c", 5)))
     assert tuples(reader.read(), "amount") == [(1,), (4,), (5,)]
-    assert [int(Path(path).stem) for path in reader.obsolete_paths()] == [1, 2]
+    first_write, *pointers = map(Path, reader.obsolete_paths())
+    assert first_write.parent.name == "data" and [int(path.stem) for path in pointers] == [1, 2]
 
 
 def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):

@@ -142,9 +142,9 @@ def test_a_small_batch_writes_few_rows_however_much_is_stored(spark, tmp_path, s
         # Later batches hold one quote each, which is late by up to three days.
         seen = [(n, f"S{n % 1000}", opening + timedelta(minutes=4 * (n % 1000))) for n in ids]
         landed = {
-            "quote_records": [(n, at, at, None, name, 100, 101 + n % 2 * 9) for n, name, at in seen],
-            "quote_pages": [(n, f"{name}.NS", at.date(), at, page()) for n, name, at in seen],
-            "exchange_quotes": [(n, name, at.date(), at, '{"lastPrice":1}') for n, name, at in seen],
+            "quote_records": [(n, at, at, str(n), s, 100, 101 + n % 2 * 9) for n, s, at in seen],
+            "quote_pages": [(n, f"{s}.NS", at.date(), at, page()) for n, s, at in seen],
+            "exchange_quotes": [(n, s, at.date(), at, '{"lastPrice":1}') for n, s, at in seen],
             "feed_messages": [(n, n, "a made-up line that is not JSON") for n in ids],
         }
         for dataset, rows in landed.items():
