@@ -1,8 +1,8 @@
 """A conditional random field over any graph, with loopy belief propagation.
 
-With edges between neighbouring tokens and between distant mentions of a word, this is the skip-chain
-model of Sutton and McCallum, "Collective Segmentation and Labeling of Distant Entities in
-Information Extraction" (2004). Arrays have the label as their first axis.
+With edges between neighbouring tokens and between distant mentions of a word, this is the
+skip-chain model of Sutton and McCallum, "Collective Segmentation and Labeling of Distant Entities
+in Information Extraction" (2004). Arrays have the label as their first axis.
 """
 
 from dataclasses import dataclass
@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 
 from crestline.llm.optimizer import Adam
 
-# Evidence travels one edge per round. Rounds stop early once no message moves by this much.
-MAX_ROUNDS = 12
-_SETTLED = 0.01
+# Evidence travels one edge per sweep. The number is fixed, so that a text's labels do not depend on
+# the texts that it is processed with.
+SWEEPS = 12
 
 
 @dataclass(frozen=True)
@@ -76,14 +76,11 @@ def propagate(
     opposite = np.concatenate([runs[number ^ 1] for number in range(len(runs))])
 
     beliefs, messages = potentials, np.zeros((len(potentials), len(source)), np.float32)
-    for _ in range(MAX_ROUNDS):
+    for _ in range(SWEEPS):
         cavities = _softmax(beliefs.take(source, axis=1) - messages.take(opposite, axis=1))
         cavities = np.split(cavities, cuts, axis=1)
-        before = messages
         messages = np.log(np.hstack([kernel @ some for kernel, some in zip(kernels, cavities)]))
         beliefs = potentials + _sums_by(target, messages, potentials.shape[1])
-        if np.abs(messages - before).max(initial=0) < _SETTLED:
-            break
 
     pairs = [
         factor * (a / (a * (factor @ b)).sum(axis=0) @ b.T)
