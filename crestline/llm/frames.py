@@ -60,8 +60,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*other_columns(rows, rows.select(fields).columns), fields)
 
 
-def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Leave out rows without an id, and keep the greatest of the rows that share one.
+def one_row_per_id(rows: DataFrame, key: str, by: str = "*") -> DataFrame:
+    """Leave out rows without an id. Of rows that share one, keep the greatest ``by`` a column.
 
     Only the ids are shuffled, and the rows whose id does repeat.
     """
@@ -70,7 +70,8 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     if repeated.isEmpty():
         return rows
     rivals = join_by_size(rows, repeated, [key], how="left_semi")
-    chosen = rivals.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    greatest = F.max_by(F.struct("*"), F.struct(by)).alias("row")
+    chosen = rivals.groupBy(key).agg(greatest).select("row.*")
     return join_by_size(rows, repeated, [key], how="left_anti").unionByName(chosen)
 
 

@@ -8,6 +8,7 @@ is indexed once for every way to blank that many symbols, so the two are certain
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 from math import comb
 
@@ -65,10 +66,9 @@ class MultiIndex:
         """The ``signature`` column with one row of symbols each."""
         return flat_bytes(rows["signature"])[0].reshape(len(rows), self.symbols)
 
-    def comparer(self, rows: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """A test of whether pairs of these rows lie within the radius."""
-        symbols = self.matrix(rows)
-        return lambda a, b: (symbols[a] != symbols[b]).sum(axis=1, dtype=np.uint16) <= self.radius
+    def within_radius(self, signatures: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether each pair of rows of a matrix of signatures lies within the radius."""
+        return (signatures[a] != signatures[b]).sum(axis=1, dtype=np.uint16) <= self.radius
 
 
 def _shared_keys(signatures: DataFrame, index: MultiIndex) -> DataFrame:
@@ -100,5 +100,9 @@ def hamming_classes(signatures: DataFrame, index: MultiIndex, block_rows: int =
 
     Returns each connected document (``node``) with the smallest one that it reaches (``root``).
     """
+
+    def comparer(rows: pa.RecordBatch) -> Callable:
+        return partial(index.within_radius, index.matrix(rows))
+
     members = materialize(_shared_keys(signatures, index)).withColumn("load", F.lit(1))
-    return linked_classes(members, signatures, index.comparer, block_rows)
+    return linked_classes(members, signatures, comparer, block_rows)

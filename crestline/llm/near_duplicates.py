@@ -11,6 +11,7 @@
 from collections.abc import Callable
 from functools import partial
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ def near_duplicates(
         suspects = materialize(_suspects(texts, originals, families))
         classes = linked_classes(
             suspects.select("group", "doc_id", "load"),
-            suspects.select("doc_id", "signature", "text"),
+            suspects.select("doc_id", "text"),
             partial(_set_comparer, index, shingle_words, threshold),
             block_rows,
         )
@@ -77,8 +78,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns, once for each ``doc_id``."""
-    text_first = docs.select("doc_id", "text", *other_columns(docs, ["doc_id", "text"]))
-    unique = one_row_per_id(text_first, "doc_id")
+    unique = one_row_per_id(docs, "doc_id", by="text")
     copies = near_duplicates(unique, threshold).where(~F.col("kept")).select("doc_id")
     kept = join_by_size(unique, materialize(copies), ["doc_id"], how="left_anti")
     return kept.select(other_columns(docs, []))
@@ -135,26 +135,28 @@ def _originals(signed: DataFrame) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, originals: DataFrame, families: DataFrame) -> DataFrame:
-    """The members of families, each with its text and signature."""
+    """The members of families, each with its text."""
     heads = families.select(F.col("root").alias("node"), "root").distinct()
     members = families.unionByName(heads).toDF("doc_id", "group").join(originals, "doc_id")
     load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("load")
-    members = materialize(members.select("doc_id", "group", load, "signature"))
+    members = materialize(members.select("doc_id", "group", load))
     return join_by_size(texts, members, ["doc_id"])
 
 
 def _set_comparer(
     index: MultiIndex, shingle_words: int, threshold: float, rows: pa.RecordBatch
 ) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    within_radius, texts = index.comparer(rows), rows["text"]
-    sets = [one for part in text_slices(texts) for one in shingle_sets(texts[part], shingle_words)]
+    parts = text_slices(rows["text"], _SIGNING_BYTES)
+    by_part = [shingle_sets(rows["text"][part], shingle_words) for part in parts]
+    signatures = np.vstack([minhash_signatures(some, index.symbols) for some in by_part])
+    sets = list(chain.from_iterable(by_part))
 
     def is_similar(a: np.ndarray, b: np.ndarray) -> bool:
         shared = np.count_nonzero(b.take(b.searchsorted(a), mode="clip") == a)
         return shared / (len(a) + len(b) - shared) >= threshold
 
     def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        linked = within_radius(left, right)
+        linked = index.within_radius(signatures, left, right)
         pairs = zip(left[linked].tolist(), right[linked].tolist())
         linked[linked] = [is_similar(sets[a], sets[b]) for a, b in pairs]
         return linked
