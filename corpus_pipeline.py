@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All
-but the last return the columns of the documents.
+but the last return the columns of the documents; any others are ignored.
+
+Every stage takes odd rows, and turns an empty table into an empty one. A null text counts as empty,
+which only the quality rules reject. Those rules, decontamination and the secret scan judge each row
+on its own. Near-dedup and packing ignore rows without a ``doc_id``, and of rows with the same one
+take the greatest text, once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +41,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mask, keeping the documents."""
-    redacted = redact_secrets(docs.select(DOCUMENT_COLUMNS))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    redacted = redact_secrets(docs.select(*DOCUMENT_COLUMNS, F.col("text").alias("before")))
+    new_length = F.when(F.col("text") != F.col("before"), F.length("text").cast("long"))
+    return redacted.withColumn("n_chars", F.coalesce(new_length, "n_chars")).drop("before")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
