@@ -79,3 +79,12 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` (empty for null), with ``one_row_per_id``."""
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return one_row_per_id(texts, "doc_id")
+
+
+def thinned(docs: DataFrame, at_least: int) -> DataFrame:
+    """A repeatable random share of the documents: all, or one to two times ``at_least`` of them.
+
+    A training sample is cut from this, because a bare limit would gather so many from every task.
+    """
+    odds = max(docs.count() // at_least, 1)
+    return docs.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(odds)) == 0)

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline.llm.arrays import changes, lists_of, number_values, unroll
-from crestline.llm.frames import in_slices, text_function, with_fields
+from crestline.llm.frames import in_slices, text_function, thinned, with_fields
 from crestline.llm.positive_unlabelled import Examples, fit_weights
 from crestline.llm.words import AT_PUNCTUATION, Words, hash_ranges
+from crestline.storage.scratch import materialize
 
 _STEM_BYTES = 5
 
@@ -64,7 +65,8 @@ def fit_toxicity(
 
     features = text_function(present, "features array<int>")("text").features.alias("features")
     lot = F.xxhash64("doc_id").alias("lot")
-    sample = confirmed.select(lot, features).orderBy("lot", "features").limit(max_confirmed)
+    drawn = thinned(confirmed, max_confirmed).select(lot, features)
+    sample = drawn.orderBy("lot", "features").limit(max_confirmed)
     positive = _examples(sample.withColumn("count", F.lit(1)).toArrow())
 
     def fit_shard(shard: pa.Table) -> pa.Table:
@@ -116,7 +118,7 @@ def _present_terms(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _frequent_terms(docs: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that occur in most documents, and in how many."""
+    """Up to ``limit`` terms that occur in most documents, and in how many."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches):
@@ -126,8 +128,13 @@ def _frequent_terms(docs: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray
             yield pa.record_batch({"term": distinct.view(pa.int64()), "count": counts})
 
     counted = docs.select("text").mapInArrow(count, "term long, count long")
-    totals = counted.groupBy("term").agg(F.sum("count").alias("count")).where("count > 1")
-    top = totals.orderBy(F.desc("count"), "term").limit(limit).toArrow()
+    summed = counted.groupBy("term").agg(F.sum("count").alias("count"))
+    totals = materialize(summed.where("count > 1"))
+    # Distinct counts number at most the root of twice their sum, so this histogram is small.
+    histogram = totals.groupBy("count").agg(F.count("*").alias("terms")).toArrow()
+    counts, terms = (column.to_numpy() for column in histogram.sort_by([("count", "descending")]))
+    too_rare = counts[np.cumsum(terms) > limit].max(initial=0).item()
+    top = totals.where(F.col("count") > too_rare).toArrow().sort_by("term")
     return top["term"].to_numpy().view(np.uint64), top["count"].to_numpy()
 
 
