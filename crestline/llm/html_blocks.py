@@ -144,7 +144,8 @@ class Outline(LenientParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        while self._open_tags[tag] and (tag not in INLINE_TAGS or self._open[-1].tag in INLINE_TAGS):
+        closes_blocks = tag not in INLINE_TAGS
+        while self._open_tags[tag] and (closes_blocks or self._open[-1].tag in INLINE_TAGS):
             if self._pop() == tag:
                 break
 

@@ -119,7 +119,7 @@ def judge_quality(
     Words are split at ASCII white space. The added columns are ``n_words``; ``word_chars``;
     ``n_symbols`` (markup characters); ``n_dup_lines`` (lines with a word that equal an earlier
     one); ``n_repeat_words`` (words in a three-word window that occurs twice); ``base_failed`` (too
-    short or too repetitive); ``character_distance``; ``word_distance``; and ``kept``.
+    short or too repetitive); ``kept``; ``character_distance``; and ``word_distance``.
 
     A null text has no words and is rejected. Distances are null for texts that are too short. A
     document whose ``lang`` is null or has no reference is judged by the corpus's character shares
@@ -133,9 +133,9 @@ def judge_quality(
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         "base_failed",
+        (~F.col("base_failed") & _is_typical(rules)).alias("kept"),
         "character_distance",
         "word_distance",
-        (~F.col("base_failed") & _is_typical(rules)).alias("kept"),
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = (

@@ -40,7 +40,8 @@ ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "a\x00b   😀 ǅ İ ſ", "y"
 
 def documents(spark: SparkSession, texts: list, ids: list | None = None, **more: list) -> DataFrame:
     """Texts numbered from 0 unless ids are given, with any further string columns."""
-    columns = {name: pa.array(values, pa.string()) for name, values in {"text": texts, **more}.items()}
+    given = {"text": texts, **more}
+    columns = {name: pa.array(values, pa.string()) for name, values in given.items()}
     doc_id = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
     return spark.createDataFrame(pa.table({"doc_id": doc_id, **columns})).repartition(3)
 

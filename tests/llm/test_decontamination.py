@@ -28,8 +28,12 @@ def brute_force(text: str | None, items: list[tuple]) -> dict:
                 if tuple(words[at : at + size]) in windows:
                     hit.update(range(at, at + size))
                     found.add(item_id)
-    ids = sorted(map(str, found - {None}))
-    return {"n_words": len(words), "hit_words": sorted(hit), "item_ids": ids, "contaminated": bool(hit)}
+    return {
+        "n_words": len(words),
+        "hit_words": sorted(hit),
+        "item_ids": sorted(map(str, found - {None})),
+        "contaminated": bool(hit),
+    }
 
 
 def benchmark(spark, items):

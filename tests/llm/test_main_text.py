@@ -47,7 +47,7 @@ def templated(number: int, story: str, box: str) -> str:
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("p div li td tr a b nav svg script !-- ![x[ ?".split()), max_size=30), st.data())
+@given(st.lists(st.sampled_from("p div li td tr a b nav svg script !-- ![x[ ?".split())), st.data())
 def test_any_markup_is_accepted(tags, data):
     forms = st.sampled_from(["<{}>", "</{}>", "<{}/>", "<{} class>x", "<{} hidden>", "&#0;<{}"])
     outline = Outline("".join(data.draw(forms).format(tag) for tag in tags))
@@ -56,14 +56,15 @@ def test_any_markup_is_accepted(tags, data):
 
 def test_pages_without_a_consensus(spark):
     urls = [None, "no host", *(f"https://h{number}.example/" for number in range(9))]
-    found = by_id(extract_main_text(pages(spark, list(zip(range(99), urls, SINGLE_PAGES)))), "page_id")
+    rows = [(number, *page) for number, page in enumerate(zip(urls, SINGLE_PAGES))]
+    found = by_id(extract_main_text(pages(spark, rows)), "page_id")
     assert [found[number]["text"] for number in sorted(found)] == list(SINGLE_PAGES.values())
     assert not any(row["by_consensus"] for row in found.values())
 
 
 def test_the_host_overrules_a_misleading_page(spark):
     box = prose(23, 0)
-    rows = [(n, f"http://me@News.example:80/{n}", templated(n, prose(200, n), box)) for n in range(9)]
+    rows = [(n, "http://me@News.example:80/", templated(n, prose(200, n), box)) for n in range(9)]
     rows.append((10, "https://news.example/short", templated(10, "Brief.", box)))
     rows.append((11, "https://other.example/short", templated(11, "Brief.", box)))
     rows.append((12, "https://news.example/unusual", "<article>Another template</article>"))

@@ -38,11 +38,13 @@ def brute_force(texts: dict, percent: int) -> dict:
             holders[shingle].append(doc_id)
     sharing = {pair for some in set(map(tuple, holders.values())) for pair in combinations(some, 2)}
     links = [
-        (a, b) for a, b in sharing if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+        (a, b)
+        for a, b in sharing
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     return {
-        own: {"doc_id": own, "n_shingles": len(sets[own]), "component_id": root, "kept": own == root}
-        for own, root in smallest_reached(sets, links).items()
+        n: {"doc_id": n, "n_shingles": len(sets[n]), "component_id": root, "kept": n == root}
+        for n, root in smallest_reached(sets, links).items()
     }
 
 
@@ -59,9 +61,8 @@ def test_every_pair_within_the_radius_shares_a_key(index):
 def test_signatures_estimate_similarity_and_rarely_leave_the_radius():
     index, texts = index_for(0.85), [prose(204, seed).replace("\n", " ") for seed in range(400)]
     shorter = [" ".join(text.split(" ")[:174]) for text in texts]
-    one, other = (
-        minhash_signatures(shingle_sets(pa.array(some), 5), index.symbols) for some in (texts, shorter)
-    )
+    sets = (shingle_sets(pa.array(some), 5) for some in (texts, shorter))
+    one, other = (minhash_signatures(some, index.symbols) for some in sets)
     distances = (one != other).sum(axis=1)
     assert distances.mean() / index.symbols == pytest.approx(0.15, abs=0.01)
     assert distances.std() < 4.5 and distances.max() <= index.radius

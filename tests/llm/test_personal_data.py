@@ -57,7 +57,7 @@ def test_propagation_is_exact_on_a_tree_and_close_on_a_loop(skips, tolerance):
     edges = (tuple(np.array([[0, 1, 2], [1, 2, 3]])), tuple(np.array(skips)))
     nodes, pairs = np.zeros((3, 5)), np.zeros((2, 3, 3))
     for labels in map(np.array, product(range(3), repeat=5)):
-        on_edges = sum(weights[kind, labels[a], labels[b]].sum() for kind, (a, b) in enumerate(edges))
+        on_edges = sum(table[labels[a], labels[b]].sum() for table, (a, b) in zip(weights, edges))
         mass = np.exp(potentials[labels, range(5)].sum() + on_edges)
         nodes[labels, range(5)] += mass
         for kind, (a, b) in enumerate(edges):

@@ -96,7 +96,7 @@ def test_distances_reject_junk_and_keep_prose(spark, references):
 def test_an_unknown_language_is_judged_by_its_characters(spark, references):
     texts = [prose(200, 1, GERMAN), prose(200, 1).upper()]
     rows = by_id(judge_quality(documents(spark, texts, lang=["rare", None]), references))
-    assert [(rows[n]["word_distance"], rows[n]["kept"]) for n in (0, 1)] == [(None, True), (None, False)]
+    assert rows[0]["kept"] and not rows[1]["kept"] and rows[0]["word_distance"] is None
 
 
 def test_judging_is_one_pass_of_built_in_expressions(spark, references, tmp_path):

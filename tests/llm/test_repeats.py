@@ -40,20 +40,19 @@ def test_longest_previous_factors(bytes_and_times, depth):
     data = bytes(value for value, _ in bytes_and_times) + b"z" * depth
     time = np.array([time for _, time in bytes_and_times], int)
     prefixes = [data[start : start + depth] for start in range(len(time))]
-    expected = [
-        max((len(commonprefix([own, other])) for other, t in zip(prefixes, time) if t < now), default=0)
-        for own, now in zip(prefixes, time)
-    ]
-    found = longest_previous_factors(np.frombuffer(data, np.uint8), np.arange(len(time)), time, depth)
-    assert found.tolist() == expected
+    starts = np.arange(len(time))
+    found = longest_previous_factors(np.frombuffer(data, np.uint8), starts, time, depth)
+    for own, now, length in zip(prefixes, time, found, strict=True):
+        earlier = (prefixes[start] for start in starts[time < now])
+        assert length == max((len(commonprefix([own, other])) for other in earlier), default=0)
 
 
 @settings(deadline=None)
 @given(st.lists(st.text("ab", max_size=90), min_size=1, max_size=5), st.integers(1, 30))
 def test_segments_hold_each_window_once_under_a_key_of_its_own(texts, window):
     data, offsets = "".join(texts).encode(), offsets_of([len(text) for text in texts])
-    keys, starts = {}, []
-    for cut in anchors.cut_segments(np.frombuffer(data, np.uint8), offsets, window, window // 2 + 1):
+    keys, starts, anchor = {}, [], window // 2 + 1
+    for cut in anchors.cut_segments(np.frombuffer(data, np.uint8), offsets, window, anchor):
         for first, size, key in zip(cut.start, cut.size, cut.key):
             for start in range(first, first + size - window + 1):
                 assert keys.setdefault(data[start : start + window], key) == key

@@ -21,7 +21,15 @@ from tests.llm import (
     test_repeats,
     test_secret_scan,
 )
-from tests.llm.corpora import ODD_TEXTS, by_id, clashing, documents, prose, sample_folder, sample_rows
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    clashing,
+    documents,
+    prose,
+    sample_folder,
+    sample_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -101,12 +109,12 @@ def test_each_stage_of_the_pipeline_acts_on_what_it_gets(spark, texts):
     good, unique, unseen, masked = ({r["doc_id"]: r["text"] for r in rows} for rows in outputs[:4])
 
     for label in sample_rows("labels"):
-        is_fine = label["quality"] and not test_quality.counts_of(texts[label["doc_id"]])["base_failed"]
-        assert (label["doc_id"] in good) == bool(is_fine)
+        base_failed = test_quality.counts_of(texts[label["doc_id"]])["base_failed"]
+        assert (label["doc_id"] in good) == (label["quality"] == 1 and not base_failed)
     groups = test_near_duplicates.brute_force(good, 80)
-    assert unique == {doc_id: text for doc_id, text in good.items() if groups[doc_id]["kept"]} != good
+    assert unique == {n: good[n] for n in good if groups[n]["kept"]} != good
     leaks = by_id(queries.contamination_report(spark, sample_folder()))
-    assert unseen == {n: text for n, text in unique.items() if not leaks[n]["contaminated"]} != unique
+    assert unseen == {n: unique[n] for n in unique if not leaks[n]["contaminated"]} != unique
     assert masked.keys() == unseen.keys() and masked != unseen
     for doc_id, text in masked.items():
         assert not test_secret_scan.by_form(text)

@@ -18,7 +18,11 @@ HEX_KEY = "9f86d081884c7d659a2feaa0c55ad015"
 
 def by_form(text: str | None) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    rules = [
+        ("assign", assign, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, shortest in rules
@@ -67,7 +71,7 @@ def test_words_paths_and_allowed_strings_are_left_alone(spark):
         prose(3000),
         "Donaudampfschifffahrtsgesellschaftskapitaen AbstractSingletonProxyFactoryBean2",
         "https://docs.example.org/en/2024/guides/quick-start_for_v2/Windows10",
-        "123e4567-e89b-12d3-a456-426614174000 31415926535897932384626433".upper()[:36],
+        "123E4567-E89B-12D3-A456-426614174000",
         f"sha384-{RANDOM_KEY} data:image/png;base64,{RANDOM_KEY} {RANDOM_KEY}EXAMPLE",
     ]
     assert found_in(spark, harmless) == [[]] * len(harmless)
@@ -77,5 +81,6 @@ def test_words_paths_and_allowed_strings_are_left_alone(spark):
 def test_redaction_leaves_nothing_to_find(spark):
     docs = documents(spark, [f'é token = "{HEX_KEY}" and {RANDOM_KEY}!', "clean", None])
     redacted = redact_secrets(docs)
-    assert tuples(redacted) == [(0, 'é token = "[REDACTED]" and [REDACTED]!'), (1, "clean"), (2, None)]
+    expected = ['é token = "[REDACTED]" and [REDACTED]!', "clean", None]
+    assert tuples(redacted) == list(enumerate(expected))
     assert scan_secrets(redacted).where("size(spans) > 0").isEmpty()

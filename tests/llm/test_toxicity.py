@@ -35,7 +35,8 @@ def test_the_risk_on_negatives_is_recovered_and_never_negative():
     on_positives, on_negatives, gradient = risks(weights, positive, mixed, 0.3)
     assert on_negatives == pytest.approx(0.7 * negative.positive_rate(weights)[0])
     nudged = [sum(risks(weights + 1e-6 * step, positive, mixed, 0.3)[:2]) for step in np.eye(2)]
-    assert gradient == pytest.approx((np.array(nudged) - on_positives - on_negatives) / 1e-6, abs=1e-5)
+    slopes = (np.array(nudged) - on_positives - on_negatives) / 1e-6
+    assert gradient == pytest.approx(slopes, abs=1e-5)
 
     def estimate(weights):
         return negative.positive_rate(weights)[0] - 0.9 * positive.positive_rate(weights)[0]
