@@ -177,8 +177,8 @@ def run_states(data_dir: str) -> list[dict]:
         times = [record["record_time"] for record in exported.get(day, [])]
         size = sum(member["run_date"] == day for member in members.values())
         bookmark = max(times, default=bookmark)
-        counts = {"member_count": size, "record_count": len(times), "failed_count": size - len(times)}
-        runs.append({"run_date": day, **counts, "bookmark": bookmark})
+        run = {"run_date": day, "member_count": size, "record_count": len(times)}
+        runs.append(run | {"failed_count": size - len(times), "bookmark": bookmark})
     return runs
 
 
@@ -395,7 +395,8 @@ def buffered_monthly_rebalance(data_dir: str) -> list[dict]:
 
 
 def rebalance_orders(data_dir: str) -> list[dict]:
-    bars = by_date(run_sql("SELECT DISTINCT * FROM daily_bars ORDER BY trade_date", data_dir), "symbol")
+    in_order = run_sql("SELECT DISTINCT * FROM daily_bars ORDER BY trade_date", data_dir)
+    bars = by_date(in_order, "symbol")
     trades = run_sql(equivalent_sql()["monthly_rebalance_naive"], data_dir)
     cash, holdings, orders = Decimal(1_000_000), {}, []
     for day, month in by_date(trades, "rebalance_date").items():
@@ -411,12 +412,14 @@ def rebalance_orders(data_dir: str) -> list[dict]:
         cash = value = cash + sum(shares * price for _, price, _, shares in rows)
         size = sum(trade["trade_action"] != "sell" for trade in month)
         for trade, price, priced_on, before in rows:
-            after = 0 if trade["trade_action"] == "sell" else int(99 * value // (100 * size * price))
+            is_held = trade["trade_action"] != "sell"
+            after = int(99 * value // (100 * size * price)) if is_held else 0
             cost = cents(abs(after - before) * price / 1000)
             cash -= after * price + cost
             holdings[trade["symbol"]] = after, priced_on
-            shares = {"shares_before": before, "shares_after": after, "order_shares": after - before}
-            order = pick(trade, "rebalance_date", "symbol") | {"price": price} | shares
+            order = pick(trade, "rebalance_date", "symbol")
+            order.update(price=price, shares_before=before, shares_after=after)
+            order.update(order_shares=after - before)
             orders.append(order | {"trade_cost": cost, "account_value": value})
         for order in orders[-len(rows) :]:
             order["cash_left"] = cash

@@ -89,7 +89,7 @@ def test_orders_follow_a_split_and_a_change_of_holding(spark):
 
 def test_feed_bars_against_stored_bars(spark, tmp_path):
     quoted = {"EDGE": [101], "OFF": [101.01], "PEAK": [150, 100], "DIP": [50, 100], "HUGE": [1e18]}
-    prices = [(symbol, ltp) for symbol, some in (quoted | {"NEW": [1], "BAD": [1]}).items() for ltp in some]
+    prices = [("NEW", 1), ("BAD", 1), *((name, ltp) for name in quoted for ltp in quoted[name])]
     bars = [*(bar(symbol, "06-04", 100) for symbol in [*quoted, "IDLE"]), bar("BAD", "06-04", 0)]
     quotes = [quote(number, *price) for number, price in enumerate(prices)]
     tables = {"quote_records": quotes, "daily_bars": [*bars, bar("EARLIER", "06-03", 1)]}
