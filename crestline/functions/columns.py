@@ -13,6 +13,11 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark reads as one name, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def once(costly: Column) -> Column:
     """Evaluate an expression once per row, however many later filters use it.
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestline.functions.columns import quoted
 from crestline.storage.scratch import materialize
 
 # A key with no more rows than this setting is never split.
@@ -69,7 +70,8 @@ def _with_part(
     same in a retried task.
     """
     parts = F.coalesce("_parts", F.lit(1))
-    lot = F.xxhash64(F.spark_partition_id(), "*")
+    hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    lot = F.xxhash64(F.spark_partition_id(), *hashable)
     one_part = F.when(parts > 1, F.pmod(lot, parts)).otherwise(0)
     part = F.explode(F.sequence(F.lit(0), parts - 1)) if every else one_part
     sized = rows.join(F.broadcast(hot), F.struct(keys) == F.col("_hot"), "left")
