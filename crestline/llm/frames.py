@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from crestline.functions.columns import quoted
 from crestline.llm.arrays import slices_of
 from crestline.operators.skew import join_by_size
 from crestline.storage.scratch import materialize
@@ -50,8 +51,7 @@ def text_function(
 def other_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
     """The quoted names of the columns that clash with none of ``names``."""
     taken = {name.lower() for name in names}
-    kept = (name for name in rows.columns if name.lower() not in taken)
-    return ["`" + name.replace("`", "``") + "`" for name in kept]
+    return [quoted(name) for name in rows.columns if name.lower() not in taken]
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
