@@ -73,11 +73,13 @@ def pack_documents(
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = Path(path).read_text(encoding="utf-8")
     encoder = partial(Encoder, definition, splits_by_byte_level_pattern(definition))
+    # A Python worker keeps a broadcast value from task to task, and with it the words it learned.
+    known_words = docs.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The task has one core, so the tokenizer should not start threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = encoder().encode
+        encode = encoder(known_words.value).encode
         for batch in batches:
             for rows in (batch[part] for part in text_slices(batch["text"], _ENCODING_BYTES)):
                 pieces = _pieces(rows["doc_id"], *encode(rows["text"]), end_id, capacity.tokens)

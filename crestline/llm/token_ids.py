@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 
 from crestline.llm.arrays import flat_bytes, number_values, strings_between
 
-_REMEMBERED_WORDS = 600_000
+# A full memory takes about 170 MB.
+_REMEMBERED_WORDS = 1_300_000
 _LONGEST_REMEMBERED = 32
 _ENCODED_AT_ONCE = 2048
 
@@ -56,15 +57,16 @@ class Encoder:
     """A tokenizer, given as its JSON definition, with a bounded memory of words.
 
     The strings of special tokens are ordinary text. Unless ``by_word``, texts are encoded whole.
+    Encoders of the same tokenizer may share the dictionary ``known``.
     """
 
-    def __init__(self, definition: str, by_word: bool) -> None:
+    def __init__(self, definition: str, by_word: bool, known: dict[bytes, bytes]) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
+        self._known = known
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them. Null is empty."""

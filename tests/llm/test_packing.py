@@ -53,7 +53,7 @@ def check_pieces(rows: list[dict], texts: dict, limit: int) -> int:
 def encoders(request):
     by_word = splits_by_byte_level_pattern(definition(request.param))
     assert by_word == (request.param == packing.DEFAULT_TOKENIZER)
-    return Encoder(definition(request.param), by_word), plain_encoder(request.param)
+    return Encoder(definition(request.param), by_word, {}), plain_encoder(request.param)
 
 
 @settings(deadline=None, max_examples=300)
@@ -76,7 +76,8 @@ def test_each_piece_takes_the_feasible_sequence_with_the_least_residual(lengths,
 
     for length in lengths:
         after = {number: residuals([*held, length]) for number, held in enumerate(bins)}
-        norms = {n: np.square(left) @ capacity.weights for n, left in after.items() if min(left) >= 0}
+        fitting = [number for number in after if min(after[number]) >= 0]
+        norms = {number: np.square(after[number]) @ capacity.weights for number in fitting}
         chosen = min(norms, key=norms.get, default=len(bins))
         bins += [[]] * (chosen == len(bins))
         expected.append((chosen, sum(bins[chosen])))
@@ -101,5 +102,6 @@ def test_pieces_fill_few_sequences_that_hold_the_right_ids(spark):
 
 def test_repeated_and_missing_ids_and_an_empty_table(spark):
     docs = documents(spark, ["a", "a", "a", "a", "b c"], [1, 1, None, 2, 2])
-    assert tuples(packing.pack_documents(docs), "doc_id", "length", "offset") == [(1, 2, 3), (2, 3, 0)]
+    placed = packing.pack_documents(docs)
+    assert tuples(placed, "doc_id", "length", "offset") == [(1, 2, 3), (2, 3, 0)]
     assert packing.pack_documents(documents(spark, [])).isEmpty()
