@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestline.llm.frames import one_row_per_id
-from crestline.operators.skew import join_by_size
-from crestline.storage.scratch import materialize
+from crestline.operators.skew import join_by_size, salted_join
+from crestline.storage.scratch import materialize, outcome_of
 
 # The types of record that carry what was fetched.
 RESPONSE_TYPES = ("response", "revisit", "resource")
@@ -80,17 +80,17 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     joins the one with the smallest id. One that reaches no response starts a capture with a null
     response. Repeated records count once; those without an id, or of other types, are ignored.
     """
+    return outcome_of(records.sparkSession, lambda: _nested(with_capture_ids(records)))
+
+
+def _nested(members: DataFrame) -> DataFrame:
     is_a = {kind: F.col("type") == kind for kind in ("request", "metadata")}
     is_a["response"] = F.col("type").isin(*RESPONSE_TYPES)
     part = F.struct(*_PART, *_PAYLOAD)
-    captures = (
-        with_capture_ids(records)
-        .groupBy("capture_id")
-        .agg(
-            *(F.min(F.when(is_a[kind], part)).alias(kind) for kind in is_a),
-            F.count_if(is_a["request"]).alias("n_requests"),
-            F.count_if(is_a["metadata"]).alias("n_metadata"),
-        )
+    captures = members.groupBy("capture_id").agg(
+        *(F.min(F.when(is_a[kind], part)).alias(kind) for kind in is_a),
+        F.count_if(is_a["request"]).alias("n_requests"),
+        F.count_if(is_a["metadata"]).alias("n_metadata"),
     )
 
     def of_any_part(name: str) -> Column:
@@ -139,15 +139,16 @@ def with_originals(captures: DataFrame) -> DataFrame:
 
     It is null for other captures, and where the original is not among these.
     """
-    stored = materialize(captures)
     is_revisit = F.col("response.type").eqNullSafe("revisit")
-    revisits = stored.where(is_revisit).withColumn("referred", F.col("response.refers_to"))
-    originals = stored.select(
+    revisits = captures.where(is_revisit).withColumn("referred", F.col("response.refers_to"))
+    originals = captures.select(
         F.col("capture_id").alias("referred"), F.struct("response", "fields").alias("original")
     )
-    needed = originals.join(revisits.select("referred").distinct(), "referred", "left_semi")
-    resolved = join_by_size(revisits, materialize(needed), ["referred"], how="left")
-    return stored.where(~is_revisit).unionByName(resolved.drop("referred"), True)
+    wanted = materialize(revisits.groupBy("referred").count())
+    needed = join_by_size(originals, wanted, ["referred"], how="left_semi")
+    # Originals carry payloads of any size, so they are never broadcast.
+    resolved = salted_join(revisits, needed, ["referred"], "left", counts=wanted)
+    return captures.where(~is_revisit).unionByName(resolved.drop("referred"), True)
 
 
 def _record_id(kind: str) -> Column:
