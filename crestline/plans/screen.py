@@ -3,7 +3,7 @@
 The functions take snapshots with one row per symbol and date (``updatedat``).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.functions import prices
@@ -56,16 +56,22 @@ def weekly_buy_lists(snapshots: DataFrame, rules: ScreenRules = NEAR_HIGH) -> Da
     return ranked.withColumn("buyorsell", F.lit("buy"))
 
 
-def live_list(quotes: DataFrame, rules: ScreenRules = NEAR_HIGH) -> DataFrame:
-    """The ranked list for one current quote per symbol. Gaps beyond the list's are not ranked."""
-    order = [prices.gap(), "symbol"]
+def widest_gap(quotes: DataFrame) -> Column:
+    """The largest gap among some quotes, as a constant."""
+    return F.lit(quotes.agg(F.max(prices.gap())).first()[0])
+
 
-    def best(rows: DataFrame) -> DataFrame:
-        return qualifying(rows, rules).orderBy(*order).limit(rules.size)
+def contenders(quotes: DataFrame, count: int, rules: ScreenRules = NEAR_HIGH) -> DataFrame:
+    """All eligible quotes up to the gap at which ``count`` of them qualify for the list."""
+    best = qualifying(quotes, rules).orderBy(prices.gap()).limit(count)
+    return eligible(quotes, rules).where(prices.gap() <= widest_gap(best))
 
-    widest_gap = best(quotes).agg(F.max(prices.gap())).first()[0]
-    contenders = eligible(quotes, rules).where(prices.gap() <= F.lit(widest_gap))
-    listed = best(with_rank(contenders, [], prices.gap(), "diff_rank"))
+
+def live_list(shortlist: DataFrame, rules: ScreenRules = NEAR_HIGH) -> DataFrame:
+    """The ranked list from the ``contenders`` among the symbols' current quotes."""
+    order = [prices.gap(), "symbol"]
+    ranked = with_rank(shortlist, [], prices.gap(), "diff_rank")
+    listed = qualifying(ranked, rules).orderBy(*order).limit(rules.size)
     position = F.row_number().over(Window.orderBy(*order)).cast("long")
     return listed.select(position.alias("list_position"), "*")
 

@@ -13,6 +13,7 @@ from crestline.sources import schemas
 from crestline.sources.landed import read_landed
 from crestline.sources.records import QUOTE_ORDER, in_cents, is_near_high, positive_quotes
 from crestline.storage.scratch import materialize
+from crestline.streaming.outputs import with_symbols_of
 from crestline.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _QUOTE = ("symbol", *QUOTE_ORDER, "ltp", "yearlyhigh")
@@ -66,8 +67,7 @@ def alert_on_zone_crossings(
     def advance(batch: DataFrame, batch_id: int) -> None:
         # Alerts go first: repeating them after a stop needs the states from before the batch.
         if alerts.lacks(batch_id):
-            quoted = batch.select("symbol").distinct()
-            before = _newest(states.parts().join(quoted, "symbol")) if batch_id else None
+            before = _newest(with_symbols_of(batch, states.parts())) if batch_id else None
             alerts.add(in_cents(zone_crossings(batch, before)), batch_id)
         if states.lacks(batch_id):
             states.add(_newest(batch), batch_id)

@@ -89,7 +89,7 @@ def cross_check_prices(
         if seen.lacks(batch_id):
             seen.add(_sightings(spread(batch)).withColumn("batch_id", F.lit(batch_id)), batch_id)
         if matches.lacks(batch_id):
-            nearby = seen.parts_near(seen.read_after(batch_id - 1), "fetched_at", max_minutes)
+            nearby = seen.parts_near(seen.read_last(), "fetched_at", max_minutes)
             found = _new_matches(nearby, batch_id, max_minutes)
             matches.add(found.withColumn("disagrees", disagrees), batch_id)
 

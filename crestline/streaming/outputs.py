@@ -17,6 +17,7 @@ from crestline.storage.files import Folder
 COMPACT_EVERY = 100
 LOST_CHECKPOINT = "the output is ahead of the checkpoint; start over with a new output"
 
+_MAX_FILTER_VALUES = 200
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -51,6 +52,10 @@ class BatchLog:
         """All rows."""
         return self._spark.read.parquet(self._folder.path).drop("batch")
 
+    def read_last(self) -> DataFrame:
+        """The rows of the newest batch."""
+        return self.read_after(self.last_batch - 1)
+
     def read_after(self, batch_id: int) -> DataFrame:
         """The rows of the later batches, of which there must be one."""
         later = range(batch_id + 1, self.last_batch + 1)
@@ -111,3 +116,15 @@ class Summary(BatchLog):
     def _compacted_through(self) -> int:
         marker = self._compacted.marker()
         return -1 if marker is None else marker
+
+
+def with_symbols_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows whose ``symbol``, null included, occurs in a batch.
+
+    A few symbols become a filter by which Parquet skips most of what is stored; more are joined.
+    """
+    wanted = batch.select(F.col("symbol").alias("wanted")).distinct()
+    listed = [symbol for (symbol,) in wanted.take(_MAX_FILTER_VALUES + 1)]
+    if len(listed) > _MAX_FILTER_VALUES or None in listed:
+        return stored.join(wanted, F.col("symbol").eqNullSafe(F.col("wanted")), "left_semi")
+    return stored.where(F.col("symbol").isin(listed))

@@ -1,20 +1,24 @@
 """Streams that keep the current state of the market and the archive of its quotes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions.dates import utc_date
-from crestline.operators.merge import absent_from, latest
-from crestline.plans.screen import live_list
+from crestline.functions.prices import gap
+from crestline.operators.merge import absent_from, latest, upsert
+from crestline.plans.screen import contenders, live_list, qualifying, widest_gap
 from crestline.rules import NEAR_HIGH, ScreenRules
 from crestline.sources.records import QUOTE_ORDER, complete_quotes, having, in_cents
 from crestline.sources.schemas import QUOTE_RECORDS
 from crestline.storage.scratch import materialize
-from crestline.streaming.outputs import Summary
+from crestline.streaming.outputs import Summary, with_symbols_of
 from crestline.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _QUOTE = ("symbol", "company", "ltp", "yearlyhigh", *QUOTE_ORDER)
 _CONTENT = ("symbol", "quoted_at", "company", "ltp", "yearlyhigh")
+_LISTS_IN_RESERVE = 4
 
 
 def _newest(quotes: DataFrame) -> DataFrame:
@@ -27,14 +31,8 @@ def keep_latest_quotes(
     """Keep each symbol's latest record. A late record loses to a newer one already seen."""
     job = StreamJob(spark, output, "latest_quotes", pace)
     quotes = job.summary("quotes", merge=_newest)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        if quotes.lacks(batch_id):
-            quotes.add(changed, batch_id)
-        else:
-            _advance_state(changed)
-
-    job.run(_newest(having(job.read(records, QUOTE_RECORDS), "symbol")), store, mode="update")
+    named = having(job.read(records, QUOTE_RECORDS), "symbol")
+    job.run(_newest(named), partial(_store_changes, quotes), mode="update")
     return quotes.read()
 
 
@@ -45,25 +43,42 @@ def keep_live_list(
     rules: ScreenRules = NEAR_HIGH,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Republish the near-high list from every symbol's latest complete quote after each batch."""
+    """Republish the near-high list from every symbol's latest complete quote after each batch.
+
+    A batch updates a shortlist that holds every stock up to some gap. The whole market is read
+    again only when too few of those are left to fill the list.
+    """
     job = StreamJob(spark, output, "live_list", pace)
-    quotes, lists = job.summary("quotes", merge=_newest), job.log("lists")
+    quotes = job.summary("quotes", merge=_newest)
+    shortlists, lists = job.log("shortlists"), job.log("lists")
+
+    def within_reach(batch_id: int) -> DataFrame:
+        if batch_id:
+            before = shortlists.read_last()
+            updated = upsert(before, quotes.read_last(), ["symbol"])
+            remaining = updated.where(gap() <= widest_gap(before))
+            if qualifying(remaining, rules).count() >= rules.size:
+                return remaining
+        return quotes.read()
 
     def republish(changed: DataFrame, batch_id: int) -> None:
-        if quotes.lacks(batch_id):
-            quotes.add(in_cents(changed), batch_id)
-        else:
-            _advance_state(changed)
+        _store_changes(quotes, in_cents(changed), batch_id)
+        if shortlists.lacks(batch_id):
+            shortlist = contenders(within_reach(batch_id), _LISTS_IN_RESERVE * rules.size, rules)
+            shortlists.add(shortlist, batch_id)
         if lists.lacks(batch_id):
-            lists.add(live_list(quotes.read(), rules).drop("record_id"), batch_id)
+            lists.add(live_list(shortlists.read_last(), rules).drop("record_id"), batch_id)
 
     job.run(_newest(complete_quotes(job.read(records, QUOTE_RECORDS))), republish, mode="update")
-    return lists.read_after(lists.last_batch - 1)
+    return lists.read_last()
 
 
-def _advance_state(repeated_batch: DataFrame) -> None:
-    """Spark saves a batch's state only as it is computed, even if its rows are stored already."""
-    repeated_batch.write.save(format="noop", mode="append")
+def _store_changes(quotes: Summary, changed: DataFrame, batch_id: int) -> None:
+    if quotes.lacks(batch_id):
+        quotes.add(changed, batch_id)
+    else:
+        # Spark saves a repeated batch's state only as it computes the batch.
+        changed.write.save(format="noop", mode="append")
 
 
 def _not_yet_in(stored: Summary, rows: DataFrame, time: str) -> DataFrame:
@@ -75,10 +90,7 @@ def _not_yet_in(stored: Summary, rows: DataFrame, time: str) -> DataFrame:
     if stored.last_batch < 0:
         return rows
     rows = materialize(rows)
-    nearby = stored.parts_near(rows, time)
-    symbols = rows.select(F.col("symbol").alias("wanted")).distinct()
-    is_wanted = F.col("symbol").eqNullSafe(F.col("wanted"))
-    return absent_from(rows, nearby.join(symbols, is_wanted, "left_semi"))
+    return absent_from(rows, with_symbols_of(rows, stored.parts_near(rows, time)))
 
 
 def archive_quotes(

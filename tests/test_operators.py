@@ -16,7 +16,7 @@ from crestline.operators.calendar import calendar_of, newest_on_or_before
 from crestline.operators.components import connected_components, smallest_reachable
 from crestline.operators.folds import highest, lowest, total
 from crestline.operators.holdings import carry_holdings, trade_actions
-from crestline.operators.skew import salted_join
+from crestline.operators.skew import grid_join, salted_join
 from crestline.operators.tiles import compare_in_tiles
 from crestline.operators.top import rank_among, top_k
 from crestline.operators.trailing import trailing_before, with_rolling_sum
@@ -111,6 +111,16 @@ def test_a_salted_join_is_a_join_that_splits_the_hot_key(spark, skewed, set_conf
     assert max(tasks)[0] < 0.5 * len(values_of("hot"))
 
 
+def test_a_grid_join_splits_a_key_that_is_hot_on_either_side(spark, skewed, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    few = frame(spark, "team string, coach int", [("hot", 0), *(("lone", n) for n in range(50))])
+    for sides in ((few, skewed), (skewed, few)):
+        joined = grid_join(*sides, ["team"], 10)
+        assert tuples(joined) == tuples(sides[0].join(sides[1], "team"))
+        tasks = tuples(joined.groupBy(F.spark_partition_id()).count(), "count")
+        assert max(tasks)[0] < 0.5 * len(values_of("hot"))
+
+
 def test_trailing_before(spark):
     rng = random.Random(3)
     rows = [

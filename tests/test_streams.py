@@ -11,6 +11,7 @@ import pytest
 
 from crestline.queries import equivalent_sql
 from crestline.queries.streams import stream_holding_exit_alerts
+from crestline.rules import ScreenRules
 from crestline.sources.schemas import BY_DATASET, QUOTE_RECORDS
 from crestline.streaming import alerts, cross_check, outputs, quotes, rollups, routing
 from crestline.streaming.outputs import BatchLog, Summary
@@ -142,7 +143,7 @@ def test_a_small_batch_writes_few_rows_however_much_is_stored(spark, tmp_path, s
         # Later batches hold one quote each, which is late by up to three days.
         seen = [(n, f"S{n % 1000}", opening + timedelta(minutes=4 * (n % 1000))) for n in ids]
         landed = {
-            "quote_records": [(n, at, at, str(n), s, 100, 101 + n % 2 * 9) for n, s, at in seen],
+            "quote_records": [(n, at, at, str(n), s, 1e4, 11e3 - n % 1000) for n, s, at in seen],
             "quote_pages": [(n, f"{s}.NS", at.date(), at, page()) for n, s, at in seen],
             "exchange_quotes": [(n, s, at.date(), at, '{"lastPrice":1}') for n, s, at in seen],
             "feed_messages": [(n, n, "a made-up line that is not JSON") for n in ids],
@@ -161,7 +162,20 @@ def test_a_small_batch_writes_few_rows_however_much_is_stored(spark, tmp_path, s
 
     with ThreadPoolExecutor(5) as pool:
         for first, *later in pool.map(rows_written, STREAMS):
-            assert first > 250 and all(0 < count <= 25 for count in later)
+            assert first > 250 and 0 < max(later) <= 110
+
+
+def test_the_live_list_is_refilled_when_its_shortlist_runs_out(spark, tmp_path):
+    def listed_after(batch: int, gaps: dict) -> list[tuple]:
+        at = f"2024-06-03 05:0{batch}"
+        rows = [(100 * batch + n, at, at, None, f"S{n}", 1000, 1000 + gaps[n]) for n in gaps]
+        write_rows(tmp_path / "feed" / f"{batch}.parquet", QUOTE_RECORDS, rows)
+        listed = quotes.keep_live_list(spark, f"{tmp_path}/feed", str(tmp_path), ScreenRules(1))
+        return tuples(listed, "symbol")
+
+    assert listed_after(0, {n: n for n in range(1, 9)}) == [("S1",)]
+    assert listed_after(1, {1: 7, 8: 1.5}) == [("S8",)]
+    assert listed_after(2, dict.fromkeys([2, 3, 4, 8], 5.5)) == [("S5",)]
 
 
 def test_bitmaps_hold_any_ids(spark):
