@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from crestline.session import is_local
 from crestline.storage.files import TemporaryFolder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go as each action ends instead of at a later garbage collection, and Python workers
+# get rows in batches of 8 MB instead of 64.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
@@ -49,16 +54,16 @@ def scratch_scope() -> Iterator[None]:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free each action's shuffle files as it ends, not at a later garbage collection."""
-    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of some settings that the session leaves unset."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        for key in applied:
+            spark.conf.unset(key)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Like ``materialize`` for work of many steps, whose scratch tables and shuffles are freed."""
     path = f"{scratch_folder(spark)}/rows"
-    with scratch_scope(), _releasing_shuffles(spark):
+    with scratch_scope(), _with_settings(spark, _FRUGAL_SETTINGS):
         rows = steps()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
