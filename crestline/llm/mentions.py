@@ -16,7 +16,8 @@ from crestline.llm.words import AT_PUNCTUATION, Words, hash_ranges
 
 # Typographic quotes, dashes and spaces, which part words as ASCII punctuation does.
 _TYPOGRAPHY = r"[\x{2000}-\x{206F}\x{A0}«»¿¡]"
-_STEM_BYTES = 5
+_SHORTEST_STEM_BYTES = 4
+_ENDING_BYTES = (1, 2)
 _GAP_BYTES = 3
 # A word that comes again this soon is a stutter and not a second mention.
 _NEAR_WORDS = 2
@@ -48,7 +49,8 @@ class Mentions:
         self._words, self._word = words, np.flatnonzero((has_digit | is_capitalised) & is_short)
         self._start, self._end = words.start[self._word], words.end[self._word]
         self.row = words.text_of(self._word)
-        ends_in_capital = data[self._end - 1] - ord("A") < 26
+        last = self._end - 1 - (data[self._end - 1] >= 0x80)
+        ends_in_capital = _STARTS_WITH_CAPITAL[data[last], data[last + 1]]
         self._shape = has_digit[self._word] + 2 * is_capitalised[self._word] + 4 * ends_in_capital
         self._follows = ~changes(self._word - np.arange(len(self._word))) & ~changes(self.row)
         is_next = self._start == np.roll(self._end, 1) + 1
@@ -57,25 +59,29 @@ class Mentions:
     def graph(self) -> Graph:
         """Features, and edges between neighbours and between equal or similar words of a text.
 
-        Each mention is tied to the one before it only, so a frequent word adds few edges.
+        A mention is tied only to the one before it, so a frequent word adds few edges. The first
+        mention of a word is also tied to that of the same word without its ending.
         """
-        word = self._nearby(0)
-        stem_end = np.minimum(self._end, self._start + _STEM_BYTES)
-        stem = hash_ranges(self._words.folded, self._start, stem_end)
-        order = np.lexsort([word, stem, self.row])
-        is_distant = np.abs(np.diff(self._word[order], prepend=0)) > _NEAR_WORDS
-        same_stem = ~changes(self.row[order]) & ~changes(stem[order]) & is_distant
-        same_word = ~changes(word[order])
-
-        def to_previous(is_tied: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return nodes[np.flatnonzero(is_tied) - 1], nodes[is_tied]
-
-        in_text_order = np.arange(len(word))
+        word, nodes = self._nearby(0), np.arange(len(self.row))
+        in_text = self.row.astype(np.uint64)
+        order = np.argsort(word + in_text, kind="stable")
+        is_first = changes((word + in_text)[order])
+        is_distant = np.diff(self._word[order], prepend=0) > _NEAR_WORDS
+
+        def to_previous(is_tied: np.ndarray, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return some[np.flatnonzero(is_tied) - 1], some[is_tied]
+
+        inflected = np.repeat(order[is_first], len(_ENDING_BYTES))
+        stem_end = self._end[inflected] - np.resize(_ENDING_BYTES, len(inflected))
+        has_stem = stem_end - self._start[inflected] >= _SHORTEST_STEM_BYTES
+        inflected, stem_end = inflected[has_stem], stem_end[has_stem]
+        stem = hash_ranges(self._words.folded, self._start[inflected], stem_end)
+        plain = pc.index_in(pa.array(stem + in_text[inflected]), pa.array(word + in_text))
         edges = (
-            to_previous(self._continues, in_text_order),
-            to_previous(self._follows & ~self._continues, in_text_order),
-            to_previous(same_stem & same_word, order),
-            to_previous(same_stem & ~same_word, order),
+            to_previous(self._continues, nodes),
+            to_previous(self._follows & ~self._continues, nodes),
+            to_previous(~is_first & is_distant, order),
+            (plain.drop_null().to_numpy(), inflected[plain.is_valid().to_numpy(False)]),
         )
         return Graph(self._features(word), edges)
 
@@ -115,6 +121,7 @@ class Mentions:
         templates = [
             (shape, word == before, word == after),
             (word,),
+            (gap_before,),
             (shape, gap_before),
             (shape, gap_after),
             (has_digit, before),

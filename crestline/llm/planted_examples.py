@@ -75,7 +75,8 @@ def _plant(passage: str, random: Random) -> tuple[str, list[Span]]:
     for kind in random.choices(list(CUES), weights=[2, 1], k=random.randint(0, 3)):
         whole, *forms = _invented(kind, random)
         label = kind if random.random() < 0.5 else None
-        cue = random.choice(CUES[kind] if label else [*DECOY_CUES[kind], *[""] * 8])
+        other_word = _invented("name", random)[-1] + random.choice([".", ",", ":", "!", " |"])
+        cue = random.choice(CUES[kind] if label else [*DECOY_CUES[kind], *["", other_word] * 8])
         again = random.choices(forms, k=random.choice([0, 1, 2, 3, 6]))
         planted += [(cue and f"{cue} ", whole, label), *(("", form, label) for form in again)]
 

@@ -94,12 +94,13 @@ def fit_field(
     labels: np.ndarray,
     label_count: int,
     min_count: int = 20,
-    shrinkage: float = 0.1,
+    sparsity: float = 0.7,
     steps: int = 70,
 ) -> Field:
     """Maximise the likelihood of the labels, with propagation standing in for exact inference.
 
-    Features seen fewer than ``min_count`` times are left out; ``shrinkage`` is an L2 penalty.
+    Features seen fewer than ``min_count`` times are left out. ``sparsity`` is an L1 penalty, which
+    keeps a word that stood beside an entity once or twice from being taken for a hint.
     """
     seen, counts = np.unique(graph.features, return_counts=True)
     known = seen[counts >= min_count]
@@ -113,6 +114,6 @@ def fit_field(
         marginals, pairs = propagate(potentials, graph.edges, edge_weights)
         excess = np.tile(marginals - truth, len(numbers))
         gradient = _sums_by(numbers.ravel(), excess, len(known) + 1)[:, :-1]
-        node_weights -= for_nodes.step(gradient + shrinkage * node_weights)
-        edge_weights -= for_edges.step(pairs - true_pairs + shrinkage * edge_weights)
+        node_weights -= for_nodes.step(gradient + sparsity * np.sign(node_weights))
+        edge_weights -= for_edges.step(pairs - true_pairs + sparsity * np.sign(edge_weights))
     return Field(known, node_weights, edge_weights)
