@@ -108,13 +108,13 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 
 def minhash_signatures(sets: list[np.ndarray], symbols: int) -> np.ndarray:
-    """For each set, one byte of its smallest member under each of ``symbols`` permutations."""
+    """For each set, a one-byte hash of its minimum under each of ``symbols`` permutations."""
     sizes = np.array([len(members) for members in sets])
     values, starts = np.concatenate(sets).astype(np.uint32), offsets_of(sizes)[:-1][sizes > 0]
     multipliers = mix(np.arange(1, symbols + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
     smallest = [np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers]
     signatures = np.zeros((len(sets), symbols), np.uint8)
-    signatures[sizes > 0] = np.stack(smallest, axis=1).astype(np.uint8)
+    signatures[sizes > 0] = mix(np.stack(smallest, axis=1).astype(np.uint64)).astype(np.uint8)
     return signatures
 
 

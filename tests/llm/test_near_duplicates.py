@@ -70,6 +70,12 @@ def test_signatures_estimate_similarity_and_rarely_leave_the_radius():
         index_for(0.0)
 
 
+def test_unrelated_short_texts_share_no_key():
+    index, texts = index_for(0.85), pa.array([f"item {number}" for number in range(2000)])
+    keys = index.keys(minhash_signatures(shingle_sets(texts, 5), index.symbols))
+    assert len(np.unique(keys)) == keys.size
+
+
 def test_the_hamming_join_connects_exactly_the_close_pairs(spark):
     index, random = MultiIndex(4, 4), np.random.default_rng(1)
     signatures = random.integers(0, 256, (3, 16), np.uint8).repeat(60, axis=0)
