@@ -95,7 +95,7 @@ def fit_field(
     label_count: int,
     min_count: int = 20,
     sparsity: float = 0.7,
-    steps: int = 70,
+    steps: int = 100,
 ) -> Field:
     """Maximise the likelihood of the labels, with propagation standing in for exact inference.
 
@@ -108,12 +108,12 @@ def fit_field(
     true_pairs = np.array([truth[:, a] @ truth[:, b].T for a, b in graph.edges])
 
     node_weights, edge_weights = np.zeros((label_count, len(known))), np.zeros(true_pairs.shape)
-    for_nodes, for_edges = Adam(rate=0.25), Adam(rate=0.25)
-    for _ in range(steps):
+    for_nodes, for_edges = Adam(rate=0.5), Adam(rate=0.3)
+    for pace in np.linspace(1, 0, steps, endpoint=False):
         potentials = _node_potentials(node_weights, numbers)
         marginals, pairs = propagate(potentials, graph.edges, edge_weights)
         excess = np.tile(marginals - truth, len(numbers))
         gradient = _sums_by(numbers.ravel(), excess, len(known) + 1)[:, :-1]
-        node_weights -= for_nodes.step(gradient + sparsity * np.sign(node_weights))
-        edge_weights -= for_edges.step(pairs - true_pairs + sparsity * np.sign(edge_weights))
+        node_weights -= pace * for_nodes.step(gradient + sparsity * np.sign(node_weights))
+        edge_weights -= pace * for_edges.step(pairs - true_pairs + sparsity * np.sign(edge_weights))
     return Field(known, node_weights, edge_weights)
