@@ -26,13 +26,17 @@ def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
 def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches with a ``text`` column into slices of whole rows."""
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         yield from (batch[part] for part in text_slices(batch["text"]))
 
 
 def text_function(
     compute: Callable[[pa.Array], Mapping], fields: str, budget: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A Spark function from a text to a struct. ``compute`` gives the columns for some texts."""
+    """A Spark function from a text to a struct. ``compute`` gives the columns for some texts.
+
+    Bytes that are not valid UTF-8 reach it as replacement characters.
+    """
     schema = StructType.fromDDL(fields)
     members = list(to_arrow_type(schema))
 
@@ -45,7 +49,7 @@ def text_function(
         parts = text_slices(texts, budget)
         return pa.concat_arrays([as_struct(compute(texts[part])) for part in parts])
 
-    return over_texts
+    return lambda text: over_texts(F.make_valid_utf8(text))
 
 
 def other_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:

@@ -35,7 +35,7 @@ def linked_classes(
 
     def links(placed: DataFrame) -> DataFrame:
         rows = placed.join(details, "doc_id").repartition("tile")
-        find = partial(_links_in_tiles, comparer, 16 * block_load)
+        find = partial(_links_in_tiles, comparer, 4 * block_load)
         return rows.sortWithinPartitions("tile", "doc_id").mapInArrow(find, "a long, b long")
 
     sizes = members.groupBy("group").agg(F.ceil(F.sum("load") / block_load).alias("blocks"))

@@ -11,7 +11,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,15 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline.llm.arrays import lists_of, offsets_of, unroll
-from crestline.llm.frames import distinct_documents, text_slices
-from crestline.llm.token_ids import Encoder, splits_by_byte_level_pattern
-from crestline.storage.scratch import materialize
+from crestline.llm.frames import distinct_documents, in_slices
+from crestline.llm.token_ids import Encoder, WordEncoder, splits_by_byte_level_pattern
+from crestline.storage.scratch import outcome_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-# Larger slices look up each frequent word less often.
-_ENCODING_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -72,18 +69,19 @@ def pack_documents(
     """
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = Path(path).read_text(encoding="utf-8")
-    encoder = partial(Encoder, definition, splits_by_byte_level_pattern(definition))
-    # A Python worker keeps a broadcast value from task to task, and with it the words it learned.
-    known_words = docs.sparkSession.sparkContext.broadcast({})
+    encoder_type = WordEncoder if splits_by_byte_level_pattern(definition) else Encoder
+    # A Python worker keeps a broadcast value from task to task, and so the words that it learned.
+    per_worker = docs.sparkSession.sparkContext.broadcast([])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The task has one core, so the tokenizer should not start threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = encoder(known_words.value).encode
-        for batch in batches:
-            for rows in (batch[part] for part in text_slices(batch["text"], _ENCODING_BYTES)):
-                pieces = _pieces(rows["doc_id"], *encode(rows["text"]), end_id, capacity.tokens)
-                yield pieces if with_ids else pieces.drop_columns("ids")
+        if not per_worker.value:
+            per_worker.value.append(encoder_type(definition))
+        encode = per_worker.value[0].encode
+        for rows in in_slices(batches):
+            pieces = _pieces(rows["doc_id"], *encode(rows["text"]), end_id, capacity.tokens)
+            yield pieces if with_ids else pieces.drop_columns("ids")
 
     def place(shard: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
@@ -94,7 +92,8 @@ def pack_documents(
         return placed.append_column("offset", pa.array(offset))
 
     schema = f"{_PIECE}, ids array<int>" if with_ids else _PIECE
-    pieces = materialize(distinct_documents(docs).mapInArrow(cut, schema))
+    texts = distinct_documents(docs).withColumn("text", F.make_valid_utf8("text"))
+    pieces = outcome_of(docs.sparkSession, lambda: texts.mapInArrow(cut, schema))
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pieces.count() // shard_pieces + 1))
     shards = pieces.drop("ids").withColumn("shard", shard).groupBy("shard")
     placed = shards.applyInArrow(place, f"{_PIECE}, sequence_id long, offset long")

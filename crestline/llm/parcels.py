@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,6 +133,13 @@ def forward(parcels: DataFrame, step: Callable[[pa.Table], pa.Table], buckets: i
     return _relayed(packed, widths)
 
 
+def _occurs_again(keys: np.ndarray) -> np.ndarray:
+    """Whether each key has an equal. Sorting takes a tenth of the memory of hashing all keys."""
+    ordered = np.sort(keys)
+    again = pc.unique(pa.array(ordered[~changes(ordered)]))
+    return pc.is_in(pa.array(keys), again).to_numpy(zero_copy_only=False)
+
+
 def address_by_key(records: pa.Table, buckets: int) -> pa.Table:
     """Address a lump with a hash ``key`` and a ``doc_id`` so that ``repeated`` finds equal keys.
 
@@ -141,16 +149,15 @@ def address_by_key(records: pa.Table, buckets: int) -> pa.Table:
     """
     key = records["key"].to_numpy()
     home = bucket_of(key, buckets)
-    numbers, _ = number_values(pa.array(key))
-    is_first = changes(np.maximum.accumulate(numbers))
+    known, is_first = _occurs_again(key), np.ones(len(key), bool)
+    is_first[known] = changes(np.maximum.accumulate(number_values(pa.array(key[known]))[0]))
     bucket = np.where(is_first, home, bucket_of(records["doc_id"].to_numpy(), buckets))
     records = records.drop_columns("key")
     records = records.append_column("key", pa.array(home << 32 | key.astype(np.uint32)))
-    records = records.append_column("known", pa.array(np.bincount(numbers)[numbers] > 1))
+    records = records.append_column("known", pa.array(known))
     return with_bucket(records, bucket)
 
 
 def repeated(records: pa.Table) -> pa.Table:
     """Of a bucket filled by ``address_by_key``, the records whose key occurs more than once."""
-    numbers, _ = number_values(records["key"].combine_chunks())
-    return records.filter((np.bincount(numbers)[numbers] > 1) | records["known"].to_numpy())
+    return records.filter(_occurs_again(records["key"].to_numpy()) | records["known"].to_numpy())

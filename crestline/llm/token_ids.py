@@ -6,19 +6,21 @@ several times faster than encoding running text, and gives the same ids.
 """
 
 import json
-from array import array
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from crestline.llm.arrays import flat_bytes, number_values, strings_between
+from crestline.llm.arrays import flat_bytes, number_values, offsets_of, strings_between
+from crestline.llm.frames import text_slices
+from crestline.llm.words import hash_ranges
 
-# A full memory takes about 170 MB.
-_REMEMBERED_WORDS = 1_300_000
-_LONGEST_REMEMBERED = 32
-_ENCODED_AT_ONCE = 2048
+# The memory's places, and the bytes and ids that a word may have to take one: 55 MB in all.
+_PLACES = 1_100_000
+_WORD_BYTES = 23
+_WORD_IDS = 12
+_ENCODED_AT_ONCE = 16 << 10
 
 
 def _byte_set(*ranges: range) -> np.ndarray:
@@ -53,43 +55,82 @@ def _sure_splits(data: np.ndarray) -> np.ndarray:
     return np.concatenate([blank, after_line_end, mark[_ASCII_LETTER[data[mark]]] + 1])
 
 
-class Encoder:
-    """A tokenizer, given as its JSON definition, with a bounded memory of words.
+def _padded(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """One row per run of values: its length, or 0 if it is too long, then the values and zeros."""
+    lengths = np.diff(offsets)
+    lengths[lengths > width] = 0
+    rows = sliding_window_view(np.pad(values, (1, width)), width + 1)[offsets[:-1]]
+    rows *= np.arange(width + 1) <= lengths[:, None]
+    rows[:, 0] = lengths
+    return rows
 
-    The strings of special tokens are ordinary text. Unless ``by_word``, texts are encoded whole.
-    Encoders of the same tokenizer may share the dictionary ``known``.
-    """
 
-    def __init__(self, definition: str, by_word: bool, known: dict[bytes, bytes]) -> None:
+class Encoder:
+    """A tokenizer, given as its JSON definition. The strings of special tokens are plain text."""
+
+    def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._known = known
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets of the texts in them. Null is empty."""
+        """The ids of all texts end to end, and the offsets of the texts in them."""
+        ids = [self._ids_of([text]) for text in texts.to_pylist()]
+        return np.concatenate(ids), offsets_of([len(some) for some in ids])
+
+    def _ids_of(self, parts: list[str]) -> np.ndarray:
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return np.array(self._tokenizer.encode_batch_fast([parts], **options)[0].ids, np.int32)
+
+
+class WordEncoder(Encoder):
+    """An encoder for a tokenizer that ``splits_by_byte_level_pattern``.
+
+    Each word has one place in a table of fixed size, where it stays until another takes it.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        # A byte-level token is spelled with one character per byte.
+        self._token_bytes = np.fromiter(map(len, tokens), np.int32)
+        self._words = np.zeros((_PLACES, _WORD_BYTES + 1), np.uint8)
+        self._ids = np.zeros((_PLACES, _WORD_IDS + 1), np.min_scalar_type(len(self._token_bytes)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets of the texts in them."""
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        if self._by_word:
-            is_cut[_sure_splits(data)] = True
+        is_cut[offsets] = is_cut[_sure_splits(data)] = True
         cuts = np.flatnonzero(is_cut)
         numbers, words = number_values(strings_between(data, cuts))
-        encoded = pa.array(self._encode_words(words.to_numpy(False).tolist()), pa.large_binary())
-        ids, word_offsets = flat_bytes(encoded.take(numbers))
+        ids, word_offsets = flat_bytes(self._recall_or_learn(words).take(numbers))
         return ids.view(np.int32), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = (place for place, ids in enumerate(encoded) if ids is None)
-        while places := list(islice(missing, _ENCODED_AT_ONCE)):
-            strings = [words[place].decode(errors="replace") for place in places]
-            results = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            has_room = len(self._known) < _REMEMBERED_WORDS
-            for place, result in zip(places, results):
-                encoded[place] = array("i", result.ids).tobytes()
-                if has_room and len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = encoded[place]
-        return encoded
+    def _recall_or_learn(self, words: pa.Array) -> pa.Array:
+        """The 32-bit ids of each of some distinct words, as bytes."""
+        data, offsets = flat_bytes(words)
+        spelling = _padded(data, offsets, _WORD_BYTES)
+        place = hash_ranges(np.pad(data, (0, 8)), offsets[:-1], offsets[1:]) % _PLACES
+        held = self._ids[place]
+        is_known = (self._words[place] == spelling).all(axis=1) & (held[:, 0] > 0)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        counts, held = held[known, 0], held[known, 1:]
+        recalled = held[np.arange(_WORD_IDS) < counts[:, None]]
+
+        learned, learned_offsets = self._encode_words(words.take(new))
+        _, winners = np.unique(place[new], return_index=True)
+        winners = winners[spelling[new[winners], 0] > 0]
+        self._words[place[new[winners]]] = spelling[new[winners]]
+        self._ids[place[new[winners]]] = _padded(learned, learned_offsets, _WORD_IDS)[winners]
+
+        cuts = 4 * offsets_of(np.concatenate([counts, np.diff(learned_offsets)]))
+        known_then_new = strings_between(np.concatenate([recalled, learned], dtype=np.int32), cuts)
+        return known_then_new.take(np.argsort(np.concatenate([known, new]), kind="stable"))
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        parts = (self._ids_of(strings[some]) for some in text_slices(words, _ENCODED_AT_ONCE))
+        ids = np.concatenate([np.zeros(0, np.int32), *parts])
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1])

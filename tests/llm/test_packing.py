@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from crestline.llm import packing
 from crestline.llm.packing import Capacity
-from crestline.llm.token_ids import Encoder, splits_by_byte_level_pattern
+from crestline.llm.token_ids import Encoder, WordEncoder, splits_by_byte_level_pattern
 from tests.compare import records, tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, clashing, documents, prose
 
@@ -53,7 +53,11 @@ def check_pieces(rows: list[dict], texts: dict, limit: int) -> int:
 def encoders(request):
     by_word = splits_by_byte_level_pattern(definition(request.param))
     assert by_word == (request.param == packing.DEFAULT_TOKENIZER)
-    return Encoder(definition(request.param), by_word, {}), plain_encoder(request.param)
+    text = definition(request.param)
+    with pytest.MonkeyPatch.context() as patch:
+        # So few places that words keep pushing each other out.
+        patch.setattr("crestline.llm.token_ids._PLACES", 16)
+        yield WordEncoder(text) if by_word else Encoder(text), plain_encoder(request.param)
 
 
 @settings(deadline=None, max_examples=300)
