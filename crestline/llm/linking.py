@@ -47,7 +47,8 @@ def linked_classes(
     labels = classes.select(F.col("node").alias("doc_id"), "root")
     labelled = sized.where(F.isnotnull("blocks")).join(labels, "doc_id", "left")
     labelled = materialize(labelled.withColumn("label", F.coalesce("root", "doc_id")))
-    rest = links(_in_pairs_of_blocks(labelled, block_load))
+    # Members are now copied once per partner block, so larger blocks shuffle less.
+    rest = links(_in_pairs_of_blocks(labelled, 4 * block_load))
     return connected_components(rest.union(classes), "a", "b")
 
 

@@ -39,6 +39,7 @@ MAX_MISS_RATE = 1e-3
 _SHINGLES_PER_PLACE = 1024
 # Signatures pass over the shingles once per symbol, so their slices should fit the cache.
 _SIGNING_BYTES = 1 << 18
+_PARITY_BITS = 2048
 
 
 def near_duplicates(
@@ -143,6 +144,12 @@ def _suspects(texts: DataFrame, originals: DataFrame, families: DataFrame) -> Da
     return join_by_size(texts, members, ["doc_id"])
 
 
+def _parities(members: np.ndarray) -> np.ndarray:
+    """Packed bits that say whether an odd number of a set's members falls on each."""
+    counts = np.bincount((members % _PARITY_BITS).astype(np.intp), minlength=_PARITY_BITS)
+    return np.packbits(counts & 1).view(np.uint64)
+
+
 def _set_comparer(
     index: MultiIndex, shingle_words: int, threshold: float, rows: pa.RecordBatch
 ) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -150,6 +157,7 @@ def _set_comparer(
     by_part = [shingle_sets(rows["text"][part], shingle_words) for part in parts]
     signatures = np.vstack([minhash_signatures(some, index.symbols) for some in by_part])
     sets = list(chain.from_iterable(by_part))
+    sizes, parities = np.array(list(map(len, sets))), np.array(list(map(_parities, sets)))
 
     def is_similar(a: np.ndarray, b: np.ndarray) -> bool:
         shared = np.count_nonzero(b.take(b.searchsorted(a), mode="clip") == a)
@@ -157,6 +165,12 @@ def _set_comparer(
 
     def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         linked = index.within_radius(signatures, left, right)
+        # Sets differ in at least as many members as their parities do in bits. That settles most
+        # pairs that are close but not close enough, at a hundredth of the cost.
+        one, other = left[linked], right[linked]
+        apart = np.bitwise_count(parities[one] ^ parities[other]).sum(axis=1, dtype=np.int64)
+        total = sizes[one] + sizes[other]
+        linked[linked] = (total - apart) / (total + apart) >= threshold
         pairs = zip(left[linked].tolist(), right[linked].tolist())
         linked[linked] = [is_similar(sets[a], sets[b]) for a, b in pairs]
         return linked

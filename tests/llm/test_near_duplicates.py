@@ -86,7 +86,7 @@ def test_the_hamming_join_connects_exactly_the_close_pairs(spark):
         if (signatures[a] != signatures[b]).sum() <= index.radius
     ]
     rows = pa.table({"doc_id": range(180), "signature": list(map(bytes, signatures))})
-    classes = hamming_classes(spark.createDataFrame(rows), index, block_rows=8)
+    classes = hamming_classes(spark.createDataFrame(rows), index, block_rows=2)
     expected = smallest_reached(range(180), close)
     assert tuples(classes) == [(node, root) for node, root in expected.items() if node != root]
 
@@ -108,7 +108,7 @@ def test_crowds_chains_the_threshold_and_odd_texts(spark):
     ]
     ids = [(number * 7919) % 1009 - 500 for number in range(len(texts))]
     docs = documents(spark, texts, ids, **clashing(len(texts), "signature", "root", "group"))
-    found = by_id(near_duplicates(docs, threshold=0.85, block_rows=16))
+    found = by_id(near_duplicates(docs, threshold=0.85, block_rows=4))
     assert found == brute_force(dict(zip(ids, texts)), 85)
 
 
