@@ -80,8 +80,9 @@ SIDE_TABLES = {"stream_quote_archive": check_archive, "stream_message_routing":
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_and_restarts_do_not_matter(
-    spark, awkward_market, tmp_path, with_stops, monkeypatch, name
+    spark, awkward_market, tmp_path, with_stops, monkeypatch, set_conf, name
 ):
+    set_conf("spark.sql.shuffle.partitions", "2")
     monkeypatch.setattr(outputs, "COMPACT_EVERY", 1)
     job, *datasets = STREAMS[name]
     inputs = [
@@ -136,7 +137,7 @@ def test_an_output_without_its_checkpoint_stops_the_stream(
 
 def test_a_small_batch_writes_few_rows_however_much_is_stored(spark, tmp_path, set_conf):
     set_conf("spark.sql.shuffle.partitions", "1")
-    opening, small_batches = instant("2024-06-03 04:00"), 3
+    opening, small_batches = instant("2024-06-03 04:00"), 20
     held = [(f"S{number}", None, 1, 1, opening.date(), 1, "buy") for number in range(1000)]
     write_market(tmp_path, {"list_entries": held})
     for batch, ids in enumerate([range(1000), *([1000 + n] for n in range(small_batches))]):
