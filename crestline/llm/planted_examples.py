@@ -13,6 +13,7 @@ from random import Random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crestline.llm.frames import thinned
 from crestline.llm.spans import Span
 
 # Phrases in English, German, French and Spanish that introduce a person or a personal number.
@@ -40,7 +41,8 @@ _FILLER = "the report was sent on. It is said that all went well"
 def planted_examples(docs: DataFrame, count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """So many texts with the spans planted in them, on a sample of at most as many lines."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(line).between(*_LINE_CHARS))
-    one_each = docs.select(F.array_min(F.transform(lines, _with_lot)).alias("drawn"))
+    drawn = F.array_min(F.transform(lines, _with_lot)).alias("drawn")
+    one_each = thinned(docs, 2 * count).select(drawn)
     sample = one_each.select("drawn.*").dropna().orderBy("lot", "line").limit(count)
     return plant_in([row.line for row in sample.collect()] or [_FILLER], count, seed)
 
