@@ -21,15 +21,6 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, "100000"))
 
 
-def _oversized(counts: DataFrame, at_least: int, shares: int) -> DataFrame:
-    """The keys whose ``count`` is over ``at_least`` and over one of so many equal shares.
-
-    Fewer keys than there are shares can be, so the result may be broadcast.
-    """
-    total = counts.select(F.sum("count")).scalar()
-    return counts.where((F.col("count") > at_least) & (F.col("count") > total / shares))
-
-
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -43,22 +34,28 @@ def by_group_size(
     """
     spark, key = rows.sparkSession, F.struct(*(group or [F.lit(0).alias("all")]))
     counts = rows.groupBy(key.alias("_big")).count()
-    oversized = _oversized(counts, task_rows(spark), _shuffle_partitions(spark))
-    listed = oversized.select("_big").toArrow()
-    if not listed.num_rows:
+    row_count, largest = counts.agg(F.sum("count"), F.max("count")).first()
+    limit = max((row_count or 0) // _shuffle_partitions(spark), task_rows(spark))
+    if (largest or 0) <= limit:
         return small(rows)
+    # Fewer groups than there are partitions can exceed the share, so they may be broadcast.
+    listed = counts.where(F.col("count") > limit).select("_big").toArrow()
     big, is_big = F.broadcast(spark.createDataFrame(listed)), key == F.col("_big")
     ordinary = small(rows.join(big, is_big, "left_anti"))
     return ordinary.unionByName(large(materialize(rows.join(big, is_big, "left_semi"))))
 
 
 def _hot_keys(counts: DataFrame, keys: list[str], rows_per_task: int | None) -> DataFrame:
-    """The keys to split, and into how many parts. Any other fills under a tenth of a partition."""
-    spark = counts.sparkSession
+    """The keys to split, and into how many parts.
+
+    Each fills over a tenth of an average partition. So there are fewer than ten per partition,
+    and they may be broadcast.
+    """
+    spark, count = counts.sparkSession, F.col("count")
     rows_per_task = rows_per_task or task_rows(spark)
-    return _oversized(counts, rows_per_task, 10 * _shuffle_partitions(spark)).select(
-        F.struct(keys).alias("_hot"), F.ceil(F.col("count") / rows_per_task).alias("_parts")
-    )
+    average = counts.select(F.sum(count)).scalar() / _shuffle_partitions(spark)
+    hot = counts.where((count > rows_per_task) & (count > average / 10))
+    return hot.select(F.struct(keys).alias("_hot"), F.ceil(count / rows_per_task).alias("_parts"))
 
 
 def _with_part(

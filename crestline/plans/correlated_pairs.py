@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestline.operators.skew import salted_join
+from crestline.operators.skew import salted_join, task_rows
 from crestline.operators.tiles import compare_in_tiles, matrix_of
 from crestline.plans.return_series import (
     DAYS_ON_AXIS,
@@ -97,12 +97,15 @@ def _verified(
             )
 
     joined = pairs = materialize(pairs)
+    # A stock that resembles very many others would bring all their returns to one task.
+    may_have_hubs = pairs.count() > task_rows(pairs.sparkSession)
     for side in "ab":
         renamed = (F.col(name).alias(f"{name}_{side}") for name in ("symbol", "ages", "returns"))
-        key = [f"symbol_{side}"]
-        # A stock that resembles very many others would bring all their returns to one task.
-        counts = pairs.groupBy(key).count()
-        joined = salted_join(joined, series.select(*renamed), key, counts=counts)
+        lookup, key = series.select(*renamed), [f"symbol_{side}"]
+        if may_have_hubs:
+            joined = salted_join(joined, lookup, key, counts=pairs.groupBy(key).count())
+        else:
+            joined = joined.join(lookup, key)
     schema = "symbol_a string, symbol_b string, common_days bigint, correlation double"
     return joined.mapInArrow(verify, schema)
 
