@@ -161,7 +161,7 @@ def test_a_small_batch_writes_few_rows_however_much_is_stored(spark, tmp_path, s
         assert not list(tmp_path.glob(f"{name}/**/compacted"))
         return [sum(pq.read_metadata(file).num_rows for file in batch) for batch in files]
 
-    with ThreadPoolExecutor(5) as pool:
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
         for first, *later in pool.map(rows_written, STREAMS):
             assert first > 250 and 0 < max(later) <= 110
 
