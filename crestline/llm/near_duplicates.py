@@ -4,7 +4,7 @@
    the same set of shingles go on as one.
 2. A multi-index Hamming join connects all signatures within a radius into families. The radius is
    so wide that a pair exactly at the threshold lies outside it less than once in a thousand, and
-   a pair two points above it practically never.
+   closer pairs far more rarely still.
 3. Within a family, the pairs inside the radius are confirmed on their full sets.
 """
 
