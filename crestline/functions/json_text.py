@@ -4,6 +4,7 @@ Fields are declared as ``variant`` so that their JSON type survives: ``"1.5"`` i
 """
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ def parse_object(text: ColumnLike, schema: str) -> Column:
     return F.when(F.json_array_length(in_brackets) == 1, F.get(readable, 0)["body"])
 
 
+def parse_literals(text: ColumnLike, keys: Collection[str]) -> Column:
+    """Some keys of one JSON object, each as text. Unlike a variant, that can hold any value.
+
+    Strings gain a leading space, which tells them from numbers. Where the quote after a colon
+    closes a string instead, the space falls between tokens and changes nothing.
+    """
+    marked = F.regexp_replace(text, r':\s*"', "$0 ")
+    return parse_object(marked, ", ".join(f"{key}: string" for key in keys))
+
+
 def member(fields: Column, key: str) -> Column:
     """The value of a key in an object that was read as a map; the last one if it is repeated."""
     place = F.array_position(F.reverse(F.map_keys(fields)), key).cast("int")
@@ -54,5 +65,13 @@ def as_string(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for any other type or beyond the range of a double."""
-    number = F.when(is_number(value), value.try_cast("double"))
+    return _finite(F.when(is_number(value), value.try_cast("double")))
+
+
+def literal_as_number(literal: Column) -> Column:
+    """Like ``as_number``, for a field of ``parse_literals``."""
+    return _finite(F.when(literal.rlike("^-?[0-9]"), literal.try_cast("double")))
+
+
+def _finite(number: Column) -> Column:
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline.functions.columns import first_label, once
-from crestline.functions.json_text import as_number, parse_object
+from crestline.functions.json_text import literal_as_number, parse_literals
 from crestline.functions.money import ratio
 
 # The payload keys that are read, and the columns they become.
 PAYLOAD_FIELDS = {"dayHigh": "day_high", "low52": "low52", "lastPrice": "last_price"}
 
-_PAYLOAD_SCHEMA = ", ".join(f"{key}: variant" for key in PAYLOAD_FIELDS)
-
 
 def parse_payloads(quotes: DataFrame) -> DataFrame:
     """Replace each ``payload`` by its prices and the rise from the 52-week low, batch or streaming.
@@ -20,7 +18,7 @@ def parse_payloads(quotes: DataFrame) -> DataFrame:
     could not be computed.
     """
     body = F.col("body")
-    prices = {name: as_number(body[key]) for key, name in PAYLOAD_FIELDS.items()}
+    prices = {name: literal_as_number(body[key]) for key, name in PAYLOAD_FIELDS.items()}
     error = first_label(
         {
             "bad_payload": body.isNull(),
@@ -30,7 +28,7 @@ def parse_payloads(quotes: DataFrame) -> DataFrame:
     )
     rise = ratio(F.col("day_high") - F.col("low52"), "low52")
     return (
-        quotes.withColumn("body", once(parse_object("payload", _PAYLOAD_SCHEMA)))
+        quotes.withColumn("body", once(parse_literals("payload", PAYLOAD_FIELDS)))
         .withColumns(prices)
         .withColumns({"return_from_low": F.when(error.isNull(), rise), "error": error})
         .drop("payload", "body")

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crestline.sources import schemas
 from crestline.sources.database import URL_SETTING, DatabaseTable, database_url
+from crestline.sources.exchange import parse_payloads
 from crestline.sources.landed import read_landed, read_lines
 from crestline.sources.members import MEMBER_FIELDS, parse_members
 from crestline.sources.table import Table
@@ -194,3 +196,28 @@ def test_only_the_outcome_of_many_steps_is_kept(spark, tmp_path, set_conf):
     set_conf("spark.checkpoint.dir", str(tmp_path))
     outcome = outcome_of(spark, lambda: materialize(materialize(spark.range(3)).distinct()))
     assert outcome.count() == 3 and len(list(tmp_path.iterdir())) == 1
+
+
+def prices_in(spark, payloads) -> list[tuple]:
+    rows = parse_payloads(spark.createDataFrame(enumerate(payloads), "n int, payload string"))
+    return [row[1:] for row in tuples(rows, "n", "day_high", "low52", "error")]
+
+
+def test_each_price_of_a_payload_is_read_on_its_own(spark):
+    expected = {
+        '{"dayHigh":{"a":1,"a":2},"low52":5}': (None, 5.0, "missing_field"),
+        '{"dayHigh":7,"low52":5,"lastPrice":[{"a":1,"a":2}]}': (7.0, 5.0, None),
+        '{"dayHigh" :\n"7","low52":5e-1}': (None, 0.5, "missing_field"),
+        '{"at:":"9: ","dayHigh":-7.25,"low52":5}': (-7.25, 5.0, None),
+        '{"dayHigh":1e999,"low52":5}': (None, 5.0, "missing_field"),
+        '{"dayHigh":{"a":1,"a":},"low52":5}': (None, None, "bad_payload"),
+        '{"dayHigh":7,"low52":5} 1': (None, None, "bad_payload"),
+    }
+    assert prices_in(spark, expected) == list(expected.values())
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(' :"\\,{}-15', max_size=6), min_size=20, max_size=20))
+def test_no_string_is_a_price_or_hides_one(spark, strings):
+    payloads = [json.dumps({text: [text], "dayHigh": text, "low52": 5}) for text in strings]
+    assert set(prices_in(spark, payloads)) == {(None, 5.0, "missing_field")}
