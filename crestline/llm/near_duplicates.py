@@ -5,7 +5,9 @@
 2. A multi-index Hamming join connects all signatures within a radius into families. The radius is
    so wide that a pair exactly at the threshold lies outside it less than once in a thousand, and
    closer pairs far more rarely still.
-3. Within a family, the pairs inside the radius are confirmed on their full sets.
+3. A large family sheds the members that have too many shingles of their own to be linked with any
+   other. Pages that only share a template thus cost linear work.
+4. Within a family, the pairs inside the radius are confirmed on their full sets.
 """
 
 from collections.abc import Callable
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestline.llm.arrays import GOLDEN, changes, mix, offsets_of, strings_between, unroll
+from crestline.llm.arrays import GOLDEN, changes, lists_of, mix, offsets_of, strings_between, unroll
 from crestline.llm.frames import (
     distinct_documents,
     one_row_per_id,
@@ -66,6 +68,7 @@ def near_duplicates(
         originals = materialize(_originals(signed))
         families = hamming_classes(originals.select("doc_id", "signature"), index, 8 * block_rows)
         suspects = materialize(_suspects(texts, originals, families))
+        suspects = without_loners(suspects, threshold, shingle_words, 4 * block_rows)
         classes = linked_classes(
             suspects.select("group", "doc_id", "load"),
             suspects.select("doc_id", "text"),
@@ -119,6 +122,38 @@ def minhash_signatures(sets: list[np.ndarray], symbols: int) -> np.ndarray:
     return signatures
 
 
+def without_loners(
+    members: DataFrame, threshold: float, shingle_words: int, min_load: int
+) -> DataFrame:
+    """Drop, from each ``group`` of over ``min_load``, members that can have no link within it.
+
+    ``members`` is stored, with ``group, doc_id, text, n_shingles, load``. At best, a member's
+    partner has every shingle that is not the member's alone, and as few others as the group's
+    smallest set allows. A member that even this partner would not reach is a loner.
+    """
+    smallest, load = F.min("n_shingles").alias("smallest"), F.sum("load").alias("load")
+    groups = members.groupBy("group").agg(smallest, load)
+    large = materialize(groups.where(F.col("load") > min_load).drop("load"))
+    if large.isEmpty():
+        return members
+    crowd = join_by_size(members, large, ["group"])
+    listed = text_function(partial(_listed, shingle_words), "shingles array<long>")("text")
+    holders = crowd.select("group", "doc_id", F.explode(listed.shingles).alias("shingle"))
+    counted = holders.groupBy("group", "shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")
+    )
+    own = counted.where(F.col("holders") == 1).groupBy("doc_id").count()
+    shared = F.col("n_shingles") - F.col("count")
+    at_best = shared / (F.col("count") + F.greatest("smallest", shared))
+    loners = materialize(crowd.join(own, "doc_id").where(at_best < threshold).select("doc_id"))
+    return join_by_size(members, loners, ["doc_id"], how="left_anti")
+
+
+def _listed(shingle_words: int, texts: pa.Array) -> dict:
+    sets = shingle_sets(texts, shingle_words)
+    return {"shingles": lists_of(np.concatenate(sets).view(np.int64), list(map(len, sets)))}
+
+
 def _sign(symbols: int, shingle_words: int, texts: pa.Array) -> dict:
     sets = shingle_sets(texts, shingle_words)
     signatures = minhash_signatures(sets, symbols).ravel()
@@ -140,7 +175,7 @@ def _suspects(texts: DataFrame, originals: DataFrame, families: DataFrame) -> Da
     heads = families.select(F.col("root").alias("node"), "root").distinct()
     members = families.unionByName(heads).toDF("doc_id", "group").join(originals, "doc_id")
     load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("load")
-    members = materialize(members.select("doc_id", "group", load))
+    members = materialize(members.select("doc_id", "group", "n_shingles", load))
     return join_by_size(texts, members, ["doc_id"])
 
 

@@ -15,6 +15,7 @@ from crestline.llm.near_duplicates import (
     minhash_signatures,
     near_duplicates,
     shingle_sets,
+    without_loners,
 )
 from tests.compare import tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, clashing, documents, edited, prose
@@ -112,6 +113,29 @@ def test_crowds_chains_the_threshold_and_odd_texts(spark):
     assert found == brute_force(dict(zip(ids, texts)), 85)
 
 
+def templated(own_words: list[int]) -> list[str]:
+    """Texts that share 170 shingles, each with so many of its own."""
+    template = [f"w{place}" for place in range(174)]
+    endings = ([f"own{n}x{place}" for place in range(count)] for n, count in enumerate(own_words))
+    return [" ".join(template + ending) for ending in endings]
+
+
+def test_only_members_that_nothing_can_reach_leave_a_large_family(spark):
+    own_words = [10, 19, 20, 21, 40]
+    rows = [(7, n, text, 170 + own_words[n], 1) for n, text in enumerate(templated(own_words))]
+    members = spark.createDataFrame(rows, ["group", "doc_id", "text", "n_shingles", "load"])
+    assert tuples(without_loners(members, 0.85, 5, min_load=4), "doc_id") == [(0,), (1,), (2,)]
+    assert without_loners(members, 0.85, 5, min_load=5).count() == 5
+
+
+def test_links_are_found_among_pages_of_one_template(spark):
+    texts = templated([10, 20, *[21, 25, 30] * 20])
+    texts.append(texts[-1] + " again")
+    found = by_id(near_duplicates(documents(spark, texts), threshold=0.85, block_rows=4))
+    assert found == brute_force(dict(enumerate(texts)), 85)
+    assert sum(not row["kept"] for row in found.values()) == 2
+
+
 def test_dropping_keeps_other_columns_and_counts_repeated_rows_once(spark, monkeypatch):
     monkeypatch.setattr("crestline.operators.skew.MAX_BROADCAST_ROWS", 0)
     one, other = "a " + prose(90, 1), "b " + prose(90, 2)
