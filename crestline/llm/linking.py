@@ -106,22 +106,39 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch], load: int) -> Iterator[pa.Re
     yield from unfinished
 
 
+def _outside_main_class(tile_start: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Whether each row's label, a number below the row count, is not its tile's commonest."""
+    rows = len(label)
+    _, kind, sizes = np.unique(tile_start * rows + label, return_inverse=True, return_counts=True)
+    rank, best = sizes[kind] * rows + label, np.zeros(rows, np.int64)
+    np.maximum.at(best, tile_start, rank)
+    return rank < best[tile_start]
+
+
 def _links_in_tiles(
     comparer: Comparer, load: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Compare the rows on different sides of each tile, unless they are connected already."""
+    """Compare the rows on different sides of each tile, unless they are connected already.
+
+    Of two unconnected rows one lies outside the tile's main class, so only such strays seek
+    partners. They are listed anew whenever the distance between partners has doubled.
+    """
     for rows in _whole_tiles(batches, load):
         are_linked, tile, side = comparer(rows), rows["tile"].to_numpy(), rows["side"].to_numpy()
         labels, number = np.unique(rows["label"].to_numpy(), return_inverse=True)
-        root, tile_end = np.arange(len(labels)), np.searchsorted(tile, tile, "right")
-        active = np.arange(len(rows))
+        start, end = np.searchsorted(tile, tile), np.searchsorted(tile, tile, "right")
+        root = np.arange(len(labels))
         for distance in count(1):
-            active = active[active + distance < tile_end[active]]
-            if not len(active):
+            if distance.bit_count() == 1:
+                is_stray = _outside_main_class(start, root[number])
+                strays = np.flatnonzero(is_stray)
+            ahead, behind = strays + distance < end[strays], strays - distance >= start[strays]
+            earlier = strays[behind] - distance
+            left = np.concatenate([strays[ahead], earlier[~is_stray[earlier]]])
+            if not len(strays := strays[ahead | behind]):
                 break
-            other = active + distance
-            apart = root[number[active]] != root[number[other]]
-            left = active[apart & (side[active] != side[other])]
+            right = left + distance
+            left = left[(root[number[left]] != root[number[right]]) & (side[left] != side[right])]
             left = left[are_linked(left, left + distance)]
             if len(left):
                 ends = root[number[left]], root[number[left + distance]]
