@@ -2,9 +2,11 @@
 
 import zlib
 from base64 import b32encode
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from hashlib import sha1
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,12 +24,16 @@ _RECORD = (
     "refers_to string, content_type string, payload_digest string, http_head string, "
     "payload binary, payload_bytes long, error string, archive string"
 )
+_VERSION_PREFIX = "WARC/"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 31
 _INFLATE_BYTES = 8 << 10
 _BATCH_BYTES = 8 << 20
 
+# The path of an archive, and its uncompressed bytes in order.
+_Archive = tuple[str, Iterator[bytes]]
+
 
 def payload_digest(payload: bytes) -> str:
     """The customary digest of a payload: ``sha1:`` and the hash in base 32."""
@@ -63,10 +69,30 @@ def read_archives(spark: SparkSession, location: str, with_payloads: bool = True
     so is the ``payload_digest`` of a response. Without ``with_payloads``, only metadata records
     keep theirs. ``error`` marks a response that does not match its stated digest. Where an archive
     is cut or damaged, its records so far are followed by a row with only ``archive`` and ``error``.
+
+    A task holds one whole archive at a time. Use ``stream_archives`` for large ones.
     """
-    schema = StructType.fromDDL(_RECORD)
     files = spark.read.format("binaryFile").load(location).select("path", "content")
-    records = files.mapInArrow(partial(_parse, to_arrow_schema(schema), with_payloads), schema)
+    return _records(files, _whole_archives, with_payloads)
+
+
+def stream_archives(spark: SparkSession, location: str, with_payloads: bool = True) -> DataFrame:
+    """Like ``read_archives`` for ``*.gz`` archives of any size, holding only a batch of records.
+
+    Spark decompresses them, so damage to the compression itself fails the read, as it does for any
+    gzipped input. Damaged records are reported in ``error``.
+    """
+    parts = spark.read.text(location, lineSep=_VERSION_PREFIX)
+    if not all(path.endswith(".gz") for path in parts.inputFiles()):
+        raise ValueError("only *.gz archives can be streamed; others would be split inside records")
+    path, content = F.col("_metadata.file_path"), F.col("value").cast("binary")
+    return _records(parts.select(path, content), _rejoined_archives, with_payloads)
+
+
+def _records(contents: DataFrame, archives_in: Callable, with_payloads: bool) -> DataFrame:
+    schema = StructType.fromDDL(_RECORD)
+    parse = partial(_parse, to_arrow_schema(schema), archives_in, with_payloads)
+    records = contents.toDF("path", "content").mapInArrow(parse, schema)
     return records.withColumn("date", F.try_to_timestamp("date"))
 
 
@@ -128,7 +154,7 @@ def _plain_chunks(content: memoryview) -> Iterator[bytes]:
 
 def _header_fields(header: str) -> dict:
     version, *lines = header.lstrip().replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
-    if not version.startswith("WARC/"):
+    if not version.startswith(_VERSION_PREFIX):
         raise ValueError("a record does not start with a WARC version")
     fields = {"warc-concurrent-to": []}
     for line in lines:
@@ -185,23 +211,37 @@ def _row(fields: dict, block: bytes, with_payloads: bool) -> dict:
     }
 
 
-def _archive_rows(path: str, content: memoryview, with_payloads: bool) -> Iterator[dict]:
+def _whole_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[_Archive]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            yield path, _plain_chunks(memoryview(content.as_buffer()).cast("B"))
+
+
+def _rejoined_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[_Archive]:
+    """Put back the separators at which Spark cut each file, as a payload may hold them too."""
+    separator = _VERSION_PREFIX.encode()
+    rows = (zip(*(column.to_numpy(False) for column in batch.columns)) for batch in batches)
+    for path, parts in groupby(chain.from_iterable(rows), itemgetter(0)):
+        yield path, (separator + part if place else part for place, (_, part) in enumerate(parts))
+
+
+def _archive_rows(path: str, chunks: Iterator[bytes], with_payloads: bool) -> Iterator[dict]:
     try:
-        for fields, block in _split_records(_plain_chunks(content)):
+        for fields, block in _split_records(chunks):
             yield _row(fields, block, with_payloads) | {"archive": path}
     except (ValueError, zlib.error) as damage:
         yield {"archive": path, "error": str(damage)}
 
 
-def _parse(schema: pa.Schema, with_payloads: bool, batches: Iterator) -> Iterator[pa.RecordBatch]:
+def _parse(
+    schema: pa.Schema, archives_in: Callable, with_payloads: bool, batches: Iterator
+) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            content = memoryview(content.as_buffer()).cast("B")
-            for row in _archive_rows(path, content, with_payloads):
-                rows.append(row)
-                size += len(row.get("payload") or b"") + 1024
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
+    for path, chunks in archives_in(batches):
+        for row in _archive_rows(path, chunks, with_payloads):
+            rows.append(row)
+            size += len(row.get("payload") or b"") + 1024
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
