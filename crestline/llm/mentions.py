@@ -19,8 +19,6 @@ _TYPOGRAPHY = r"[\x{2000}-\x{206F}\x{A0}«»¿¡]"
 _SHORTEST_STEM_BYTES = 4
 _ENDING_BYTES = (1, 2)
 _GAP_BYTES = 3
-# A word that comes again this soon is a stutter and not a second mention.
-_NEAR_WORDS = 2
 _LONGEST_WORD_BYTES = 34
 
 
@@ -57,33 +55,25 @@ class Mentions:
         self._continues = self._follows & is_next & np.isin(data[self._start - 1], list(b" -'"))
 
     def graph(self) -> Graph:
-        """Features, and edges between neighbours and between equal or similar words of a text.
+        """Features, edges between neighbours, and which words of a text are equal or similar.
 
-        A mention is tied only to the one before it, so a frequent word adds few edges. The first
-        mention of a word is also tied to that of the same word without its ending.
+        A word is similar to the same word without its ending.
         """
-        word, nodes = self._nearby(0), np.arange(len(self.row))
-        in_text = self.row.astype(np.uint64)
-        order = np.argsort(word + in_text, kind="stable")
-        is_first = changes((word + in_text)[order])
-        is_distant = np.diff(self._word[order], prepend=0) > _NEAR_WORDS
+        word, in_text = self._nearby(0), self.row.astype(np.uint64)
+        distinct, first, number = np.unique(word + in_text, return_index=True, return_inverse=True)
 
-        def to_previous(is_tied: np.ndarray, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return some[np.flatnonzero(is_tied) - 1], some[is_tied]
+        def to_previous(is_tied: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return np.flatnonzero(is_tied) - 1, np.flatnonzero(is_tied)
 
-        inflected = np.repeat(order[is_first], len(_ENDING_BYTES))
+        inflected = np.repeat(first, len(_ENDING_BYTES))
         stem_end = self._end[inflected] - np.resize(_ENDING_BYTES, len(inflected))
         has_stem = stem_end - self._start[inflected] >= _SHORTEST_STEM_BYTES
         inflected, stem_end = inflected[has_stem], stem_end[has_stem]
         stem = hash_ranges(self._words.folded, self._start[inflected], stem_end)
-        plain = pc.index_in(pa.array(stem + in_text[inflected]), pa.array(word + in_text))
-        edges = (
-            to_previous(self._continues, nodes),
-            to_previous(self._follows & ~self._continues, nodes),
-            to_previous(~is_first & is_distant, order),
-            (plain.drop_null().to_numpy(), inflected[plain.is_valid().to_numpy(False)]),
-        )
-        return Graph(self._features(word), edges)
+        plain = pc.index_in(pa.array(stem + in_text[inflected]), pa.array(distinct))
+        similar = plain.drop_null().to_numpy(), number[inflected[plain.is_valid().to_numpy(False)]]
+        neighbours = to_previous(self._continues), to_previous(self._follows & ~self._continues)
+        return Graph(self._features(word), self._word, number, neighbours, similar)
 
     def code_points(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each mention starts and ends in its text."""

@@ -3,6 +3,9 @@
 With edges between neighbouring tokens and between distant mentions of a word, this is the
 skip-chain model of Sutton and McCallum, "Collective Segmentation and Labeling of Distant Entities
 in Information Extraction" (2004). Arrays have the label as their first axis.
+
+The mentions of a word form a star around the most telling one, its *hub*, so a cue is one edge from
+all of them. The hub hears their mean message, so no number of bare mentions can drown the cue.
 """
 
 from dataclasses import dataclass
@@ -11,19 +14,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from crestline.llm.arrays import changes
 from crestline.llm.optimizer import Adam
 
 # Evidence travels one edge per sweep. The number is fixed, so that a text's labels do not depend on
 # the texts that it is processed with.
 SWEEPS = 12
+# A word that comes again this near its hub is a stutter and not a second mention.
+_NEAR_WORDS = 2
 
 
 @dataclass(frozen=True)
 class Graph:
-    """Nodes with one feature hash per template, and for each type of edge the two ends."""
+    """Nodes with one feature hash per template, a ``place`` among all words and a ``word`` number.
+
+    ``neighbours`` has the two ends of each type of edge between adjacent nodes, and ``similar`` the
+    numbers of the words whose hubs are tied.
+    """
 
     features: np.ndarray
-    edges: tuple[tuple[np.ndarray, np.ndarray], ...]
+    place: np.ndarray
+    word: np.ndarray
+    neighbours: tuple[tuple[np.ndarray, np.ndarray], ...]
+    similar: tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -37,7 +50,24 @@ class Field:
     def marginals(self, graph: Graph) -> np.ndarray:
         """The approximate probability of each label at each node."""
         potentials = _node_potentials(self.node_weights, _numbered(graph, self.known))
-        return propagate(potentials, graph.edges, self.edge_weights)[0]
+        edges, heard = _tied(graph, potentials, self.edge_weights)
+        return propagate(potentials, edges, self.edge_weights, heard)[0]
+
+
+def _tied(graph: Graph, potentials: np.ndarray, edge_weights: np.ndarray) -> tuple[tuple, list]:
+    """The edges between neighbours, equal words and similar words, and how well each is heard.
+
+    A word's hub is the mention that its own surroundings make least likely to have label 0.
+    """
+    local, _ = propagate(potentials, graph.neighbours, edge_weights[: len(graph.neighbours)])
+    order = np.lexsort((-local[1:].sum(axis=0), graph.word))
+    hubs = order[changes(graph.word[order])]
+    hub = hubs[graph.word]
+    other = np.flatnonzero(np.abs(graph.place - graph.place[hub]) > _NEAR_WORDS)
+    edges = (*graph.neighbours, (hub[other], other), tuple(hubs[end] for end in graph.similar))
+    heard = [np.ones(len(first)) for first, _ in edges]
+    heard[-2] /= np.bincount(hub[other])[hub[other]]
+    return edges, heard
 
 
 def _numbered(graph: Graph, known: np.ndarray) -> np.ndarray:
@@ -60,10 +90,11 @@ def _sums_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def propagate(
-    potentials: np.ndarray, edges: tuple, edge_weights: np.ndarray
+    potentials: np.ndarray, edges: tuple, edge_weights: np.ndarray, heard: list | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sum-product message passing, all edges at once. It is exact on short chains and trees.
 
+    ``heard`` has, for each edge, the share of its message that its first end takes: all by default.
     Returns each node's marginals, and for each type of edge the expected count of each pair.
     """
     potentials, factors = potentials.astype(np.float32), np.exp(edge_weights, dtype=np.float32)
@@ -74,13 +105,15 @@ def propagate(
     kernels = [kernel for factor in factors for kernel in (factor.T, factor)]
     runs = np.split(np.arange(len(source)), cuts)
     opposite = np.concatenate([runs[number ^ 1] for number in range(len(runs))])
+    heard = heard or [np.ones(len(a)) for a, _ in edges]
+    shares = np.hstack([run for back in heard for run in (np.ones(len(back)), back)], dtype="f4")
 
     beliefs, messages = potentials, np.zeros((len(potentials), len(source)), np.float32)
     for _ in range(SWEEPS):
         cavities = _softmax(beliefs.take(source, axis=1) - messages.take(opposite, axis=1))
         cavities = np.split(cavities, cuts, axis=1)
         messages = np.log(np.hstack([kernel @ some for kernel, some in zip(kernels, cavities)]))
-        beliefs = potentials + _sums_by(target, messages, potentials.shape[1])
+        beliefs = potentials + _sums_by(target, shares * messages, potentials.shape[1])
 
     pairs = [
         factor * (a / (a * (factor @ b)).sum(axis=0) @ b.T)
@@ -105,13 +138,15 @@ def fit_field(
     seen, counts = np.unique(graph.features, return_counts=True)
     known = seen[counts >= min_count]
     numbers, truth = _numbered(graph, known), np.eye(label_count)[:, labels]
-    true_pairs = np.array([truth[:, a] @ truth[:, b].T for a, b in graph.edges])
 
-    node_weights, edge_weights = np.zeros((label_count, len(known))), np.zeros(true_pairs.shape)
+    node_weights = np.zeros((label_count, len(known)))
+    edge_weights = np.zeros((len(graph.neighbours) + 2, label_count, label_count))
     for_nodes, for_edges = Adam(rate=0.5), Adam(rate=0.3)
     for pace in np.linspace(1, 0, steps, endpoint=False):
         potentials = _node_potentials(node_weights, numbers)
-        marginals, pairs = propagate(potentials, graph.edges, edge_weights)
+        edges, heard = _tied(graph, potentials, edge_weights)
+        marginals, pairs = propagate(potentials, edges, edge_weights, heard)
+        true_pairs = np.array([truth[:, a] @ truth[:, b].T for a, b in edges])
         excess = np.tile(marginals - truth, len(numbers))
         gradient = _sums_by(numbers.ravel(), excess, len(known) + 1)[:, :-1]
         node_weights -= pace * for_nodes.step(gradient + sparsity * np.sign(node_weights))

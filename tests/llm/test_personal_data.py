@@ -85,6 +85,24 @@ def test_a_label_reaches_distant_and_similar_mentions_in_its_own_text_only(spark
     assert named == [(0, "name", "Émile Okafor"), (0, "name", "Okafor"), (0, "name", "Okafors")]
 
 
+@pytest.mark.parametrize(("before", "after"), [(0, 40), (300, 300), (2000, 0)])
+@pytest.mark.parametrize(
+    ("kind", "cue", "forms"),
+    [
+        ("name", "Dr.", ["Okafor"]),
+        ("name", "Dr.", ["Émile Okafor", "Okafor", "Okafors"]),
+        ("id", "passport number", ["K48213"]),
+    ],
+)
+def test_one_cue_reaches_any_number_of_mentions(spark, tagger, kind, cue, forms, before, after):
+    bare = [forms[number % len(forms)] for number in range(before + after)]
+    lines = [f"{prose(20, seed)} and {form} left Lisbon." for seed, form in enumerate(bare)]
+    text = " ".join([*lines[:before], f"We saw {cue} {forms[0]} there.", *lines[before:]])
+    found = sorted(spans_of(spark, [text, " ".join(lines)], tagger))
+    expected = [(0, kind, form) for form in [*bare[:before], forms[0], *bare[before:]]]
+    assert [(row, label, text[start:end]) for row, label, start, end in found] == expected
+
+
 def test_known_forms_and_odd_rows(spark, tagger):
     texts = [
         *ODD_TEXTS,
