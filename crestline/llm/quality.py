@@ -4,12 +4,13 @@ Prose in one language has a steady mix of letters, capitals, digits, spaces and
 share of each of its commonest words. Menus, tables, shouting and symbol noise do not. Both
 histograms are held against the language's by Jensen-Shannon distance, which runs from 0 to 1.
 
-Everything here is built-in Spark expressions, and judging documents shuffles nothing.
+Everything here is built-in Spark expressions, and judging documents shuffles nothing unless the
+references are too many to broadcast.
 """
 
 import json
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crestline.functions.columns import once
 from crestline.llm.frames import other_columns
+from crestline.operators.skew import join_by_size
 from crestline.storage.scratch import materialize
 
 CHARACTER_CLASSES = ("letters", "spaces", "capitals", "digits", "punctuation", "symbols")
@@ -29,6 +31,8 @@ _DIGITS = r"\p{N}"
 _PUNCTUATION = r""".,;:?'"()¿¡、。，\p{Pd}\p{Pi}\p{Pf}"""
 # Characters typical of leftover markup, which are reported on their own.
 _MARKUP = "#*$%&|<>"
+# Up to so many references are written into the plan. More are joined, with the same results.
+_INLINE_LANGUAGES = 100
 
 
 @dataclass(frozen=True)
@@ -57,25 +61,31 @@ class Reference:
 
 @dataclass(frozen=True)
 class References:
-    """A reference by language, and the character shares for documents in any other."""
+    """A ``table`` of each ``lang`` and its ``reference``, and character shares for any other."""
 
-    languages: Mapping[str, Reference]
+    table: DataFrame
     characters: Sequence[float]
 
+    @property
+    def languages(self) -> dict[str, Reference]:
+        """The whole table, read into memory."""
+        return {
+            lang: Reference(characters, dict(sorted(words.items())))
+            for lang, (characters, words) in self.table.collect()
+        }
+
 
 def learn_references(
     docs: DataFrame,
     common_words: int = 20,
     max_word_chars: int = 5,
     min_chars: int = 10_000,
-    min_share: float = 1e-4,
 ) -> References:
     """Count characters and words over all documents, by ``lang``.
 
     Character shares are those of the median document, which junk does not shift. Common words are
     the most frequent ones of up to ``max_word_chars`` characters: the function words. A language
-    gets a reference if it has ``min_chars`` and ``min_share`` of the corpus, so there are at most
-    ``1 / min_share`` references.
+    gets a reference if it has ``min_chars``, however large the rest of the corpus is.
     """
     # Rounded shares have few distinct values, so their exact median is a small aggregate.
     rounded = {name: F.round(share, 3) for name, share in zip(CHARACTER_CLASSES, _class_shares())}
@@ -83,32 +93,31 @@ def learn_references(
     medians = F.array(*map(F.median, CHARACTER_CLASSES))
     sizes = F.grouping("lang").alias("is_corpus"), F.sum("n_chars").alias("size")
     totals = materialize(parts.rollup("lang").agg(*sizes, medians.alias("shares")))
-    corpus_size = totals.select(F.max("size")).scalar()
-    is_large = (F.col("size") >= min_chars) & (F.col("size") >= corpus_size * min_share)
-    characters, of_corpus = {}, [0.0] * len(CHARACTER_CLASSES)
-    for lang, is_corpus, _, shares in totals.where(is_large | (F.col("is_corpus") == 1)).collect():
-        shares = [share / (sum(shares) or 1) for share in shares]
-        if is_corpus:
-            of_corpus = shares
-        elif lang is not None:
-            characters[lang] = shares
-
-    words = _common_words(docs.where(F.col("lang").isin(*characters)), common_words, max_word_chars)
-    languages = {lang: Reference(characters[lang], words.get(lang, {})) for lang in characters}
-    return References(languages, of_corpus)
-
-
-def _common_words(docs: DataFrame, limit: int, max_chars: int) -> dict[str, dict[str, float]]:
+    whole = F.when(F.col("whole") > 0, F.col("whole")).otherwise(1.0)
+    scaled = totals.withColumn("whole", _total(F.col("shares"))).withColumn(
+        "characters", F.transform("shares", lambda share: share / whole)
+    )
+    corpus = scaled.where("is_corpus = 1 AND size > 0").first()
+    languages = scaled.where(F.isnotnull("lang") & (F.col("size") >= min_chars))
+
+    words = _common_words(docs.where(F.isnotnull("lang")), common_words, max_word_chars)
+    reference = F.struct("characters", F.coalesce("words", F.create_map()).alias("words"))
+    table = languages.join(words, "lang", "left").select("lang", reference.alias("reference"))
+    of_corpus = corpus.characters if corpus else [0.0] * len(CHARACTER_CLASSES)
+    return References(materialize(table), of_corpus)
+
+
+def _common_words(docs: DataFrame, limit: int, max_chars: int) -> DataFrame:
+    """Each ``lang`` with the shares of its common ``words``."""
     every_word = docs.select("lang", F.explode(_words()).alias("word"))
     short_word = F.when(F.length("word") <= max_chars, F.col("word")).alias("word")
     counts = materialize(every_word.groupBy("lang", short_word).count())
-    sizes = dict(counts.groupBy("lang").sum("count").collect())
+    sizes = counts.groupBy("lang").agg(F.sum("count").alias("n_words"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     commonest = counts.dropna().withColumn("place", place).where(F.col("place") <= limit)
-    words = {lang: {} for lang in sizes}
-    for lang, word, count, _ in sorted(commonest.collect()):
-        words[lang][word] = count / sizes[lang]
-    return words
+    shares = F.collect_list(F.struct("word", F.col("count") / F.col("n_words")))
+    words = F.map_from_entries(F.sort_array(shares)).alias("words")
+    return commonest.join(sizes, "lang").groupBy("lang").agg(words)
 
 
 def judge_quality(
@@ -138,14 +147,16 @@ def judge_quality(
         "word_distance",
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    rows = docs.select(F.struct("*").alias("row"), "lang", "text")
+    referenced, may_be_common = _with_reference(rows, references)
     measured = (
-        _with_characters(docs.select(F.struct("*").alias("row"), "lang", "text"))
+        _with_characters(referenced)
         .withColumn("words", _words())
         .withColumn("n_words", F.size("words").cast("long"))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")))
         .transform(_with_repeated_words)
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
-        .transform(_with_distances, references, rules.min_words)
+        .transform(_with_distances, may_be_common, references.characters, rules.min_words)
         # Filters do not move through a generator, so none can make the measures be taken twice.
         .select("row", F.inline(F.array(measures)))
     )
@@ -222,11 +233,22 @@ def _with_repeated_words(parts: DataFrame) -> DataFrame:
     return sorted_windows.withColumn("n_repeat_words", F.size(covered).cast("long"))
 
 
-def _with_distances(parts: DataFrame, references: References, min_words: int) -> DataFrame:
-    table = json.dumps({lang: asdict(one) for lang, one in references.languages.items()})
+def _with_reference(rows: DataFrame, references: References) -> tuple[DataFrame, Callable]:
+    """The rows with their language's ``reference``, and a test that all its common words pass."""
+    if references.table.count() > _INLINE_LANGUAGES:
+        joined = join_by_size(rows, references.table, ["lang"], how="left")
+        return joined, lambda word: F.array_contains(F.map_keys("reference.words"), word)
+    languages = references.languages
+    table = json.dumps({lang: asdict(one) for lang, one in languages.items()})
     layout = "map<string, struct<characters: array<double>, words: map<string, double>>>"
-    vocabulary = {word for one in references.languages.values() for word in one.words}
+    vocabulary = {word for one in languages.values() for word in one.words}
+    reference = F.try_element_at(F.from_json(F.lit(table), layout), "lang")
+    return rows.withColumn("reference", reference), lambda word: word.isin(*vocabulary)
 
+
+def _with_distances(
+    parts: DataFrame, may_be_common: Callable, of_corpus: Sequence[float], min_words: int
+) -> DataFrame:
     def ends_run(place: Column) -> Column:
         return ~F.get("common", place).eqNullSafe(F.get("common", place + 1))
 
@@ -240,15 +262,14 @@ def _with_distances(parts: DataFrame, references: References, min_words: int) ->
 
     characters = jensen_shannon_distance(
         F.array(*_class_shares()),
-        F.coalesce("reference.characters", F.lit(list(references.characters))),
+        F.coalesce("reference.characters", F.lit(list(of_corpus))),
     )
     words = jensen_shannon_distance(
         with_other_words(F.col("word_shares")), with_other_words(F.map_values("reference.words"))
     )
     is_long = F.col("n_words") >= max(min_words, 1)
     return (
-        parts.withColumn("reference", F.try_element_at(F.from_json(F.lit(table), layout), "lang"))
-        .withColumn("common", F.sort_array(F.filter("words", lambda word: word.isin(*vocabulary))))
+        parts.withColumn("common", F.sort_array(F.filter("words", may_be_common)))
         .withColumn("run_ends", F.filter(_indexes("common"), ends_run))
         .withColumn("run_words", once(F.transform("run_ends", lambda end: F.get("common", end))))
         .withColumn("word_shares", F.transform(F.map_keys("reference.words"), share_of))

@@ -6,6 +6,7 @@ from collections import Counter
 from math import log2, sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
 from crestline.llm.quality import CHARACTER_CLASSES, judge_quality, learn_references
 from tests.compare import records
@@ -99,6 +100,24 @@ def test_an_unknown_language_is_judged_by_its_characters(spark, references):
     assert rows[0]["kept"] and not rows[1]["kept"] and rows[0]["word_distance"] is None
 
 
+@pytest.mark.parametrize(("languages", "chars"), [(1, 1_000_000), (130, 10_000)])
+def test_a_small_language_is_judged_alike_however_the_others_grow(spark, languages, chars):
+    texts = [prose(100, 99), *(prose(300, seed, GERMAN) for seed in range(5))]
+    small = documents(spark, texts, lang=["de"] * len(texts))
+    others = spark.range(100, 230).select(
+        F.col("id").alias("doc_id"),
+        F.repeat(F.char(97 + F.col("id") % 26), chars).alias("text"),
+        (F.col("id") % languages).cast("string").alias("lang"),
+    )
+    grown = learn_references(small.unionByName(others))
+    alone, among_others = by_id(judge_quality(small)), by_id(judge_quality(small, grown))
+    for number, row in alone.items():
+        assert row["kept"] == (number > 0) and among_others[number] == pytest.approx(row)
+    assert len(grown.languages) == languages + 1
+    unknown = by_id(judge_quality(documents(spark, texts[:2], lang=["rare", None]), grown))
+    assert [row["word_distance"] for row in unknown.values()] == [None, None]
+
+
 def test_judging_is_one_pass_of_built_in_expressions(spark, references, tmp_path):
     documents(spark, ["a"], lang=["en"]).write.parquet(str(tmp_path / "docs"))
     kept = judge_quality(spark.read.parquet(str(tmp_path / "docs")), references).where("kept")
