@@ -1,15 +1,16 @@
 """Finding credentials by their form, and by the entropy of sliding windows.
 
 A key looks random over every stretch of it, which a long word, path or identifier does not. What
-counts as random depends on the alphabet, so each character class has its own window and limit.
+counts as random depends on the alphabet, so each character class has its own window, and a limit
+taken from the entropy that random keys of that alphabet and length have.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from math import log2
+from functools import cache, partial
+from math import factorial, log2, perm, prod
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,26 +39,29 @@ ALLOWED = (
 ALLOWED_AFTER = (";base64,", "ssh-rsa ", "ssh-ed25519 ")
 
 _CANDIDATE = "[A-Za-z0-9+/_=-]"
+_ROUNDING_BITS = 1e-9
 
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet whose windows are secret from ``min_bits`` of entropy per character.
+    """An alphabet whose windows are secret if they look like keys drawn from so many ``symbols``.
 
-    A finding must also match every pattern of ``needs``, which sets words and numbers aside.
+    A finding must also match every pattern of ``needs``, which sets words and numbers aside. At
+    most ``miss_rate`` of random windows fall below the entropy limit.
     """
 
     alphabet: str
     window: int
-    min_bits: float
+    symbols: int
     needs: tuple[str, ...]
+    miss_rate: float = 0.005
 
 
 CHARACTER_CLASSES = (
-    CharacterClass("[0-9A-Fa-f]", 24, 3.0, ("[0-9]", "[A-Fa-f]")),
-    CharacterClass("[A-Z0-9]", 20, 3.6, ("[0-9][A-Z]+[0-9]",)),
-    CharacterClass("[a-z0-9]", 20, 3.6, ("[0-9][a-z]+[0-9]",)),
-    CharacterClass("[A-Za-z0-9+/_-]", 24, 4.1, ("[0-9][A-Za-z]", "[a-z]", "[A-Z][A-Z0-9]")),
+    CharacterClass("[0-9A-Fa-f]", 24, 16, ("[0-9]", "[A-Fa-f]")),
+    CharacterClass("[A-Z0-9]", 20, 32, ("[0-9][A-Z]+[0-9]",)),
+    CharacterClass("[a-z0-9]", 20, 32, ("[0-9][a-z]+[0-9]",)),
+    CharacterClass("[A-Za-z0-9+/_-]", 24, 62, ("[0-9][A-Za-z]", "[a-z]", "[A-Z][A-Z0-9]")),
 )
 
 
@@ -69,10 +73,15 @@ class SecretRules:
     allowed: tuple[str, ...] = ALLOWED
     allowed_after: tuple[str, ...] = ALLOWED_AFTER
 
+    @property
+    def shortest(self) -> int:
+        """The length from which a run of any class is measured."""
+        return min(one.window for one in self.classes)
+
     @property
     def candidates(self) -> str:
-        """A pattern for the strings that are long enough to hold a window."""
-        return f"{_CANDIDATE}{{{min(one.window for one in self.classes)},}}"
+        """A pattern for the strings that are long enough to be measured."""
+        return f"{_CANDIDATE}{{{self.shortest},}}"
 
 
 def scan_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
@@ -113,12 +122,40 @@ def window_entropies(string: str, window: int) -> Iterator[float]:
             yield log2(window) - total / window
 
 
-def _random_stretches(candidate: str, kind: CharacterClass) -> Iterator[tuple[int, int]]:
-    """The runs of a class's characters that have a window of high entropy."""
-    for run in re.finditer(f"{kind.alphabet}{{{kind.window},}}", candidate):
-        if all(re.search(needed, run[0]) for needed in kind.needs):
-            if any(bits >= kind.min_bits for bits in window_entropies(run[0], kind.window)):
-                yield run.span()
+def _partitions(total: int, largest: int) -> Iterator[tuple[int, ...]]:
+    """Every way to write a total as a sum of descending counts."""
+    if not total:
+        yield ()
+    for count in range(1, min(total, largest) + 1):
+        yield from ((count, *rest) for rest in _partitions(total - count, count))
+
+
+@cache
+def _entropy_quantile(length: int, symbols: int, share: float) -> float:
+    """The entropy that at most a share of uniformly random keys fall below, by exact counting."""
+    outcomes = []
+    for counts in _partitions(length, length):
+        alike = prod(map(factorial, (*counts, *Counter(counts).values())))
+        keys = factorial(length) * perm(symbols, len(counts)) // alike
+        outcomes.append((log2(length) - sum(n * log2(n) for n in counts) / length, keys))
+    below = 0
+    for bits, keys in sorted(outcomes):
+        below += keys
+        if below > share * symbols**length:
+            break
+    return bits - _ROUNDING_BITS
+
+
+def _random_stretches(candidate: str, rules: SecretRules) -> Iterator[tuple[int, int]]:
+    """The runs of each class that have a window of high entropy. A short run is one window."""
+    shortest = rules.shortest
+    for kind in rules.classes:
+        for run in re.finditer(f"{kind.alphabet}{{{shortest},}}", candidate):
+            if all(re.search(needed, run[0]) for needed in kind.needs):
+                window = min(kind.window, len(run[0]))
+                limit = _entropy_quantile(window, kind.symbols, kind.miss_rate)
+                if any(bits >= limit for bits in window_entropies(run[0], window)):
+                    yield run.span()
 
 
 def _by_entropy(text: str, rules: SecretRules) -> Iterator[Span]:
@@ -126,7 +163,7 @@ def _by_entropy(text: str, rules: SecretRules) -> Iterator[Span]:
         string, at = candidate[0], candidate.start()
         if text.endswith(rules.allowed_after, 0, at):
             continue
-        stretches = [span for kind in rules.classes for span in _random_stretches(string, kind)]
+        stretches = list(_random_stretches(string, rules))
         if stretches and not any(re.fullmatch(allowed, string) for allowed in rules.allowed):
             starts, ends = zip(*stretches)
             yield Span("entropy", at + min(starts), at + max(ends))

@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 from math import log2
+from random import Random
+from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
 from hypothesis import given
@@ -66,6 +68,22 @@ def test_entropy_finds_keys_in_each_alphabet_even_inside_padding(spark):
     assert found_in(spark, [f"é {key}." for key in keys]) == [[("entropy", key)] for key in keys]
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "length", "recall"),
+    [
+        *((ascii_letters + digits, length, 0.93) for length in (20, 22, 23)),
+        *((ascii_letters + digits, length, 0.96) for length in (24, 28)),
+        (ascii_letters + digits, 32, 0.99),
+        (ascii_uppercase + "234567", 20, 0.85),
+    ],
+)
+def test_short_random_keys_are_found(spark, alphabet, length, recall):
+    random = Random(length)
+    keys = ["".join(random.choices(alphabet, k=length)) for _ in range(2000)]
+    (found,) = found_in(spark, [" ".join(keys)])
+    assert len({key for _, key in found} & set(keys)) >= recall * len(keys)
+
+
 def test_words_paths_and_allowed_strings_are_left_alone(spark):
     harmless = [
         prose(3000),
