@@ -1,7 +1,7 @@
 """A toxicity classifier that needs confirmed toxic examples but no confirmed clean ones.
 
 The features are *terms*: words, and the stems of longer words. Spark counts them over all
-documents and keeps those most typical of the confirmed ones. The unlabelled documents are then
+documents and keeps all that are typical of the confirmed ones. The unlabelled documents are then
 dealt into shards; each shard learns a classifier against the confirmed examples by non-negative
 positive-unlabelled risk, and the classifiers are averaged.
 """
@@ -26,7 +26,7 @@ _STEM_BYTES = 5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashes of terms, and a weight for each followed by the bias."""
+    """Hashes of terms in ascending order, and a weight for each followed by the bias."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -37,14 +37,12 @@ def fit_toxicity(
     unlabelled: DataFrame,
     prior: float,
     max_confirmed: int = 50_000,
-    max_candidates: int = 200_000,
-    max_terms: int = 2_000,
     shard_rows: int = 100_000,
 ) -> ToxicityModel:
     """Learn from documents known to be toxic and documents of which a share ``prior`` is.
 
-    Of the ``max_candidates`` terms in most confirmed documents, the model uses the ``max_terms``
-    most typical. Every unlabelled document is used, in shards of about ``shard_rows``. Each shard
+    The model uses every term that is in several confirmed documents, and in at least twice as many
+    as expected. Every unlabelled document is used, in shards of about ``shard_rows``. Each shard
     gets a sample of at most ``max_confirmed`` confirmed documents, as lists of those terms.
 
     A null text is empty, and repeated rows each count. With no confirmed or no unlabelled
@@ -53,11 +51,9 @@ def fit_toxicity(
     prior, sizes = min(max(prior, 1e-6), 1 - 1e-6), (confirmed.count(), unlabelled.count())
     if not all(sizes):
         return ToxicityModel(np.zeros(0, np.uint64), np.log([prior / (1 - prior)]))
-    candidates, in_confirmed = _frequent_terms(confirmed, max_candidates)
-    expected = (_document_counts(unlabelled, candidates) + 1) * sizes[0] / sizes[1]
-    chosen, surprise = _most_typical(in_confirmed, expected, max_terms)
+    terms, surprise = _typical_terms(confirmed, unlabelled, sizes[0] / sizes[1])
     # Weight is dear on a term that may be typical by chance, and almost free on a certain one.
-    terms, costs = candidates[chosen], np.exp(-surprise / 2)
+    costs = np.exp(-surprise / 2)
 
     def present(texts: pa.Array) -> dict:
         row, feature = _present_terms(texts, terms)
@@ -111,14 +107,18 @@ def _once_per_text(row: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _present_terms(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the number of a wanted term that it has."""
+    """The distinct pairs of a text and the number of a term it has among some ascending ones."""
     row, terms = _terms(texts)
-    number = pc.index_in(terms, pa.array(wanted)).fill_null(-1).to_numpy()
-    return _once_per_text(row[number >= 0], number[number >= 0])
+    local, distinct = number_values(terms)
+    place = np.searchsorted(wanted, distinct.to_numpy())
+    is_wanted = place < len(wanted)
+    is_wanted[is_wanted] = wanted[place[is_wanted]] == distinct.to_numpy()[is_wanted]
+    found = is_wanted[local]
+    return _once_per_text(row[found], place[local[found]])
 
 
-def _frequent_terms(docs: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``limit`` terms that occur in most documents, and in how many."""
+def _document_counts(docs: DataFrame, name: str) -> DataFrame:
+    """Every ``term``, and under a name the number of documents that it occurs in."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches):
@@ -128,36 +128,19 @@ def _frequent_terms(docs: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray
             yield pa.record_batch({"term": distinct.view(pa.int64()), "count": counts})
 
     counted = docs.select("text").mapInArrow(count, "term long, count long")
-    summed = counted.groupBy("term").agg(F.sum("count").alias("count"))
-    totals = materialize(summed.where("count > 1"))
-    # Distinct counts number at most the root of twice their sum, so this histogram is small.
-    histogram = totals.groupBy("count").agg(F.count("*").alias("terms")).toArrow()
-    counts, terms = (column.to_numpy() for column in histogram.sort_by([("count", "descending")]))
-    too_rare = counts[np.cumsum(terms) > limit].max(initial=0).item()
-    top = totals.where(F.col("count") > too_rare).toArrow().sort_by("term")
-    return top["term"].to_numpy().view(np.uint64), top["count"].to_numpy()
+    return counted.groupBy("term").agg(F.sum("count").alias(name))
 
 
-def _document_counts(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
-    """In how many documents each of some terms occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(terms), np.int64)
-        for rows in in_slices(batches):
-            np.add.at(counts, _present_terms(rows["text"], terms)[1], 1)
-        yield pa.record_batch({"number": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    counted = docs.select("text").mapInArrow(count, "number long, count long")
-    totals = counted.groupBy("number").agg(F.sum("count").alias("count")).toArrow()
-    return np.bincount(totals["number"].to_numpy(), totals["count"].to_numpy(), len(terms))
-
-
-def _most_typical(seen: np.ndarray, expected: np.ndarray, limit: int) -> tuple:
+def _typical_terms(confirmed: DataFrame, unlabelled: DataFrame, size_ratio: float) -> tuple:
     """The terms seen at least twice as often as expected, and their log-likelihood ratios."""
-    surprise = seen * np.log(seen / expected) - (seen - expected)
-    ranked = np.argsort(-surprise, kind="stable")
-    chosen = ranked[seen[ranked] >= 2 * expected[ranked]][:limit]
-    return chosen, surprise[chosen]
+    repeated = _document_counts(confirmed, "seen").where("seen > 1")
+    counts = repeated.join(_document_counts(unlabelled, "usual"), "term", "left")
+    seen, expected = F.col("seen"), (F.coalesce("usual", F.lit(0)) + 1) * size_ratio
+    surprise = (seen * F.log(seen / expected) - (seen - expected)).alias("surprise")
+    typical = counts.where(seen >= 2 * expected).select("term", surprise).toArrow()
+    terms = typical["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    return terms[order], typical["surprise"].to_numpy()[order]
 
 
 def _examples(rows: pa.Table) -> Examples:

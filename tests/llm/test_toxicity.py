@@ -51,6 +51,15 @@ def test_held_out_accuracy(spark, model):
     assert sum((row["score"] >= 0.5) == (number % 2 == 0) for number, row in scores.items()) >= 392
 
 
+def test_rare_toxic_words_count_however_many_there_are(spark):
+    insults = [f"z{number:04}" for number in range(3000)]
+    toxic = [f"the {insult}" for insult in insults] * 3
+    clean = [f"the c{number % 50}" for number in range(4 * len(toxic))]
+    model = fit_toxicity(documents(spark, toxic), documents(spark, toxic + clean), prior=0.2)
+    scored = score_toxicity(documents(spark, insults + clean[:50]), model)
+    assert sorted(text for text, in tuples(scored.where("score >= 0.5"), "text")) == insults
+
+
 def test_whole_texts_and_odd_rows_are_scored(spark, model):
     texts = [*ODD_TEXTS, *[f"{'the ' * 300_000} GROBNIK, zwip!"] * 2]
     docs = documents(spark, texts, [None, 1, 2, 3, 4, 5, 6, 6], **clashing(8, "score"))
