@@ -1,21 +1,18 @@
 """Skill or luck: how the momentum portfolios rank among portfolios picked at random."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestline.operators.calendar import join_calendar
 from crestline.operators.ordered import with_position
+from crestline.operators.skew import join_by_size
 from crestline.plans.monthly import both_portfolios
 from crestline.plans.monthly_backtest import realised_scores
 from crestline.rules import NAIVE, MomentumRules
+from crestline.storage.scratch import materialize
 
 # So many rivals estimate a share with a standard error of at most 0.0025.
 RIVALS = 40_000
-# A month's returns are reduced to the means of so many equally large runs. A smaller universe is
-# kept exactly, and in a larger one under 0.4% of the rivals hold a stock of the outermost runs.
-STRATA = 16_384
 
 _TIE = 1e-9
 _LEVELS = {"rival_p05": 5, "rival_p50": 50, "rival_p95": 95}
@@ -24,47 +21,49 @@ _LEVELS = {"rival_p05": 5, "rival_p50": 50, "rival_p95": 95}
 def against_random_portfolios(bars: DataFrame, rules: MomentumRules = NAIVE) -> DataFrame:
     """Each month and strategy: the share of random portfolios it beat, and their percentiles."""
     scores = realised_scores(bars, rules, "period", "score")
-    results = (
+    results = materialize(
         both_portfolios(scores, rules.size)
         .groupBy("strategy", "rebalance_date")
         .agg(F.count("*").alias("holdings"), F.avg("forward_return").alias("period_return"))
     )
-    fields = ", ".join(f"{name} double" for name in ("beaten_share", *_LEVELS))
-    standing = F.arrow_udf(_standings, fields)("strata", "stocks", "holdings", "period_return")
-    months = join_calendar(_universes(scores), results, "rebalance_date")
-    return months.withColumn("standing", standing).select(*results.columns, "standing.*")
-
-
-def _universes(scores: DataFrame) -> DataFrame:
-    """Per month, the number of ``stocks`` and their returns as ascending ``strata``."""
-    sizes = scores.groupBy("rebalance_date").agg(F.count("*").alias("stocks"))
-    placed = with_position(scores, ["rebalance_date"], ["forward_return", "symbol"], "position")
-    scaled = (F.col("position") - 1) * F.least("stocks", F.lit(STRATA))
-    stratum = F.call_function("div", scaled, F.col("stocks"))
+    lead = F.col("period_return") - F.col("rival_return")
+    beaten = F.when(F.abs(lead) <= _TIE, 0.5).otherwise((lead > 0).cast("double"))
+    percentiles = (
+        F.expr(f"percentile_disc({level / 100}) WITHIN GROUP (ORDER BY rival_return)").alias(name)
+        for name, level in _LEVELS.items()
+    )
     return (
-        join_calendar(placed, sizes, "rebalance_date")
-        .groupBy("rebalance_date", "stocks", stratum)
-        .agg(F.avg("forward_return").alias("mean"))
-        .groupBy("rebalance_date", "stocks")
-        .agg(F.sort_array(F.collect_list("mean")).alias("strata"))
+        rival_returns(scores, results)
+        .join(F.broadcast(results), ["rebalance_date", "holdings"])
+        .groupBy(*results.columns)
+        .agg(F.avg(beaten).alias("beaten_share"), *percentiles)
     )
 
 
-def rival_returns(strata: np.ndarray, stocks: int, holdings: int) -> np.ndarray:
-    """The mean returns of random sets of different stocks, all drawn at once by Floyd's method."""
-    random, picks = np.random.default_rng(0), np.empty((holdings, RIVALS), np.int64)
-    for drawn, last in enumerate(range(stocks - holdings, stocks)):
-        pick = random.integers(last + 1, size=RIVALS)
-        picks[drawn] = np.where((picks[:drawn] == pick).any(axis=0), last, pick)
-    return strata[picks * len(strata) // stocks].mean(axis=0)
+def rival_returns(scores: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """For each month and number of ``holdings``, the mean returns of random sets of its stocks."""
+    draw, place = ["rebalance_date", "holdings"], ["rebalance_date", "position"]
+    sizes = scores.groupBy("rebalance_date").agg(F.count("*").alias("stocks"))
+    months = join_calendar(portfolios.select(draw).distinct(), sizes, "rebalance_date")
+    alike = months.groupBy("stocks", "holdings").agg(F.collect_list("rebalance_date").alias("days"))
+    picks = (
+        scores.sparkSession.range(RIVALS)
+        .toDF("rival")
+        .crossJoin(F.broadcast(alike))
+        .withColumn("position", F.explode(_drawn_positions()))
+        .select(F.explode("days").alias("rebalance_date"), "holdings", "rival", "position")
+    )
+    placed = with_position(scores, ["rebalance_date"], ["forward_return", "symbol"], "position")
+    held = join_by_size(picks, materialize(placed.select(*place, "forward_return")), place)
+    return held.groupBy(*draw, "rival").agg(F.avg("forward_return").alias("rival_return"))
 
 
-def _standing(strata: list[float], stocks: int, holdings: int, own_return: float) -> dict:
-    rivals = rival_returns(np.array(strata), stocks, holdings)
-    beaten = np.where(np.abs(rivals - own_return) <= _TIE, 0.5, rivals < own_return)
-    percentiles = np.percentile(rivals, list(_LEVELS.values()), method="inverted_cdf")
-    return {"beaten_share": beaten.mean(), **dict(zip(_LEVELS, percentiles))}
+def _drawn_positions() -> Column:
+    """A rival's ``holdings`` different positions from 1 to ``stocks``, by Floyd's method."""
 
+    def draw_next(picks: Column, last: Column) -> Column:
+        pick = F.pmod(F.xxhash64("rival", last), last) + 1
+        return F.concat(picks, F.array(F.when(F.array_contains(picks, pick), last).otherwise(pick)))
 
-def _standings(*columns: pa.Array) -> pa.Array:
-    return pa.array(list(map(_standing, *(column.to_pylist() for column in columns))))
+    lasts = F.sequence(F.col("stocks") - F.col("holdings") + 1, "stocks")
+    return F.aggregate(lasts, F.array().cast("array<long>"), draw_next)

@@ -1,5 +1,6 @@
 """Small markets whose results were worked out by hand. The wild prices are made up."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from crestline.jobs.warehouse import Warehouse
 from crestline.plans import luck
 from crestline.plans.orders import Account, rebalance_orders
 from crestline.queries import all_queries
-from crestline.rules import MomentumRules
+from crestline.rules import NAIVE, MomentumRules
 from crestline.sources.landed import location_of, locations_of
 from crestline.sources.schemas import DAILY_BARS
 from crestline.storage import scratch
@@ -122,7 +123,28 @@ def test_cleaning_quarantines_bad_closes_and_can_be_repeated(spark, tmp_path):
     assert tuples(rejected, "close_price", "reason") == reasons
 
 
-def test_rivals_hold_different_stocks_with_equal_chances():
-    means, counts = np.unique(luck.rival_returns(np.array([0, 2, 4, 8]), 4, 2), return_counts=True)
+def month_of_scores(spark, stocks: int, forward_return: str):
+    return spark.range(stocks).selectExpr(
+        "DATE'2024-01-31' AS rebalance_date",
+        "1 AS period",
+        "string(id) AS symbol",
+        "double(id + 1) AS momentum",
+        "double(id + 1) AS score",
+        f"double({forward_return}) AS forward_return",
+    )
+
+
+def test_rivals_hold_real_returns_in_a_large_universe(spark, monkeypatch):
+    monkeypatch.setattr(luck, "realised_scores", lambda *_: month_of_scores(spark, 32_768, "id"))
+    standings = luck.against_random_portfolios(None, replace(NAIVE, size=1))
+    rows = tuples(standings, "rival_p05", "rival_p50", "rival_p95")
+    assert rows == [pytest.approx((1638, 16_384, 31_130), abs=300)] * 2
+    assert all(value.is_integer() for row in rows for value in row)
+
+
+def test_rivals_hold_different_stocks_with_equal_chances(spark):
+    scores = month_of_scores(spark, 4, "array(0, 2, 4, 8)[id]")
+    rivals = luck.rival_returns(scores, scores.selectExpr("rebalance_date", "2L AS holdings"))
+    means, counts = np.unique(rivals.toArrow()["rival_return"], return_counts=True)
     assert means.tolist() == [1, 2, 3, 4, 5, 6]
     assert counts / luck.RIVALS == pytest.approx([1 / 6] * 6, abs=0.01)
