@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crestline.operators.skew import in_bounded_tasks
 from crestline.storage.scratch import materialize
 
 
@@ -19,11 +20,14 @@ def collect_histories(rows: DataFrame) -> DataFrame:
 
 
 def distinct_histories(rows: DataFrame) -> DataFrame:
-    """Drop copies from a daily or weekly series and partition it by ``symbol``, in one shuffle.
+    """Drop copies from a daily or weekly series and partition it by ``symbol``.
 
     Windows over ``symbol`` that follow need no further shuffle and find their rows nearly sorted.
+    The rows are counted first: a small input takes one shuffle, and the packed histories of a large
+    one take a second, into tasks of bounded size.
     """
-    return collect_histories(rows).select("symbol", F.inline("history"))
+    histories = in_bounded_tasks(collect_histories(rows), "symbol", rows.count())
+    return histories.select("symbol", F.inline("history"))
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Coping with keys that a large share of the rows have."""
+"""Keeping tasks small, in large inputs and for keys that a large share of the rows have."""
 
 from collections.abc import Callable, Sequence
 
@@ -25,6 +25,21 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_bounded_tasks(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Prepare for windows that sort ``row_count`` rows in all, in small groups by ``key``.
+
+    Spark sizes tasks by compressed shuffle bytes, and prices take many times that in the sorts of a
+    few windows. So a large input is partitioned by its number of rows, five times ``task_rows`` to
+    a task. An input that needs no more tasks than Spark runs at once is left to Spark.
+    """
+    spark = rows.sparkSession
+    parts, usual = row_count // (5 * task_rows(spark)) + 1, _shuffle_partitions(spark)
+    if parts <= min(usual, spark.sparkContext.defaultParallelism):
+        return rows
+    # Spark drops a shuffle that repeats the one before it, and then merges the partitions again.
+    return rows.repartition(parts + 1 if parts == usual else parts, key)
+
+
 def by_group_size(
     rows: DataFrame, group: Sequence[str], small: Transformation, large: Transformation
 ) -> DataFrame:

@@ -8,10 +8,12 @@ from crestline.functions.dates import utc_date
 from crestline.functions.money import exact, ratio, to_money
 from crestline.operators.calendar import join_calendar
 from crestline.operators.merge import distinct_histories
+from crestline.operators.skew import in_bounded_tasks
 from crestline.plans.bars import BAR_KEY, bar_order, later_splits, traded, winning_updates
 from crestline.plans.feed_bars import bar_quotes
 from crestline.rules import MAX_BAR_AGE_DAYS
 from crestline.sources.records import QUOTE_ORDER
+from crestline.storage.scratch import materialize
 
 
 def merged_history(bars: DataFrame, updates: DataFrame) -> DataFrame:
@@ -29,18 +31,35 @@ def trading_days(history: DataFrame) -> DataFrame:
     return traded(history).select("trade_date").distinct()
 
 
-def observations(history: DataFrame, records: DataFrame, spike_factor: float = 1.5) -> DataFrame:
-    """The history with each day's ``price``, its ``price_source``, and whether it ``is_spike``.
+def _with_feed_closes(history: DataFrame, records: DataFrame) -> DataFrame:
+    """The days that are ``in_history`` or have a ``feed_close``, partitioned by symbol.
 
-    The feed's last quote stands in on a trading day without a usable close. A spike is a price that
-    lies more than ``spike_factor`` above, or below, the prices on both sides of it.
+    The feed's closes ride along in the history's one shuffle, so no join is needed.
     """
     last_quote = to_money(F.max_by("ltp", F.struct(*QUOTE_ORDER))).alias("feed_close")
     quoted_days = bar_quotes(records).groupBy("symbol", utc_date("quoted_at").alias("trade_date"))
     from_feed = join_calendar(quoted_days.agg(last_quote), trading_days(history), "trade_date")
+    feed_closes = materialize(from_feed.where(F.col("feed_close") > 0))
     in_history = history.withColumn("in_history", F.lit(True))
-    days = in_history.join(from_feed.where(F.col("feed_close") > 0), list(BAR_KEY), "full")
+    both = in_history.unionByName(feed_closes, allowMissingColumns=True)
+
+    day = Window.partitionBy(*BAR_KEY)
+    shared = {"feed_close": F.max("feed_close"), "has_bar": F.bool_or("in_history")}
+    return (
+        in_bounded_tasks(both, "symbol", both.count())
+        .withColumns({name: value.over(day) for name, value in shared.items()})
+        .where(F.col("in_history") | F.isnull("has_bar"))
+        .drop("has_bar")
+    )
 
+
+def observations(history: DataFrame, records: DataFrame, spike_factor: float = 1.5) -> DataFrame:
+    """The history with each day's ``price``, its ``price_source``, and whether it ``is_spike``.
+
+    The feed's last quote stands in on a trading day without a usable close. A spike is a price that
+    lies more than ``spike_factor`` above, or below, the prices on both sides of it.
+    """
+    days = _with_feed_closes(history, records)
     has_close, price = F.col("close_price") > 0, F.col("price")
 
     def neighbour(order: Column) -> Column:
@@ -87,7 +106,8 @@ def clean_closes(observed: DataFrame, calendar: DataFrame) -> DataFrame:
     eve_of_next = F.date_sub(F.lead("trade_date").over(bar_order()), 1)
     last_day = F.least(eve_of_next, F.date_add("trade_date", MAX_BAR_AGE_DAYS))
     spread = (
-        sound.withColumn("last_day", last_day)
+        in_bounded_tasks(sound, "symbol", observed.count())
+        .withColumn("last_day", last_day)
         .withColumnRenamed("trade_date", "price_date")
         .withColumn("trade_date", F.explode(F.sequence("price_date", "last_day")))
     )
