@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from crestline.operators.merge import distinct_histories
 from crestline.operators.skew import ROWS_PER_TASK_SETTING
-from crestline.plans import price_cleaning
+from crestline.operators.trailing import trailing_before
+from crestline.plans import breakouts, price_cleaning, ranges
 from crestline.queries import equivalent_sql
 from crestline.sources.landed import load
 from crestline.storage.scratch import materialize
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, records, run_sql
 from tests.markets import instant, write_market
 
 SQL = equivalent_sql()
@@ -63,3 +64,27 @@ def test_prices_are_cleaned_in_small_tasks(spark, wide_market, bars):
     clean = price_cleaning.clean_closes(materialize(observed), price_cleaning.trading_days(history))
     assert max(map(largest_task, (merged, observed, clean))) <= MOST_ROWS
     assert_same_rows(clean, run_sql(SQL["clean_price_history"], wide_market))
+
+
+@pytest.fixture
+def trailing_tasks(monkeypatch):
+    """The size of the largest task of each trailing window that a test's plans use."""
+    sizes = []
+
+    def measured(rows, *window, **folds):
+        sizes.append(largest_task(ranged := trailing_before(rows, *window, **folds)))
+        return ranged
+
+    for module in (breakouts, ranges):
+        monkeypatch.setattr(module, "trailing_before", measured)
+    return sizes
+
+
+def test_breakouts_are_found_in_small_tasks(bars, trailing_tasks, set_conf):
+    def study():
+        return records(breakouts.event_study(bars, (1, 5), min_earlier_bars=5, quiet_bars=3))
+
+    in_small_tasks = study()
+    assert in_small_tasks and max(trailing_tasks) <= MOST_ROWS
+    set_conf(ROWS_PER_TASK_SETTING, "100000")
+    assert_same_rows(in_small_tasks, study())
