@@ -88,3 +88,8 @@ def test_breakouts_are_found_in_small_tasks(bars, trailing_tasks, set_conf):
     assert in_small_tasks and max(trailing_tasks) <= MOST_ROWS
     set_conf(ROWS_PER_TASK_SETTING, "100000")
     assert_same_rows(in_small_tasks, study())
+
+
+def test_daily_ranges_are_found_in_small_tasks(wide_market, bars, trailing_tasks):
+    assert_same_rows(ranges.daily_ranges(bars), run_sql(SQL["daily_52_week_range"], wide_market))
+    assert max(trailing_tasks) <= MOST_ROWS
