@@ -93,3 +93,8 @@ def test_breakouts_are_found_in_small_tasks(bars, trailing_tasks, set_conf):
 def test_daily_ranges_are_found_in_small_tasks(wide_market, bars, trailing_tasks):
     assert_same_rows(ranges.daily_ranges(bars), run_sql(SQL["daily_52_week_range"], wide_market))
     assert max(trailing_tasks) <= MOST_ROWS
+
+
+def test_market_breadth_is_counted_in_small_tasks(wide_market, bars, trailing_tasks):
+    assert_same_rows(ranges.market_breadth(bars), run_sql(SQL["market_breadth_daily"], wide_market))
+    assert max(trailing_tasks) <= MOST_ROWS
