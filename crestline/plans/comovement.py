@@ -1,5 +1,7 @@
 """Groups of index members that move together, so that several picks may really be one bet."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,9 +15,16 @@ from crestline.plans.correlated_pairs import hashed_pairs
 from crestline.plans.return_series import correlate, dense_returns, return_series
 from crestline.storage.scratch import materialize
 
-# A tile is correlated in stripes of so many rows. Its memory then grows with its side and not with
-# its area, so tiles can be large, and a series is copied to few of them.
-_STRIPE_ROWS = 256
+# A tile is correlated in squares of so many series a side. The working matrices then have one size
+# whatever the tile's, so tiles can be large, and a series is copied to few of them.
+_SQUARE_SIDE = 384
+
+
+def _stripes(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """A block's dense returns, one side of a square at a time, each with its first row's number."""
+    for start in range(0, len(block), _SQUARE_SIDE):
+        stripe = block.slice(start, _SQUARE_SIDE)
+        yield start, dense_returns(stripe["ages"], stripe["returns"])
 
 
 def _all_links(
@@ -27,16 +36,16 @@ def _all_links(
         symbols = np.concatenate([left["symbol"].to_numpy(), right["symbol"].to_numpy()])
         names, number = np.unique(symbols, return_inverse=True)
         reached, links = np.arange(len(names)), np.zeros(len(names), np.int64)
-        rows, columns = (dense_returns(side["ages"], side["returns"]) for side in (left, right))
-        for top in range(0, len(rows), _STRIPE_ROWS):
-            skipped = top if same_block else 0
-            stripe = rows[top : top + _STRIPE_ROWS]
-            days, correlation = correlate(stripe, columns[skipped:], np.inner)
-            is_link = (days >= min_common_days) & (correlation >= min_correlation)
-            a, b = np.nonzero(np.triu(is_link, 1) if same_block else is_link)
-            a, b = number[top + a], number[len(rows) + skipped + b]
-            reached = smallest_reachable(len(names), reached[a], reached[b])[reached]
-            links += np.bincount(np.concatenate([a, b]), minlength=len(names))
+        right_stripes = list(_stripes(right))
+        for top, rows in right_stripes if same_block else _stripes(left):
+            skipped = top // _SQUARE_SIDE if same_block else 0
+            for start, columns in right_stripes[skipped:]:
+                days, correlation = correlate(rows, columns, np.inner)
+                is_link = (days >= min_common_days) & (correlation >= min_correlation)
+                a, b = np.nonzero(np.triu(is_link, 1) if same_block and start == top else is_link)
+                a, b = number[top + a], number[len(left) + start + b]
+                reached = smallest_reachable(len(names), reached[a], reached[b])[reached]
+                links += np.bincount(np.concatenate([a, b]), minlength=len(names))
         found = pa.table({"symbol": names, "reaches": names[reached], "links": links})
         return found.filter(links > 0)
 
