@@ -46,10 +46,11 @@ def splits_by_byte_level_pattern(definition: str) -> bool:
     )
 
 
-def _sure_splits(data: np.ndarray) -> np.ndarray:
+def _sure_splits(data: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
     """Before a space or around a line end that precedes a word, and between a letter and . or ,"""
     blank = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    blank = blank[_NOT_BLANK[data[blank + 1]]]
+    # White space that ends a text stays in one run, whatever the next text begins with.
+    blank = blank[_NOT_BLANK[data[blank + 1]] & ~starts_text[blank + 1]]
     mark = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     after_line_end = blank[data[blank] == ord("\n")] + 1
     return np.concatenate([blank, after_line_end, mark[_ASCII_LETTER[data[mark]]] + 1])
@@ -102,7 +103,8 @@ class WordEncoder(Encoder):
         """The ids of all texts end to end, and the offsets of the texts in them."""
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = is_cut[_sure_splits(data)] = True
+        is_cut[offsets] = True
+        is_cut[_sure_splits(data, starts_text=is_cut)] = True
         cuts = np.flatnonzero(is_cut)
         numbers, words = number_values(strings_between(data, cuts))
         ids, word_offsets = flat_bytes(self._recall_or_learn(words).take(numbers))
