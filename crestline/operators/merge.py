@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestline.operators.skew import in_bounded_tasks
+from crestline.operators.skew import in_bounded_tasks, task_rows
 from crestline.storage.scratch import materialize
 
 
@@ -19,14 +19,26 @@ def collect_histories(rows: DataFrame) -> DataFrame:
     return rows.groupBy("symbol").agg(F.sort_array(F.collect_set(values)).alias("history"))
 
 
+def _without_copies_of(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Drop the copies of a few symbols, leaving the rows of all others unshuffled."""
+    listed = F.broadcast(materialize(symbols.select(F.col("symbol").alias("_listed"))))
+    is_listed = F.col("symbol").eqNullSafe(F.col("_listed"))
+    reduced = rows.join(listed, is_listed, "left_semi").distinct()
+    return rows.join(listed, is_listed, "left_anti").union(reduced)
+
+
 def distinct_histories(rows: DataFrame) -> DataFrame:
     """Drop copies from a daily or weekly series and partition it by ``symbol``.
 
     Windows over ``symbol`` that follow need no further shuffle and find their rows nearly sorted.
-    The rows are counted first: a small input takes one shuffle, and the packed histories of a large
-    one take a second, into tasks of bounded size.
+    Gathering histories sorts all the rows of a task, so a large input is first dealt into tasks of
+    bounded size. A symbol with too many copies for one task loses them before that.
     """
-    histories = in_bounded_tasks(collect_histories(rows), "symbol", rows.count())
+    counts, limit = rows.groupBy("symbol").count(), task_rows(rows.sparkSession)
+    row_count, largest = counts.agg(F.sum("count"), F.max("count")).first()
+    if (largest or 0) > limit:
+        rows = _without_copies_of(rows, counts.where(F.col("count") > limit))
+    histories = collect_histories(in_bounded_tasks(rows, "symbol", row_count or 0))
     return histories.select("symbol", F.inline("history"))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestline.operators.merge import distinct_histories
+from crestline.operators.merge import collect_histories, distinct_histories
 from crestline.operators.skew import ROWS_PER_TASK_SETTING
 from crestline.operators.trailing import trailing_before
 from crestline.plans import breakouts, price_cleaning, ranges
@@ -98,3 +98,29 @@ def test_daily_ranges_are_found_in_small_tasks(wide_market, bars, trailing_tasks
 def test_market_breadth_is_counted_in_small_tasks(wide_market, bars, trailing_tasks):
     assert_same_rows(ranges.market_breadth(bars), run_sql(SQL["market_breadth_daily"], wide_market))
     assert max(trailing_tasks) <= MOST_ROWS
+
+
+@pytest.fixture
+def gathering_tasks(monkeypatch):
+    """The size of the largest task each time that a test's plans gather rows into histories."""
+    sizes = []
+
+    def measured(rows):
+        sizes.append(largest_task(rows))
+        return collect_histories(rows)
+
+    monkeypatch.setattr("crestline.operators.merge.collect_histories", measured)
+    return sizes
+
+
+@pytest.mark.parametrize("symbol", ["BUSY", None])
+def test_many_copies_of_one_stock_fill_no_task(spark, bars, gathering_tasks, symbol):
+    stock = bars.where("symbol = 'S0'").withColumn("symbol", F.lit(symbol).cast("string"))
+    copies = stock.crossJoin(spark.range(100)).drop("id")
+    assert_same_rows(distinct_histories(bars.union(copies)), bars.union(stock))
+    assert max(gathering_tasks) <= MOST_ROWS
+
+
+def test_breakouts_gather_histories_in_small_tasks(bars, gathering_tasks):
+    assert records(breakouts.event_study(bars, (1, 5), min_earlier_bars=5, quiet_bars=3))
+    assert max(gathering_tasks) <= MOST_ROWS
