@@ -124,3 +124,8 @@ def test_many_copies_of_one_stock_fill_no_task(spark, bars, gathering_tasks, sym
 def test_breakouts_gather_histories_in_small_tasks(bars, gathering_tasks):
     assert records(breakouts.event_study(bars, (1, 5), min_earlier_bars=5, quiet_bars=3))
     assert max(gathering_tasks) <= MOST_ROWS
+
+
+def test_daily_ranges_gather_histories_in_small_tasks(wide_market, bars, gathering_tasks):
+    assert_same_rows(ranges.daily_ranges(bars), run_sql(SQL["daily_52_week_range"], wide_market))
+    assert max(gathering_tasks) <= MOST_ROWS
