@@ -129,3 +129,8 @@ def test_breakouts_gather_histories_in_small_tasks(bars, gathering_tasks):
 def test_daily_ranges_gather_histories_in_small_tasks(wide_market, bars, gathering_tasks):
     assert_same_rows(ranges.daily_ranges(bars), run_sql(SQL["daily_52_week_range"], wide_market))
     assert max(gathering_tasks) <= MOST_ROWS
+
+
+def test_market_breadth_gathers_histories_in_small_tasks(wide_market, bars, gathering_tasks):
+    assert_same_rows(ranges.market_breadth(bars), run_sql(SQL["market_breadth_daily"], wide_market))
+    assert max(gathering_tasks) <= MOST_ROWS
