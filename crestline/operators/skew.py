@@ -1,6 +1,8 @@
 """Keeping tasks small, in large inputs and for keys that a large share of the rows have."""
 
+import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +27,41 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _in_shares(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
+    """The same rows, about ``most_rows`` to a task at most, without a shuffle.
+
+    Several tasks read each split, and each keeps a share of the keys. Their number follows from the
+    fullest split, so it does not grow with the number of splits.
+    """
+    fullest = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    shares = math.ceil((fullest or 0) / most_rows)
+    if shares <= 1:
+        return rows
+    share = F.pmod(F.xxhash64(key), shares)
+    return reduce(DataFrame.union, (rows.where(share == number) for number in range(shares)))
+
+
 def in_bounded_tasks(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """Prepare for windows that sort ``row_count`` rows in all, in small groups by ``key``.
 
     Spark sizes tasks by compressed shuffle bytes, and prices take many times that in the sorts of a
     few windows. So a large input is partitioned by its number of rows, five times ``task_rows`` to
     a task. An input that needs no more tasks than Spark runs at once is left to Spark.
+
+    A task that deals rows out to very many others first holds them all, and one file split can have
+    many millions. They are held once and not in every sort, so it gets up to eight times as many.
     """
     spark = rows.sparkSession
-    parts, usual = row_count // (5 * task_rows(spark)) + 1, _shuffle_partitions(spark)
+    sorted_rows = 5 * task_rows(spark)
+    parts, usual = row_count // sorted_rows + 1, _shuffle_partitions(spark)
     if parts <= min(usual, spark.sparkContext.defaultParallelism):
         return rows
     # Spark drops a shuffle that repeats the one before it, and then merges the partitions again.
-    return rows.repartition(parts + 1 if parts == usual else parts, key)
+    if parts == usual:
+        parts += 1
+    if parts > int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")):
+        rows = _in_shares(rows, key, 8 * sorted_rows)
+    return rows.repartition(parts, key)
 
 
 def by_group_size(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline.operators.merge import collect_histories, distinct_histories
-from crestline.operators.skew import ROWS_PER_TASK_SETTING
+from crestline.operators.skew import ROWS_PER_TASK_SETTING, in_bounded_tasks
 from crestline.operators.trailing import trailing_before
 from crestline.plans import breakouts, price_cleaning, ranges
 from crestline.queries import equivalent_sql
@@ -20,6 +20,7 @@ from tests.markets import instant, write_market
 SQL = equivalent_sql()
 # Tasks are meant to get 200 of the market's 6,000 bars. Hashing fills them unevenly.
 MOST_ROWS = 600
+MOST_DEALT_ROWS = 2500
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +135,52 @@ def test_daily_ranges_gather_histories_in_small_tasks(wide_market, bars, gatheri
 def test_market_breadth_gathers_histories_in_small_tasks(wide_market, bars, gathering_tasks):
     assert_same_rows(ranges.market_breadth(bars), run_sql(SQL["market_breadth_daily"], wide_market))
     assert max(gathering_tasks) <= MOST_ROWS
+
+
+@pytest.fixture(scope="module")
+def one_split_market(tmp_path_factory):
+    """4,000 stocks with 4 bars each in two years, in a file that one task reads."""
+    rng = random.Random(5)
+    days = [date(2023, 1, 2) + timedelta(weeks=4 * n) for n in range(26)]
+    bars = [
+        (f"S{number}", day, close, close + 2, close - 2, None)
+        for number in range(4000)
+        for day, close in zip(rng.sample(days, 4), rng.choices(range(60, 70), k=4))
+    ]
+    return write_market(tmp_path_factory.mktemp("one_split"), {"daily_bars": bars})
+
+
+@pytest.fixture
+def split_bars(spark, one_split_market, set_conf):
+    """Enough bars for 321 tasks. A task is meant to deal out at most 2,000 of the 16,000."""
+    set_conf(ROWS_PER_TASK_SETTING, "10")
+    return load(spark, one_split_market, "daily_bars")
+
+
+@pytest.fixture
+def dealing_tasks(split_bars, monkeypatch):
+    """The size of the largest task each time that a test's plans deal rows out to other tasks."""
+    sizes, repartition = [], type(split_bars).repartition
+
+    def measured(rows, *how):
+        sizes.append(largest_task(rows))
+        return repartition(rows, *how)
+
+    monkeypatch.setattr(type(split_bars), "repartition", measured)
+    return sizes
+
+
+def test_a_large_split_is_dealt_in_shares_that_lose_no_row(split_bars, dealing_tasks):
+    rows = split_bars.withColumn("symbol", F.nullif("symbol", F.lit("S0"))).union(split_bars)
+    dealt = in_bounded_tasks(rows, "symbol", rows.count())
+    found = records(dealt.withColumn("task", F.spark_partition_id()))
+    places = {(row["symbol"], row.pop("task")) for row in found}
+    assert len(places) == 4001
+    assert_same_rows(found, rows)
+    assert max(dealing_tasks) <= MOST_DEALT_ROWS
+
+
+def test_daily_ranges_deal_bars_from_small_tasks(one_split_market, split_bars, dealing_tasks):
+    expected = run_sql(SQL["daily_52_week_range"], one_split_market)
+    assert_same_rows(ranges.daily_ranges(split_bars), expected)
+    assert max(dealing_tasks) <= MOST_DEALT_ROWS
