@@ -5,6 +5,8 @@ operators use running aggregates only. They expect one row per symbol and day, s
 history is bounded by the calendar.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,17 +17,28 @@ _COARSE_UNIT = 2.0**-30
 _FINE_UNIT = 2.0**-70
 
 
-def trailing_before(rows: DataFrame, day: str, days: int, **folds: Fold) -> DataFrame:
+def trailing_before(
+    rows: DataFrame,
+    day: str,
+    days: int,
+    previous: Mapping[str, ColumnLike] | None = None,
+    **folds: Fold,
+) -> DataFrame:
     """Add a column per fold: its aggregate over the symbol's earlier rows under ``days`` days old.
 
     Time is cut into blocks of ``days`` days (the van Herk and Gil-Werman method). A window is then
     the start of the row's own block plus the end of the block before, whose rows are echoed into
     this one.
+
+    ``previous`` adds columns with values of the symbol's preceding row, however old. They share the
+    blocks' sort, where a window of their own would hold all of a task's rows once more.
     """
     number, echo = F.unix_date(day), F.col("_echo")
     block, earlier = Window.partitionBy("symbol", "_block"), (Window.unboundedPreceding, -1)
     head = block.orderBy("_offset").rowsBetween(*earlier)
     tail = block.orderBy(F.desc("_offset"), "_echo").rowsBetween(*earlier)
+    history = Window.partitionBy("symbol").orderBy("_block", "_offset")
+    preceding = {name: F.lag(value).over(history) for name, value in (previous or {}).items()}
     own_block = {name: fold.aggregate(fold.value).over(head) for name, fold in folds.items()}
     both_blocks = {
         name: fold.merge(F.col(name), fold.aggregate(F.when(echo, fold.value)).over(tail))
@@ -33,7 +46,7 @@ def trailing_before(rows: DataFrame, day: str, days: int, **folds: Fold) -> Data
     }
     return (
         rows.withColumns({"_block": F.floor(number / days), "_offset": F.pmod(number, days)})
-        .withColumns(own_block)
+        .withColumns(preceding | own_block)
         .withColumn("_echo", each_of([False, True]))
         .withColumn("_block", F.col("_block") + echo.cast("int"))
         .withColumns(both_blocks)

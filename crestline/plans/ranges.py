@@ -56,21 +56,20 @@ def daily_ranges(bars: DataFrame) -> DataFrame:
 def market_breadth(bars: DataFrame) -> DataFrame:
     """Each day's advancers, decliners and new 52-week closing highs and lows."""
     close = F.col("close_price")
-    moves = compact_bars(bars, "close_price").withColumn(
-        "direction", F.signum(close - F.lag(close).over(bar_order()))
+    ranged = trailing_before(
+        compact_bars(bars, "close_price"),
+        "trade_date",
+        DAYS_IN_52_WEEKS,
+        previous={"previous_close": close},
+        highest=highest(close),
+        lowest=lowest(close),
     )
-    days = (
-        trailing_before(
-            moves, "trade_date", DAYS_IN_52_WEEKS, highest=highest(close), lowest=lowest(close)
-        )
-        .groupBy("trade_date")
-        .agg(
-            F.count("*").alias("symbol_count"),
-            F.count_if(F.col("direction") > 0).alias("advancers"),
-            F.count_if(F.col("direction") < 0).alias("decliners"),
-            F.count_if(close > F.col("highest")).alias("new_highs"),
-            F.count_if(close < F.col("lowest")).alias("new_lows"),
-        )
+    days = ranged.groupBy("trade_date").agg(
+        F.count("*").alias("symbol_count"),
+        F.count_if(close > F.col("previous_close")).alias("advancers"),
+        F.count_if(close < F.col("previous_close")).alias("decliners"),
+        F.count_if(close > F.col("highest")).alias("new_highs"),
+        F.count_if(close < F.col("lowest")).alias("new_lows"),
     )
     net_advancers = F.sum(F.col("advancers") - F.col("decliners"))
     return days.withColumn("advance_decline_line", net_advancers.over(Window.orderBy("trade_date")))

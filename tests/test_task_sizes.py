@@ -184,3 +184,14 @@ def test_daily_ranges_deal_bars_from_small_tasks(one_split_market, split_bars, d
     expected = run_sql(SQL["daily_52_week_range"], one_split_market)
     assert_same_rows(ranges.daily_ranges(split_bars), expected)
     assert max(dealing_tasks) <= MOST_DEALT_ROWS
+
+
+def test_market_breadth_deals_bars_from_small_tasks(one_split_market, split_bars, dealing_tasks):
+    expected = run_sql(SQL["market_breadth_daily"], one_split_market)
+    assert_same_rows(ranges.market_breadth(split_bars), expected)
+    assert max(dealing_tasks) <= MOST_DEALT_ROWS
+
+
+def test_preceding_closes_need_no_sort_of_their_own(bars, capsys):
+    ranges.market_breadth(bars).explain()
+    assert capsys.readouterr().out.count("Sort [symbol") == 2
