stream_near_high_alerts: stop recomputing each batch

Symptom: Each batch of quotes was read five times, and its copies were removed anew for four of those reads.
Evidence: On 4.56 million quotes it read 24,610,938 rows and shuffled 669 MB in 13 exchanges, in 75 CPU seconds; two 161 MB shuffles only served to count quotes per symbol.
Fix: One aggregate now gives each symbol's next state and its count, and the scan reuses it; copies get no shuffle of their own, because the scan already ignores a repeated quote.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1102 -> 786 s, shuffle 6.94 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.36 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 570 -> 671 MB; at 6 GB of input CPU 6864 -> 2856 s, shuffle 44.71 -> 9.20 GB, spill 0.19 -> 0.15 GB, read 22.22 -> 14.09 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1664 -> 800 s, shuffle 6.93 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.89 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestline.operators.skew import in_bounded_tasks, task_rows
@@ -42,14 +42,18 @@ def distinct_histories(rows: DataFrame) -> DataFrame:
     return histories.select("symbol", F.inline("history"))
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
     """Each key's last row by ``order``, in which null sorts first.
 
-    This is an aggregate, not a window, so a busy key is reduced before the shuffle.
+    This is an aggregate, not a window, so a busy key is reduced before the shuffle. ``totals`` are
+    further aggregates over all of a key's rows, added as columns in the same pass.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(rows.columns)
+    further = (total.alias(name) for name, total in totals.items())
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_winner"), *further)
+    return winners.select(*keys, "_winner.*", *totals).select(*rows.columns, *totals)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

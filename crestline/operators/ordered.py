@@ -51,11 +51,16 @@ def _running_in_slices(
 
 
 def running_before(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], **folds: Fold
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnLike],
+    counts: DataFrame | None = None,
+    **folds: Fold,
 ) -> DataFrame:
     """Add a column per fold: its aggregate over the group's earlier rows.
 
-    ``order`` must be unique within a group.
+    Within a group, only copies of a row may tie in ``order``. ``counts`` is the ``count`` of rows
+    per group, if the caller has it; it only decides which groups are sliced.
     """
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(*_EARLIER)
     in_one_task = {
@@ -67,6 +72,7 @@ def running_before(
         group,
         small=lambda part: part.withColumns(in_one_task),
         large=lambda part: _running_in_slices(part, group, order, folds),
+        counts=counts,
     )
 
 

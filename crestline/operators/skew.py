@@ -65,14 +65,22 @@ def in_bounded_tasks(rows: DataFrame, key: str, row_count: int) -> DataFrame:
 
 
 def by_group_size(
-    rows: DataFrame, group: Sequence[str], small: Transformation, large: Transformation
+    rows: DataFrame,
+    group: Sequence[str],
+    small: Transformation,
+    large: Transformation,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``large`` to groups above one shuffle partition's share, and ``small`` to the rest.
 
-    The sizes come from an aggregate that reads the group columns only.
+    The sizes come from an aggregate that reads the group columns only, or from ``counts``, the
+    ``count`` of rows per group, if the caller has it.
     """
     spark, key = rows.sparkSession, F.struct(*(group or [F.lit(0).alias("all")]))
-    counts = rows.groupBy(key.alias("_big")).count()
+    if counts is None:
+        counts = rows.groupBy(key.alias("_big")).count()
+    else:
+        counts = counts.select(key.alias("_big"), "count")
     row_count, largest = counts.agg(F.sum("count"), F.max("count")).first()
     limit = max((row_count or 0) // _shuffle_partitions(spark), task_rows(spark))
     if (largest or 0) <= limit:

@@ -1,6 +1,6 @@
 """Streams that raise alerts as stocks cross the limit below their 52-week high."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions.dates import utc_date
@@ -20,30 +20,37 @@ _QUOTE = ("symbol", *QUOTE_ORDER, "ltp", "yearlyhigh")
 _BREACH_KEY = ["symbol", "quote_date"]
 
 
-def _newest(quotes: DataFrame) -> DataFrame:
-    return latest(quotes.select("symbol", *QUOTE_ORDER, "is_near"), ["symbol"], QUOTE_ORDER)
+def _newest(quotes: DataFrame, **totals: Column) -> DataFrame:
+    states = quotes.select("symbol", *QUOTE_ORDER, "is_near")
+    return latest(states, ["symbol"], QUOTE_ORDER, **totals)
 
 
-def zone_crossings(quotes: DataFrame, states: DataFrame | None) -> DataFrame:
+def zone_crossings(
+    quotes: DataFrame, states: DataFrame | None, counts: DataFrame | None = None
+) -> DataFrame:
     """The quotes that change their symbol's ``is_near``, taken in order of arrival.
 
     A symbol's state is its newest quote so far, from ``states`` or from the rows before. A quote
     that is not newer than that is stale or a repeat, and is ignored. The scan runs in slices, so a
     symbol that dominates the feed is not confined to one task as it would be in a state function.
+    ``counts`` is the ``count`` of quotes per symbol, if the caller has it.
     """
-    rows = quotes.distinct().withColumn("arrived", F.lit(True))
+    # Ordering copies by their file split lets a flood of one quote spread over slices too.
+    rows = quotes.withColumns({"arrived": F.lit(True), "split": F.spark_partition_id()})
+    arrival = ["arrived", "record_id", "split"]
     if states is not None:
         stored = states.withColumn("arrived", F.lit(False))
         rows = rows.unionByName(stored, allowMissingColumns=True)
-    state, before = F.struct(*QUOTE_ORDER, "is_near"), F.col("before")
-    scanned = running_before(rows, ["symbol"], ["arrived", "record_id"], before=highest(state))
+    rows = rows.withColumn("state", F.struct(*QUOTE_ORDER, "is_near")).drop("quoted_at", "is_near")
+    state, before = F.col("state"), F.col("before")
+    scanned = running_before(rows, ["symbol"], arrival, counts, before=highest(state))
     is_fresh = F.col("arrived") & (before.isNull() | (state > before))
-    crosses = F.col("is_near") != before["is_near"].eqNullSafe(True)
+    crosses = state["is_near"] != before["is_near"].eqNullSafe(True)
     return scanned.where(is_fresh & crosses).select(
         "record_id",
         "symbol",
-        F.when(F.col("is_near"), "entered").otherwise("left").alias("alert"),
-        "quoted_at",
+        F.when(state["is_near"], "entered").otherwise("left").alias("alert"),
+        "state.quoted_at",
         "ltp",
         "yearlyhigh",
     )
@@ -65,12 +72,14 @@ def alert_on_zone_crossings(
     usable = positive_quotes(job.read(records, schemas.QUOTE_RECORDS))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
+        # Every use of a batch reads its files again, so one pass gathers what is needed per symbol.
+        symbols = materialize(_newest(batch, count=F.count("*")))
         # Alerts go first: repeating them after a stop needs the states from before the batch.
         if alerts.lacks(batch_id):
-            before = _newest(with_symbols_of(batch, states.parts())) if batch_id else None
-            alerts.add(in_cents(zone_crossings(batch, before)), batch_id)
+            before = _newest(with_symbols_of(symbols, states.parts())) if batch_id else None
+            alerts.add(in_cents(zone_crossings(batch, before, counts=symbols)), batch_id)
         if states.lacks(batch_id):
-            states.add(_newest(batch), batch_id)
+            states.add(symbols.drop("count"), batch_id)
 
     job.run(usable.select(*_QUOTE, is_near_high(max_gap_percent).alias("is_near")), advance)
     return alerts.read()

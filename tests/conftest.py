@@ -5,7 +5,9 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crestline.operators.skew import ROWS_PER_TASK_SETTING
 from crestline.session import build_session
@@ -57,6 +59,28 @@ def many_partitions(set_conf: Callable[[str, str], None]) -> None:
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def count_reads(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """Count the rows that Spark scans from whatever a class's ``read`` returns with some column."""
+
+    def watch(source: type, column: str) -> Accumulator:
+        scanned, read = spark.sparkContext.accumulator(0), source.read
+
+        @F.udf("boolean")
+        def count_row() -> bool:
+            scanned.add(1)
+            return True
+
+        def counting_read(*arguments) -> DataFrame:
+            rows = read(*arguments)
+            return rows.where(count_row.asNondeterministic()()) if column in rows.columns else rows
+
+        monkeypatch.setattr(source, "read", counting_read)
+        return scanned
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def sample_market() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -9,13 +9,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from crestline.operators.skew import ROWS_PER_TASK_SETTING
 from crestline.queries import equivalent_sql
 from crestline.queries.streams import stream_holding_exit_alerts
 from crestline.rules import ScreenRules
 from crestline.sources.schemas import BY_DATASET, QUOTE_RECORDS
 from crestline.streaming import alerts, cross_check, outputs, quotes, rollups, routing
 from crestline.streaming.outputs import BatchLog, Summary
-from crestline.streaming.runner import Pace
+from crestline.streaming.runner import Pace, StreamJob
 from crestline.streaming.seen_ids import absent_ids, bitmaps_of
 from tests import by_hand
 from tests.compare import assert_same_rows, records, run_sql, tuples
@@ -196,6 +197,48 @@ def test_a_late_quote_joins_two_sessions_across_midnight(land):
     assert (session["last_quoted_at"] - session["first_quoted_at"]).seconds == 3600
 
 
+@pytest.fixture
+def alerts_after(spark, tmp_path):
+    """Land a file of quotes, each ``record_id, minute, symbol, ltp``, and return all alerts."""
+
+    def run(name, quoted):
+        rows = [
+            (number, minute and f"2024-06-03 05:{minute:02}", "2024-06-09", None, symbol, ltp, 100)
+            for number, minute, symbol, ltp in quoted
+        ]
+        write_rows(tmp_path / "feed" / name, QUOTE_RECORDS, rows)
+        raised = alerts.alert_on_zone_crossings(spark, f"{tmp_path}/feed", f"{tmp_path}/output")
+        return tuples(raised, "record_id", "symbol", "alert")
+
+    return run
+
+
+@pytest.mark.parametrize(("rows_per_task", "passes"), [("1000", 2), ("5", 3)])
+def test_zone_alerts_read_a_batch_a_third_time_only_for_a_busy_symbol(
+    alerts_after, count_reads, set_conf, rows_per_task, passes
+):
+    set_conf(ROWS_PER_TASK_SETTING, rows_per_task)
+    scanned = count_reads(StreamJob, "record_id")
+    quoted = [(n, n, "A" if n % 5 else "B", 99) for n in range(1, 41)]
+    alerts_after("a.parquet", quoted[:20])
+    assert alerts_after("b.parquet", quoted[20:]) == [(1, "A", "entered"), (5, "B", "entered")]
+    assert scanned.value == passes * len(quoted)
+
+
+@pytest.mark.parametrize("rows_per_task", ["1000", "5"])
+def test_repeated_stale_and_incomplete_quotes_raise_no_alert(
+    alerts_after, many_partitions, set_conf, rows_per_task
+):
+    set_conf(ROWS_PER_TASK_SETTING, rows_per_task)
+    first = [(1, 10, "A", 99), (2, 9, "A", 50), (3, 10, "A", 50), (4, 11, "A", 99)]
+    incomplete = [(5, 12, None, 99), (6, None, "A", 50), (7, 12, "A", None), (8, 12, "A", 0)]
+    raised = [(1, "A", "entered"), (3, "A", "left"), (4, "A", "entered")]
+    assert alerts_after("a.parquet", 20 * (first + incomplete)) == raised
+    assert alerts_after("b.parquet", incomplete) == raised
+    later = [*first, (9, 10, "A", 50), (10, 12, "A", 50)]
+    assert alerts_after("c.parquet", 20 * later) == [*raised, (10, "A", "left")]
+
+
 def test_exit_alerts_with_too_many_holdings_to_broadcast(spark, awkward_market, monkeypatch):
     monkeypatch.setattr(alerts, "MAX_BROADCAST_ROWS", 0)
     expected = run_sql(equivalent_sql()["stream_holding_exit_alerts"], awkward_market)
