@@ -14,9 +14,12 @@ import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crestline.functions.columns import ColumnLike, as_column
 from crestline.operators.calendar import distinct_dates
@@ -27,10 +30,16 @@ Marker = date | int | None
 
 _PERIOD = "period"
 _WHOLE = "all"
+# The subfolder in which Spark puts the rows whose period is null.
+_NO_PERIOD = f"{_PERIOD}=__HIVE_DEFAULT_PARTITION__"
 
 _log = logging.getLogger(__name__)
 
 
+def _new_write() -> str:
+    return f"data/{uuid4().hex}"
+
+
 class Table:
     """A stored table, optionally split by a date so that a write touches only some periods.
 
@@ -99,10 +108,12 @@ class Table:
         periods: Iterable[date] = (),
         marker: Marker = None,
         keeping: DataFrame | None = None,
+        begun: str | None = None,
     ) -> None:
         """Replace the periods that ``rows`` fall in, and empty any other of ``periods``.
 
         ``keeping`` are stored rows of those periods that stay. They are copied without a shuffle.
+        ``begun`` is an unpublished write that holds such rows already, and is to be completed.
         """
         old, emptied = self._pointer(), {day.isoformat() for day in periods}
         columns = [self._text_column] if self._text_column else rows.columns
@@ -111,7 +122,7 @@ class Table:
             "number": old["number"] + 1,
             "marker": old["marker"] if marker is None else marker,
             "columns": rows.select(columns).schema.toDDL(),
-            "folders": others | self._write(rows, keeping, columns),
+            "folders": others | self._write(rows, keeping, columns, begun or _new_write()),
         }
         pointer = json.dumps(new, default=date.isoformat)
         self._folder.create_text(f"versions/{new['number']:012d}.json", pointer)
@@ -128,15 +139,19 @@ class Table:
 
         ``combine`` reduces a key's stored and new row to one; without it the new row wins.
         """
-        untouched = None
+        untouched = begun = None
         if self.exists():
             rows = materialize(rows)
             stored = self.read(self.periods_of(rows))
-            untouched = stored.join(rows, list(keys), "left_anti")
+            if combine and self._period is not None:
+                begun, matched = self._copy_unmatched(stored, rows, keys)
+            else:
+                untouched = stored.join(rows, list(keys), "left_anti")
+                matched = stored.join(rows, list(keys), "left_semi")
             if combine:
-                rows = combine(stored.join(rows, list(keys), "left_semi").unionByName(rows))
+                rows = combine(matched.unionByName(rows))
             rows = rows.select(stored.columns)
-        self.replace_periods(rows, marker=marker, keeping=untouched)
+        self.replace_periods(rows, marker=marker, keeping=untouched, begun=begun)
 
     def periods_of(self, rows: DataFrame) -> list[date] | None:
         """The periods that some rows fall in; None, meaning all, if the table is not split."""
@@ -147,8 +162,30 @@ class Table:
             return json.loads(self._folder.read_text(f"versions/{names[-1]}"))
         return {"number": 0, "marker": None, "columns": None, "folders": {}}
 
-    def _write(self, rows: DataFrame, keeping: DataFrame | None, columns: list) -> dict[str, str]:
-        """Write to a new folder and return the subfolder of each period."""
+    def _copy_unmatched(
+        self, stored: DataFrame, rows: DataFrame, keys: Sequence[str]
+    ) -> tuple[str, DataFrame]:
+        """Begin a write with the stored rows whose key is not in ``rows``; return it and the rest.
+
+        One scan and one join yield both. Rows that match are written without a period, and their
+        subfolder is set aside as a write that is never published.
+        """
+        same_key = (F.col(f"new.{key}") == F.col(f"stored.{key}").outer() for key in keys)
+        has_match = rows.alias("new").where(reduce(and_, same_key)).exists()
+        period = F.when(~has_match, as_column(self._period))
+        copied = stored.alias("stored").withColumn(_PERIOD, period)
+
+        home, begun, aside = self._folder.path, _new_write(), _new_write()
+        copied.write.save(f"{home}/{begun}", self._format, partitionBy=_PERIOD)
+        if _NO_PERIOD not in self._folder.names(begun):
+            return begun, stored.limit(0)
+        self._folder.rename(f"{begun}/{_NO_PERIOD}", aside)
+        return begun, self._spark.read.load(f"{home}/{aside}", self._format, stored.schema)
+
+    def _write(
+        self, rows: DataFrame, keeping: DataFrame | None, columns: list, name: str
+    ) -> dict[str, str]:
+        """Write to an unpublished folder and return the subfolder of each period."""
         split_by = []
         if self._period is not None:
             columns, split_by = [*columns, as_column(self._period).alias(_PERIOD)], [_PERIOD]
@@ -159,8 +196,8 @@ class Table:
         if keeping is not None:
             stored = stored.unionByName(keeping.select(columns))
 
-        name = f"data/{uuid4().hex}"
-        stored.write.save(f"{self._folder.path}/{name}", self._format, partitionBy=split_by)
+        path = f"{self._folder.path}/{name}"
+        stored.write.save(path, self._format, mode="append", partitionBy=split_by)
         if not split_by:
             return {_WHOLE: name}
         return {part.partition("=")[2]: f"{name}/{part}" for part in self._folder.names(name)}

@@ -96,6 +96,44 @@ def test_upsert_replaces_or_combines(table, rows):
     assert table.marker() == 0
 
 
+def total_per_key(parts):
+    return parts.groupBy("day", "key").agg(F.sum("amount").alias("amount"))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_combining_upsert_reads_the_touched_periods_once(
+    table, rows, count_reads, set_conf, broadcast_limit
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    scanned = count_reads(Table, "amount")
+    table.upsert(rows((TUESDAY, "a", 10), (WEDNESDAY, "a", 20)), ["day", "key"], total_per_key)
+    assert scanned.value == 2
+    assert tuples(table.read(), "amount") == [(1,), (3,), (12,), (20,)]
+    assert table.periods() == [MONDAY, TUESDAY, WEDNESDAY]
+    assert [Path(path).parent.name for path in table.obsolete_paths()] == ["data", "versions"]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_combining_upsert_with_null_repeated_or_no_keys(table, rows, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    unmatched = [(MONDAY, None, 1), (MONDAY, "a", 2), (MONDAY, "a", 2)]
+    table.replace(rows(*unmatched, (MONDAY, "b", 3), (MONDAY, "b", 4)))
+    incomplete = [(None, "b", 5), (MONDAY, None, 0)]
+    for changes in ([*incomplete, (MONDAY, "b", 10), (MONDAY, "b", 10)], []):
+        table.upsert(rows(*changes), ["day", "key"], total_per_key)
+        assert tuples(table.read()) == [*incomplete, *unmatched, (MONDAY, "b", 27)]
+
+
+def test_an_upsert_that_fails_while_combining_leaves_the_table_as_it_was(table, rows):
+    def fail(parts):
+        return parts.withColumn("amount", F.raise_error("out of disk").cast("long"))
+
+    before = tuples(table.read())
+    with pytest.raises(Exception, match="out of disk"):
+        table.upsert(rows((TUESDAY, "a", 10)), ["day", "key"], fail)
+    assert tuples(table.read()) == before
+
+
 def test_the_pointer_does_not_grow_with_the_number_of_writes(tmp_path, table, rows):
     for amount in range(3):
         table.upsert(rows((TUESDAY, f"key{amount}", amount)), ["day", "key"])
