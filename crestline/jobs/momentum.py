@@ -149,13 +149,15 @@ def refresh_scores(
 
     Only updated symbols are scored again, and months before the earliest update are not rewritten.
     """
-    table = Warehouse(spark, output)["daily_scores"]
+    warehouse = Warehouse(spark, output)
+    table = warehouse["daily_scores"]
     landed = read_landed(spark, updates, schemas.BAR_UPDATES)
     changes = materialize(momentum.first_changes(landed))
     earliest = changes.agg(F.trunc(F.min("changed_from"), "month")).first()[0]
     if earliest is not None:
         months = [month for month in table.periods() if month >= earliest]
-        history = closes(merge_bar_updates(spark, updates, output, bars))
+        merged = merge_bar_updates(spark, updates, output, bars)
+        history = closes(merged, warehouse["bars"].row_count())
         valid = momentum.unaffected_scores(table.read(months), changes)
         table.replace_periods(momentum.rescored(history, changes, lookback), months, keeping=valid)
     return table.read()

@@ -27,17 +27,21 @@ def _without_copies_of(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     return rows.join(listed, is_listed, "left_anti").union(reduced)
 
 
-def distinct_histories(rows: DataFrame) -> DataFrame:
+def distinct_histories(rows: DataFrame, row_count: int | None = None) -> DataFrame:
     """Drop copies from a daily or weekly series and partition it by ``symbol``.
 
     Windows over ``symbol`` that follow need no further shuffle and find their rows nearly sorted.
     Gathering histories sorts all the rows of a task, so a large input is first dealt into tasks of
     bounded size. A symbol with too many copies for one task loses them before that.
+
+    Finding those sizes takes a scan. ``row_count``, an upper bound, spares it for rows that were
+    stored without copies, where the calendar bounds every symbol.
     """
-    counts, limit = rows.groupBy("symbol").count(), task_rows(rows.sparkSession)
-    row_count, largest = counts.agg(F.sum("count"), F.max("count")).first()
-    if (largest or 0) > limit:
-        rows = _without_copies_of(rows, counts.where(F.col("count") > limit))
+    if row_count is None:
+        counts, limit = rows.groupBy("symbol").count(), task_rows(rows.sparkSession)
+        row_count, largest = counts.agg(F.sum("count"), F.max("count")).first()
+        if (largest or 0) > limit:
+            rows = _without_copies_of(rows, counts.where(F.col("count") > limit))
     histories = collect_histories(in_bounded_tasks(rows, "symbol", row_count or 0))
     return histories.select("symbol", F.inline("history"))
 

@@ -30,14 +30,14 @@ def traded(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("close_price") > 0)
 
 
-def clean_bars(bars: DataFrame, *columns: str | Column) -> DataFrame:
+def clean_bars(bars: DataFrame, *columns: str | Column, row_count: int | None = None) -> DataFrame:
     """One row per symbol and traded day with the given columns, partitioned by symbol."""
-    return distinct_histories(traded(bars).select(*BAR_KEY, *columns))
+    return distinct_histories(traded(bars).select(*BAR_KEY, *columns), row_count)
 
 
-def closes(bars: DataFrame) -> DataFrame:
-    """Clean bars with just ``close``, as a double."""
-    return clean_bars(bars, F.col("close_price").cast("double").alias("close"))
+def closes(bars: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Clean bars with just ``close``, as a double. See ``distinct_histories`` for ``row_count``."""
+    return clean_bars(bars, F.col("close_price").cast("double").alias("close"), row_count=row_count)
 
 
 def log_return(close: str = "close") -> Column:

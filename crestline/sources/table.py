@@ -32,6 +32,11 @@ _PERIOD = "period"
 _WHOLE = "all"
 # The subfolder in which Spark puts the rows whose period is null.
 _NO_PERIOD = f"{_PERIOD}=__HIVE_DEFAULT_PARTITION__"
+# Only Spark's version 2 Parquet source can answer a count from the footers of the files.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 _log = logging.getLogger(__name__)
 
@@ -98,6 +103,16 @@ class Table:
         """The current rows, or None before the first write."""
         return self.read() if self.exists() else None
 
+    def row_count(self) -> int:
+        """The number of current rows. Parquet files record theirs, so no row is scanned."""
+        # A session of its own keeps the settings from other queries. It is made in the JVM, because
+        # a new Python session would take over ``RDD.toDF``.
+        session = self._spark._jsparkSession.newSession()
+        for key, value in _COUNT_FROM_FOOTERS.items():
+            session.conf().set(key, value)
+        reader = session.read().format(self._format).schema(self._pointer()["columns"])
+        return reader.load(self._spark._jvm.PythonUtils.toSeq(self.folders())).count()
+
     def replace(self, rows: DataFrame, marker: Marker = None) -> None:
         """Replace the whole table."""
         self.replace_periods(rows, self.periods(), marker)

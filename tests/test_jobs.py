@@ -13,6 +13,7 @@ from crestline.queries import equivalent_sql
 from crestline.rules import MomentumRules
 from crestline.sources import schemas
 from crestline.sources.landed import location_of
+from crestline.sources.table import Table
 from tests import by_hand
 from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.markets import RUN_DATES, page, read_rows, record_line, write_rows
@@ -312,6 +313,28 @@ def test_score_refreshes_build_on_each_other(spark, at, part_of, expected):
     assert_same_rows(refreshed, expected("momentum_scores_refresh"))
 
 
+def test_a_score_refresh_reads_the_merged_history_once(spark, tmp_path, count_reads):
+    def bar(day, close, high=None):
+        return ("A", day, close, high, None, None)
+
+    # Beside usable bars there are copies, a day twice with two highs, and closes that do not count.
+    stored = 3 * [bar("2024-05-27", 10), bar("2024-05-28", None), bar("2024-05-29", 0)]
+    stored += [bar("2024-05-30", 20, 21), bar("2024-05-30", 20, 22), bar("2024-05-31", 30)]
+    update = (1, *bar("2024-06-03", 80), "2024-06-04")
+    bars = write_rows(tmp_path / "bars.parquet", schemas.DAILY_BARS, stored)
+    updates = write_rows(tmp_path / "updates.parquet", schemas.BAR_UPDATES, 2 * [update])
+    output = str(tmp_path / "output")
+    momentum.build_scores(spark, bars, output, lookback=2)
+
+    scanned = count_reads(Table, "close_price")
+    scores = momentum.refresh_scores(spark, bars, updates, output, lookback=2)
+    assert tuples(scores, "trade_date", "momentum") == [
+        (date(2024, 5, 31), 2.0),
+        (date(2024, 6, 3), 3.0),
+    ]
+    assert scanned.value == len(set(stored)) + 1
+
+
 def test_split_adjusted_portfolios_have_their_own_table(spark, at, warehouse):
     rules = MomentumRules(split_adjusted=True)
     momentum.rebalance_monthly(spark, at.daily_bars, at.output, rules=rules)

@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from crestline.sources import schemas
@@ -134,6 +135,15 @@ def test_an_upsert_that_fails_while_combining_leaves_the_table_as_it_was(table,
     assert tuples(table.read()) == before
 
 
+def test_counting_sees_the_current_rows_and_leaves_the_session_alone(spark, table, rows):
+    settings = spark.conf.getAll
+    table.upsert(rows((TUESDAY, "a", 10), (WEDNESDAY, None, None)), ["day", "key"], total_per_key)
+    assert table.row_count() == 4
+    table.replace(rows())
+    assert table.row_count() == 0
+    assert spark.conf.getAll == SparkSession.active().conf.getAll == settings
+
+
 def test_the_pointer_does_not_grow_with_the_number_of_writes(tmp_path, table, rows):
     for amount in range(3):
         table.upsert(rows((TUESDAY, f"key{amount}", amount)), ["day", "key"])

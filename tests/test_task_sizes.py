@@ -57,6 +57,12 @@ def test_histories_fill_small_tasks_whatever_the_session_sets(bars, set_conf, sh
     assert_same_rows(distinct_histories(bars.union(bars)), bars)
 
 
+def test_histories_of_a_known_size_fill_small_tasks(bars):
+    histories = distinct_histories(bars, row_count=bars.count())
+    assert largest_task(histories) <= MOST_ROWS
+    assert_same_rows(histories, bars)
+
+
 def test_prices_are_cleaned_in_small_tasks(spark, wide_market, bars):
     updates, quotes = (load(spark, wide_market, name) for name in ("bar_updates", "quote_records"))
     merged = price_cleaning.merged_history(bars, updates)
